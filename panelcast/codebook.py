@@ -182,3 +182,41 @@ CATEGORY2_LABELS = {
 VENOUS_CATEGORY2 = {("TCM", "口服固体"): "TCM Oral", ("TCM", "外用制剂"): "TCM Topical"}
 # Markets in which a blank second category repeats the first.
 CATEGORY_FILL_MARKETS = (HYPERTENSION, VENOUS)
+
+# The columns of a full delivery, in order, with the headers that the client expects.
+DELIVERY_HEADERS = {
+    "channel": "Channel",
+    "city_en": "City_EN",
+    "city": "City",
+    "period_type": "Period Type",
+    "report_year": "Year",
+    "report_quarter": "Quarter",
+    "period_label": "Date",
+    "atc3": "ATCIII Code",
+    "atc4": "ATCIV Code",
+    "market": "MKT",
+    "category1": "Category I",
+    "category2": "Category II",
+    "molecule": "Molecule composition Name",
+    "brand": "Product Name",
+    "product": "Product",
+    "product_cn": "Prod_CN_Name",
+    "packid": "Pack Code",
+    "pack_desc": "Pack Description",
+    "pack_form": "Pack Form",
+    "strength": "Pack Strength",
+    "pack_size": "Pack Size",
+    "route": "NFCI Description",
+    "corp": "Corporation Description",
+    "corp_cn": "Corporation_CN",
+    "maker_type": "Manufacture Type",
+    "round_label": "VBP",
+    "awarded": "是否是中标品种",
+    "origin": "是否是原研",
+    "value_lc": "Value LC",
+    "units": "Units",
+    "counting_units": "Counting Units",
+    "amount_raw": "Value LC_Raw",
+    "units_raw": "Units_Raw",
+    "dosage_units_raw": "Counting Units_Raw",
+}

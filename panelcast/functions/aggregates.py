@@ -35,3 +35,8 @@ def first_known(*names: str, order: Column | None = None) -> list[Column]:
 def first_row(*names: str) -> list[Column]:
     """The columns of the row with the lowest `row_no`, nulls included."""
     return [F.min_by(name, "row_no").alias(name) for name in names]
+
+
+def rows_digest(*names: str) -> list[Column]:
+    """`n_rows` and a `digest` that together tell sets of distinct rows apart, in any order."""
+    return [F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(*names)).alias("digest")]

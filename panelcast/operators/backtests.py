@@ -1,4 +1,4 @@
-"""How well the estimators predict sales that are known but kept from them."""
+"""How far the estimators can be trusted: backtests on known sales, and sampling errors."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.aggregates import total
 from panelcast.functions.numeric import capped
 from panelcast.functions.periods import Months
 from panelcast.operators import donors
+from panelcast.operators.joins import join_on
+from panelcast.operators.projection import POOL
 from panelcast.sources.schemas import PLACE
 from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
@@ -39,7 +42,8 @@ def leave_one_out(panel: DataFrame, universe: DataFrame, months: Months) -> Data
         .where(F.col("members") > 1)
     )
     odds = F.try_divide("est", F.col("district_est") - F.col("est")).alias("odds")
-    tested = materialize(sampled.join(districts, PLACE).select("facility", *PLACE, odds), "tested")
+    members = join_on(sampled, districts, PLACE).select("facility", *PLACE, odds)
+    tested = materialize(members, "tested-facilities")
     sellers = (
         panel.where(months.hold())
         .groupBy("facility", "market")
@@ -52,7 +56,7 @@ def leave_one_out(panel: DataFrame, universe: DataFrame, months: Months) -> Data
     predicted = F.col("odds") * (F.col("sold") - F.col("actual"))
     idle = F.col("actual") * F.greatest(F.col("all_odds") - F.col("odds"), F.lit(0.0))
     accuracy = (
-        sellers.join(sold, market)
+        join_on(sellers, sold, market)
         .groupBy(market)
         .agg(
             F.sum("actual").alias("actual"),
@@ -71,6 +75,41 @@ def leave_one_out(panel: DataFrame, universe: DataFrame, months: Months) -> Data
     )
 
 
+def sampling_errors(sample: DataFrame, universe: DataFrame, pools: DataFrame) -> DataFrame:
+    """The standard error of the amounts projected to each province, per quarter and market.
+
+    Every pool is a stratum with a ratio estimator, whose variance follows from how far its
+    sampled facilities stray from their common ratio (Cochran, Sampling Techniques, chapter 6).
+    A pool with one sampled facility shows no such spread; `unmeasured_share` tells how much of
+    the amount rests on those. Facilities outside the universe are left out.
+    """
+    own_pool = dict(zip(PLACE, POOL))
+    sampled = universe.where(F.col("flag_sample") == 1).withColumnsRenamed(own_pool)
+    sold, est = F.col("amount"), F.col("est")
+    moments = (
+        sample.where(F.col("packid").isNotNull())
+        .groupBy("facility", "sale_quarter", "market")
+        .agg(F.sum(sold).alias("amount"))
+        .join(sampled, "facility")
+        .groupBy(*POOL, "sale_quarter", "market")
+        .agg(F.sum(sold).alias("y"), F.sum(sold * sold).alias("yy"), F.sum(est * sold).alias("xy"))
+        .join(sampled.groupBy(POOL).agg(F.sum(est * est).alias("xx")), POOL)
+        .join(pools, POOL)
+    )
+    n, size = F.col("n_sampled"), F.col("n_facilities").cast("double")
+    ratio, projected = F.col("y") / F.col("sampled_est"), F.col("y") * F.col("expansion")
+    residuals = F.col("yy") - 2 * ratio * F.col("xy") + ratio * ratio * F.col("xx")
+    variance = size * (size - n) / n * F.try_divide(F.greatest(residuals, F.lit(0.0)), n - 1)
+    error = F.sqrt(total(F.when(F.col("projected"), variance)))
+    unmeasured = total(F.when(F.col("projected") & (n == 1), projected))
+    return moments.groupBy("province", "sale_quarter", "market").agg(
+        F.sum(projected).alias("projected_amount"),
+        error.alias("standard_error"),
+        F.try_divide(error, F.sum(projected)).alias("relative_error"),
+        F.try_divide(unmeasured, F.sum(projected)).alias("unmeasured_share"),
+    )
+
+
 def by_donor_count(
     panel: DataFrame, year: int, counts: Sequence[int] = DONOR_COUNTS, study: Study = STUDY
 ) -> DataFrame:

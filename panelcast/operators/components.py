@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.joins import join_on
 from panelcast.sources.scratch import materialize
 
 # Tasks get the code of `_merge_batches` itself, so executors need not have the package.
@@ -44,14 +45,14 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its root, at the lowest node that the root links to."""
     onward = _lowest_roots(links).withColumnRenamed("node", "root")
-    jumped = links.join(onward, "root", "left")
+    jumped = join_on(links, onward, ["root"], "left")
     return jumped.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node with several roots, and those roots, to the lowest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = links.join(_lowest_roots(links), "node")
+    joined = join_on(links, _lowest_roots(links), ["node"])
     return joined.select(node.alias("node"), F.col("lowest").alias("root"))
 
 

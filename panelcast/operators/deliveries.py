@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from panelcast import codebook
 from panelcast.functions.aggregates import first_known, total, totals
 from panelcast.functions.lookups import lookup, relabel
-from panelcast.functions.numeric import SETTLED_DECIMALS, to_decimals
+from panelcast.functions.numeric import SETTLED_DECIMALS, half_even, to_decimals
 from panelcast.functions.packs import brand, pack_id
-from panelcast.functions.periods import year_of
+from panelcast.functions.periods import rolling_year_name, year_of
 from panelcast.functions.text import without
 from panelcast.operators.catalog import NEWER_EDITION, edition
 from panelcast.operators.joins import with_mark
+from panelcast.operators.report import FIGURES, RAW_FIGURES
+from panelcast.study import STUDY, Study
 
 # A later delivery replaces earlier ones slice by slice.
 SLICE = ["channel", "city", "market", "period_label"]
@@ -30,6 +32,26 @@ CLIENT_COLUMNS = """
 CLIENT_ORDER = ["channel", "period_label", "city", "market", "packcode"]
 
 
+def from_report(report: DataFrame, study: Study = STUDY) -> DataFrame:
+    """A final report as delivery rows: its last eight quarters, and their two rolling years.
+
+    The award flag may change within a year and is left out; `adjusted` sets it anew.
+    """
+    recent = report.where(F.col("mat_label").isNotNull()).withColumnRenamed("packid", "packcode")
+    year_labels = {
+        rolling_year_name(quarter): codebook.ROLLING_YEAR + quarter
+        for quarter in study.reporting.quarters
+    }
+    periods = F.create_map(
+        *(F.lit(codebook.QUARTERLY), F.col("sale_quarter")),
+        *(F.lit(codebook.ROLLING_YEAR), lookup(year_labels, F.col("mat_label"))),
+    )
+    figures = [*FIGURES, *RAW_FIGURES]
+    rows = recent.select("*", F.explode(periods).alias("period_type", "period_label"))
+    key = rows.drop("sale_quarter", "mat_label", "awarded", *figures).columns
+    return rows.groupBy(key).agg(*(half_even(F.sum(name), 2).alias(name) for name in figures))
+
+
 def identified(deliveries: DataFrame) -> DataFrame:
     """Add the `packid` and the `brand`, which workbooks hold only in part or by implication."""
     return deliveries.withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import first_known, first_row
 from panelcast.operators.components import connected_components
+from panelcast.operators.joins import join_on
 from panelcast.sources.schemas import PLACE
 
 ADDRESSED_NAME = [*PLACE, "hospital"]
@@ -63,17 +64,17 @@ def code_groups(register: DataFrame) -> DataFrame:
         .agg(F.min("facility").alias("smallest"), F.max("facility").alias("largest"))
         .where(F.col("smallest") < F.col("largest"))
     )
-    roots = connected_components(names.join(shared, ADDRESSED_NAME).select("facility", "smallest"))
-    others = roots.groupBy(F.col("root").alias("group_code")).agg(F.count("*").alias("others"))
-    return (
+    links = join_on(names, shared, ADDRESSED_NAME).select("facility", "smallest")
+    roots = connected_components(links).toDF("facility", "group_code")
+    grouped = (
         register.select("facility")
         .dropna()
         .distinct()
-        .join(roots.withColumnRenamed("node", "facility"), "facility", "left")
-        .select("facility", F.coalesce("root", "facility").alias("group_code"))
-        .join(others, "group_code", "left")
-        .select("facility", "group_code", (F.coalesce("others", F.lit(0)) + 1).alias("group_size"))
+        .join(roots, "facility", "left")
+        .withColumn("group_code", F.coalesce("group_code", "facility"))
     )
+    sizes = roots.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
+    return join_on(grouped, sizes, ["group_code"], "left").fillna({"group_size": 1})
 
 
 def panel_places(panel: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def coded_facts(
     in_place = (F.col("province") == place) & (F.col("city") == place)
     districts = geography(names).where(in_place).select("facility", "district")
     products = pack_audit.select(product_id(F.col("packid")).alias("prodid"), *SUBSTANCE).distinct()
-    return as_facts(sales.join(districts, "facility", "left").join(products, "prodid"), market_defs)
+    placed = join_on(sales, districts, ["facility"], "left")
+    return as_facts(placed.join(products, "prodid"), market_defs)
 
 
 def combine_facts(sources: Sequence[DataFrame]) -> DataFrame:
@@ -139,7 +140,7 @@ def combine_facts(sources: Sequence[DataFrame]) -> DataFrame:
         .agg(*first_known(*PLACE, order=F.struct("source", "line_no", "district")))
     )
     sums = lines.groupBy("facility", *PERIOD, "market", "packid").agg(*totals(*MEASURES))
-    return sums.join(places, "facility").select(FACT_COLUMNS)
+    return join_on(sums, places, ["facility"]).select(FACT_COLUMNS)
 
 
 def station_facts(feed: DataFrame, market_defs: DataFrame, study: Study = STUDY) -> DataFrame:

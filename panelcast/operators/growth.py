@@ -12,7 +12,7 @@ from panelcast.functions.lookups import lookup
 from panelcast.functions.numeric import capped
 from panelcast.functions.periods import Months, month_number, year_of, years_later
 from panelcast.operators.donors import distinct_sales
-from panelcast.operators.joins import fan_out
+from panelcast.operators.joins import Recipients
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.sources.schemas import MEASURES, PERIOD, quarter_column
 from panelcast.sources.scratch import materialize
@@ -61,7 +61,8 @@ def donor_growth(panel: DataFrame, neighbours: DataFrame, study: Study = STUDY)
     sales = distinct_sales(panel.join(lenders, "facility", "left_semi"), study)
     month, years = F.col("sale_month"), [str(year) for year in study.history.years]
     by_year = (
-        fan_out(sales.withColumnRenamed("facility", "donor"), neighbours, ["donor"])
+        Recipients(neighbours, ["donor"])
+        .receive(sales.withColumnRenamed("facility", "donor"))
         .withColumn("amount", F.col("amount") * F.col("weight"))
         .groupBy("facility", "packid", F.substr(month, F.lit(5)).alias("month_of_year"))
         .agg(*(sum_if(year_of(month) == year, "amount").alias(year) for year in years))

@@ -10,7 +10,7 @@ from panelcast.functions.numeric import all_positive, keyed_jitter
 from panelcast.functions.periods import Months, month_number
 from panelcast.operators import growth
 from panelcast.operators.donors import in_provinces, reports_in, stored_histories, weighted_donors
-from panelcast.operators.joins import fan_out, join_on
+from panelcast.operators.joins import Recipients, join_on
 from panelcast.operators.reshape import stack
 from panelcast.session import concurrently
 from panelcast.sources.schemas import FACT_COLUMNS, FACT_KEY, MEASURES, PERIOD, PLACE
@@ -138,7 +138,8 @@ def missing_market_rows(
         F.col("facility").alias("donor"), *PERIOD, "market", "packid", *MEASURES
     )
     borrowed = (
-        fan_out(sales, neighbours, ["donor"])
+        Recipients(neighbours, ["donor"])
+        .receive(sales)
         .groupBy("facility", *PERIOD, *PLACE, "market", "packid")
         .agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in MEASURES))
     )
@@ -190,7 +191,7 @@ def stopped_facility_rows(panel: DataFrame, study: Study = STUDY) -> DataFrame:
         .agg(F.max(month).alias("last_month"))
         .where(F.col("last_month") < month_number(F.lit(horizon)))
     )
-    base = panel.join(stopped, "facility").where(month > F.col("last_month") - 12)
+    base = join_on(panel, stopped, ["facility"]).where(month > F.col("last_month") - 12)
     key = ["market", "packid", "sale_month"]
     rates = growth.panel_growth(panel, study)
     steps = join_on(growth.yearly_steps(base, horizon), rates, key, "left").fillna({"growth": 1.0})

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.sources.scratch import materialize
@@ -19,7 +19,12 @@ RECIPIENTS_PER_LANE = 1_000
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equally named keys, a null matching a null. The keys appear once in the result."""
+    """Join on equally named keys, a null matching a null. The keys appear once in the result.
+
+    This is also the way to join rows to a summary of their own group. A plain join would reuse
+    the summary's partitions, and adaptive execution can split a hot key only when both sides
+    come straight from a shuffle, as they do here.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), same, how)
@@ -37,31 +42,34 @@ def with_mark(rows: DataFrame, members: DataFrame, name: str, mark: object = Tru
     return rows.drop(name).join(marked, members.columns, "left")
 
 
-def fan_out(
-    rows: DataFrame,
-    recipients: DataFrame,
-    keys: Sequence[str],
-    per_lane: int = RECIPIENTS_PER_LANE,
-) -> DataFrame:
-    """Hand each row to every recipient of its key, as when a donor's sales go to its borrowers.
+class Recipients:
+    """The side of a join to which rows fan out, as when a donor's sales go to all its borrowers.
 
     Adaptive execution splits partitions with much input, but cannot see that a small one will
     have a huge output. So a key with more than `per_lane` recipients is salted into lanes that
-    separate tasks serve. `recipients` is read more than once and should be a stored table.
+    separate tasks serve. `table` is read more than once and should be stored.
     """
-    keys = list(keys)
-    lanes = F.ceil(F.count("*") / per_lane).alias("_lanes")
-    crowded = recipients.groupBy(keys).agg(lanes).where(F.col("_lanes") > 1)
-    if crowded.isEmpty():
-        return rows.join(recipients, keys)
-
-    crowded = materialize(crowded, "crowded-keys")
-    n_lanes = F.coalesce("_lanes", F.lit(1))
-    own_lane = F.pmod(F.xxhash64(*recipients.columns), n_lanes)
-    every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
-    placed = recipients.join(crowded, keys, "left").withColumn("_lane", own_lane)
-    copies = rows.join(crowded, keys, "left").withColumn("_lane", every_lane)
-    # A stated number of partitions keeps adaptive execution from merging the lanes again.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = copies.drop("_lanes").repartition(partitions, *keys, "_lane")
-    return spread.join(placed.drop("_lanes"), [*keys, "_lane"]).drop("_lane")
+
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], per_lane: int = RECIPIENTS_PER_LANE
+    ) -> None:
+        self._table, self._keys = table, list(keys)
+        lanes = F.ceil(F.count("*") / per_lane).alias("_lanes")
+        crowded = table.groupBy(self._keys).agg(lanes).where(F.col("_lanes") > 1)
+        self._crowded = materialize(crowded, "crowded-keys") if crowded.count() else None
+
+    def receive(self, rows: DataFrame) -> DataFrame:
+        """The inner join that hands each row to every recipient of its key."""
+        if self._crowded is None:
+            return rows.join(self._table, self._keys)
+
+        def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+            salted = side.join(self._crowded, self._keys, "left").withColumn("_lane", lane)
+            return salted.drop("_lanes")
+
+        n_lanes, salted_key = F.coalesce("_lanes", F.lit(1)), [*self._keys, "_lane"]
+        placed = with_lane(self._table, F.pmod(F.xxhash64(*self._table.columns), n_lanes))
+        copies = with_lane(rows, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        # A stated number of partitions keeps adaptive execution from merging the lanes again.
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return copies.repartition(partitions, *salted_key).join(placed, salted_key).drop("_lane")

@@ -19,6 +19,8 @@ from panelcast.sources.scratch import materialize
 
 TILE_ROWS = 4_096
 
+# So few tiles of donors are searched sooner than they are sorted into cells.
+_UNSPLIT_TILES = 4
 # The cells are fitted to at most 2**14 * 16 donors. Beyond that, cells grow by further tiles.
 _MAX_LEVELS = 14
 _SAMPLE_PER_CELL = 16
@@ -40,7 +42,7 @@ def nearest_neighbours(
     share of the search radius, which rarely hold a better donor when vectors are long.
     """
     n_donors = donors.count()
-    if n_donors <= tile_rows:
+    if n_donors <= _UNSPLIT_TILES * tile_rows:
         visits, homes = (side.withColumn("cell", F.lit(0)) for side in (targets, donors))
         return _search(visits, homes, k, tile_rows)
 

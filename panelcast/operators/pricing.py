@@ -49,42 +49,50 @@ def price_levels(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_ladder_price(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the `price` closest in place and time, its `price_level`, and the `units` it implies.
+class PriceLadder:
+    """The `price_levels` of some facts, stored for looking prices up.
 
-    `rows` need packid, province, city, sale_quarter and amount. A scope that has a price for a
-    quarter also has one for the year, so one join per scope fetches both. The scopes are stored
-    apart: the wide ones stay small enough to broadcast even if that of the cities does not.
+    A scope that has a price for a quarter also has one for the year, so one join per scope
+    fetches both. The scopes are stored apart: the wide ones stay small enough to broadcast even
+    if that of the cities does not.
     """
-    scope = F.floor((F.col("price_level") - 1) / len(_SPANS)).alias("scope")
-    quote = F.struct("period_label", F.struct("price_level", "price"))
-    quotes = (
-        price_levels(facts)
-        .groupBy(scope, "packid", year_of(F.col("period_label")).alias("sale_year"), *SCOPES[0])
-        .agg(F.map_from_entries(F.collect_list(quote)).alias("quotes"))
-    )
-    stored = Table(facts.sparkSession, new_folder(facts.sparkSession, "prices"))
-    stored.write(quotes, partition_by="scope")
-
-    quoted = rows.withColumn("sale_year", year_of(F.col("sale_quarter")))
-    names = [f"quotes_{number}" for number in range(len(SCOPES))]
-    for number, places in enumerate(SCOPES):
-        key = ["packid", "sale_year", *places]
-        offers = stored.read([number]).select(*key, F.col("quotes").alias(names[number]))
-        quoted = join_on(quoted, offers, key, "left")
-
-    best = F.coalesce(*(F.try_element_at(F.coalesce(*names), F.col(span)) for span in _SPANS))
-    return quoted.withColumns(
-        {
-            "price_level": best["price_level"],
-            "price": best["price"],
-            "units": F.try_divide("amount", best["price"]),
-        }
-    ).drop(*names)
+
+    def __init__(self, facts: DataFrame) -> None:
+        scope = F.floor((F.col("price_level") - 1) / len(_SPANS)).alias("scope")
+        year = year_of(F.col("period_label")).alias("sale_year")
+        quote = F.struct("period_label", F.struct("price_level", "price"))
+        quotes = (
+            price_levels(facts)
+            .groupBy(scope, "packid", year, *SCOPES[0])
+            .agg(F.map_from_entries(F.collect_list(quote)).alias("quotes"))
+        )
+        self._quotes = Table(facts.sparkSession, new_folder(facts.sparkSession, "prices"))
+        self._quotes.write(quotes, partition_by="scope")
+
+    def reprice(self, rows: DataFrame) -> DataFrame:
+        """Add the `price` closest in place and time, its `price_level` and the implied `units`.
+
+        `rows` need packid, province, city, sale_quarter and amount. Other years are never used.
+        """
+        quoted = rows.withColumn("sale_year", year_of(F.col("sale_quarter")))
+        names = [f"quotes_{number}" for number in range(len(SCOPES))]
+        for number, places in enumerate(SCOPES):
+            key = ["packid", "sale_year", *places]
+            offers = self._quotes.read([number]).select(*key, F.col("quotes").alias(names[number]))
+            quoted = join_on(quoted, offers, key, "left")
+
+        best = F.coalesce(*(F.try_element_at(F.coalesce(*names), F.col(span)) for span in _SPANS))
+        return quoted.withColumns(
+            {
+                "price_level": best["price_level"],
+                "price": best["price"],
+                "units": F.try_divide("amount", best["price"]),
+            }
+        ).drop(*names)
 
 
 def priced_projection(
-    national: DataFrame, stations: DataFrame, facts: DataFrame, study: Study = STUDY
+    national: DataFrame, stations: DataFrame, ladder: PriceLadder, study: Study = STUDY
 ) -> DataFrame:
     """Both channels in one table, with units derived from the amount and the ladder price.
 
@@ -103,7 +111,7 @@ def priced_projection(
         .withColumn("sale_quarter", quarter_of(F.col("sale_month")))
     )
     return (
-        with_ladder_price(sales, facts)
+        ladder.reprice(sales)
         .where(F.col("price").isNotNull())
         .select("channel", *PERIOD, *PLACE, "market", "packid", "flag_sample", *MEASURES, "price")
     )

@@ -6,13 +6,14 @@ that table in a single join, whose large result is final and needs no further sh
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import sum_if, totals
-from panelcast.operators.joins import fan_out
+from panelcast.operators.joins import Recipients, join_on
 from panelcast.operators.nearest_value import join_nearest
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.universe import district_sizes, flagged_universe, with_tier
@@ -25,11 +26,31 @@ POOL = ["province", "sample_city", "sample_district"]
 ITEM = ["sale_month", "market", "packid"]
 
 
-class SampleProjection(NamedTuple):
-    """The sales of the sampled provinces, and the districts of the universe behind them."""
+@dataclass(frozen=True)
+class SampleProjection:
+    """The projection to the sampled provinces: observed sums and the factors that spread them."""
 
-    sales: DataFrame
     districts: DataFrame
+    observed: DataFrame
+    factors: Recipients
+
+    def sales(self, by: Sequence[str] = ITEM) -> DataFrame:
+        """District sales, observed (flag_sample 1) and estimated (0), per value of `by`.
+
+        Projection is linear, so sales at a coarser grain are summed first and spread afterwards.
+        """
+        sums = self.observed
+        if set(by) != set(ITEM):
+            measures = [*MEASURES, *(f"pool_{name}" for name in MEASURES)]
+            coarser = sums.groupBy(*PLACE, *by).agg(*(F.sum(name).alias(name) for name in measures))
+            sums = materialize(coarser, "district-sums")
+        pooled = sums.where(F.col("pool_amount").isNotNull()).select(
+            *by,
+            *(F.col(name).alias(key) for name, key in zip(PLACE, POOL)),
+            *(F.col(f"pool_{name}").alias(name) for name in MEASURES),
+        )
+        estimated = _as_projection(self.factors.receive(pooled), 0, F.col("factor"))
+        return _as_projection(sums, 1).unionByName(estimated)
 
 
 def match_sampled_districts(districts: DataFrame) -> DataFrame:
@@ -43,9 +64,9 @@ def match_sampled_districts(districts: DataFrame) -> DataFrame:
     best_of_size = sampled.groupBy("province", F.col("mean_est").alias("nearest")).agg(
         F.min(F.struct("city", -F.col("mean_est"), "district")).alias("match")
     )
+    sized = join_nearest(districts.where(~is_sampled), sampled, "province", "mean_est")
     borrowing = (
-        join_nearest(districts.where(~is_sampled), sampled, "province", "mean_est")
-        .join(best_of_size, ["province", "nearest"])
+        join_on(sized, best_of_size, ["province", "nearest"])
         .groupBy(districts.columns)
         .agg(
             F.min("match")["city"].alias("sample_city"),
@@ -81,7 +102,7 @@ def pools(matches: DataFrame, study: Study = STUDY) -> DataFrame:
 def project_to_provinces(
     sample: DataFrame, listing: DataFrame, study: Study = STUDY
 ) -> SampleProjection:
-    """District sales of the sampled provinces: observed (flag_sample 1) and estimated (0).
+    """Project a sample to all facilities of the provinces that it covers.
 
     An unsampled facility sells what the sampled ones of its pool sell per unit of size. Summed
     over a district, that is the pool's sales times one factor, so no row per facility and pack
@@ -89,20 +110,14 @@ def project_to_provinces(
     """
     universe = materialize(flagged_universe(listing, sample), "universe")
 
-    def match_districts() -> tuple[DataFrame, DataFrame]:
+    def match_districts() -> tuple[DataFrame, Recipients]:
         districts = district_sizes(universe)
         return districts, _pool_factors(districts, study)
 
     observed, (districts, factors) = concurrently(
         sample.sparkSession, lambda: _observed_sales(sample, universe), match_districts
     )
-    pooled = observed.where(F.col("pool_amount").isNotNull()).select(
-        *ITEM,
-        *(F.col(name).alias(key) for name, key in zip(PLACE, POOL)),
-        *(F.col(f"pool_{name}").alias(name) for name in MEASURES),
-    )
-    estimated = _as_projection(fan_out(pooled, factors, POOL), 0, F.col("factor"))
-    return SampleProjection(_as_projection(observed, 1).unionByName(estimated), districts)
+    return SampleProjection(districts, observed, factors)
 
 
 def _observed_sales(sample: DataFrame, universe: DataFrame) -> DataFrame:
@@ -122,26 +137,20 @@ def _observed_sales(sample: DataFrame, universe: DataFrame) -> DataFrame:
     return materialize(sums, "district-sales")
 
 
-def _pool_factors(districts: DataFrame, study: Study) -> DataFrame:
+def _pool_factors(districts: DataFrame, study: Study) -> Recipients:
     """Per district to estimate, the size of its unsampled facilities over its pool's sample."""
     matches = materialize(match_sampled_districts(districts), "district-matches")
     projected = pools(matches, study).where("projected").select(*POOL, "sampled_est")
     factor = (F.col("unsampled_est") / F.col("sampled_est")).alias("factor")
-    factors = (
-        matches.where(F.col("n_sampled") < F.col("n_facilities"))
-        .drop("sampled_est")
-        .join(projected, POOL)
-        .select(*POOL, "city", "district", factor)
-    )
-    return materialize(factors, "pool-factors")
+    incomplete = matches.where(F.col("n_sampled") < F.col("n_facilities")).drop("sampled_est")
+    factors = join_on(incomplete, projected, POOL).select(*POOL, "city", "district", factor)
+    return Recipients(materialize(factors, "pool-factors"), POOL)
 
 
 def _as_projection(rows: DataFrame, flag_sample: int, factor: Column | float = 1.0) -> DataFrame:
+    key = [name for name in ("sale_month", *PLACE, "market", "packid") if name in rows.columns]
     return rows.select(
-        "sale_month",
-        *PLACE,
-        "market",
-        "packid",
+        *key,
         F.lit(flag_sample).alias("flag_sample"),
         *((F.col(name) * factor).alias(name) for name in MEASURES),
     )
@@ -157,7 +166,7 @@ def match_tier_districts(
 ) -> DataFrame:
     """Each district with every projected district of its tier that is closest in total size."""
     districts = with_tier(provinces.districts, city_list).select(*PLACE, "tier", "est")
-    projected = provinces.sales.select(PLACE).distinct()
+    projected = provinces.sales(by=[]).select(PLACE).distinct()
     donors = materialize(districts.where(_may_donate(study)).join(projected, PLACE), "donors")
     donor_columns = {name: f"donor_{name}" for name in (*PLACE, "est")}
     return (
@@ -184,30 +193,32 @@ def project_to_nation(
     districts = _tiered_districts(provinces, city_list, study)
     donors = districts.where(F.col("cells").isNotNull())
     sizes = donors.groupBy("tier", F.col("est").alias("nearest")).agg(F.sum("cells").alias("cells"))
-    matches = materialize(
-        join_nearest(districts.drop("cells"), donors, "tier", "est")
-        .join(sizes, ["tier", "nearest"])
-        .withColumn("slope", F.col("est") / F.col("nearest")),
-        "tier-matches",
-    )
+    sized = join_nearest(districts.drop("cells"), donors, "tier", "est")
+    slope = (F.col("est") / F.col("nearest")).alias("slope")
+    matches = materialize(join_on(sized, sizes, ["tier", "nearest"]).select("*", slope), "matches")
     quantiles = exact_quantiles(matches, "slope", [study.slope_quantile], weight="cells")
     if not quantiles:
-        return provinces.sales
+        return provinces.sales()
 
     borrowers = _borrowers(matches.where(~F.col("covered")), cap=quantiles[None][0])
-    contents = (
+    members = (
         borrowers.select("tier", "basket", F.inline("contents"))
         .distinct()
         .join(donors, ["tier", "est"])
         .select(*PLACE, "tier", "basket", "share")
     )
+    contents, recipients = concurrently(
+        matches.sparkSession,
+        lambda: materialize(members, "basket-contents"),
+        lambda: Recipients(borrowers.drop("contents"), ["tier", "basket"]),
+    )
+    sales = provinces.sales()
     baskets = (
-        provinces.sales.join(materialize(contents, "basket-contents"), PLACE)
+        sales.join(contents, PLACE)
         .groupBy("tier", "basket", *ITEM)
         .agg(*(F.sum(F.col(name) * F.col("share")).alias(name) for name in MEASURES))
     )
-    borrowed = fan_out(baskets, borrowers.drop("contents"), ["tier", "basket"])
-    return provinces.sales.unionByName(_as_projection(borrowed, 0, F.col("factor")))
+    return sales.unionByName(_as_projection(recipients.receive(baskets), 0, F.col("factor")))
 
 
 def _tiered_districts(provinces: SampleProjection, city_list: DataFrame, study: Study) -> DataFrame:
@@ -216,16 +227,20 @@ def _tiered_districts(provinces: SampleProjection, city_list: DataFrame, study:
     A match weighs on the cap by the cells of sales that it hands over: its donor's packs times
     the months in which any donor sold.
     """
-    pack = ["market", "packid"]
-    coverage = materialize(
-        provinces.sales.groupingSets([[*PLACE, *pack], [*PLACE, "sale_month"]], *PLACE, *ITEM)
-        .agg(F.lit(1))
+    candidates = provinces.districts.where(_may_donate(study))
+    # Estimates only repeat the months of a sampled district in the same province.
+    months = provinces.observed.join(candidates, PLACE, "left_semi")
+    packs = (
+        provinces.sales(by=["market", "packid"])
         .groupBy(PLACE)
-        .agg(F.count("packid").alias("n_packs"), F.collect_set("sale_month").alias("months")),
-        "coverage",
+        .agg(F.count_distinct("market", "packid").alias("n_packs"))
+    )
+    n_months, coverage = concurrently(
+        candidates.sparkSession,
+        months.select("sale_month").distinct().count,
+        lambda: materialize(packs, "coverage"),
     )
-    donors = coverage.where(_may_donate(study)).join(provinces.districts, PLACE, "left_semi")
-    n_months = donors.select(F.explode("months")).distinct().count()
+    donors = coverage.where(_may_donate(study))
     cities = coverage.select("city").distinct().withColumn("covered", F.lit(True))
     districts = (
         with_tier(provinces.districts.select(*PLACE, "est"), city_list)

@@ -11,7 +11,8 @@ roles AS MATERIALIZED (
     WHERE province IN ('樾原', '玄京') AND earlier IS NOT NULL AND later IS NOT NULL
 ),
 lent AS (
-    SELECT n.facility, knn_level, earlier / (distance + 1) AS earlier, later / (distance + 1) AS later
+    SELECT n.facility, knn_level, earlier / (distance + 1) AS earlier,
+        later / (distance + 1) AS later
     FROM ($ranked_donors) n JOIN roles d ON d.facility = n.donor
 ),
 predictions AS (

@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.periods import Months
-from panelcast.operators import backtests, donors, forecast, universe
+from panelcast.operators import backtests, donors, forecast, projection, universe
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import Outputs
 from panelcast.study import STUDY, Study
 
@@ -23,6 +24,18 @@ def projection_backtest(spark: SparkSession, data_dir: str, study: Study = STUDY
     return backtests.leave_one_out(sample, facilities, Months.of_year(study.backtest_year))
 
 
+def projection_sampling_error(
+    spark: SparkSession, data_dir: str, study: Study = STUDY
+) -> DataFrame:
+    """Estimate the standard error of each province's projected market, to show thin samples."""
+    inputs = Inputs(spark, data_dir)
+    sample = inputs["panel_facts"].where(study.reporting.hold())
+    flagged = universe.flagged_universe(inputs["facility_universe"], sample)
+    facilities = materialize(flagged, "universe")
+    matches = projection.match_sampled_districts(universe.district_sizes(facilities))
+    return backtests.sampling_errors(sample, facilities, projection.pools(matches, study))
+
+
 def donor_count_backtest(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Test imputation by donor growth on a known year, for several numbers of donors."""
     panel = Inputs(spark, data_dir)["panel_facts"]

@@ -9,8 +9,10 @@ from panelcast import codebook
 from panelcast.operators import deliveries
 from panelcast.operators.report import FIGURES
 from panelcast.plans.catalog.jobs import stored_awards
+from panelcast.plans.reporting.jobs import final_report
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.tables import Outputs
+from panelcast.study import STUDY, Study
 
 _ROW = ["row_no", "delivery_id"]
 _PLACED_ROW = [*_ROW, "channel", "city", "period_label"]
@@ -88,6 +90,32 @@ def export_final_delivery(
     return files.write(ordered, partition_by="delivery_id")
 
 
+def client_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
+    """Take a fresh final report through all corrections to the files that the client receives.
+
+    Stores the stages of `final_report` and `client_delivery`, ordered CSV files under the
+    client's headers. Returns those as read back, under the library's column names.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    report = final_report(spark, data_dir, outputs.folder, study)
+    master, awards = inputs["pack_master"], stored_awards(inputs)
+    headers = codebook.DELIVERY_HEADERS
+    rows = (
+        deliveries.from_report(report, study)
+        .transform(deliveries.identified)
+        .transform(deliveries.with_filled_names, master)
+        .transform(deliveries.adjusted, awards)
+        .transform(deliveries.with_categories, master)
+        .transform(deliveries.with_tender_label, awards)
+        .transform(deliveries.in_client_terms)
+        .orderBy("period_type", *deliveries.CLIENT_ORDER)
+        .select(*headers)
+    )
+    return outputs.csv("client_delivery").write(rows.toDF(*headers.values())).toDF(*headers)
+
+
 def delivery_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each delivery revised the market totals that the client already had."""
     return deliveries.revisions(Inputs(spark, data_dir)["deliveries"])

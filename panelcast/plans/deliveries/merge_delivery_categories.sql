@@ -1,5 +1,6 @@
 WITH labelled AS (
-    SELECT *, if(standard_market = 'Diabetes', class2, class3) AS finer FROM ($identified_deliveries)
+    SELECT *, if(standard_market = 'Diabetes', class2, class3) AS finer
+    FROM ($identified_deliveries)
 )
 SELECT row_no, delivery_id, channel, city, period_label, packcode, standard_market AS market,
     CASE standard_market
@@ -18,6 +19,7 @@ SELECT row_no, delivery_id, channel, city, period_label, packcode, standard_mark
         WHEN class2 = 'TCM' THEN MAP {'口服固体': 'TCM Oral', '外用制剂': 'TCM Topical'}[route]
     END AS category2,
     corp,
-    (SELECT any_value(corp_cn ORDER BY m.row_no) FROM pack_master m WHERE m.corp = l.corp) AS corp_cn,
+    (SELECT any_value(corp_cn ORDER BY m.row_no) FROM pack_master m WHERE m.corp = l.corp)
+        AS corp_cn,
     amount, units
 FROM labelled l

@@ -9,6 +9,7 @@ loads AS (
     FROM raw_feed
     GROUP BY sale_month
 )
-SELECT sale_month, province, packid, count(*) AS n_lines, coalesce(sum(amount), 0) AS amount, load_no
+SELECT sale_month, province, packid, count(*) AS n_lines, coalesce(sum(amount), 0) AS amount,
+    load_no
 FROM lines JOIN loads USING (sale_month)
 GROUP BY ALL

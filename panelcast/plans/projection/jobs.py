@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import feeds, imputation, pricing, projection, universe
+from panelcast.operators import feeds, imputation, projection, universe
+from panelcast.operators.pricing import PriceLadder, priced_projection
 from panelcast.plans.stages import Stages
+from panelcast.session import concurrently
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.schemas import PLACE
 from panelcast.sources.tables import Outputs
@@ -46,7 +48,7 @@ def pool_coverage(spark: SparkSession, data_dir: str, study: Study = STUDY) -> D
 
 def project_sample(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Project the sample's sales to all facilities of its provinces, in proportion to size."""
-    return _provinces(Inputs(spark, data_dir), study).sales
+    return _provinces(Inputs(spark, data_dir), study).sales()
 
 
 def match_tier_district(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -88,11 +90,14 @@ def projection_stage(stages: Stages, completed: DataFrame) -> DataFrame:
     """Project and price the completed panel."""
     inputs, study = stages.inputs, stages.study
 
-    def build() -> DataFrame:
+    def project() -> DataFrame:
         provinces = projection.project_to_provinces(completed, inputs["facility_universe"], study)
-        national = projection.project_to_nation(provinces, inputs["city_list"], study)
+        return projection.project_to_nation(provinces, inputs["city_list"], study)
+
+    def build() -> DataFrame:
+        national, ladder = concurrently(inputs.spark, project, lambda: PriceLadder(completed))
         stations = feeds.station_facts(inputs["raw_feed"], inputs["market_defs"], study)
-        return pricing.priced_projection(national, stations, completed, study)
+        return priced_projection(national, stations, ladder, study)
 
     return stages.run("priced_projection", PROJECTION_INPUTS, build)
 

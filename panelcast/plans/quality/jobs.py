@@ -77,3 +77,8 @@ def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_reporting_gaps(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Find the months in which panel facilities sent nothing, to decide what to impute."""
     return quality.reporting_gaps(Inputs(spark, data_dir)["panel_facts"], study.history)
+
+
+def twin_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find figures that stand in the panel under several codes and so are counted twice."""
+    return quality.twins(Inputs(spark, data_dir)["panel_facts"])

@@ -11,7 +11,8 @@ routed AS (
                 WHEN form IN ('AMP', 'INF VIAL DRY', 'INFUSION', 'VIAL DRY') THEN '注射' END
             WHEN '中药' THEN CASE
                 WHEN form IN ('CAP', 'GRAN U/DOSE', 'PILL', 'TAB FLM CTD', 'TAB SC') THEN '口服'
-                WHEN form IN ('AEROSOL', 'LIQ', 'LOT', 'OINT', 'OINT U/DOSE', 'SUPPOS') THEN '外用' END
+                WHEN form IN ('AEROSOL', 'LIQ', 'LOT', 'OINT', 'OINT U/DOSE', 'SUPPOS')
+                    THEN '外用' END
         END AS route
     FROM market_defs c
     LEFT JOIN forms f ON f.atc3 = c.atc3 AND f.molecule = c.molecule AND (

@@ -28,7 +28,8 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def subfolders(self) -> list[str]:
-        return [name for name in self.entries() if self._fs.isDirectory(self._make_path(self / name))]
+        names = self.entries()
+        return [name for name in names if self._fs.isDirectory(self._make_path(self / name))]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._make_path(self / name))
@@ -47,3 +48,7 @@ class Folder:
             stream.close()
         if not self._fs.rename(draft, self._make_path(self / name)):
             raise OSError(f"could not create {self / name}")
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder. It must be one that this process itself named and made."""
+        self._fs.delete(self._make_path(self / name), True)

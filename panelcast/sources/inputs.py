@@ -6,9 +6,9 @@ import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.functions.aggregates import rows_digest
 from panelcast.session import concurrently
 from panelcast.sources.schemas import DOUBLE, QUARTERLY_MEASURES, SCHEMAS, SchemaError
 
@@ -44,8 +44,7 @@ class Inputs:
             return ""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load([self.path(name) for name in names])
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return str(tuple(files.agg(F.count("*"), digest).first()))
+        return str(tuple(files.agg(*rows_digest("path", "length", "modificationTime")).first()))
 
 
 def checked_columns(name: str, found: StructType) -> list[str]:

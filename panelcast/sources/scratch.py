@@ -10,8 +10,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RUN_FOLDER = f"panelcast-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -31,9 +35,13 @@ def _local_folder() -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder, not yet made, that nothing else uses."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/panelcast-{application}/{label}-{uuid.uuid4().hex}"
+    """The path of a scratch folder, not yet made, that nothing else uses."""
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the one folder that this process made; DataFrames that read from it stop working."""
+    Folder(spark, shared_folder(spark)).remove_own(_RUN_FOLDER)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,0 +1,130 @@
+"""Reading xlsx workbooks and Feather files, for which Spark has no source.
+
+Tasks only unpack their files into rows of text cells, one file at a time. Finding each sheet's
+header and lining up the columns of all sheets is left to Spark.
+"""
+
+from __future__ import annotations
+
+import io
+import re
+import sys
+import zipfile
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+from xml.etree import ElementTree
+
+import numpy as np
+import pyarrow as pa
+from pyarrow import feather
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcast.sources.schemas import SchemaError
+from panelcast.sources.scratch import materialize
+
+# Tasks get the unpacking code itself, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SHEET_ROW = ["source_file", "sheet", "sheet_row"]
+
+_MAX_COLUMNS = 16_384
+_ROWS_AT_ONCE = 10_000
+_CELL_ROWS = pa.schema(
+    zip([*SHEET_ROW, "cells"], [pa.string(), pa.int32(), pa.int64(), pa.list_(pa.string())])
+)
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+
+def read_sheets(spark: SparkSession, path: str, header_row: int = 1) -> DataFrame:
+    """The rows under the header of every sheet, with one text column per name in any header.
+
+    `SHEET_ROW` tells where a row stands; sheets count from 1, and a Feather file is one sheet.
+    Empty cells are null. Dates in a workbook come as day numbers; see `spreadsheet_date`.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    layout = "source_file string, sheet int, sheet_row bigint, cells array<string>"
+    rows = materialize(files.mapInArrow(_unpack, layout), "sheet-rows")
+
+    sheet = SHEET_ROW[:2]
+    titles = F.transform("cells", lambda cell: F.lower(F.trim(cell))).alias("titles")
+    headers = rows.where(F.col("sheet_row") == header_row).select(*sheet, titles)
+    distinct = headers.select(F.explode("titles")).dropna().distinct()
+    names = sorted(name for (name,) in distinct.take(_MAX_COLUMNS + 1))
+    if len(names) > _MAX_COLUMNS:
+        raise SchemaError(f"{path}: row {header_row} does not look like a header")
+
+    def column(name: str) -> Column:
+        return F.get("cells", (F.array_position("titles", name) - 1).cast("int")).alias(name)
+
+    below = rows.where(F.col("sheet_row") > header_row)
+    return below.join(materialize(headers, "sheet-headers"), sheet, "left").select(
+        *SHEET_ROW, *map(column, names)
+    )
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            unpack = _feather_rows if path.lower().endswith(".feather") else _workbook_rows
+            yield from unpack(path, io.BytesIO(content.as_py()))
+
+
+def _feather_rows(path: str, file: io.BytesIO) -> Iterator[pa.RecordBatch]:
+    table = feather.read_table(file)
+    yield pa.record_batch([[path], [1], [1], [table.column_names]], _CELL_ROWS)
+    for start in range(0, len(table), _ROWS_AT_ONCE):
+        part = table.slice(start, _ROWS_AT_ONCE)
+        height, width = part.shape
+        by_column = pa.concat_arrays([c.combine_chunks().cast(pa.string()) for c in part.columns])
+        by_row = by_column.take(np.arange(height * width).reshape(width, height).T.ravel())
+        cells = pa.ListArray.from_arrays(np.arange(height + 1, dtype="int32") * width, by_row)
+        numbers = np.arange(height) + start + 2
+        yield pa.record_batch([[path] * height, [1] * height, numbers, cells], _CELL_ROWS)
+
+
+def _workbook_rows(path: str, file: io.BytesIO) -> Iterator[pa.RecordBatch]:
+    with zipfile.ZipFile(file) as book:
+        texts = []
+        if "xl/sharedStrings.xml" in book.namelist():
+            texts = list(map(_text, ElementTree.fromstring(book.read("xl/sharedStrings.xml"))))
+        links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+        parts = {link.get("Id"): link.get("Target").removeprefix("/xl/") for link in links}
+        sheets = ElementTree.fromstring(book.read("xl/workbook.xml")).iter(f"{_MAIN}sheet")
+        for number, sheet in enumerate(sheets, start=1):
+            rows = _sheet_rows(book.open(f"xl/{parts[sheet.get(_LINK)]}"), texts)
+            while chunk := [(path, number, *row) for row in islice(rows, _ROWS_AT_ONCE)]:
+                yield pa.record_batch(list(zip(*chunk)), _CELL_ROWS)
+
+
+def _sheet_rows(part: io.IOBase, texts: list[str]) -> Iterator[tuple[int, list[str | None]]]:
+    """The number and the cells of each row that is not blank."""
+    number = 0
+    for _, row in ElementTree.iterparse(part):
+        if row.tag == f"{_MAIN}row":
+            number, cells = int(row.get("r", number + 1)), []
+            for cell in row.iterfind(f"{_MAIN}c"):
+                letters = cell.get("r", "").rstrip("0123456789")
+                place = reduce(lambda so_far, letter: 26 * so_far + ord(letter) - 64, letters, 0)
+                cells += [None] * (place - 1 - len(cells))
+                cells.append(_cell_value(cell, texts) or None)
+            row.clear()
+            if any(cells):
+                yield number, cells
+
+
+def _cell_value(cell: ElementTree.Element, texts: list[str]) -> str | None:
+    if (inline := cell.find(f"{_MAIN}is")) is not None:
+        return _text(inline)
+    value = cell.findtext(f"{_MAIN}v")
+    return texts[int(value)] if value and cell.get("t") == "s" else value
+
+
+def _text(item: ElementTree.Element) -> str:
+    """Plain or formatted text, without phonetic hints and with control characters restored."""
+    pieces = [*item.findall(f"{_MAIN}t"), *item.findall(f"{_MAIN}r/{_MAIN}t")]
+    text = "".join(piece.text or "" for piece in pieces)
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda code: chr(int(code[1], 16)), text)
