@@ -74,14 +74,14 @@ def closest_donors(
     months: Months,
     k: int,
     apart_by: str | None = None,
-    reach: float = 1.0,
+    exact: bool = True,
 ) -> DataFrame:
     """Rows (facility, knn_level, donor, distance) with each target's k most similar donors.
 
     Only facilities that report in `months` take part. Every month is divided by its standard
     deviation over the donors, so that all weigh the same; a month in which the donors do not
-    differ is left out. A donor never shares the target's value of `apart_by`. A `reach` below 1
-    makes the search approximate; see `nearest_neighbours`.
+    differ is left out. A donor never shares the target's value of `apart_by`. For `exact`, see
+    `nearest_neighbours`.
     """
     profiles = histories.where(reports_in(months)).withColumn("profile", profile(months))
     spreads = (
@@ -101,7 +101,7 @@ def closest_donors(
         (F.col(apart_by) if apart_by else F.lit(None)).cast("string").alias("group"),
     ]
     targets, donors = (profiles.where(role).select(point) for role in (is_target, is_donor))
-    found = nearest_neighbours(targets, donors, k, reach)
+    found = nearest_neighbours(targets, donors, k, exact)
     return found.toDF("facility", "knn_level", "donor", "distance")
 
 

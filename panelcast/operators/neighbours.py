@@ -27,10 +27,12 @@ _SAMPLE_PER_CELL = 16
 _LANDMARKS = 1_024
 # Added to every search radius, so that donors that tie with the k-th are found as well.
 _TIE_MARGIN = 1e-7
+# An approximate search crosses the borders within so many typical steps of a target.
+_LIKELY_STEPS = 1.5
 
 
 def nearest_neighbours(
-    targets: DataFrame, donors: DataFrame, k: int, reach: float = 1.0, tile_rows: int = TILE_ROWS
+    targets: DataFrame, donors: DataFrame, k: int, exact: bool = True, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Rows (id, level, neighbour, distance): each target's k nearest donors, or all if fewer.
 
@@ -38,15 +40,16 @@ def nearest_neighbours(
     again. A donor never serves its own group; a null group bars nobody. Euclidean distances
     that agree to nine decimals tie, and the smaller id wins.
 
-    With `reach` 1 the result is exact. A smaller value skips the cells that lie beyond that
-    share of the search radius, which rarely hold a better donor when vectors are long.
+    A search that is not `exact` skips the cells that a neighbour is unlikely to lie in. In d
+    dimensions, a step of length r goes only about r / sqrt(d) across any one cell border.
     """
-    n_donors = donors.count()
-    if n_donors <= _UNSPLIT_TILES * tile_rows:
-        visits, homes = (side.withColumn("cell", F.lit(0)) for side in (targets, donors))
-        return _search(visits, homes, k, tile_rows)
+    in_one_cell = [side.withColumn("cell", F.lit(0)) for side in (targets, donors)]
+    _, rows, columns = _grids(*in_one_cell, tile_rows).first() or (0, 1, 1)
+    if columns <= _UNSPLIT_TILES:
+        grid = {"row": F.lit(rows), "column": F.lit(columns)}
+        return _search_tiles(*(side.withColumns(grid) for side in in_one_cell), k)
 
-    levels = min(math.ceil(math.log2(n_donors / tile_rows)), _MAX_LEVELS)
+    levels = min(math.ceil(math.log2(columns)), _MAX_LEVELS)
     donors = materialize(_without_surplus_copies(donors, k), "distinct-donors")
     sample = _sample(donors, max(_LANDMARKS, _SAMPLE_PER_CELL * 2**levels))
     cells = Cells.fit(matrix(sample["vector"]), levels)
@@ -66,10 +69,12 @@ def nearest_neighbours(
         routed = materialize(rows.select("id", "vector", "group", routes), "routes")
         return routed.withColumn("cell", F.explode("cell"))
 
+    reach = 1.0 if exact else min(1.0, _LIKELY_STEPS / math.sqrt(len(sample["vector"][0])))
     homes = visiting(donors, F.lit(0.0))
-    at_home = _search(visiting(targets, F.lit(0.0)), homes, k, tile_rows)
+    at_home = _search_cells(visiting(targets, F.lit(0.0)), homes, k, tile_rows)
     ranged = targets.join(at_home.where(F.col("level") == k), "id", "left")
-    return _search(visiting(ranged, F.col("distance") * reach + _TIE_MARGIN), homes, k, tile_rows)
+    visits = visiting(ranged, F.col("distance") * reach + _TIE_MARGIN)
+    return _search_cells(visits, homes, k, tile_rows)
 
 
 def _without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
@@ -86,12 +91,8 @@ def _sample(donors: DataFrame, rows: int) -> pa.Table:
     return likely.orderBy(draw, "id").limit(rows).toArrow()
 
 
-def _search(visits: DataFrame, homes: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """The k best donors of each target among the cells that it visits.
-
-    A crowded cell becomes a grid of tiles: its visitors are salted into rows, its donors into
-    columns, and each side is copied along the other's axis.
-    """
+def _grids(visits: DataFrame, homes: DataFrame, tile_rows: int) -> DataFrame:
+    """Per cell with work, how many tiles its visitors (`row`) and its donors (`column`) fill."""
     members = visits.select("cell", F.lit(True).alias("visits")).unionByName(
         homes.select("cell", F.lit(False).alias("visits"))
     )
@@ -99,13 +100,27 @@ def _search(visits: DataFrame, homes: DataFrame, k: int, tile_rows: int) -> Data
         F.ceil(F.count_if("visits") / tile_rows).alias("row"),
         F.ceil(F.count_if(~F.col("visits")) / tile_rows).alias("column"),
     )
-    grids = grids.where((F.col("row") > 0) & (F.col("column") > 0))
+    return grids.where((F.col("row") > 0) & (F.col("column") > 0))
+
+
+def _search_cells(visits: DataFrame, homes: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """The k best donors of each target among the cells that it visits."""
+    # One row per cell, of which there are at most 2**_MAX_LEVELS.
+    grids = F.broadcast(_grids(visits, homes, tile_rows))
+    return _search_tiles(visits.join(grids, "cell"), homes.join(grids, "cell"), k)
+
+
+def _search_tiles(visits: DataFrame, homes: DataFrame, k: int) -> DataFrame:
+    """Search rows that carry the size of their cell's grid.
+
+    A cell's visitors are salted into the rows of the grid and its donors into the columns, and
+    each side is copied along the other's axis.
+    """
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        # The broadcast has one row per cell, of which there are at most 2**_MAX_LEVELS.
-        sized = side.join(F.broadcast(grids), "cell")
-        salted = sized.withColumn(own, F.pmod(F.hash("id"), F.col(own)))
+        salted = side.withColumn(own, F.pmod(F.hash("id"), F.col(own)))
         copied = salted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # The columns are named anew because both sides may stem from the same table.
         return copied.toDF(*copied.columns)
 
     tile = ["cell", "row", "column"]

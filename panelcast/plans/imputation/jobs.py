@@ -13,9 +13,6 @@ from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import Outputs
 from panelcast.study import STUDY, Study
 
-# The share of the exact search radius that the approximate donor search covers.
-APPROXIMATE_REACH = 0.2
-
 
 def facility_month_matrix(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Build each facility's zero-filled monthly sales profile, on which donors are compared."""
@@ -47,7 +44,7 @@ def approximate_nearest_donors(
         months=study.reporting,
         k=study.donor_count,
         apart_by="province",
-        reach=APPROXIMATE_REACH,
+        exact=False,
     )
 
 

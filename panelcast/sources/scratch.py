@@ -6,6 +6,8 @@ import atexit
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `new_folder` that is removed again at the end of the block."""
+    run_folder, _, name = new_folder(spark, label).rpartition("/")
+    try:
+        yield f"{run_folder}/{name}"
+    finally:
+        Folder(spark, run_folder).remove_own(name)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the one folder that this process made; DataFrames that read from it stop working."""
     Folder(spark, shared_folder(spark)).remove_own(_RUN_FOLDER)
@@ -51,7 +63,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     compared later. Unlike a checkpoint, the table also tells Spark its true size, so a join
     broadcasts it only while it is below the broadcast threshold and shuffles it beyond that.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
+    return stored_at(new_folder(rows.sparkSession, label), rows)
+
+
+def stored_at(path: str, rows: DataFrame) -> DataFrame:
+    """Write rows to a folder that does not exist yet, and read them back."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

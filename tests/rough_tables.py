@@ -21,8 +21,9 @@ from panelcast.sources.schemas import QUARTERLY_MEASURES, SCHEMAS, quarter_colum
 Row = dict[str, object]
 
 AWKWARD_TEXTS = [
-    *("", " ", " padded ", "a,b", '"', '""', 'say "hi"', '"opens', "back\\slash\\", "#hash", "null"),
-    *("two\nlines", "dos\r\nlines", "mac\rlines", "tab\t", "wide　", "𠮷𩸽 é€", "007", "a|b"),
+    *("", " ", " padded ", "tab\t", "wide\u3000", "two\nlines", "dos\r\nlines", "mac\rlines"),
+    *("a,b", "a|b", '"', '""', 'say "hi"', '"opens', "back\\slash\\", "#hash"),
+    *("null", "007", "𠮷𩸽 é€"),
 ]
 
 _CITIES = {
@@ -61,7 +62,7 @@ _PACK_IDS = """
 _PACKS = dict(zip(_PACK_IDS, _SUBSTANCES * 2))
 _PRODUCTS = ["ALPHA              J1J", "J1J BETA           XYZ", "GAMMA              XYZ", "AB", ""]
 _DESCRIPTIONS = [
-    *["TAB SC 5MG  28", "CAP 0.5G 7", "OINT\t10G 1", "AMP　2ML　10.5"] * 4,
+    *["TAB SC 5MG  28", "CAP 0.5G 7", "OINT\t10G 1", "AMP\u30002ML\u300010.5"] * 4,
     *["TAB", "5MG", "TAB 5MG ", "LIQ ５ML 3", "TAB 1234567890", " 1\n2", ""],
 ]
 _MONTHS = Months("201701", "202010").labels
@@ -181,7 +182,8 @@ class _World(random.Random):
         }
 
     def panel_facts(self) -> list[Row]:
-        twin = [{**sale, "facility": "TWIN"} for sale in self.sales if sale["facility"] == "F0000000"]
+        first = self.panel[0]["facility"]
+        twin = [{**sale, "facility": "TWIN"} for sale in self.sales if sale["facility"] == first]
         return [
             {
                 **sale,
@@ -202,17 +204,19 @@ class _World(random.Random):
         in_capital, month = sale["province"] == "玄京", sale["month"]
         atc4, molecule = _PACKS.get(sale["packid"], _SUBSTANCES[4])
         start = Months(month, month).shifted(self.choice([1, 1, 2, 3, 4, 9])).first
+        feeds = ["city"] if sale["city"] == "焰州" else ["main", "venous", "forecast"]
+        names = [sale["hospital"]] * 20 + [f" {sale['hospital']}", self.text()]
         nudge = timedelta(microseconds=self.choice([-1, 0, 0, 86_400_000_000 - 1]))
         return {
             **sale,
-            "feed": "city" if sale["city"] == "焰州" else self.choice(["main", "venous", "forecast"]),
+            "feed": self.choice(feeds),
             "landed_at": datetime.strptime(start, "%Y%m").replace(tzinfo=UTC) + nudge,
             "sale_year": int(month[:4]),
             "sale_quarter": _quarter(month),
             "sale_month": int(month),
             "province": sale["province"] + self.choice(["", *["市" if in_capital else "省"] * 4]),
             "city": self.choice([sale["city"], "市辖区" if in_capital else sale["city"] + "市"]),
-            "hospital": self.choice([sale["hospital"]] * 20 + [f" {sale['hospital']}", self.text()]),
+            "hospital": self.choice(names),
             "atc4": atc4,
             "molecule": molecule,
             "packcode": self.code(sale["packid"]),
