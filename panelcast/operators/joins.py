@@ -56,7 +56,7 @@ class Recipients:
         self._table, self._keys = table, list(keys)
         lanes = F.ceil(F.count("*") / per_lane).alias("_lanes")
         crowded = table.groupBy(self._keys).agg(lanes).where(F.col("_lanes") > 1)
-        self._crowded = materialize(crowded, "crowded-keys") if crowded.count() else None
+        self._crowded = None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
 
     def receive(self, rows: DataFrame) -> DataFrame:
         """The inner join that hands each row to every recipient of its key."""

@@ -70,36 +70,35 @@ def closest(targets: pa.Table, donors: pa.Table, k: int) -> pa.Table:
     donors = donors.sort_by("id")
     found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
     if len(targets) and len(donors):
-        seekers, offered = matrix(targets["vector"]), matrix(donors["vector"])
         groups = pc.unique(donors["group"]).drop_null()
         own = pc.index_in(targets["group"], groups).fill_null(-1).to_numpy()
         theirs = pc.index_in(donors["group"], groups).fill_null(-2).to_numpy()
-        for part in _slices(len(seekers)):
-            rows, *rest = _closest(seekers[part], offered, own[part, None] == theirs, k)
-            found.append((rows + part.start, *rest))
+        found += _closest(matrix(targets["vector"]), own, matrix(donors["vector"]), theirs, k)
     rows, columns, distances = map(np.concatenate, zip(*found))
     picked = [targets["id"].take(rows), donors["id"].take(columns), distances]
     return pa.table(picked, names=["id", "neighbour", "distance"])
 
 
 def _closest(
-    seekers: np.ndarray, offered: np.ndarray, barred: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shortlist by one matrix product, which loses digits, then measure the shortlist exactly."""
+    seekers: np.ndarray, own: np.ndarray, offered: np.ndarray, theirs: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Shortlist by a matrix product, which loses digits, then measure the shortlist exactly."""
     centre = offered.mean(axis=0)
     left, right = seekers - centre, offered - centre
     lengths = np.einsum("ij,ij->i", right, right)
-    scores = (-2 * left) @ right.T + lengths
-    scores[barred] = np.inf
-    last = min(k, len(offered)) - 1
     slack = 1e-8 * (1 + np.einsum("ij,ij->i", left, left) + lengths.max())
-    limit = np.partition(scores, last, axis=1)[:, last] + slack
-    rows, columns = np.nonzero(scores < limit[:, None])
-
-    distances = np.linalg.norm(seekers[rows] - offered[columns], axis=1)
-    order = np.lexsort((columns, distances.round(TIE_DECIMALS), rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    return rows[best], columns[best], distances[best]
+    last = min(k, len(offered)) - 1
+    for part in _slices(len(seekers)):
+        scores = (-2 * left[part]) @ right.T
+        scores += lengths
+        np.putmask(scores, own[part, None] == theirs, np.inf)
+        limit = np.partition(scores, last, axis=1)[:, last] + slack[part]
+        rows, columns = np.divmod(np.flatnonzero(scores < limit[:, None]), len(offered))
+
+        distances = np.linalg.norm(seekers[part][rows] - offered[columns], axis=1)
+        order = np.lexsort((columns, distances.round(TIE_DECIMALS), rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        yield part.start + rows[best], columns[best], distances[best]
 
 
 def kth_distances(vectors: pa.Array, groups: pa.Array, donors: pa.Table, k: int) -> np.ndarray:

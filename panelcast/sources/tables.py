@@ -44,6 +44,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
 
     def manifest(self) -> Manifest | None:
         """The newest finished version, or None if no write has finished."""
@@ -55,7 +56,7 @@ class Table:
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or only those with the given values in the partition column."""
         if (manifest := self.manifest()) is None:
-            raise FileNotFoundError(f"no finished table at {self._folder.path}")
+            raise FileNotFoundError(f"no finished table at {self.path}")
         wanted = manifest.folders.keys() if partitions is None else set(map(str, partitions))
         folders = [folder for value, folder in manifest.folders.items() if value in wanted]
         return self._open(StructType.fromJson(manifest.schema), folders)
@@ -88,6 +89,14 @@ class Table:
         kept = earlier.folders if earlier else {}
         self._publish(version, rows.schema, {**kept, **folders}, dict(note or {}))
 
+    def write_partition(self, value: object, rows: DataFrame) -> DataFrame:
+        """Add or replace one partition, which needs no column of its own, and read it back."""
+        earlier = self.manifest()
+        version, _ = self._write_version(rows, None)
+        kept = earlier.folders if earlier else {}
+        self._publish(version, rows.schema, {**kept, str(value): version}, {})
+        return self._open(rows.schema, [version])
+
     def locations(self) -> list[str]:
         """The paths of the folders that hold the current rows."""
         manifest = self.manifest()

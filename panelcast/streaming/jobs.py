@@ -12,22 +12,15 @@ from panelcast.functions.periods import month_number, year_of
 from panelcast.operators import facilities, feeds
 from panelcast.operators.merges import upsert
 from panelcast.operators.pricing import mean_price
-from panelcast.session import concurrently, session_settings
+from panelcast.session import concurrently
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.schemas import FACT_KEY, MEASURES
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import Outputs
 from panelcast.streaming.landing import feed_stream
-from panelcast.streaming.sinks import drain, drain_into
+from panelcast.streaming.sinks import MergeSink, SeenRows, run_to_end
 from panelcast.study import STUDY, Study
 
-# Remembering every sale takes more than a heap holds, so that state is kept in RocksDB.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 _SECONDS_PER_DAY = 86_400
 
 
@@ -41,22 +34,25 @@ def update_feed_facts(
 ) -> DataFrame:
     """Keep monthly facts current; a repeat counts once, and a late line restates its month.
 
-    Updates and returns `streamed_facts`. The register and the markets are read from `data_dir`.
+    Updates and returns `streamed_facts`, and remembers the sales so far in `seen_sales`. The
+    register and the markets are read from `data_dir`.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     names = _stored_names(inputs)
     lines = feeds.named_lines(feed_stream(spark, landing_dir, files_per_batch))
-    sales = feeds.purchases(lines, study).select(feeds.NAMED_SALE).dropDuplicates()
-    facts = feeds.as_facts(feeds.with_facility(sales, names), inputs["market_defs"]).select(
-        *FACT_KEY, *MEASURES, F.lit(1).cast("bigint").alias("n_lines")
-    )
+    sales = feeds.purchases(lines, study).select(feeds.NAMED_SALE)
+
+    def facts_of(rows: DataFrame) -> DataFrame:
+        facts = feeds.as_facts(feeds.with_facility(rows, names), inputs["market_defs"])
+        return facts.select(*FACT_KEY, *MEASURES, F.lit(1).cast("bigint").alias("n_lines"))
 
-    def add(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        both = stored.unionByName(batch).groupBy(FACT_KEY)
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        both = stored.unionByName(new).groupBy(FACT_KEY)
         return both.agg(*totals(*MEASURES), F.sum("n_lines").alias("n_lines"))
 
-    with session_settings(spark, _STATE_ON_DISK):
-        return drain_into(facts, Outputs(spark, out_dir), "streamed_facts", add, "sale_month")
+    seen = SeenRows(outputs["seen_sales"], sales.schema, period="sale_month")
+    sink = MergeSink(outputs["streamed_facts"], facts_of(sales).schema, add, period="sale_month")
+    return sink.drain(sales, lambda batch, batch_id: facts_of(seen.new_in(batch, batch_id)))
 
 
 def update_running_prices(
@@ -79,8 +75,8 @@ def update_running_prices(
             latest["line_no"].alias("latest_line_no"),
         )
     )
-    outputs = Outputs(spark, out_dir)
-    return drain_into(prices, outputs, "running_prices", partial(upsert, key=key), "sale_quarter")
+    table = Outputs(spark, out_dir)["running_prices"]
+    return MergeSink(table, prices.schema, partial(upsert, key=key)).drain(prices)
 
 
 def update_late_lines(
@@ -100,7 +96,8 @@ def update_late_lines(
     lines = feed_stream(spark, landing_dir, files_per_batch).withColumn("days_late", days_late)
 
     is_late = F.col("days_late").isNotNull()
-    side_table = lines.where(is_late).writeStream.option("path", outputs.path("late_lines"))
+    side_table = outputs.path("late_lines")
+    late_lines = lines.where(is_late).writeStream.format("parquet").option("path", side_table)
     lateness = lines.groupBy(key).agg(
         F.count_if(~is_late).alias("n_on_time"),
         F.count_if(is_late).alias("n_late"),
@@ -108,12 +105,9 @@ def update_late_lines(
         total_if(is_late, "amount").alias("late_amount"),
         F.max("days_late").alias("max_days_late"),
     )
-    table, _ = concurrently(
-        spark,
-        lambda: drain_into(lateness, outputs, "lateness", partial(upsert, key=key)),
-        lambda: drain(side_table.format("parquet"), outputs, "late_lines"),
-    )
-    return table
+    sink = MergeSink(outputs["lateness"], lateness.schema, partial(upsert, key=key))
+    steps = partial(sink.drain, lateness), partial(run_to_end, late_lines, side_table)
+    return concurrently(spark, *steps)[0]
 
 
 def update_silent_facilities(
@@ -127,29 +121,32 @@ def update_silent_facilities(
 ) -> DataFrame:
     """Track each facility's reporting and flag those `silent_after` months behind the newest.
 
-    Updates `reporting_spans`. A facility's state is the set of months in which it reported.
+    Updates `reported_months`, which holds each facility's set of months.
     """
-    lines = feeds.standardized(
-        feeds.named_lines(feed_stream(spark, landing_dir, files_per_batch)), study
-    )
-    months = F.collect_set("sale_month")
-    reported = (
-        feeds.with_facility(lines, _stored_names(Inputs(spark, data_dir)))
-        .groupBy("facility")
-        .agg(
-            F.array_min(months).alias("first_month"),
-            F.array_max(months).alias("last_month"),
-            F.size(months).alias("n_months"),
-        )
-    )
-    by_facility = partial(upsert, key=["facility"])
-    spans = drain_into(reported, Outputs(spark, out_dir), "reporting_spans", by_facility)
+    names = _stored_names(Inputs(spark, data_dir))
+    lines = feeds.named_lines(feed_stream(spark, landing_dir, files_per_batch))
 
-    last_month = month_number(F.col("last_month"))
-    behind = spans.agg(F.max(last_month)).scalar() - last_month
-    return spans.withColumn("months_silent", behind).withColumn(
-        "silent", F.col("months_silent") >= silent_after
-    )
+    def months_in(rows: DataFrame) -> DataFrame:
+        senders = feeds.standardized(rows, study).select(*facilities.ADDRESSED_NAME, "sale_month")
+        reports = feeds.with_facility(senders.distinct(), names)
+        return reports.groupBy("facility").agg(F.collect_set("sale_month").alias("months"))
+
+    def unite(stored: DataFrame, new: DataFrame) -> DataFrame:
+        months = F.array_distinct(F.flatten(F.collect_list("months")))
+        return stored.unionByName(new).groupBy("facility").agg(months.alias("months"))
+
+    sink = MergeSink(Outputs(spark, out_dir)["reported_months"], months_in(lines).schema, unite)
+    reported = sink.drain(lines, lambda batch, _: months_in(batch))
+
+    last_month = month_number(F.array_max("months"))
+    behind = reported.agg(F.max(last_month)).scalar() - last_month
+    return reported.select(
+        "facility",
+        F.array_min("months").alias("first_month"),
+        F.array_max("months").alias("last_month"),
+        F.size("months").alias("n_months"),
+        behind.alias("months_silent"),
+    ).withColumn("silent", F.col("months_silent") >= silent_after)
 
 
 def _stored_names(inputs: Inputs) -> DataFrame:

@@ -38,26 +38,28 @@ def lookups(tmp_path):
 
 def test_a_replayed_batch_changes_nothing(spark, tmp_path):
     table = Table(spark, tmp_path)
-    sink = MergeSink(table, lambda stored, batch: stored.union(batch))
+    sink = MergeSink(table, spark.range(0).schema, lambda stored, new: stored.union(new))
     for batch_id in (0, 1, 1, 0):
-        sink(spark.range(2), batch_id)
+        sink.merge(spark.range(2), batch_id)
     assert table.read().count() == 4
 
 
+@pytest.mark.parametrize("merged_before_crash", [False, True])
 def test_a_repeat_counts_once_across_batches_and_a_crash(
-    spark, land, lookups, tmp_path, monkeypatch
+    spark, land, lookups, tmp_path, monkeypatch, merged_before_crash
 ):
     land(line(1, 201901, 5), line(2, 201901, 5), line(3, 201902, 7), line(4, 201902, -7))
     landing = land(line(5, 201901, 5, feed="venous", price=9.0), line(6, 201901, 1))
-    merge = MergeSink.__call__
+    merge = MergeSink.merge
 
-    def merge_and_crash(sink, batch, batch_id):
-        merge(sink, batch, batch_id)
+    def crash_in_second_batch(sink, rows, batch_id):
+        if batch_id == 0 or merged_before_crash:
+            merge(sink, rows, batch_id)
         if batch_id == 1:
             raise ConnectionError("lost before the progress was saved")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="progress was saved"):
-        patch.setattr(MergeSink, "__call__", merge_and_crash)
+        patch.setattr(MergeSink, "merge", crash_in_second_batch)
         jobs.update_feed_facts(spark, landing, lookups, tmp_path / "out", files_per_batch=1)
 
     land(line(7, 201901, 1), line(8, 201903, 2, packcode=None), line(9, 201903, 4, feed="city"))
@@ -80,6 +82,21 @@ def test_the_latest_price_goes_by_arrival_and_not_by_batch(spark, land, tmp_path
     }
 
 
+def test_running_sums_survive_a_crash_after_the_merge(spark, land, tmp_path, monkeypatch):
+    landing, merge = land(line(1, 201903, 10)), MergeSink.merge
+
+    def merge_and_crash(*arguments):
+        merge(*arguments)
+        raise ConnectionError("lost before the progress was saved")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="progress was saved"):
+        patch.setattr(MergeSink, "merge", merge_and_crash)
+        jobs.update_running_prices(spark, landing, tmp_path / "out")
+    land(line(2, 201903, 20))
+    prices = jobs.update_running_prices(spark, landing, tmp_path / "out")
+    assert by_key(prices, "n_lines", "mean_price") == {2: 15}
+
+
 def test_lines_are_late_from_the_close_of_their_quarter_in_utc(spark, land, tmp_path):
     close = datetime(2020, 2, 1, tzinfo=UTC)
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
