@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of paths or table names."""
+"""Transformations from DataFrames to DataFrames. They know nothing of input or output folders.
+
+Some run Spark jobs as soon as they are called: those that use an intermediate result several
+times store it in a scratch table, and a few fetch a small summary to plan their next step.
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,11 +128,13 @@ def repeated_overrides(overrides: DataFrame) -> DataFrame:
     )
 
 
-def with_overrides(rows: DataFrame, overrides: DataFrame, study: Study = STUDY) -> DataFrame:
+def with_overrides(
+    rows: DataFrame, overrides: DataFrame, study: Study = STUDY, suffixes: Sequence[str] = ("",)
+) -> DataFrame:
     """Recompute whole units and dosage units where a price is set by hand; amounts never change.
 
     Adds `overridden` and the hand-set `price`. A blank or zero price leaves null units, which is
-    how the sheet strikes a row from the report. The _raw measures follow suit, if present.
+    how the sheet strikes a row from the report. Each suffix names a set of measures to recompute.
     """
     key = [*OVERRIDE_KEY, "sale_quarter"]
     prices = (
@@ -139,7 +143,7 @@ def with_overrides(rows: DataFrame, overrides: DataFrame, study: Study = STUDY)
         .agg(F.lit(True).alias("overridden"), *first_row("price"))
     )
     overridden, measures = F.col("overridden"), {}
-    for suffix in ("", "_raw") if "amount_raw" in rows.columns else ("",):
+    for suffix in suffixes:
         units = F.try_divide(f"amount{suffix}", "price")
         for name, value in (("units", units), ("dosage_units", units * F.col("pack_size"))):
             column = name + suffix

@@ -1,7 +1,7 @@
-"""Projection: from the sampled facilities to their provinces, and from those to the nation.
+"""Projection from the sampled facilities to all facilities of their provinces.
 
-Both steps settle who borrows from whom on the small table of districts. The sales then meet
-that table in a single join, whose large result is final and needs no further shuffle.
+Who borrows from whom is settled on the small table of districts. The sales then meet that table
+in a single join, whose large result is final and needs no regrouping.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.aggregates import sum_if, totals
 from panelcast.operators.joins import Recipients, join_on
 from panelcast.operators.nearest_value import join_nearest
-from panelcast.operators.quantiles import exact_quantiles
-from panelcast.operators.universe import district_sizes, flagged_universe, with_tier
+from panelcast.operators.universe import district_sizes, flagged_universe
 from panelcast.session import concurrently
 from panelcast.sources.schemas import MEASURES, PLACE
 from panelcast.sources.scratch import materialize
@@ -49,8 +48,8 @@ class SampleProjection:
             *(F.col(name).alias(key) for name, key in zip(PLACE, POOL)),
             *(F.col(f"pool_{name}").alias(name) for name in MEASURES),
         )
-        estimated = _as_projection(self.factors.receive(pooled), 0, F.col("factor"))
-        return _as_projection(sums, 1).unionByName(estimated)
+        estimated = as_projection(self.factors.receive(pooled), 0, F.col("factor"))
+        return as_projection(sums, 1).unionByName(estimated)
 
 
 def match_sampled_districts(districts: DataFrame) -> DataFrame:
@@ -147,124 +146,11 @@ def _pool_factors(districts: DataFrame, study: Study) -> Recipients:
     return Recipients(materialize(factors, "pool-factors"), POOL)
 
 
-def _as_projection(rows: DataFrame, flag_sample: int, factor: Column | float = 1.0) -> DataFrame:
+def as_projection(rows: DataFrame, flag_sample: int, factor: Column | float = 1.0) -> DataFrame:
+    """The rows in the layout of a projection, with their measures scaled by `factor`."""
     key = [name for name in ("sale_month", *PLACE, "market", "packid") if name in rows.columns]
     return rows.select(
         *key,
         F.lit(flag_sample).alias("flag_sample"),
         *((F.col(name) * factor).alias(name) for name in MEASURES),
     )
-
-
-def _may_donate(study: Study) -> Column:
-    """The two city provinces are unlike any other place and lend their sales to none."""
-    return ~F.col("province").isin(study.capital, study.stopped_province)
-
-
-def match_tier_districts(
-    provinces: SampleProjection, city_list: DataFrame, study: Study = STUDY
-) -> DataFrame:
-    """Each district with every projected district of its tier that is closest in total size."""
-    districts = with_tier(provinces.districts, city_list).select(*PLACE, "tier", "est")
-    projected = provinces.sales(by=[]).select(PLACE).distinct()
-    donors = materialize(districts.where(_may_donate(study)).join(projected, PLACE), "donors")
-    donor_columns = {name: f"donor_{name}" for name in (*PLACE, "est")}
-    return (
-        join_nearest(districts, donors, "tier", "est")
-        .withColumnRenamed("nearest", "donor_est")
-        .join(donors.withColumnsRenamed(donor_columns), ["tier", "donor_est"])
-        .select(*districts.columns, *donor_columns.values())
-        .withColumn("slope", F.col("est") / F.col("donor_est"))
-    )
-
-
-def project_to_nation(
-    provinces: SampleProjection, city_list: DataFrame, study: Study = STUDY
-) -> DataFrame:
-    """Add the cities without any sample to the sales of the sampled provinces.
-
-    Each of their districts gets the sales of the projected districts of its city tier that are
-    closest in size, times the ratio of the sizes. That slope is capped at a high quantile of
-    all slopes in the country, those of covered cities included.
-
-    Donors of one tier and size always serve together, so they are summed into a basket first.
-    However many districts tie, each then joins a single basket.
-    """
-    districts = _tiered_districts(provinces, city_list, study)
-    donors = districts.where(F.col("cells").isNotNull())
-    sizes = donors.groupBy("tier", F.col("est").alias("nearest")).agg(F.sum("cells").alias("cells"))
-    sized = join_nearest(districts.drop("cells"), donors, "tier", "est")
-    slope = (F.col("est") / F.col("nearest")).alias("slope")
-    matches = materialize(join_on(sized, sizes, ["tier", "nearest"]).select("*", slope), "matches")
-    quantiles = exact_quantiles(matches, "slope", [study.slope_quantile], weight="cells")
-    if not quantiles:
-        return provinces.sales()
-
-    borrowers = _borrowers(matches.where(~F.col("covered")), cap=quantiles[None][0])
-    members = (
-        borrowers.select("tier", "basket", F.inline("contents"))
-        .distinct()
-        .join(donors, ["tier", "est"])
-        .select(*PLACE, "tier", "basket", "share")
-    )
-    contents, recipients = concurrently(
-        matches.sparkSession,
-        lambda: materialize(members, "basket-contents"),
-        lambda: Recipients(borrowers.drop("contents"), ["tier", "basket"]),
-    )
-    sales = provinces.sales()
-    baskets = (
-        sales.join(contents, PLACE)
-        .groupBy("tier", "basket", *ITEM)
-        .agg(*(F.sum(F.col(name) * F.col("share")).alias(name) for name in MEASURES))
-    )
-    return sales.unionByName(_as_projection(recipients.receive(baskets), 0, F.col("factor")))
-
-
-def _tiered_districts(provinces: SampleProjection, city_list: DataFrame, study: Study) -> DataFrame:
-    """All districts with tier and size, whether their city is `covered`, and a donor's `cells`.
-
-    A match weighs on the cap by the cells of sales that it hands over: its donor's packs times
-    the months in which any donor sold.
-    """
-    candidates = provinces.districts.where(_may_donate(study))
-    # Estimates only repeat the months of a sampled district in the same province.
-    months = provinces.observed.join(candidates, PLACE, "left_semi")
-    packs = (
-        provinces.sales(by=["market", "packid"])
-        .groupBy(PLACE)
-        .agg(F.count_distinct("market", "packid").alias("n_packs"))
-    )
-    n_months, coverage = concurrently(
-        candidates.sparkSession,
-        months.select("sale_month").distinct().count,
-        lambda: materialize(packs, "coverage"),
-    )
-    donors = coverage.where(_may_donate(study))
-    cities = coverage.select("city").distinct().withColumn("covered", F.lit(True))
-    districts = (
-        with_tier(provinces.districts.select(*PLACE, "est"), city_list)
-        .join(donors.select(*PLACE, (F.col("n_packs") * n_months).alias("cells")), PLACE, "left")
-        .join(cities, "city", "left")
-        .fillna({"covered": False})
-    )
-    return materialize(districts, "tiered-districts")
-
-
-def _borrowers(matches: DataFrame, cap: float) -> DataFrame:
-    """One row per district with its `basket`, the basket's `contents` and its `factor` on it.
-
-    A basket normally holds the donors of one size as they are, and is named by that size. A
-    district halfway between two sizes has two slopes, so its basket holds both sizes already
-    scaled. It is named by the district's own size, which no donor of the tier has.
-    """
-    slope = F.least("slope", F.lit(cap))
-    halfway = F.count("*") > 1
-    scaled = F.collect_list(F.struct(F.col("nearest").alias("est"), slope.alias("share")))
-    plain = F.array(F.struct(F.min("nearest").alias("est"), F.lit(1.0).alias("share")))
-    borrowers = matches.groupBy(*PLACE, "tier").agg(
-        F.when(halfway, F.min("est")).otherwise(F.min("nearest")).alias("basket"),
-        F.when(halfway, scaled).otherwise(plain).alias("contents"),
-        F.when(halfway, 1.0).otherwise(F.min(slope)).alias("factor"),
-    )
-    return materialize(borrowers, "borrowers")

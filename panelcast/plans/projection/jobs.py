@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import feeds, imputation, projection, universe
+from panelcast.operators import feeds, imputation, nation, projection, universe
 from panelcast.operators.pricing import PriceLadder, priced_projection
 from panelcast.plans.stages import Stages
 from panelcast.session import concurrently
@@ -54,13 +54,13 @@ def project_sample(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
 def match_tier_district(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Match each district of the country to the projected ones of its tier closest in size."""
     inputs = Inputs(spark, data_dir)
-    return projection.match_tier_districts(_provinces(inputs, study), inputs["city_list"], study)
+    return nation.match_tier_districts(_provinces(inputs, study), inputs["city_list"], study)
 
 
 def project_nation(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Extend the projection to the cities without a sample, by scaling comparable districts."""
     inputs = Inputs(spark, data_dir)
-    return projection.project_to_nation(_provinces(inputs, study), inputs["city_list"], study)
+    return nation.project_to_nation(_provinces(inputs, study), inputs["city_list"], study)
 
 
 def project_and_price(
@@ -92,7 +92,7 @@ def projection_stage(stages: Stages, completed: DataFrame) -> DataFrame:
 
     def project() -> DataFrame:
         provinces = projection.project_to_provinces(completed, inputs["facility_universe"], study)
-        return projection.project_to_nation(provinces, inputs["city_list"], study)
+        return nation.project_to_nation(provinces, inputs["city_list"], study)
 
     def build() -> DataFrame:
         national, ladder = concurrently(inputs.spark, project, lambda: PriceLadder(completed))

@@ -62,6 +62,8 @@ class Study:
     def __post_init__(self) -> None:
         if self.weight_scheme not in WEIGHT_SCHEMES:
             raise ValueError(f"weight_scheme must be one of {WEIGHT_SCHEMES}")
+        if not set(self.reporting.labels) <= set(self.history.labels):
+            raise ValueError("the reporting period must lie within the history")
         if self.donor_count < 1:
             raise ValueError("donor_count must be at least 1")
 

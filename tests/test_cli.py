@@ -10,7 +10,8 @@ from tests.rows import fact
 
 def test_a_job_runs_with_the_settings_of_a_study_file(spark, tmp_path):
     write_table(tmp_path, "panel_facts", [fact("F", "202102", 1)])
-    (tmp_path / "study.json").write_text(json.dumps({"history": ["202101", "202102"]}))
+    months = ["202101", "202102"]
+    (tmp_path / "study.json").write_text(json.dumps({"history": months, "reporting": months}))
     command = f"""
         panel_reporting_gaps --data-dir {tmp_path} --study {tmp_path}/study.json
         --result {tmp_path}/gaps --csv
@@ -33,3 +34,5 @@ def test_study_settings_are_parsed_and_checked():
         Study.from_settings({"donors": 5})
     with pytest.raises(ValueError, match="weight_scheme"):
         Study.from_settings({"weight_scheme": "equal"})
+    with pytest.raises(ValueError, match="within the history"):
+        Study.from_settings({"reporting": ["201801", "202012"]})

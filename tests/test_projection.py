@@ -3,7 +3,7 @@
 import pytest
 
 from panelcast import Study
-from panelcast.operators import projection, universe
+from panelcast.operators import nation, projection, universe
 from panelcast.operators.pricing import PriceLadder
 from tests.rows import by_key, fact
 
@@ -71,8 +71,8 @@ def test_tied_donors_add_up_and_slopes_are_capped(frame, listing, quantile, expe
     cities = frame("city_list", [{"row_no": 1, "city": "L", "city_tier": 4.0}])
     study = Study(slope_quantile=quantile)
     provinces = projection.project_to_provinces(frame("panel_facts", sample), facilities, study)
-    nation = projection.project_to_nation(provinces, cities, study)
-    assert by_key(nation.where("province = 'Q'"), "district", "amount") == pytest.approx(expected)
+    sales = nation.project_to_nation(provinces, cities, study)
+    assert by_key(sales.where("province = 'Q'"), "district", "amount") == pytest.approx(expected)
 
 
 def test_the_price_ladder_takes_the_first_level_with_sales(frame):

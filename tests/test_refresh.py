@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelcast import Study
-from panelcast.operators import projection
+from panelcast.operators import nation
 from panelcast.plans.reporting.jobs import REFRESH_STAGES, full_refresh
 from panelcast.plans.stages import Stages
 from panelcast.plans.statements import Statements
@@ -41,7 +41,7 @@ def test_a_stopped_refresh_resumes_and_redoes_only_what_is_stale(
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(projection, "project_to_nation", lose_the_cluster)
+        patch.setattr(nation, "project_to_nation", lose_the_cluster)
         full_refresh(spark, own_dir, outputs.folder)
     assert versions() == [1, 1, None, None]
 
