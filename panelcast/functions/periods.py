@@ -68,6 +68,10 @@ class Months:
         return F.col(month).isin(self.labels)
 
 
+def is_valid_month(month: Column) -> Column:
+    return month.rlike(rf"\A{_MONTH_LABEL.pattern}\z")
+
+
 def month_number(month: Column) -> Column:
     """Count a valid month from the year 0, so that neighbouring months differ by 1."""
     value = month.try_cast("int")

@@ -12,7 +12,7 @@ from panelcast.functions.lookups import lookup
 from panelcast.functions.numeric import capped
 from panelcast.functions.periods import Months, month_number, year_of, years_later
 from panelcast.operators.donors import distinct_sales
-from panelcast.operators.joins import Recipients
+from panelcast.operators.joins import Recipients, join_on
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.sources.schemas import MEASURES, PERIOD, quarter_column
 from panelcast.sources.scratch import materialize
@@ -52,18 +52,27 @@ def panel_growth(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     )
 
 
-def donor_growth(panel: DataFrame, neighbours: DataFrame, study: Study = STUDY) -> DataFrame:
+def donor_growth(
+    panel: DataFrame, neighbours: DataFrame, study: Study = STUDY, packs: DataFrame | None = None
+) -> DataFrame:
     """Growth per target, pack and base month, from the weighted sales of the target's donors.
 
     A pack that the donors stopped selling has growth 0. `neighbours` should be a stored table.
+    With `packs`, distinct pairs of facility and packid, only those are worked out, so that the
+    work follows the size of the targets and not that of their donors.
     """
     lenders = neighbours.select(F.col("donor").alias("facility"))
-    sales = distinct_sales(panel.join(lenders, "facility", "left_semi"), study)
+    sold = distinct_sales(panel.join(lenders, "facility", "left_semi"), study)
+    sales = sold.withColumnRenamed("facility", "donor")
+    if packs is None:
+        lent = Recipients(neighbours, ["donor"]).receive(sales)
+    else:
+        wanted = packs.join(neighbours, "facility").select("facility", "packid", "donor", "weight")
+        lent = join_on(sales, materialize(wanted, "wanted-packs"), ["donor", "packid"])
+
     month, years = F.col("sale_month"), [str(year) for year in study.history.years]
     by_year = (
-        Recipients(neighbours, ["donor"])
-        .receive(sales.withColumnRenamed("facility", "donor"))
-        .withColumn("amount", F.col("amount") * F.col("weight"))
+        lent.withColumn("amount", F.col("amount") * F.col("weight"))
         .groupBy("facility", "packid", F.substr(month, F.lit(5)).alias("month_of_year"))
         .agg(*(sum_if(year_of(month) == year, "amount").alias(year) for year in years))
     )

@@ -43,20 +43,22 @@ def stopped_province_donors(
     return weighted_donors(histories, *roles, months, study)
 
 
-def _with_donor_growth(
-    steps: DataFrame, panel: DataFrame, neighbours: DataFrame, study: Study
+def _steps_with_donor_growth(
+    base: DataFrame, horizon: str, panel: DataFrame, neighbours: DataFrame, study: Study
 ) -> DataFrame:
     key = ["facility", "packid", "sale_month"]
-    rates = growth.donor_growth(panel, neighbours, study)
-    return join_on(steps, rates.select(*key, F.col("growth").alias("raw_growth")), key, "left")
+    packs = base.select("facility", "packid").distinct()
+    rates = growth.donor_growth(panel, neighbours, study, packs)
+    raw_growth = rates.select(*key, F.col("growth").alias("raw_growth"))
+    return join_on(growth.yearly_steps(base, horizon), raw_growth, key, "left")
 
 
 def _stopped_steps(panel: DataFrame, neighbours: DataFrame, study: Study) -> DataFrame:
     """The steps that take the last reported year of the stopped province to the present."""
     last_year = Months.year_ending(study.stopped_after)
     base = panel.where(_lies_in(study.stopped_province) & last_year.hold())
-    steps = growth.yearly_steps(base, study.reporting.last)
-    return _with_donor_growth(steps, panel, neighbours, study)
+    capital = in_provinces(panel, study.capital)
+    return _steps_with_donor_growth(base, study.reporting.last, capital, neighbours, study)
 
 
 def _surviving_rows(steps: DataFrame, study: Study) -> DataFrame:
@@ -108,9 +110,10 @@ def paused_facility_rows(
     panel: DataFrame, study: Study = STUDY, histories: DataFrame | None = None
 ) -> DataFrame:
     """Fill the pause from the year before it and the growth of the province's other facilities."""
+    panel = in_provinces(panel, study.paused_province)
     if histories is None:
         months = Months(study.before_pause.first, study.pause.last)
-        histories = stored_histories(in_provinces(panel, study.paused_province), months, study)
+        histories = stored_histories(panel, months, study)
     listed = F.col("facility").isin(list(study.paused_facilities))
     paused = listed if study.paused_facilities else ~reports_in(study.pause)
     local = _lies_in(study.paused_province)
@@ -119,8 +122,8 @@ def paused_facility_rows(
 
     targets = histories.where(local & paused).select("facility")
     base = panel.where(study.pause.shifted(-12).hold()).join(targets, "facility", "left_semi")
-    steps = growth.yearly_steps(base, study.pause.last)
-    return _surviving_rows(_with_donor_growth(steps, panel, neighbours, study), study)
+    steps = _steps_with_donor_growth(base, study.pause.last, panel, neighbours, study)
+    return _surviving_rows(steps, study)
 
 
 def missing_market_rows(

@@ -54,9 +54,9 @@ def price_levels(facts: DataFrame) -> DataFrame:
 class PriceLadder:
     """The `price_levels` of some facts, stored for looking prices up.
 
-    A scope that has a price for a quarter also has one for the year, so one join per scope
-    fetches both. The scopes are stored apart: the wide ones stay small enough to broadcast even
-    if that of the cities does not.
+    The prices of a year and of its quarters share a row, so one join per scope fetches both. The
+    scopes are stored apart: the wide ones stay small enough to broadcast even if that of the
+    cities does not.
     """
 
     def __init__(self, facts: DataFrame) -> None:
@@ -83,7 +83,7 @@ class PriceLadder:
             offers = self._quotes.read([number]).select(*key, F.col("quotes").alias(names[number]))
             quoted = join_on(quoted, offers, key, "left")
 
-        best = F.coalesce(*(F.try_element_at(F.coalesce(*names), F.col(span)) for span in _SPANS))
+        best = F.coalesce(*(F.try_element_at(name, span) for name in names for span in _SPANS))
         return quoted.withColumns(
             {
                 "price_level": best["price_level"],

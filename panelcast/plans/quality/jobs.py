@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.packs import product_id
-from panelcast.operators import facilities, feeds, quality
+from panelcast.operators import facilities, feeds, quality, rules
 from panelcast.operators.markets import SUBSTANCE
 from panelcast.operators.pricing import OVERRIDE_KEY
 from panelcast.operators.quality import DataQualityError, Lookup
+from panelcast.operators.reshape import stack
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.schemas import SCHEMAS
 from panelcast.sources.tables import Outputs
 from panelcast.study import STUDY, Study
 
 
+def input_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the breaches of the rules that all other jobs take for granted about their inputs."""
+    inputs = Inputs(spark, data_dir)
+    inputs.check(*SCHEMAS)
+    return stack(rules.breaches(name, inputs[name]) for name in SCHEMAS)
+
+
 def pack_code_recode(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Trace how each pack code of the feed is padded, renumbered and recoded."""
     return quality.pack_code_trail(Inputs(spark, data_dir)["raw_feed"], study)

@@ -83,6 +83,20 @@ SCHEMAS = {
     ),
 }
 
+# The columns that must not be null, besides row_no and line_no.
+REQUIRED = {
+    "raw_feed": ["feed", "landed_at", *PERIOD],
+    "coded_feed": ["sale_month"],
+    "panel_facts": ["facility", *PERIOD, "market", *MEASURES],
+    "deliveries": "delivery_id channel city period_type period_label market packcode".split(),
+    "city_list": ["city"],
+    "market_defs": ["atc3", "molecule"],
+    "pack_audit": ["packid"],
+    "pack_master": ["edition", "packid"],
+    "award_sheets": ["sheet"],
+    "price_overrides": ["channel", "city", "market", "packid"],
+}
+
 # Wide sheets gain a column of doubles per measure every quarter, named like amount_2020q3.
 QUARTERLY_MEASURES = {"pack_audit": ("units", "amount"), "price_overrides": ("price",)}
 

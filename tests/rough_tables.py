@@ -16,7 +16,13 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelcast import Months
-from panelcast.sources.schemas import QUARTERLY_MEASURES, SCHEMAS, quarter_column
+from panelcast.sources.schemas import (
+    FACT_KEY,
+    QUARTERLY_MEASURES,
+    REQUIRED,
+    SCHEMAS,
+    quarter_column,
+)
 
 Row = dict[str, object]
 
@@ -70,18 +76,6 @@ _QUARTERS = {
     "pack_audit": Months("201610", "202009").quarters,
     "price_overrides": Months("201801", "202009").quarters,
 }
-_NEVER_NULL = {
-    "raw_feed": "feed landed_at sale_year sale_quarter sale_month",
-    "coded_feed": "sale_month",
-    "panel_facts": "facility sale_year sale_quarter sale_month market packid units amount",
-    "deliveries": "delivery_id channel city market packcode period_label period_type",
-    "city_list": "city",
-    "market_defs": "atc3 molecule",
-    "pack_audit": "packid",
-    "pack_master": "edition packid",
-    "award_sheets": "sheet",
-    "price_overrides": "channel city market packid",
-}
 
 
 def write_table(folder: Path, name: str, rows: list[Row]) -> None:
@@ -97,9 +91,11 @@ def write_rough_tables(folder: Path, seed: int) -> None:
     world = _World(seed)
     for name, schema in SCHEMAS.items():
         rows = getattr(world, name)()
-        if name != "panel_facts":
+        filled = REQUIRED.get(name, [])
+        if name == "panel_facts":
+            filled = [*filled, *FACT_KEY]
+        else:
             rows += world.sample(rows, len(rows) // 8)
-        filled = _NEVER_NULL.get(name, "").split()
         rows = [
             {k: v for k, v in row.items() if k in filled or world.random() > 0.03} for row in rows
         ]
