@@ -58,9 +58,9 @@ def exact_quantiles(
         if found.low < found.high
     }:
         finer = _histograms(values, _finer_bin(sorted(coarse, key=str), splits))
-        for group, bins in finer.items():
-            kept = [found for found in histograms[group] if (group, found) not in coarse]
-            histograms[group] = sorted(kept + bins)
+        for group, bins in histograms.items():
+            kept = [found for found in bins if (group, found) not in coarse]
+            histograms[group] = sorted(kept + finer.get(group, []))
 
     def interpolate(below: _Bin, above: _Bin, fraction: float) -> float:
         return below.low + fraction * (above.low - below.low)

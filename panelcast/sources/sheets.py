@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import feather
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.sources.schemas import SchemaError
 from panelcast.sources.scratch import materialize
@@ -46,8 +47,7 @@ def read_sheets(spark: SparkSession, path: str, header_row: int = 1) -> DataFram
     Empty cells are null. Dates in a workbook come as day numbers; see `spreadsheet_date`.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    layout = "source_file string, sheet int, sheet_row bigint, cells array<string>"
-    rows = materialize(files.mapInArrow(_unpack, layout), "sheet-rows")
+    rows = materialize(files.mapInArrow(_unpack, from_arrow_schema(_CELL_ROWS)), "sheet-rows")
 
     sheet = SHEET_ROW[:2]
     titles = F.transform("cells", lambda cell: F.lower(F.trim(cell))).alias("titles")
@@ -57,13 +57,11 @@ def read_sheets(spark: SparkSession, path: str, header_row: int = 1) -> DataFram
     if len(names) > _MAX_COLUMNS:
         raise SchemaError(f"{path}: row {header_row} does not look like a header")
 
-    def column(name: str) -> Column:
-        return F.get("cells", (F.array_position("titles", name) - 1).cast("int")).alias(name)
-
+    places = F.array(*(F.array_position("titles", name) - 1 for name in names)).cast("array<int>")
+    layouts = materialize(headers.select(*sheet, places.alias("places")), "sheet-layouts")
+    columns = [F.get("cells", F.col("places")[n]).alias(name) for n, name in enumerate(names)]
     below = rows.where(F.col("sheet_row") > header_row)
-    return below.join(materialize(headers, "sheet-headers"), sheet, "left").select(
-        *SHEET_ROW, *map(column, names)
-    )
+    return below.join(layouts, sheet, "left").select(*SHEET_ROW, *columns)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,9 +50,15 @@ def update_feed_facts(
         both = stored.unionByName(new).groupBy(FACT_KEY)
         return both.agg(*totals(*MEASURES), F.sum("n_lines").alias("n_lines"))
 
-    seen = SeenRows(outputs["seen_sales"], sales.schema, period="sale_month")
-    sink = MergeSink(outputs["streamed_facts"], facts_of(sales).schema, add, period="sale_month")
-    return sink.drain(sales, lambda batch, batch_id: facts_of(seen.new_in(batch, batch_id)))
+    seen = SeenRows(outputs["seen_sales"], sales.schema)
+    sink = MergeSink(outputs["streamed_facts"], facts_of(sales).schema, add, "sale_month")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        months = [month for (month,) in batch.select("sale_month").distinct().collect()]
+        new_sales = seen.new_in(batch, batch_id, scope=F.col("sale_month").isin(months))
+        sink.merge(facts_of(new_sales), batch_id, months)
+
+    return sink.drain(sales, take)
 
 
 def update_running_prices(
@@ -136,7 +142,7 @@ def update_silent_facilities(
         return stored.unionByName(new).groupBy("facility").agg(months.alias("months"))
 
     sink = MergeSink(Outputs(spark, out_dir)["reported_months"], months_in(lines).schema, unite)
-    reported = sink.drain(lines, lambda batch, _: months_in(batch))
+    reported = sink.drain(lines, lambda batch, batch_id: sink.merge(months_in(batch), batch_id))
 
     last_month = month_number(F.array_max("months"))
     behind = reported.agg(F.max(last_month)).scalar() - last_month

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from panelcast.cli import all_jobs
 from panelcast.plans.preparation.jobs import station_channel_facts
 from panelcast.plans.statements import Statements
+from panelcast.session import concurrently
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import plan_of
 
@@ -36,19 +37,17 @@ def written(monkeypatch):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, regular_dir, name):
-    expected = run_sql(STATEMENTS[name], regular_dir)
-    assert len(expected) > 0
-    assert_same_rows(JOBS[name](spark, regular_dir), expected)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_handles_rough_tables_with_scalable_plans(spark, rough_dir, written, name):
-    result = JOBS[name](spark, rough_dir)
-    expected = run_sql(STATEMENTS[name], rough_dir)
-    assert len(expected) > 0
-    assert_same_rows(result, expected)
-    assert not [found for rows in (*written, result) for found in UNSCALABLE.findall(plan_of(rows))]
+def test_job_matches_its_statement_with_scalable_plans(
+    spark, regular_dir, rough_dir, written, name
+):
+    def compare(folder):
+        expected = run_sql(STATEMENTS[name], folder)
+        assert len(expected) > 0
+        assert_same_rows(result := JOBS[name](spark, folder), expected)
+        return result
+
+    results = concurrently(spark, lambda: compare(regular_dir), lambda: compare(rough_dir))
+    assert not UNSCALABLE.findall("\n".join(map(plan_of, [*written, *results])))
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, rough_dir, capsys):

@@ -52,9 +52,9 @@ def test_a_repeat_counts_once_across_batches_and_a_crash(
     landing = land(line(5, 201901, 5, feed="venous", price=9.0), line(6, 201901, 1))
     merge = MergeSink.merge
 
-    def crash_in_second_batch(sink, rows, batch_id):
+    def crash_in_second_batch(sink, rows, batch_id, months):
         if batch_id == 0 or merged_before_crash:
-            merge(sink, rows, batch_id)
+            merge(sink, rows, batch_id, months)
         if batch_id == 1:
             raise ConnectionError("lost before the progress was saved")
 
