@@ -22,6 +22,7 @@ from panelcast.operators.markets import (
 )
 from panelcast.operators.reshape import quarterly_rows
 from panelcast.sources.schemas import MEASURES, quarter_column
+from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
 
 MOLECULES_PER_LIST = 1_000
@@ -57,14 +58,20 @@ def against_audit(projection: DataFrame, audited: DataFrame) -> DataFrame:
 
 
 def price_matrix(quarterly: DataFrame, study: Study = STUDY) -> DataFrame:
-    """One row per delivered pack and city, with its whole-numbered unit price in each quarter."""
+    """One row per delivered pack and city, with its whole-numbered unit price in each quarter.
+
+    Rows are ordered by delivery, channel, city and market, and then from the largest pack down.
+    """
     prices = []
     for quarter in study.reporting.quarters:
         within = F.col("sale_quarter") == quarter
         price = F.try_divide(sum_if(within, "amount"), sum_if(within, "units"))
         prices.append(half_even(price).alias(quarter_column("price", quarter)))
-    pack = ["delivery_id", "channel", "city", "market", "molecule", "product", "packcode"]
-    return quarterly.groupBy(pack).agg(total("amount").alias("total_amount"), *prices)
+    market = ["delivery_id", "channel", "city", "market"]
+    pack = [*market, "molecule", "product", "packcode"]
+    matrix = quarterly.groupBy(pack).agg(total("amount").alias("total_amount"), *prices)
+    # Stored first: a sum that is computed again may differ in its last bit and change its range.
+    return materialize(matrix, "price-matrix").orderBy(*market, F.desc("total_amount"))
 
 
 def undelivered_definitions(

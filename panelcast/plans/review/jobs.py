@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import deliveries, reviews
 from panelcast.plans.projection.jobs import project_nation
+from panelcast.plans.reporting.jobs import final_report
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.tables import Outputs
 from panelcast.study import STUDY, Study
@@ -39,9 +40,25 @@ def price_check_matrix(
     Stores and returns `price_matrix`, with the largest packs of each market first.
     """
     quarters = deliveries.quarterly(Inputs(spark, data_dir)["deliveries"])
-    matrix = reviews.price_matrix(quarters, study)
-    ordered = matrix.orderBy("delivery_id", "channel", "city", "market", F.desc("total_amount"))
-    return Outputs(spark, out_dir)["price_matrix"].write(ordered)
+    return Outputs(spark, out_dir)["price_matrix"].write(reviews.price_matrix(quarters, study))
+
+
+def report_price_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
+    """Check a fresh report before it is sent: its prices by quarter, and what it lacks.
+
+    Stores the stages of `final_report`, `unreported_definitions` and `report_price_matrix`, which
+    it returns. After prices were set by hand, a rerun redoes only the report stage.
+    """
+    outputs = Outputs(spark, out_dir)
+    draft = final_report(spark, data_dir, outputs.folder, study).withColumns(
+        {"delivery_id": F.lit(0), "packcode": F.col("packid")}
+    )
+    missing = reviews.undelivered_definitions(draft, Inputs(spark, data_dir)["market_defs"])
+    outputs["unreported_definitions"].write(missing.drop("delivery_id"))
+    matrix = reviews.price_matrix(draft, study)
+    return outputs["report_price_matrix"].write(matrix.drop("delivery_id"))
 
 
 def missing_market_definitions(

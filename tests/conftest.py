@@ -19,6 +19,7 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     with start_session("local[*]", settings) as session:
