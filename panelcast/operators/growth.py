@@ -61,7 +61,7 @@ def donor_growth(
     With `packs`, distinct pairs of facility and packid, only those are worked out, so that the
     work follows the size of the targets and not that of their donors.
     """
-    lenders = neighbours.select(F.col("donor").alias("facility"))
+    lenders = neighbours.select(F.col("donor").alias("facility")).distinct()
     sold = distinct_sales(panel.join(lenders, "facility", "left_semi"), study)
     sales = sold.withColumnRenamed("facility", "donor")
     if packs is None:

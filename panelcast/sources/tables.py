@@ -23,6 +23,10 @@ from pyspark.sql.types import StructType
 from panelcast.sources.files import Folder
 from panelcast.sources.scratch import new_folder
 
+# CSV as spreadsheets write it, with a quote inside a field doubled. Spark's default for the second
+# option is the NUL character, which would then vanish next to a quote.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v[0-9]{8}")
 _WHOLE_TABLE = ""
@@ -156,19 +160,15 @@ class CsvTable(Table):
     """
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
-        writer.csv(
-            path,
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
+        writer.options(**CSV_QUOTING).csv(
+            path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         # Spark tells a bare empty field from a quoted one only if its null marker is not empty.
         unused_marker = uuid.uuid4().hex
-        return reader.csv(
-            paths, header=True, escape='"', multiLine=True, lineSep="\n", nullValue=unused_marker
+        return reader.options(**CSV_QUOTING).csv(
+            paths, header=True, multiLine=True, lineSep="\n", nullValue=unused_marker
         )
 
 

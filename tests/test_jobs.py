@@ -4,7 +4,8 @@ import re
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Window
+from pyspark.sql import functions as F
 
 from panelcast.cli import all_jobs
 from panelcast.plans.preparation.jobs import station_channel_facts
@@ -50,6 +51,12 @@ def test_job_matches_its_statement_with_scalable_plans(
     assert not UNSCALABLE.findall("\n".join(map(plan_of, [*written, *results])))
 
 
+def test_the_plan_check_notices_unscalable_plans(spark):
+    rows = spark.range(0, 100, numPartitions=4)
+    assert UNSCALABLE.search(plan_of(rows.join(rows.toDF("other"), F.col("id") < F.col("other"))))
+    assert UNSCALABLE.search(plan_of(rows.select(F.rank().over(Window.orderBy(-F.col("id"))))))
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, rough_dir, capsys):
     station_channel_facts(spark, rough_dir).explain("formatted")
     plan = capsys.readouterr().out

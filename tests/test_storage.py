@@ -55,7 +55,8 @@ def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
 
 
 def test_csv_loses_nothing(spark, frame, tmp_path):
-    texts, numbers = [*AWKWARD_TEXTS, None], [0.1 + 0.2, -1e-300, 123456789012.34567, None]
+    texts = [*AWKWARD_TEXTS, '"\0"', "\n\0", None]
+    numbers = [0.1 + 0.2, -1e-300, 123456789012.34567, None]
     rows = frame(
         "first string, number double, last string",
         [(first, numbers[n % 4], last) for first in texts for n, last in enumerate(texts)],
