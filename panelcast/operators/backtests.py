@@ -131,9 +131,11 @@ def by_donor_count(
         F.col("facility").alias("donor"), before.alias("before"), after.alias("after")
     )
     weighted = (F.sum(F.col(name) * donors.closeness()) for name in ("after", "before"))
+    neighbours = donors.closest_donors(
+        histories, is_target, is_donor, known, max(1, *counts), exact=study.exact_donors
+    )
     growth = (
-        donors.closest_donors(histories, is_target, is_donor, known, max(1, *counts))
-        .join(lent, "donor")
+        neighbours.join(lent, "donor")
         .select("*", each_k)
         .where(F.col("knn_level") <= F.col("k"))
         .groupBy("facility", "k")

@@ -141,5 +141,7 @@ def weighted_donors(
     histories: DataFrame, is_target: Column, is_donor: Column, months: Months, study: Study = STUDY
 ) -> DataFrame:
     """`closest_donors` with the study's number of donors and its weights."""
-    neighbours = closest_donors(histories, is_target, is_donor, months, study.donor_count)
+    neighbours = closest_donors(
+        histories, is_target, is_donor, months, study.donor_count, exact=study.exact_donors
+    )
     return with_weights(neighbours, study.weight_scheme)

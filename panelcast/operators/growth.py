@@ -14,7 +14,7 @@ from panelcast.functions.periods import Months, month_number, year_of, years_lat
 from panelcast.operators.donors import distinct_sales
 from panelcast.operators.joins import Recipients, join_on
 from panelcast.operators.quantiles import exact_quantiles
-from panelcast.sources.schemas import MEASURES, PERIOD, quarter_column
+from panelcast.sources.schemas import MEASURES, PERIOD, SchemaError, quarter_column
 from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
 
@@ -91,8 +91,11 @@ def donor_growth(
 def audit_growth(pack_audit: DataFrame, study: Study = STUDY) -> DataFrame:
     """National growth per pack and base quarter in the outside audit; null from a base of 0."""
     base = base_months(study)
+    columns = {quarter_column("amount", label): label for label in study.history.quarters}
+    if missing := sorted(columns.keys() - set(pack_audit.columns)):
+        raise SchemaError(f"the audit has no {', '.join(missing)}")
     sums = pack_audit.groupBy("packid").agg(
-        *(total(quarter_column("amount", label)).alias(label) for label in study.history.quarters)
+        *(total(column).alias(label) for column, label in columns.items())
     )
     pairs = {
         earlier: (F.col(earlier), F.col(later))

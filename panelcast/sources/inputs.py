@@ -18,11 +18,11 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+        return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

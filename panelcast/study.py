@@ -44,11 +44,17 @@ class Study:
     # The province that backtests treat as if it had fallen silent.
     backtest_province: str = "樾原"
 
-    # Imputation. With `amount_decimals`, amounts that agree to so many decimals are the same
-    # sale; a panel made by summing lines needs that, since sums depend on their order.
+    # Donors. The exact search takes more than linear time; with tens of millions of panel
+    # facilities, the approximate one may be the only affordable choice.
     donor_count: int = 3
+    exact_donors: bool = True
     weight_scheme: str = "sequential"
+
+    # Amounts that agree to so many decimals are the same sale. A panel made by summing lines
+    # needs this, since sums depend on their order.
     amount_decimals: int | None = None
+
+    # Growth.
     growth_cap: float = 3.0
     central_quantiles: tuple[float, float] = (0.25, 0.75)
     outlier_quantile: float = 0.9
