@@ -22,7 +22,8 @@ def breaches(name: str, rows: DataFrame) -> DataFrame:
 
     broken = [F.count_if(~holds.eqNullSafe(True)).alias(rule) for rule, holds in row_rules.items()]
     counts = [rows.agg(*broken).unpivot([], list(row_rules), "rule", "n_breaches")]
-    if key := FACT_KEY if name == "panel_facts" else numbering:
+    key = FACT_KEY if name == "panel_facts" else numbering
+    if key:
         counts.append(_repeated(rows, key, "the key is unique"))
     if name == "panel_facts":
         places = rows.select("facility", *PLACE).distinct()

@@ -35,7 +35,7 @@ TUNING = {
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for the jobs. What `settings` or spark-submit set goes before the tuning."""
+    """A session tuned for the jobs. Values from `settings` or spark-submit go before `TUNING`."""
     builder = SparkSession.builder.appName("panelcast")
     if master:
         builder = builder.master(master)

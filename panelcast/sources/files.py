@@ -48,7 +48,3 @@ class Folder:
             stream.close()
         if not self._fs.rename(draft, self._make_path(self / name)):
             raise OSError(f"could not create {self / name}")
-
-    def remove_own(self, name: str) -> None:
-        """Remove a subfolder. It must be one that this process itself named and made."""
-        self._fs.delete(self._make_path(self / name), True)

@@ -16,7 +16,7 @@ from panelcast.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"panelcast-{uuid.uuid4().hex}"
+_RUN_NAME = f"panelcast-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,24 +36,38 @@ def _local_folder() -> str:
     return Path(folder.name).as_uri()
 
 
+class _RunFolder(Folder):
+    """The folder that this process named and alone writes to. Nothing outside it is removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, f"{shared_folder(spark)}/{_RUN_NAME}")
+
+    def remove(self, inside: str = "") -> None:
+        self._fs.delete(self._make_path(self / inside), True)
+
+
+def _unique(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of a scratch folder, not yet made, that nothing else uses."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    return _RunFolder(spark) / _unique(label)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A `new_folder` that is removed again at the end of the block."""
-    run_folder, _, name = new_folder(spark, label).rpartition("/")
+    """Like `new_folder`, but the folder is removed again at the end of the block."""
+    run_folder, name = _RunFolder(spark), _unique(label)
     try:
-        yield f"{run_folder}/{name}"
+        yield run_folder / name
     finally:
-        Folder(spark, run_folder).remove_own(name)
+        run_folder.remove(name)
 
 
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove the one folder that this process made; DataFrames that read from it stop working."""
-    Folder(spark, shared_folder(spark)).remove_own(_RUN_FOLDER)
+    """Remove all scratch tables of this process; DataFrames that read them stop working."""
+    _RunFolder(spark).remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

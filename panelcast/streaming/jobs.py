@@ -54,6 +54,7 @@ def update_feed_facts(
     sink = MergeSink(outputs["streamed_facts"], facts_of(sales).schema, add, "sale_month")
 
     def take(batch: DataFrame, batch_id: int) -> None:
+        # The calendar bounds this list, however large the batch is.
         months = [month for (month,) in batch.select("sale_month").distinct().collect()]
         new_sales = seen.new_in(batch, batch_id, scope=F.col("sale_month").isin(months))
         sink.merge(facts_of(new_sales), batch_id, months)

@@ -100,6 +100,14 @@ def test_a_temporary_folder_is_removed_after_use(spark):
     assert kept.count() == 3
 
 
+def test_discarding_scratch_spares_all_else_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "panelcast-of-another-run").mkdir()
+    scratch.materialize(spark.range(3), "numbers")
+    scratch.discard_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["panelcast-of-another-run"]
+
+
 def test_session_settings_are_put_back_after_an_error(spark):
     key = "spark.sql.shuffle.partitions"
     with pytest.raises(ZeroDivisionError), session_settings(spark, {key: "3"}):
