@@ -11,7 +11,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,18 +70,20 @@ def _is_settled(links: DataFrame) -> bool:
 def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each batch by links to the smallest node that they connect."""
     for batch in batches:
-        parents: dict[object, object] = {}
-        for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-            low, high = sorted(_root_of(end, parents) for end in ends)
-            if low != high:
-                parents[high] = low
-        nodes = list(parents)
-        roots = [_root_of(node, parents) for node in nodes]
-        yield pa.RecordBatch.from_pydict({"node": nodes, "root": roots}, schema=batch.schema)
-
-
-def _root_of(node: object, parents: dict[object, object]) -> object:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
+        nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
+        ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
+        roots = _smallest_connected(ends, len(nodes))
+        moved = roots != np.arange(len(nodes))
+        yield pa.record_batch([nodes.filter(moved), nodes.take(roots[moved])], schema=batch.schema)
+
+
+def _smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """Hook the larger root of every link to the smaller and shorten paths, until none differ."""
+    roots = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return roots
