@@ -16,6 +16,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which other libraries can open too."""
+        return self._fs.makeQualified(self._make_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._make_path(self / name))
 
