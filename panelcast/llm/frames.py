@@ -82,14 +82,15 @@ def with_text_fields(rows: DataFrame, text: str, function: TextFunction, fields:
 
 
 def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """The at most `size` rows whose keys hash lowest, the same however rows are partitioned.
+    """At most `size` distinct rows, those whose keys hash lowest, however rows are partitioned.
 
-    The cut-off is found on the hashes alone, so only the chosen rows ever leave their tasks.
+    Copies count once, so a huge group of them cannot fill the sample. The cut-off is found on
+    the hashes alone, so only the chosen rows ever leave their tasks.
     """
     draw = F.xxhash64(*keys)
-    lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(size)
+    lowest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(size)
     cut_off = lowest.agg(F.max("draw")).first()[0]
-    return rows.where(draw <= F.lit(cut_off)).orderBy(draw).limit(size)
+    return rows.where(draw <= F.lit(cut_off)).distinct().orderBy(draw, *rows).limit(size)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

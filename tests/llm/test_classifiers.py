@@ -48,10 +48,10 @@ def chain(frame):
     return train_chain(frame(LABELLED, rows), ["insult", "threat", "toxic"])
 
 
-def test_a_sample_is_bounded_and_the_same_for_any_partitioning(documents):
-    rows = documents([f"text {number % 150}" for number in range(300)])
+def test_a_sample_is_bounded_without_copies_and_the_same_for_any_partitioning(documents):
+    rows = documents([f"text {number % 150}" for number in range(900)]).select("text")
     one, other = (bounded_sample(rows.repartition(n), 41, "text").collect() for n in (1, 7))
-    assert len(one) == 41 and [row.text for row in one] == [row.text for row in other]
+    assert len(one) == len(set(one)) == 41 and one == other
 
 
 def test_the_chain_tells_categories_apart_on_new_texts(frame, chain):
