@@ -31,6 +31,9 @@ _ENDS = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read thousands of digits as a number; they name no character anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -71,8 +74,10 @@ class Page:
 def parse_page(html: str) -> Page:
     """The blocks of any text, with references decoded and white space made single spaces."""
     parser = _BlockParser()
-    parser.feed(html)
-    parser.close()
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
+    # A page that is cut off inside a tag or comment ends there; closing would turn it into text.
+    if not _MARKUP_START.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     for element in reversed(parser.page.elements[1:]):
         element.parent.prose += element.prose

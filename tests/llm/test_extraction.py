@@ -49,6 +49,7 @@ def labeller(documents):
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div></p>", "a|b|c|d|e"),
         ('<p>a <span hidden>b</span><button>c</button>d<div style="display: none">e</div>', "a d"),
         ('<p title="a > b">1 < 2 <img src=x> 3<svg><path/></svg></p>', ["1 < 2 3"]),
+        pytest.param(f"<![if x]><?php ?>a&#{'9' * 5000};b&#xd800;<p", ["a�b�"], id="damaged"),
     ],
 )
 def test_pages_are_cut_into_blocks(page, blocks):
