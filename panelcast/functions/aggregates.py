@@ -37,6 +37,6 @@ def first_row(*names: str) -> list[Column]:
     return [F.min_by(name, "row_no").alias(name) for name in names]
 
 
-def rows_digest(*names: str) -> list[Column]:
+def rows_digest(*names: Column | str) -> list[Column]:
     """`n_rows` and a `digest` that together tell sets of distinct rows apart, in any order."""
     return [F.count("*").alias("n_rows"), F.bit_xor(F.xxhash64(*names)).alias("digest")]

@@ -53,7 +53,7 @@ class Recipients:
     def __init__(
         self, table: DataFrame, keys: Sequence[str], per_lane: int = RECIPIENTS_PER_LANE
     ) -> None:
-        self._table, self._keys = table, list(keys)
+        self.table, self._keys = table, list(keys)
         lanes = F.ceil(F.count("*") / per_lane).alias("_lanes")
         crowded = table.groupBy(self._keys).agg(lanes).where(F.col("_lanes") > 1)
         self._crowded = None if crowded.isEmpty() else materialize(crowded, "crowded-keys")
@@ -61,14 +61,14 @@ class Recipients:
     def receive(self, rows: DataFrame) -> DataFrame:
         """The inner join that hands each row to every recipient of its key."""
         if self._crowded is None:
-            return rows.join(self._table, self._keys)
+            return rows.join(self.table, self._keys)
 
         def with_lane(side: DataFrame, lane: Column) -> DataFrame:
             salted = side.join(self._crowded, self._keys, "left").withColumn("_lane", lane)
             return salted.drop("_lanes")
 
         n_lanes, salted_key = F.coalesce("_lanes", F.lit(1)), [*self._keys, "_lane"]
-        placed = with_lane(self._table, F.pmod(F.xxhash64(*self._table.columns), n_lanes))
+        placed = with_lane(self.table, F.pmod(F.xxhash64(*self.table.columns), n_lanes))
         copies = with_lane(rows, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         # A stated number of partitions keeps adaptive execution from merging the lanes again.
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

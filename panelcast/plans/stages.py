@@ -29,7 +29,13 @@ class Stages:
         codes = {name: value for name, value in vars(codebook).items() if name.isupper()}
         self._upstream = repr((study, codes))
 
-    def run(self, name: str, reads: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+    def run(
+        self,
+        name: str,
+        reads: Sequence[str],
+        build: Callable[[], DataFrame],
+        partition_by: str | None = None,
+    ) -> DataFrame:
         """The next stage as read back from its table; `build` is called only if it is stale."""
         basis = repr((self._upstream, name, self.inputs.fingerprint(*reads)))
         fingerprint = hashlib.sha256(basis.encode()).hexdigest()
@@ -37,7 +43,7 @@ class Stages:
         earlier = table.manifest()
         is_current = earlier is not None and earlier.note.get("fingerprint") == fingerprint
         if not is_current:
-            table.write(build(), note={"fingerprint": fingerprint}, count_rows=True)
+            table.write(build(), partition_by, note={"fingerprint": fingerprint}, count_rows=True)
 
         finished = table.manifest()
         log.info("%s %s: %d rows", "reused" if is_current else "built", name, finished.note["rows"])

@@ -28,7 +28,8 @@ TUNING = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Groups are many and keyed by text, so the small first-level hash map only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Write a table by year without first sorting every partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -40,7 +41,12 @@ def start_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key, value in TUNING.items():
+    return tune(spark, {**TUNING, "spark.sql.session.timeZone": "UTC"})
+
+
+def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> SparkSession:
+    """Make those of the settings that the session's owner has not made. Every job calls this."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

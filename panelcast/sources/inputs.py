@@ -1,32 +1,49 @@
-"""The folder of Parquet tables that jobs start from."""
+"""The folders of tables that jobs start from."""
 
 from __future__ import annotations
 
 import re
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.functions.aggregates import rows_digest
-from panelcast.session import concurrently
+from panelcast.session import concurrently, tune
+from panelcast.sources.files import Folder
 from panelcast.sources.schemas import DOUBLE, QUARTERLY_MEASURES, SCHEMAS, SchemaError
+from panelcast.sources.scratch import with_known_size
+from panelcast.sources.tables import Table
 
 
 class Inputs:
-    """Opens `<folder>/<name>.parquet` as `inputs[name]`, checked against its declared schema."""
+    """Opens a table as `inputs[name]`, checked against its declared schema.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
+    A table is `<folder>/<name>`, as another job stored it, or else `<folder>/<name>.parquet`.
+    Several folders may be given, also as one text with commas; the first that has a table wins.
+    """
+
+    def __init__(self, spark: SparkSession, *folders: str) -> None:
+        self.spark = tune(spark)
+        self.folders = [part.rstrip("/") for folder in folders for part in str(folder).split(",")]
         self._opened: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, tuple] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _source(self, name: str) -> Table | str:
+        for folder in self.folders:
+            if (stored := Table(self.spark, f"{folder}/{name}")).manifest():
+                return stored
+            if Folder(self.spark, folder).has(f"{name}.parquet"):
+                return f"{folder}/{name}.parquet"
+        raise FileNotFoundError(f"no table {name} in {', '.join(self.folders)}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table = self.spark.read.parquet(self.path(name))
+            if isinstance(source := self._source(name), Table):
+                table = source.read()
+            else:
+                table = with_known_size(self.spark.read.parquet(source))
             columns = checked_columns(name, table.schema)
             self._opened[name] = table if columns == table.columns else table.select(columns)
         return self._opened[name]
@@ -38,13 +55,22 @@ class Inputs:
     def fingerprint(self, *names: str) -> str:
         """A text that changes when a file of the tables is added, removed or rewritten.
 
-        It rests on the names, sizes and times of the files, so no data is read.
+        It rests on the names, sizes and times of the files, so no data is read. All tables that
+        are open are looked at together, when the first of them is asked for.
         """
-        if not names:
-            return ""
+        if not self._fingerprints.keys() >= set(names):
+            wanted = {*names, *self._opened} - self._fingerprints.keys()
+            files = reduce(DataFrame.union, map(self._files, wanted))
+            digests = files.groupBy("name").agg(*rows_digest("path", "length", "modificationTime"))
+            self._fingerprints |= dict.fromkeys(wanted, ())
+            self._fingerprints |= {row.name: tuple(row) for row in digests.collect()}
+        return str([self._fingerprints[name] for name in names])
+
+    def _files(self, name: str) -> DataFrame:
+        source = self._source(name)
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = reader.load([self.path(name) for name in names])
-        return str(tuple(files.agg(*rows_digest("path", "length", "modificationTime")).first()))
+        files = reader.load(source.locations() if isinstance(source, Table) else source)
+        return files.withColumn("name", F.lit(name))
 
 
 def checked_columns(name: str, found: StructType) -> list[str]:

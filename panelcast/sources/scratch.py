@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_TABLE_SETTING = "spark.panelcast.smallTableBytes"
+_SMALL_TABLE_BYTES = 512 * 1024
 
 _RUN_NAME = f"panelcast-{uuid.uuid4().hex}"
 
@@ -77,7 +79,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     compared later. Unlike a checkpoint, the table also tells Spark its true size, so a join
     broadcasts it only while it is below the broadcast threshold and shuffles it beyond that.
     """
-    return stored_at(new_folder(rows.sparkSession, label), rows)
+    return with_known_size(stored_at(new_folder(rows.sparkSession, label), rows))
+
+
+def with_known_size(files: DataFrame) -> DataFrame:
+    """Tell Spark that a table of a few small files is one partition, which needs no shuffle.
+
+    Adaptive execution would merge its shuffles into one partition anyway, but only after running
+    a job for each. Like a broadcast, this changes the physical plan alone, and only behind a
+    check of the size; set `spark.panelcast.smallTableBytes` to 0 to turn it off.
+    """
+    limit = int(files.sparkSession.conf.get(SMALL_TABLE_SETTING, str(_SMALL_TABLE_BYTES)))
+    size = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return files.coalesce(1) if 0 < size < limit else files
 
 
 def stored_at(path: str, rows: DataFrame) -> DataFrame:

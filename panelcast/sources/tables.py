@@ -11,17 +11,17 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.sources.files import Folder
-from panelcast.sources.scratch import new_folder
+from panelcast.sources.scratch import new_folder, with_known_size
 
 # CSV as spreadsheets write it, with a quote inside a field doubled. Spark's default for the second
 # option is the NUL character, which would then vanish next to a quote.
@@ -30,6 +30,8 @@ CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v[0-9]{8}")
 _WHOLE_TABLE = ""
+# What Spark names the folder of a null or empty partition value.
+_BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class Manifest:
     schema: dict[str, Any]
     folders: dict[str, str]
     note: dict[str, Any]
+    partition_by: str | None = None
 
 
 class Table:
@@ -61,7 +64,7 @@ class Table:
         """The current rows, or only those with the given values in the partition column."""
         if (manifest := self.manifest()) is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        wanted = manifest.folders.keys() if partitions is None else set(map(str, partitions))
+        wanted = manifest.folders.keys() if partitions is None else _partition_names(partitions)
         folders = [folder for value, folder in manifest.folders.items() if value in wanted]
         return self._open(StructType.fromJson(manifest.schema), folders)
 
@@ -78,28 +81,47 @@ class Table:
         count_rows: bool = False,
     ) -> DataFrame:
         """Replace the table and return it as read back. `count_rows` adds `rows` to the note."""
-        version, folders = self._write_version(rows, partition_by)
-        stored = self._open(rows.schema, folders.values())
-        counted = {"rows": stored.count()} if count_rows else {}
-        self._publish(version, rows.schema, folders, {**(note or {}), **counted})
-        return stored
+        counter = Observation()
+        counted = rows.observe(counter, F.count("*").alias("rows")) if count_rows else rows
+        version, folders = self._write_version(counted, partition_by)
+        note = {**(note or {}), **(counter.get if count_rows else {})}
+        self._publish(version, rows.schema, folders, note, partition_by)
+        return self._open(rows.schema, folders.values())
 
     def replace_partitions(
-        self, rows: DataFrame, partition_by: str, note: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str,
+        note: Mapping[str, Any] | None = None,
+        also: Iterable[object] = (),
     ) -> None:
-        """Replace the partitions that occur in `rows`; the files of all others stay in use."""
-        earlier = self.manifest()
+        """Replace the partitions that occur in `rows` or `also`; other files stay in use."""
+        earlier, replaced = self.manifest(), _partition_names(also)
         version, folders = self._write_version(rows, partition_by)
-        kept = earlier.folders if earlier else {}
-        self._publish(version, rows.schema, {**kept, **folders}, dict(note or {}))
+        kept = {
+            value: folder
+            for value, folder in (earlier.folders.items() if earlier else ())
+            if value not in replaced
+        }
+        self._publish(version, rows.schema, {**kept, **folders}, dict(note or {}), partition_by)
+
+    def update(
+        self,
+        partition_by: str,
+        partitions: Sequence[object],
+        change: Callable[[DataFrame], DataFrame],
+        note: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Replace some partitions by `change(their rows)`, without reading or writing any other.
 
-    def write_partition(self, value: object, rows: DataFrame) -> DataFrame:
-        """Add or replace one partition, which needs no column of its own, and read it back."""
-        earlier = self.manifest()
-        version, _ = self._write_version(rows, None)
-        kept = earlier.folders if earlier else {}
-        self._publish(version, rows.schema, {**kept, str(value): version}, {})
-        return self._open(rows.schema, [version])
+        A table that is not yet partitioned by that column is changed as a whole, once.
+        """
+        is_partitioned = self.manifest().partition_by == partition_by
+        rows = clustered_by(change(self.read(partitions if is_partitioned else None)), partition_by)
+        if is_partitioned:
+            self.replace_partitions(rows, partition_by, note, also=partitions)
+        else:
+            self.write(rows, partition_by, note)
 
     def locations(self) -> list[str]:
         """The paths of the folders that hold the current rows."""
@@ -142,14 +164,19 @@ class Table:
         return version, {unquote(name.partition("=")[2]): f"{version}/{name}" for name in names}
 
     def _publish(
-        self, version: str, schema: StructType, folders: dict[str, str], note: dict[str, Any]
+        self,
+        version: str,
+        schema: StructType,
+        folders: dict[str, str],
+        note: dict[str, Any],
+        partition_by: str | None = None,
     ) -> None:
-        manifest = Manifest(version, schema.jsonValue(), folders, note)
+        manifest = Manifest(version, schema.jsonValue(), folders, note, partition_by)
         self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(asdict(manifest)))
 
     def _open(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         if paths := [self._folder / name for name in folders]:
-            return self._load(self.spark.read.schema(schema), paths)
+            return with_known_size(self._load(self.spark.read.schema(schema), paths))
         return self.spark.createDataFrame([], schema).limit(0)
 
 
@@ -165,11 +192,30 @@ class CsvTable(Table):
         )
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        # Spark tells a bare empty field from a quoted one only if its null marker is not empty.
-        unused_marker = uuid.uuid4().hex
-        return reader.options(**CSV_QUOTING).csv(
-            paths, header=True, multiLine=True, lineSep="\n", nullValue=unused_marker
-        )
+        return read_exact_csv(reader.option("lineSep", "\n"), paths)
+
+
+def read_exact_csv(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Read CSV files with headers, in which null is an empty field and empty text is quoted."""
+    # Spark tells a bare empty field from a quoted one only if its null marker is not empty.
+    unused_marker = uuid.uuid4().hex
+    return reader.options(**CSV_QUOTING).csv(
+        paths, header=True, multiLine=True, nullValue=unused_marker
+    )
+
+
+def clustered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange rows for a partitioned write: few files per value, but a hot value is split."""
+    return rows.hint("rebalance", column)
+
+
+def periods_in(rows: DataFrame, column: str) -> list[object]:
+    """The distinct values of a period column. The calendar bounds them, however many rows."""
+    return [period for (period,) in rows.select(column).distinct().collect()]
+
+
+def _partition_names(values: Iterable[object]) -> set[str]:
+    return {_BLANK_PARTITION if value in (None, "") else str(value) for value in values}
 
 
 class Outputs:

@@ -1 +1,5 @@
 """Tests of panelcast."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,11 @@ from pyspark.sql import DataFrame
 from panelcast.sources.schemas import SCHEMAS
 
 
+def regular_folder() -> str | None:
+    """The folder of the regular test tables, if the environment names one."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01" if "TEST_DATA_DIR" in os.environ else None
+
+
 def run_sql(statement: str, data_dir: object) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:

@@ -1,23 +1,23 @@
 from __future__ import annotations
 
-import os
-from pathlib import Path
-
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.session import start_session
+from panelcast.session import session_settings, start_session
 from panelcast.sources.schemas import SCHEMAS
+from panelcast.sources.scratch import SMALL_TABLE_SETTING
+from tests.comparing import regular_folder
 from tests.rough_tables import write_rough_tables
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
+        # Sessions then share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -27,9 +27,16 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture
+def with_shuffles(spark):
+    """Makes Spark plan for small tables as it does for large ones."""
+    with session_settings(spark, {SMALL_TABLE_SETTING: "0"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def regular_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return regular_folder() or pytest.skip("TEST_DATA_DIR must name the folder that holds sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from panelcast import Months
+from panelcast.sources.tables import Table
 
 
 def fact(facility: str, month: str, amount: float, **others: object) -> dict[str, object]:
@@ -50,6 +51,27 @@ def line(line_no: int, month: int, amount: float, **others: object) -> dict[str,
     }
 
 
+def delivered(row_no: int, delivery_id: int = 1, **others: object) -> dict[str, object]:
+    """A row of deliveries."""
+    return {
+        "row_no": row_no,
+        "delivery_id": delivery_id,
+        "channel": "CHC",
+        "city": "C",
+        "period_type": "QTR",
+        "period_label": "2019Q1",
+        "market": "HTN",
+        "packcode": "1000002",
+        "amount": 1.0,
+        **others,
+    }
+
+
+def partition_versions(table: Table) -> dict[str, int]:
+    """For each partition of a table, the number of the write that its files come from."""
+    return {value: int(folder[1:9]) for value, folder in table.manifest().folders.items()}
+
+
 def by_key(rows: DataFrame, key: str, value: str) -> dict[object, object]:
     """Rows as a dict. Both parts are names separated by spaces; several names give a tuple."""
 
