@@ -1,6 +1,6 @@
 """Project the drug sales of a panel of facilities to a whole country, on Spark."""
 
 from panelcast.functions.periods import Months
-from panelcast.study import Study
+from panelcast.study import Codes, Study
 
-__all__ = ["Months", "Study"]
+__all__ = ["Codes", "Months", "Study"]

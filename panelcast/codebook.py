@@ -1,4 +1,11 @@
-"""Code lists and labels agreed with the data vendors and the client."""
+"""Code lists and labels agreed with the data vendors and the client.
+
+Those that change from quarter to quarter are only defaults here; see `study.Codes`.
+"""
+
+# In a list of places, these stand for whichever places have those roles in the study.
+THE_CAPITAL = "<capital>"
+THE_STOPPED_PROVINCE = "<stopped province>"
 
 NATIONAL = "National"
 CENTRE_CHANNEL = "CHC"
@@ -38,12 +45,12 @@ RENUMBERED_PRODUCTS = {"47775": "58906", "06470": "64895"}
 
 # Packs that vendors code wrongly: (pack, cities or None for any, right pack). First fit wins.
 PACK_RECODES = (
-    ("0060212", ("玄京", "樾宁"), "0060206"),
-    ("0243304", ("玄京",), "0243302"),
+    ("0060212", (THE_CAPITAL, "樾宁"), "0060206"),
+    ("0243304", (THE_CAPITAL,), "0243302"),
     ("0243306", None, "0243304"),
-    ("1065108", ("玄京",), "1065106"),
+    ("1065108", (THE_CAPITAL,), "1065106"),
     ("1065108", None, "1065102"),
-    ("3145210", ("玄京",), "3145208"),
+    ("3145210", (THE_CAPITAL,), "3145208"),
 )
 
 # ---- Markets and classes
@@ -102,12 +109,10 @@ CLASS2_BY_ATC2 = (VENOUS, "V03", "TCM")
 CLASS3_BY_ATC3 = {"ACEi PLAIN": ("C09A",), "ARB PLAIN": ("C09C",)}
 CLASS3_BY_ATC4 = {"A+C FDC": ("C09B3", "C09D3"), "A+D FDC": ("C09B1", "C09D1")}
 
-# Share of the sales of an ATC2 group that each of its two markets is credited with.
+# Share of the sales that each of two markets is credited with: ATC2 group -> market -> share.
 MARKET_SPLIT = {
-    (HYPERTENSION, "C07"): 0.75,
-    (HEART_DISEASE, "C07"): 0.25,
-    (HYPERTENSION, "C08"): 0.9,
-    (HEART_DISEASE, "C08"): 0.1,
+    "C07": {HYPERTENSION: 0.75, HEART_DISEASE: 0.25},
+    "C08": {HYPERTENSION: 0.9, HEART_DISEASE: 0.1},
 }
 
 # Report labels of a maker: (if local, if imported or a joint venture).
@@ -142,7 +147,12 @@ AWARDED_LABEL = "中标产品"
 PROCURED_LABEL = "4+7分子"
 
 # Provinces whose awards apply to a reported city.
-AWARD_CITIES = {"玄京": "玄京", "沧浦": "沧浦", "霁川": "霁州", "樾原": "樾宁"}
+AWARD_CITIES = {
+    THE_CAPITAL: THE_CAPITAL,
+    THE_STOPPED_PROVINCE: THE_STOPPED_PROVINCE,
+    "霁川": "霁州",
+    "樾原": "樾宁",
+}
 
 # Name of the tender on each award sheet. Nationally, the second sheet only extends the first.
 TENDER_LABELS = {1: "4+7", 2: "扩围", 3: "第二批", 4: "第三批"}

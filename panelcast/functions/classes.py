@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast import codebook
 from panelcast.functions.lookups import by_member, by_scope_and_member, lookup
+from panelcast.study import STUDY, Study
 
 
 def atc3_of(atc4: Column) -> Column:
@@ -20,7 +21,7 @@ def atc2_of(atc3: Column) -> Column:
     return F.substring(atc3, 1, 3)
 
 
-def class2() -> Column:
+def class2(study: Study = STUDY) -> Column:
     """The second-level therapy class, which depends on the market."""
     market, atc3 = F.col("market"), F.col("atc3")
     split_market, split_atc3, focus_label, other_label = codebook.CLASS2_BY_MOLECULE
@@ -29,22 +30,26 @@ def class2() -> Column:
     return (
         F.when((market == split_market) & (atc3 == split_atc3), by_molecule)
         .when((market == wide_market) & (atc2_of(atc3) == wide_atc2), wide_label)
-        .otherwise(lookup(by_scope_and_member(codebook.CLASS2_BY_ATC3), market, atc3))
+        .otherwise(lookup(by_scope_and_member(study.codes.class2_by_atc3), market, atc3))
     )
 
 
-def class3() -> Column:
+def class3(study: Study = STUDY) -> Column:
     """The third-level therapy class, which is the same in all markets."""
     return F.coalesce(
-        lookup(by_member(codebook.CLASS3_BY_ATC3), F.col("atc3")),
-        lookup(by_member(codebook.CLASS3_BY_ATC4), F.col("atc4")),
+        lookup(by_member(study.codes.class3_by_atc3), F.col("atc3")),
+        lookup(by_member(study.codes.class3_by_atc4), F.col("atc4")),
     )
 
 
-def market_factor() -> Column:
+def market_factor(study: Study = STUDY) -> Column:
     """The share of a sale that its market is credited with; 1 unless the class serves two."""
-    share = lookup(codebook.MARKET_SPLIT, F.col("market"), atc2_of(F.col("atc3")))
-    return F.coalesce(share, F.lit(1.0))
+    shares = {
+        (market, atc2): float(share)
+        for atc2, markets in study.codes.market_split.items()
+        for market, share in markets.items()
+    }
+    return F.coalesce(lookup(shares, F.col("market"), atc2_of(F.col("atc3"))), F.lit(1.0))
 
 
 def maker_labels() -> dict[str, Column]:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast import codebook
 from panelcast.functions.lookups import lookup
 from panelcast.functions.text import WHITE_SPACE, squished, zero_padded
+from panelcast.study import STUDY, Study
 
 PACK_ID_WIDTH = 7
 PRODUCT_ID_WIDTH = 5
@@ -35,18 +35,18 @@ def product_id(packid: Column) -> Column:
     return F.substring(packid, 1, PRODUCT_ID_WIDTH)
 
 
-def renumbered(packid: Column) -> Column:
+def renumbered(packid: Column, study: Study = STUDY) -> Column:
     """Move the packs of a renumbered product to its new number."""
-    successor = lookup(codebook.RENUMBERED_PRODUCTS, product_id(packid))
+    successor = lookup(study.codes.renumbered_products, product_id(packid))
     variant = F.substring(packid, PRODUCT_ID_WIDTH + 1, PACK_ID_WIDTH - PRODUCT_ID_WIDTH)
     return F.coalesce(F.concat(successor, variant), packid)
 
 
-def recoded(packid: Column, city: Column) -> Column:
+def recoded(packid: Column, city: Column, study: Study = STUDY) -> Column:
     """Correct a wrongly coded pack by the first rule that fits; rules never chain."""
     corrections = [
-        F.when((packid == wrong) & (city.isin(*cities) if cities else F.lit(True)), right)
-        for wrong, cities, right in codebook.PACK_RECODES
+        F.when((packid == old) & (city.isin(*map(study.place, cities)) if cities else True), new)
+        for old, cities, new in study.codes.pack_recodes
     ]
     return F.coalesce(*corrections, packid)
 

@@ -59,12 +59,12 @@ def first_lines(lines: DataFrame, sale: Sequence[str]) -> DataFrame:
     return lines.groupBy(*sale).agg(F.min("line_no").alias("line_no"))
 
 
-def as_facts(sales: DataFrame, market_defs: DataFrame, *extra: str) -> DataFrame:
+def as_facts(sales: DataFrame, market_defs: DataFrame, study: Study, *extra: str) -> DataFrame:
     """Put sales with a facility and a place into their markets, in the layout of the panel."""
     labels = {name: F.col(name).cast("string") for name in PERIOD}
     return (
         in_markets(sales, market_defs)
-        .withColumns({**labels, "packid": renumbered(F.col("packid"))})
+        .withColumns({**labels, "packid": renumbered(F.col("packid"), study)})
         .select(*extra, *FACT_COLUMNS)
     )
 
@@ -79,7 +79,7 @@ def named_facts(
 ) -> DataFrame:
     """One row per distinct sale of the named feed, facility and market."""
     sales = first_lines(purchases(named_lines(feed), study), NAMED_SALE)
-    return as_facts(with_facility(sales, names), market_defs, "line_no")
+    return as_facts(with_facility(sales, names), market_defs, study, "line_no")
 
 
 def city_facts(
@@ -89,7 +89,7 @@ def city_facts(
     lines = purchases(feed.where(F.col("feed") == codebook.CITY_FEED), study)
     in_city = (F.col("province") == study.paused_province) & (F.col("city") == study.paused_city)
     sales = first_lines(lines, CITY_SALE).join(names.where(in_city), "hospital")
-    return as_facts(sales, market_defs, "line_no")
+    return as_facts(sales, market_defs, study, "line_no")
 
 
 def coded_facts(
@@ -109,7 +109,7 @@ def coded_facts(
         .distinct()
         .withColumns(
             {
-                "facility": relabel(codebook.RETIRED_FACILITIES, facility),
+                "facility": relabel(study.codes.retired_facilities, facility),
                 "sale_year": year_of(month),
                 "sale_quarter": quarter_of(month),
                 "province": F.lit(place),
@@ -122,18 +122,22 @@ def coded_facts(
     districts = geography(names).where(in_place).select("facility", "district")
     products = pack_audit.select(product_id(F.col("packid")).alias("prodid"), *SUBSTANCE).distinct()
     placed = join_on(sales, districts, ["facility"], "left")
-    return as_facts(placed.join(products, "prodid"), market_defs)
+    return as_facts(placed.join(products, "prodid"), market_defs, study)
 
 
-def combine_facts(sources: Sequence[DataFrame]) -> DataFrame:
+def combine_facts(sources: Sequence[DataFrame], study: Study = STUDY) -> DataFrame:
     """Sum the facts of several feeds per facility, month, market and pack.
 
     Packs are recoded by the city that their own line names. Only then does a facility get a
     single place: the first that is known, by source, line_no and district.
     """
     ranked = stack(source.withColumn("source", F.lit(rank)) for rank, source in enumerate(sources))
-    packid = recoded(F.col("packid"), F.col("city"))
-    lines = materialize(ranked.withColumn("packid", packid), "fact-lines")
+    lines = materialize(
+        ranked.withColumn("packid", recoded(F.col("packid"), F.col("city"), study))
+        .groupBy("facility", *PERIOD, "market", "packid", "source", *PLACE)
+        .agg(F.min("line_no").alias("line_no"), *totals(*MEASURES)),
+        "placed-facts",
+    )
     places = (
         first_lines(lines, ["facility", "source", *PLACE])
         .groupBy("facility")
@@ -168,7 +172,7 @@ def station_facts(feed: DataFrame, market_defs: DataFrame, study: Study = STUDY)
             capital.alias("city"),
             "district",
             "market",
-            recoded(F.col("packid"), capital).alias("packid"),
+            recoded(F.col("packid"), capital, study).alias("packid"),
         )
         .agg(F.lit(1).alias("flag_sample"), *totals(*MEASURES))
     )

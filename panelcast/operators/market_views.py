@@ -29,23 +29,23 @@ _RANK_DECIMALS = 4
 _SKETCH_BITS = 12
 
 
-def classified_packs(panel: DataFrame, audit: DataFrame) -> DataFrame:
+def classified_packs(panel: DataFrame, audit: DataFrame, study: Study = STUDY) -> DataFrame:
     """Each sold pack per market, with its therapy classes and its total amount."""
     sold = panel.groupBy("market", "packid").agg(*totals("amount"))
-    classes = [class2().alias("class2"), class3().alias("class3")]
+    classes = [class2(study).alias("class2"), class3(study).alias("class3")]
     return with_audit_classes(sold, audit).select(
         "market", "packid", "atc3", "atc4", "molecule", *classes, "amount"
     )
 
 
-def allocated_markets(panel: DataFrame, audit: DataFrame) -> DataFrame:
+def allocated_markets(panel: DataFrame, audit: DataFrame, study: Study = STUDY) -> DataFrame:
     """City market totals before and after the split of the classes that serve two markets."""
     factor = F.col("factor")
     return (
         with_audit_classes(panel, audit)
         .groupBy(*CITY_MARKET, "atc3")
         .agg(*totals(*MEASURES))
-        .withColumn("factor", market_factor())
+        .withColumn("factor", market_factor(study))
         .groupBy(CITY_MARKET)
         .agg(
             *(F.sum(name).alias(f"{name}_raw") for name in ("amount", "units")),

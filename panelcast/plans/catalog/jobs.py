@@ -8,6 +8,7 @@ from panelcast.operators import awards, catalog, market_views
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import Outputs
+from panelcast.study import STUDY, Study
 
 
 def standard_pack_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,10 +33,10 @@ def pack_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.parsed_descriptions(inputs[name] for name in tables)
 
 
-def therapy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def therapy_classes(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Give each sold pack its two therapy classes, which depend on the market."""
     inputs = Inputs(spark, data_dir)
-    return market_views.classified_packs(inputs["panel_facts"], inputs["pack_audit"])
+    return market_views.classified_packs(inputs["panel_facts"], inputs["pack_audit"], study)
 
 
 def award_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +45,13 @@ def award_sheet_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.select("row_no", "sheet", "packid", "award_date", "start_date", "lead_days")
 
 
-def award_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def award_dimension(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Turn the award sheets into national and city award lists per molecule and pack."""
     inputs = Inputs(spark, data_dir)
-    return awards.award_list(inputs["award_sheets"], inputs["pack_audit"])
+    return awards.award_list(inputs["award_sheets"], inputs["pack_audit"], study)
 
 
-def stored_awards(inputs: Inputs) -> DataFrame:
+def stored_awards(inputs: Inputs, study: Study) -> DataFrame:
     """The rows of `award_dimension` as a table of known size, for joining to large tables."""
-    return materialize(awards.award_list(inputs["award_sheets"], inputs["pack_audit"]), "awards")
+    listed = awards.award_list(inputs["award_sheets"], inputs["pack_audit"], study)
+    return materialize(listed, "awards")

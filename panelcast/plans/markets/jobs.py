@@ -9,10 +9,10 @@ from panelcast.sources.inputs import Inputs
 from panelcast.study import STUDY, Study
 
 
-def market_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_allocation(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Split the sales of classes that serve two markets, keeping the unsplit figures beside."""
     inputs = Inputs(spark, data_dir)
-    return market_views.allocated_markets(inputs["panel_facts"], inputs["pack_audit"])
+    return market_views.allocated_markets(inputs["panel_facts"], inputs["pack_audit"], study)
 
 
 def national_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

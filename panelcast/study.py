@@ -1,15 +1,36 @@
-"""The settings of a study: its calendar, the places with a special role, and its thresholds."""
+"""The settings of a study: its calendar, its special places, its thresholds and its code lists."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, fields
 from typing import Any
 
+from panelcast import codebook
 from panelcast.functions.periods import Months
 
 WEIGHT_SCHEMES = ("sequential", "proportional")
 
+_Members = Mapping[str, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class Codes:
+    """The code lists that a study may replace. The `codebook` has their defaults and shapes."""
+
+    retired_facilities: Mapping[str, str] = field(default_factory=codebook.RETIRED_FACILITIES.copy)
+    renumbered_products: Mapping[str, str] = field(
+        default_factory=codebook.RENUMBERED_PRODUCTS.copy
+    )
+    pack_recodes: Sequence[tuple[str, Sequence[str] | None, str]] = codebook.PACK_RECODES
+    award_cities: Mapping[str, str] = field(default_factory=codebook.AWARD_CITIES.copy)
+    market_split: Mapping[str, Mapping[str, float]] = field(
+        default_factory=codebook.MARKET_SPLIT.copy
+    )
+    class2_by_atc3: Mapping[str, _Members] = field(default_factory=codebook.CLASS2_BY_ATC3.copy)
+    class3_by_atc3: _Members = field(default_factory=codebook.CLASS3_BY_ATC3.copy)
+    class3_by_atc4: _Members = field(default_factory=codebook.CLASS3_BY_ATC4.copy)
+
 
 @dataclass(frozen=True)
 class Study:
@@ -18,11 +39,18 @@ class Study:
     # Calendar: all months the panel should cover, and those that the client is shown.
     history: Months = Months("201701", "202009")
     reporting: Months = Months("201801", "202009")
+    # A delivery holds every quarter of the report, unless this names a later first one.
+    first_delivered_quarter: str | None = None
 
     # The capital is a province and a city. It has the service stations and lends its growth
     # to the stopped province.
     capital: str = "玄京"
-    report_cities: tuple[str, ...] = ("玄京", "沧浦", "霁州", "樾宁")
+    report_cities: tuple[str, ...] = (
+        codebook.THE_CAPITAL,
+        codebook.THE_STOPPED_PROVINCE,
+        "霁州",
+        "樾宁",
+    )
 
     # The province, also a city, that sent the coded feed and then stopped. Its projected sales
     # are known to come out too high and are scaled down.
@@ -65,6 +93,8 @@ class Study:
     full_coverage: float = 0.8
     slope_quantile: float = 0.9
 
+    codes: Codes = Codes()
+
     def __post_init__(self) -> None:
         if self.weight_scheme not in WEIGHT_SCHEMES:
             raise ValueError(f"weight_scheme must be one of {WEIGHT_SCHEMES}")
@@ -73,6 +103,12 @@ class Study:
         if self.donor_count < 1:
             raise ValueError("donor_count must be at least 1")
 
+    def place(self, name: str) -> str:
+        """The place that an entry of a list means, which may name it by its role."""
+        if name == codebook.THE_CAPITAL:
+            return self.capital
+        return self.stopped_province if name == codebook.THE_STOPPED_PROVINCE else name
+
     @property
     def stopped_history(self) -> Months:
         """The months in which the stopped province still reported."""
@@ -91,13 +127,16 @@ class Study:
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Study:
         """Build a study from parsed JSON, in which a span of months is a [first, last] pair."""
-        defaults = {field.name: field.default for field in fields(cls)}
-        if unknown := sorted(settings.keys() - defaults.keys()):
+        defaults = {setting.name: setting.default for setting in fields(cls)}
+        lists = settings.get("codes", {}).keys() - {known.name for known in fields(Codes)}
+        if unknown := sorted(settings.keys() - defaults.keys() | lists):
             raise ValueError(f"unknown study settings: {', '.join(unknown)}")
 
         def parse(name: str, value: Any) -> Any:
             if isinstance(defaults[name], Months):
                 return Months(*value)
+            if isinstance(defaults[name], Codes):
+                return Codes(**value)
             return tuple(value) if isinstance(value, list) else value
 
         return cls(**{name: parse(name, value) for name, value in settings.items()})

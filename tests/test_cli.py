@@ -32,6 +32,8 @@ def test_study_settings_are_parsed_and_checked():
     assert study == Study(pause=Months("202001", "202003"), report_cities=("C",))
     with pytest.raises(ValueError, match="unknown study settings: donors"):
         Study.from_settings({"donors": 5})
+    with pytest.raises(ValueError, match="unknown study settings: recodes"):
+        Study.from_settings({"codes": {"recodes": []}})
     with pytest.raises(ValueError, match="weight_scheme"):
         Study.from_settings({"weight_scheme": "equal"})
     with pytest.raises(ValueError, match="within the history"):
