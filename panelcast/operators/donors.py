@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.functions.lookups import lookup
 from panelcast.functions.numeric import to_decimals
 from panelcast.functions.periods import Months
-from panelcast.operators.facilities import panel_places
 from panelcast.operators.neighbours import nearest_neighbours
+from panelcast.sources.schemas import PLACE
 from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
 
@@ -16,6 +20,14 @@ from panelcast.study import STUDY, Study
 _SUM_NOISE = 1e-13
 
 
+class Search(NamedTuple):
+    """Which sales histories need donors, which may be donors, and the months that are compared."""
+
+    is_target: Column
+    is_donor: Column
+    months: Months
+
+
 def in_provinces(panel: DataFrame, *provinces: str) -> DataFrame:
     """The rows that can belong to facilities of the provinces: theirs, and those naming none."""
     return panel.where(F.col("province").isin(*provinces) | F.col("province").isNull())
@@ -23,10 +35,14 @@ def in_provinces(panel: DataFrame, *provinces: str) -> DataFrame:
 
 def distinct_sales(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     """Each sale once, although the panel lists it under every market of its molecule."""
+    return panel.select(_sale(study)).distinct()
+
+
+def _sale(study: Study) -> list[Column | str]:
     amount = F.col("amount")
     if study.amount_decimals is not None:
         amount = to_decimals(amount, study.amount_decimals)
-    return panel.select("facility", "sale_month", "packid", amount.alias("amount")).distinct()
+    return ["facility", "sale_month", "packid", amount.alias("amount")]
 
 
 def monthly_sales(panel: DataFrame, study: Study = STUDY) -> DataFrame:
@@ -37,10 +53,19 @@ def monthly_sales(panel: DataFrame, study: Study = STUDY) -> DataFrame:
 
 def sales_histories(panel: DataFrame, months: Months, study: Study = STUDY) -> DataFrame:
     """One row per facility that reports in `months`: its place, and `sales` by reported month."""
-    rows = panel.where(months.hold())
+    place = [F.min(name).alias(name) for name in PLACE]
     by_month = F.map_from_entries(F.collect_list(F.struct("sale_month", "amount")))
-    sales = monthly_sales(rows, study).groupBy("facility").agg(by_month.alias("sales"))
-    return panel_places(rows).join(sales, "facility")
+    # The catalog bounds the rows of a facility's month, so one shuffle serves two groupings.
+    return (
+        panel.where(months.hold())
+        .repartition("facility", "sale_month")
+        .groupBy(_sale(study))
+        .agg(*place)
+        .groupBy("facility", "sale_month")
+        .agg(*place, F.sum("amount").alias("amount"))
+        .groupBy("facility")
+        .agg(*place, by_month.alias("sales"))
+    )
 
 
 def stored_histories(panel: DataFrame, months: Months, study: Study = STUDY) -> DataFrame:
@@ -69,40 +94,48 @@ def array_total(values: Column | str) -> Column:
 
 def closest_donors(
     histories: DataFrame,
-    is_target: Column,
-    is_donor: Column,
-    months: Months,
+    searches: Mapping[str, Search],
     k: int,
     apart_by: str | None = None,
     exact: bool = True,
 ) -> DataFrame:
-    """Rows (facility, knn_level, donor, distance) with each target's k most similar donors.
+    """Rows (search, facility, knn_level, donor, distance): each target's k most similar donors.
 
-    Only facilities that report in `months` take part. Every month is divided by its standard
-    deviation over the donors, so that all weigh the same; a month in which the donors do not
-    differ is left out. A donor never shares the target's value of `apart_by`. For `exact`, see
-    `nearest_neighbours`.
+    The named searches share their passes over the data. Only facilities that report in a
+    search's months take part in it. Every month is divided by its standard deviation over the
+    donors, so that all weigh the same; a month in which the donors do not differ is left out. A
+    donor never shares the target's value of `apart_by`. For `exact`, see `nearest_neighbours`.
     """
-    profiles = histories.where(reports_in(months)).withColumn("profile", profile(months))
+
+    def part_in(name: str, search: Search) -> Column:
+        roles = search.is_target.alias("is_target"), search.is_donor.alias("is_donor")
+        sales = profile(search.months).alias("profile")
+        part = F.struct(F.lit(name).alias("search"), *roles, sales)
+        return F.when(reports_in(search.months), part)
+
+    parts = F.array_compact(F.array(*(part_in(*named) for named in searches.items())))
+    group = (F.col(apart_by) if apart_by else F.lit(None)).cast("string").alias("group")
+    profiles = histories.select(F.col("facility").alias("id"), group, F.inline(parts))
     spreads = (
-        profiles.where(is_donor)
-        .select(F.posexplode("profile").alias("month", "amount"))
-        .groupBy("month")
+        profiles.where("is_donor")
+        .select("search", F.posexplode("profile").alias("month", "amount"))
+        .groupBy("search", "month")
         .agg(F.stddev_samp("amount").alias("spread"), F.max(F.abs("amount")).alias("size"))
         .where(F.col("spread") > _SUM_NOISE * F.col("size"))
     )
-    scales = [0.0] * len(months.labels)
-    for month, spread, _ in spreads.collect():
-        scales[month] = 1 / spread
+    scales = {name: [0.0] * len(search.months.labels) for name, search in searches.items()}
+    for name, month, spread, _ in spreads.collect():
+        scales[name][month] = 1 / spread
 
-    point = [
-        F.col("facility").alias("id"),
-        F.zip_with("profile", F.lit(scales), lambda amount, scale: amount * scale).alias("vector"),
-        (F.col(apart_by) if apart_by else F.lit(None)).cast("string").alias("group"),
-    ]
-    targets, donors = (profiles.where(role).select(point) for role in (is_target, is_donor))
-    found = nearest_neighbours(targets, donors, k, exact)
-    return found.toDF("facility", "knn_level", "donor", "distance")
+    vector = F.zip_with("profile", lookup(scales, F.col("search")), lambda a, scale: a * scale)
+    points = profiles.withColumn("vector", vector)
+    found = nearest_neighbours(points.where("is_target"), points.where("is_donor"), k, exact)
+    return found.toDF("search", "facility", "knn_level", "donor", "distance")
+
+
+def target_key(rows: DataFrame) -> list[str]:
+    """What tells targets apart: the facility, and the search if rows of several are together."""
+    return [name for name in ("search", "facility") if name in rows.columns]
 
 
 def closeness() -> Column:
@@ -118,7 +151,7 @@ def with_weights(neighbours: DataFrame, scheme: str) -> DataFrame:
     found so far in place of their donors' closeness.
     """
     per_target = (
-        Window.partitionBy("facility")
+        Window.partitionBy(target_key(neighbours))
         .orderBy("knn_level")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
@@ -138,10 +171,8 @@ def with_weights(neighbours: DataFrame, scheme: str) -> DataFrame:
 
 
 def weighted_donors(
-    histories: DataFrame, is_target: Column, is_donor: Column, months: Months, study: Study = STUDY
+    histories: DataFrame, searches: Mapping[str, Search], study: Study = STUDY
 ) -> DataFrame:
     """`closest_donors` with the study's number of donors and its weights."""
-    neighbours = closest_donors(
-        histories, is_target, is_donor, months, study.donor_count, exact=study.exact_donors
-    )
+    neighbours = closest_donors(histories, searches, study.donor_count, exact=study.exact_donors)
     return with_weights(neighbours, study.weight_scheme)

@@ -11,8 +11,8 @@ from panelcast.functions.aggregates import sum_if, total
 from panelcast.functions.lookups import lookup
 from panelcast.functions.numeric import capped
 from panelcast.functions.periods import Months, month_number, year_of, years_later
-from panelcast.operators.donors import distinct_sales
-from panelcast.operators.joins import Recipients, join_on
+from panelcast.operators.donors import distinct_sales, target_key
+from panelcast.operators.joins import Recipients
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.sources.schemas import MEASURES, PERIOD, SchemaError, quarter_column
 from panelcast.sources.scratch import materialize
@@ -58,22 +58,26 @@ def donor_growth(
     """Growth per target, pack and base month, from the weighted sales of the target's donors.
 
     A pack that the donors stopped selling has growth 0. `neighbours` should be a stored table.
-    With `packs`, distinct pairs of facility and packid, only those are worked out, so that the
+    With `packs`, distinct pairs of target and packid, only those are worked out, so that the
     work follows the size of the targets and not that of their donors.
     """
+    target = target_key(neighbours)
     lenders = neighbours.select(F.col("donor").alias("facility")).distinct()
     sold = distinct_sales(panel.join(lenders, "facility", "left_semi"), study)
     sales = sold.withColumnRenamed("facility", "donor")
     if packs is None:
         lent = Recipients(neighbours, ["donor"]).receive(sales)
     else:
-        wanted = packs.join(neighbours, "facility").select("facility", "packid", "donor", "weight")
-        lent = join_on(sales, materialize(wanted, "wanted-packs"), ["donor", "packid"])
+        # Inside a struct, an unknown pack matches an unknown pack.
+        pack = F.struct("packid").alias("pack")
+        wanted = packs.join(neighbours, target).select(*target, pack, "donor", "weight")
+        recipients = Recipients(materialize(wanted, "wanted-packs"), ["donor", "pack"])
+        lent = recipients.receive(sales.select("*", pack))
 
     month, years = F.col("sale_month"), [str(year) for year in study.history.years]
     by_year = (
         lent.withColumn("amount", F.col("amount") * F.col("weight"))
-        .groupBy("facility", "packid", F.substr(month, F.lit(5)).alias("month_of_year"))
+        .groupBy(*target, "packid", F.substr(month, F.lit(5)).alias("month_of_year"))
         .agg(*(sum_if(year_of(month) == year, "amount").alias(year) for year in years))
     )
     pairs = {
@@ -84,7 +88,7 @@ def donor_growth(
         _growth_rows(by_year, "year", pairs)
         .where(F.col("base_amount").isNotNull())
         .withColumn("sale_month", F.concat("year", "month_of_year"))
-        .select("facility", "packid", "sale_month", "base_amount", "next_amount", "growth")
+        .select(*target, "packid", "sale_month", "base_amount", "next_amount", "growth")
     )
 
 
@@ -121,24 +125,26 @@ def cleaned(rows: DataFrame, study: Study = STUDY) -> DataFrame:
     """Turn `raw_growth` into `capped_growth`, `replaced` and the usable `growth`.
 
     Missing growth is 1 and extreme growth is capped. Then, within each sale_year, values above
-    the outlier quantile give way to the mean of the values between the central quantiles.
+    the outlier quantile give way to the mean of the values between the central quantiles. Rows
+    of different searches are cleaned apart.
     """
-    value, year = F.col("capped_growth"), F.col("sale_year")
+    value, batch = F.col("capped_growth"), F.col("batch")
     filled = capped(F.coalesce("raw_growth", F.lit(1.0)), study.growth_cap)
-    rows = materialize(rows.withColumn("capped_growth", filled), "growth")
+    labels = F.concat_ws(" ", *(name for name in ("search", "sale_year") if name in rows.columns))
+    rows = materialize(rows.withColumns({"capped_growth": filled, "batch": labels}), "growth")
 
     probabilities = (*study.central_quantiles, study.outlier_quantile)
-    quantiles = exact_quantiles(rows, "capped_growth", probabilities, by="sale_year")
+    quantiles = exact_quantiles(rows, "capped_growth", probabilities, by="batch")
     low, high, top = (
-        lookup({label: found[place] for label, found in quantiles.items()}, year)
+        lookup({label: found[place] for label, found in quantiles.items()}, batch)
         for place in range(len(probabilities))
     )
     central = rows.where(value.between(low - _QUANTILE_TOLERANCE, high + _QUANTILE_TOLERANCE))
-    central_mean = lookup(dict(central.groupBy(year).agg(F.avg(value)).collect()), year)
+    central_mean = lookup(dict(central.groupBy(batch).agg(F.avg(value)).collect()), batch)
 
     replaced = (value > top + _QUANTILE_TOLERANCE) & central_mean.isNotNull()
     growth = F.when(replaced, central_mean).otherwise(value)
-    return rows.withColumns({"replaced": replaced, "growth": growth})
+    return rows.withColumns({"replaced": replaced, "growth": growth}).drop("batch")
 
 
 def yearly_steps(base: DataFrame, horizon: str) -> DataFrame:
@@ -158,7 +164,8 @@ def yearly_steps(base: DataFrame, horizon: str) -> DataFrame:
 
 def compounded(steps: DataFrame) -> DataFrame:
     """Take the `yearly_steps`: apply the `growth` of all steps so far and move on one year."""
-    so_far = Window.partitionBy(*SERIES, "base_month").orderBy("step_no")
+    base_row = [*target_key(steps), "market", "packid", "base_month"]
+    so_far = Window.partitionBy(base_row).orderBy("step_no")
     grown = {name: F.col(name) * F.col("factor") for name in MEASURES}
     advanced = {name: years_later(F.col(name), 1) for name in PERIOD}
     return (

@@ -9,7 +9,14 @@ from panelcast.functions.aggregates import sum_if, total
 from panelcast.functions.numeric import all_positive, keyed_jitter
 from panelcast.functions.periods import Months, month_number
 from panelcast.operators import growth
-from panelcast.operators.donors import in_provinces, reports_in, stored_histories, weighted_donors
+from panelcast.operators.donors import (
+    Search,
+    in_provinces,
+    reports_in,
+    stored_histories,
+    target_key,
+    weighted_donors,
+)
 from panelcast.operators.joins import Recipients, join_on
 from panelcast.operators.reshape import stack
 from panelcast.session import concurrently
@@ -28,37 +35,57 @@ def _flagged(rows: DataFrame, flag: int) -> DataFrame:
     return rows.select(*FACT_COLUMNS, F.lit(flag).alias("flag"))
 
 
-def stopped_province_donors(
-    panel: DataFrame, study: Study = STUDY, histories: DataFrame | None = None
-) -> DataFrame:
-    """Weighted donors in the capital for each facility of the stopped province.
+def _searches(study: Study, *names: str) -> dict[str, Search]:
+    """Who lends to whom, for the named ones of the three holes."""
+    listed = F.col("facility").isin(list(study.paused_facilities))
+    paused = listed if study.paused_facilities else ~reports_in(study.pause)
+    stopped, local = _lies_in(study.stopped_province), _lies_in(study.paused_province)
+    lacking = _lies_in(study.partial_province)
+    searches = {
+        "stopped": Search(stopped, _lies_in(study.capital), study.stopped_history),
+        "paused": Search(local & paused, local & ~paused, study.before_pause),
+        "partial": Search(lacking, ~lacking, study.reporting),
+    }
+    return {name: searches[name] for name in names}
 
-    Here and below, `histories` may pass in `stored_histories` of the whole panel to reuse them.
-    """
-    months = study.stopped_history
-    if histories is None:
-        both = in_provinces(panel, study.stopped_province, study.capital)
-        histories = stored_histories(both, months, study)
-    roles = _lies_in(study.stopped_province), _lies_in(study.capital)
-    return weighted_donors(histories, *roles, months, study)
+
+def _stored_donors(histories: DataFrame, study: Study, *names: str) -> DataFrame:
+    return materialize(weighted_donors(histories, _searches(study, *names), study), "neighbours")
 
 
-def _steps_with_donor_growth(
-    base: DataFrame, horizon: str, panel: DataFrame, neighbours: DataFrame, study: Study
+def stopped_province_donors(panel: DataFrame, study: Study = STUDY) -> DataFrame:
+    """Weighted donors in the capital for each facility of the stopped province."""
+    both = in_provinces(panel, study.stopped_province, study.capital)
+    histories = stored_histories(both, study.stopped_history, study)
+    return weighted_donors(histories, _searches(study, "stopped"), study).drop("search")
+
+
+def _with_donor_growth(
+    steps: DataFrame, panel: DataFrame, neighbours: DataFrame, study: Study
 ) -> DataFrame:
-    key = ["facility", "packid", "sale_month"]
-    packs = base.select("facility", "packid").distinct()
-    rates = growth.donor_growth(panel, neighbours, study, packs)
-    raw_growth = rates.select(*key, F.col("growth").alias("raw_growth"))
-    return join_on(growth.yearly_steps(base, horizon), raw_growth, key, "left")
+    pack = [*target_key(neighbours), "packid"]
+    rates = growth.donor_growth(panel, neighbours, study, steps.select(pack).distinct())
+    raw_growth = rates.select(*pack, "sale_month", F.col("growth").alias("raw_growth"))
+    return join_on(steps, raw_growth, [*pack, "sale_month"], "left")
 
 
-def _stopped_steps(panel: DataFrame, neighbours: DataFrame, study: Study) -> DataFrame:
+def _steps_after_stop(panel: DataFrame, study: Study) -> DataFrame:
     """The steps that take the last reported year of the stopped province to the present."""
     last_year = Months.year_ending(study.stopped_after)
     base = panel.where(_lies_in(study.stopped_province) & last_year.hold())
+    return growth.yearly_steps(base, study.reporting.last)
+
+
+def _steps_into_pause(panel: DataFrame, histories: DataFrame, study: Study) -> DataFrame:
+    """The steps that fill the pause from the year before. Only rows of the province move."""
+    targets = histories.where(_searches(study, "paused")["paused"].is_target).select("facility")
+    base = panel.where(_lies_in(study.paused_province) & study.pause.shifted(-12).hold())
+    return growth.yearly_steps(base.join(targets, "facility", "left_semi"), study.pause.last)
+
+
+def _stopped_steps(panel: DataFrame, neighbours: DataFrame, study: Study) -> DataFrame:
     capital = in_provinces(panel, study.capital)
-    return _steps_with_donor_growth(base, study.reporting.last, capital, neighbours, study)
+    return _with_donor_growth(_steps_after_stop(panel, study), capital, neighbours, study)
 
 
 def _surviving_rows(steps: DataFrame, study: Study) -> DataFrame:
@@ -106,65 +133,58 @@ def stopped_province_rows_with_audit(
     return grown.select(*FACT_COLUMNS, "growth_source", "source_growth", "jitter", "growth")
 
 
-def paused_facility_rows(
-    panel: DataFrame, study: Study = STUDY, histories: DataFrame | None = None
-) -> DataFrame:
+def paused_facility_rows(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     """Fill the pause from the year before it and the growth of the province's other facilities."""
     panel = in_provinces(panel, study.paused_province)
-    if histories is None:
-        months = Months(study.before_pause.first, study.pause.last)
-        histories = stored_histories(panel, months, study)
-    listed = F.col("facility").isin(list(study.paused_facilities))
-    paused = listed if study.paused_facilities else ~reports_in(study.pause)
-    local = _lies_in(study.paused_province)
-    donors = weighted_donors(histories, local & paused, local & ~paused, study.before_pause, study)
-    neighbours = materialize(donors, "neighbours")
+    histories = stored_histories(panel, Months(study.before_pause.first, study.pause.last), study)
+    neighbours = _stored_donors(histories, study, "paused").drop("search")
+    steps = _steps_into_pause(panel, histories, study)
+    return _surviving_rows(_with_donor_growth(steps, panel, neighbours, study), study)
 
-    targets = histories.where(local & paused).select("facility")
-    base = panel.where(study.pause.shifted(-12).hold()).join(targets, "facility", "left_semi")
-    steps = _steps_with_donor_growth(base, study.pause.last, panel, neighbours, study)
-    return _surviving_rows(steps, study)
 
-
-def missing_market_rows(
-    panel: DataFrame, study: Study = STUDY, histories: DataFrame | None = None
-) -> DataFrame:
+def missing_market_rows(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     """Give facilities of the partial province the weighted sales of their donors in its gap."""
-    if histories is None:
-        histories = stored_histories(panel, study.reporting, study)
-    lacking = _lies_in(study.partial_province)
-    donors = weighted_donors(histories, lacking, ~lacking, study.reporting, study)
-    places = histories.where(lacking).select("facility", *PLACE)
-    neighbours = materialize(donors.join(places, "facility"), "neighbours")
+    histories = stored_histories(panel, study.reporting, study)
+    return _borrowed_market(panel, histories, _stored_donors(histories, study, "partial"), study)
 
+
+def _borrowed_market(
+    panel: DataFrame, histories: DataFrame, neighbours: DataFrame, study: Study
+) -> DataFrame:
+    places = histories.where(_lies_in(study.partial_province)).select("facility", *PLACE)
     sales = panel.where(F.col("market") == study.missing_market).select(
         F.col("facility").alias("donor"), *PERIOD, "market", "packid", *MEASURES
     )
     borrowed = (
         Recipients(neighbours, ["donor"])
         .receive(sales)
-        .groupBy("facility", *PERIOD, *PLACE, "market", "packid")
+        .groupBy("facility", *PERIOD, "market", "packid")
         .agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in MEASURES))
     )
-    return _flagged(borrowed, IMPUTED)
+    return _flagged(borrowed.join(places, "facility"), IMPUTED)
 
 
 def completed_panel(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     """The observed and the imputed rows of the reporting period, told apart by `flag`.
 
-    The three imputations share one pass over the panel and do not see each other's results.
+    The three imputations do not see each other's results. They share one pass over the panel and
+    one donor search, and the two that grow earlier sales share all their passes.
     """
     histories = stored_histories(panel, study.history, study)
+    neighbours = _stored_donors(histories, study, "stopped", "paused", "partial")
+    is_partial = F.col("search") == "partial"
 
-    def stopped() -> DataFrame:
-        neighbours = materialize(stopped_province_donors(panel, study, histories), "neighbours")
-        return stopped_province_rows(panel, neighbours, study)
+    def grown() -> DataFrame:
+        stopped = _steps_after_stop(panel, study).withColumn("search", F.lit("stopped"))
+        paused = _steps_into_pause(panel, histories, study).withColumn("search", F.lit("paused"))
+        lenders = in_provinces(panel, study.capital, study.paused_province)
+        steps, donors = stack([stopped, paused]), neighbours.where(~is_partial)
+        return _surviving_rows(_with_donor_growth(steps, lenders, donors, study), study)
 
     imputed = concurrently(
         panel.sparkSession,
-        stopped,
-        lambda: paused_facility_rows(panel, study, histories),
-        lambda: missing_market_rows(panel, study, histories),
+        grown,
+        lambda: _borrowed_market(panel, histories, neighbours.where(is_partial), study),
     )
     return stack([_flagged(panel, OBSERVED), *imputed]).where(study.reporting.hold())
 

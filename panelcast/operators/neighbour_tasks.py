@@ -3,80 +3,162 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # Tasks get this code itself, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ROOT = -1
 TIE_DECIMALS = 9
+# Added to every search radius, so that donors that tie with the k-th are found as well.
+_TIE_MARGIN = 1e-7
+_CURVE_AXES = 6
 _ROWS_AT_ONCE = 128
+_BATCHES_PER_STRETCH = 16
 
-
-def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+Batches = Iterator[pa.RecordBatch]
 
 
-def _slices(rows: int) -> Iterator[slice]:
-    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE))
+def matrix(vectors: pa.Array) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-@dataclass(frozen=True)
-class Cells:
-    """A split of space into equally filled cells: per level, one cutting plane for each part."""
-
-    planes: list[tuple[np.ndarray, np.ndarray]]
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, levels: int) -> Cells:
-        """Halve every part again and again, across the direction in which it spreads most."""
-        planes, parts = [], [sample]
-        for _ in range(levels):
-            normals, cuts, halves = [], [], []
-            for part in parts:
-                points = part if len(part) else sample[:1]
-                centred = points - points.mean(axis=0)
-                normals.append(np.linalg.eigh(centred.T @ centred)[1][:, -1])
-                cuts.append(np.median(points @ normals[-1]))
-                is_above = points @ normals[-1] > cuts[-1]
-                halves += [points[~is_above], points[is_above]]
-            planes.append((np.array(normals), np.array(cuts)))
-            parts = halves
-        return cls(planes)
-
-    def within(self, points: np.ndarray, radii: np.ndarray) -> pa.Array:
-        """Per point, the cells that a ball around it can touch; radius 0 gives its own cell."""
-        return pa.concat_arrays([self._within(points[s], radii[s]) for s in _slices(len(points))])
-
-    def _within(self, points: np.ndarray, radii: np.ndarray) -> pa.Array:
-        rows = np.arange(len(points))
-        cells = np.zeros_like(rows)
-        for normals, cuts in self.planes:
-            height = np.einsum("ij,ij->i", points[rows], normals[cells]) - cuts[cells]
-            touches = np.column_stack([height <= radii[rows], height > -radii[rows]])
-            parents, sides = np.nonzero(touches)
-            rows, cells = rows[parents], 2 * cells[parents] + sides
-        starts = np.searchsorted(rows, np.arange(len(points) + 1))
-        return pa.ListArray.from_arrays(starts.astype("int32"), cells.astype("int32"))
-
-
-def closest(targets: pa.Table, donors: pa.Table, k: int) -> pa.Table:
-    """Rows (id, neighbour, distance) with each target's k closest donors outside its group."""
-    donors = donors.sort_by("id")
-    found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
-    if len(targets) and len(donors):
-        groups = pc.unique(donors["group"]).drop_null()
-        own = pc.index_in(targets["group"], groups).fill_null(-1).to_numpy()
-        theirs = pc.index_in(donors["group"], groups).fill_null(-2).to_numpy()
-        found += _closest(matrix(targets["vector"]), own, matrix(donors["vector"]), theirs, k)
-    rows, columns, distances = map(np.concatenate, zip(*found))
-    picked = [targets["id"].take(rows), donors["id"].take(columns), distances]
-    return pa.table(picked, names=["id", "neighbour", "distance"])
+def rotated(vectors: pa.Array) -> np.ndarray:
+    """The cosine transform of series: the same distances, on axes for level, trend and so on.
+
+    Most of the variance of a time series lies along the first few, so boxes on them are tight.
+    """
+    series = matrix(vectors)
+    steps = np.arange(series.shape[1])
+    axes = np.cos(np.pi * np.outer(steps + 0.5, steps) / len(steps))
+    return series @ (axes / np.linalg.norm(axes, axis=0))
+
+
+def curve_positions(vectors: pa.Array, scale: float) -> pa.Array:
+    """Where vectors no longer than `scale` lie on a Z-order curve through their first axes."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    points = np.zeros((len(vectors), _CURVE_AXES))
+    for length in np.unique(lengths):
+        alike = lengths == length
+        points[alike, :length] = rotated(vectors.filter(alike))[:, :_CURVE_AXES]
+    # Zero goes to a third, which is never near a cut, so small values of either sign stay together.
+    digits = ((points / scale / 4 + 1 / 3) * 2.0**32).astype(">u4")
+    bits = np.unpackbits(digits.view(np.uint8)).reshape(len(points), _CURVE_AXES, 32)
+    interleaved = np.packbits(bits.transpose(0, 2, 1)).view(f"S{4 * _CURVE_AXES}")
+    return pa.array(interleaved, pa.binary(4 * _CURVE_AXES)).cast(pa.binary())
+
+
+def pack(batches: Batches, node_rows: int, batch_rows: int) -> Batches:
+    """Turn each stretch of sorted points or boxes into nodes with the box around their members."""
+    numbers = count(TaskContext.get().partitionId() << 32)
+    for stretch in map(pa.concat_batches, batched(batches, _BATCHES_PER_STRETCH)):
+        is_target = stretch["is_target"].to_numpy(zero_copy_only=False)
+        kinds = 2 * pc.dictionary_encode(stretch["search"]).indices.to_numpy() + is_target
+        for kind in np.unique(kinds):
+            rows = stretch.filter(kinds == kind)
+            low, high = _boxes(rows["member"])
+            parts = split_evenly((low + high) / 2, batch_rows if kind % 2 else node_rows)
+            order, bounds = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+            members, starts = rows["member"].take(order), bounds[:-1]
+            groups = pc.dictionary_encode(members.field("group"), "encode").indices.to_numpy()
+            is_mixed = np.minimum.reduceat(groups, starts) < np.maximum.reduceat(groups, starts)
+            described = {
+                "node": [next(numbers) for _ in parts],
+                "low": list(np.minimum.reduceat(low[order], starts)),
+                "high": list(np.maximum.reduceat(high[order], starts)),
+                "group": members.field("group").take(pa.array(starts, mask=is_mixed)),
+                "members": _lists(members, bounds),
+            }
+            firsts = rows.drop_columns("member").take(order[starts])
+            yield pa.record_batch({**dict(zip(firsts.column_names, firsts.columns)), **described})
+
+
+def split_evenly(points: np.ndarray, size: int) -> list[np.ndarray]:
+    """Halve points across their widest axis, again and again, into parts of at most `size`."""
+    parts, waiting = [], [np.arange(len(points))]
+    while waiting:
+        part = waiting.pop()
+        if len(part) <= size:
+            parts.append(part)
+        else:
+            widest = points[part].var(axis=0).argmax()
+            in_order = part[np.argsort(points[part, widest], kind="stable")]
+            waiting += np.split(in_order, [-(-len(part) // size) // 2 * size])
+    return parts
+
+
+def route(batches: Batches, nearest: int, reach: float = 0.0) -> Batches:
+    """Send each visitor of a node on to the children that may hold one of its neighbours.
+
+    Those are its `nearest` children, and all whose box lies within `reach` times its radius. A
+    child beyond the radius, or with donors of the visitor's own group only, is never among them.
+    """
+    for visit, visitors, radii, children in _visits(batches):
+        points, (low, high) = rotated(visitors.field("vector")), _boxes(children)
+        own, theirs = _group_numbers(visitors, children)
+        goes = np.zeros((len(children), len(points)), bool)
+        for part in _slices(len(points)):
+            to_box, to_centre = _box_distances(points[part], low, high)
+            allowed = (own[part, None] != theirs) & (to_box <= radii[part, None])
+            ranks = np.where(allowed, to_box + to_centre, np.inf).argsort(axis=1).argsort(axis=1)
+            wanted = to_box <= reach * radii[part, None] if reach else False
+            goes[:, part] = (allowed & (wanted | (ranks < nearest))).T
+        for child, chosen in zip(children.field("node").to_pylist(), goes):
+            if chosen.any():
+                yield _visit_row(visit, child, visitors.filter(chosen), radii[chosen])
+
+
+def sound_cells(batches: Batches, k: int) -> Batches:
+    """List each visitor once for each of its k closest donors in a cell, with the distance."""
+    for visit, visitors, _, donors in _visits(batches):
+        rows, _, distances = closest(visitors, donors, k)
+        yield _visit_row(visit, ROOT, visitors.take(rows), distances)
+
+
+def radii_from_soundings(k: int) -> Callable[[pa.Table], pa.Table]:
+    """Gathers a batch again. A visitor's radius is its k-th distance, or infinite without one."""
+
+    def gather(soundings):
+        visitors = pc.list_flatten(soundings["visitors"]).combine_chunks()
+        distances = pc.list_flatten(soundings["radii"]).to_numpy()
+        owners = pc.dictionary_encode(visitors.field("id")).indices.to_numpy()
+        order, counts = np.lexsort((distances, owners)), np.bincount(owners)
+        kth = order[np.cumsum(counts) - counts + np.minimum(counts, k) - 1]
+        radii = np.where(counts >= k, distances[kth] + _TIE_MARGIN, np.inf)
+        first = soundings.slice(0, 1).combine_chunks().to_batches()[0]
+        return pa.table(_visit_row(first, ROOT, visitors.take(kth), radii))
+
+    return gather
+
+
+def search_cells(batches: Batches, k: int) -> Batches:
+    """Rows (search, id, neighbour, distance) for the k closest donors within each radius."""
+    for visit, visitors, radii, donors in _visits(batches):
+        rows, neighbours, distances = closest(visitors, donors, k)
+        found = {
+            "search": pa.repeat(visit["search"][0], len(rows)),
+            "id": visitors.field("id").take(rows),
+            "neighbour": neighbours,
+            "distance": distances,
+        }
+        yield pa.record_batch(found).filter(distances <= radii[rows])
+
+
+def closest(
+    targets: pa.StructArray, donors: pa.StructArray, k: int
+) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Each target's k closest donors outside its group: its position, their ids and distances."""
+    donors = donors.sort(by="id")
+    own, theirs = _group_numbers(targets, donors)
+    seekers, offered = (matrix(side.field("vector")) for side in (targets, donors))
+    rows, columns, distances = map(np.concatenate, zip(*_closest(seekers, own, offered, theirs, k)))
+    return rows, donors.field("id").take(columns), distances
 
 
 def _closest(
@@ -101,11 +183,54 @@ def _closest(
         yield part.start + rows[best], columns[best], distances[best]
 
 
-def kth_distances(vectors: pa.Array, groups: pa.Array, donors: pa.Table, k: int) -> np.ndarray:
-    """Per vector, how far its k-th closest donor is; infinite where it has fewer."""
-    targets = pa.table({"id": np.arange(len(vectors)), "vector": vectors, "group": groups})
-    found = closest(targets, donors, k)
-    counts = np.bincount(found["id"].to_numpy(), minlength=len(vectors))
-    distances = np.full(len(vectors), np.inf)
-    distances[counts == k] = found["distance"].to_numpy()[np.cumsum(counts)[counts == k] - 1]
-    return distances
+def _box_distances(
+    points: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """From each point to each box, which no member can be closer than, and to its centre."""
+    to_box, to_centre = np.zeros((2, len(points), len(low)))
+    for values, centres, halves in zip(points.T, ((low + high) / 2).T, ((high - low) / 2).T):
+        offsets = np.abs(values[:, None] - centres)
+        to_centre += offsets**2
+        to_box += np.maximum(offsets - halves, 0) ** 2
+    return np.sqrt(to_box), np.sqrt(to_centre)
+
+
+def _boxes(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest corners of nodes, or of points, which are their own boxes."""
+    if "vector" in members.type.names:
+        points = rotated(members.field("vector"))
+        return points, points
+    return matrix(members.field("low")), matrix(members.field("high"))
+
+
+def _group_numbers(ours: pa.StructArray, theirs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers that are equal on the two sides only for the same group that is not null."""
+    groups = pc.unique(theirs.field("group")).drop_null()
+    return (
+        pc.index_in(ours.field("group"), groups).fill_null(-1).to_numpy(),
+        pc.index_in(theirs.field("group"), groups).fill_null(-2).to_numpy(),
+    )
+
+
+def _visits(batches: Batches) -> Iterator[tuple]:
+    """Each row with its visitors, their radii and the members of the node that they visit."""
+    for batch in batches:
+        for visit in (batch.slice(row, 1) for row in range(len(batch))):
+            radii = visit["radii"].flatten().to_numpy()
+            yield visit, visit["visitors"].flatten(), radii, visit["members"].flatten()
+
+
+def _visit_row(
+    source: pa.RecordBatch, node: int, visitors: pa.StructArray, radii: np.ndarray
+) -> pa.RecordBatch:
+    bounds = [0, len(visitors)]
+    onward = {"node": [node], "visitors": _lists(visitors, bounds), "radii": _lists(radii, bounds)}
+    return pa.record_batch({"search": source["search"], "batch": source["batch"], **onward})
+
+
+def _lists(values: pa.Array | np.ndarray, bounds: np.ndarray | list[int]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def _slices(rows: int) -> Iterator[slice]:
+    return (slice(start, start + _ROWS_AT_ONCE) for start in range(0, rows, _ROWS_AT_ONCE))

@@ -1,141 +1,138 @@
-"""A k-nearest-neighbour join that neither pairs all rows nor broadcasts a side.
-
-Space is cut into cells that hold a bounded number of donors. Every target first searches its own
-cell, which tells how far away its k-th neighbour can be at most. It then visits just the cells
-within that distance. A task sees a bounded tile of one cell and returns k rows per target.
+"""A k-nearest-neighbour join through a tree of boxes that Spark builds and walks.
+
+Donors are sorted along a space-filling curve and packed into cells of similar vectors, each with
+the box around them. Cells are packed into parents in the same way, as often as their number calls
+for. Targets are packed into batches, which walk down the tree by joins: first to their nearest
+cells, which tells how far away the k-th neighbour can be at most, and then to just the cells whose
+box lies within that distance. Nothing is fitted or sampled, and a task works on one bounded batch
+and one bounded node at a time.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.neighbour_tasks import TIE_DECIMALS, Cells, closest, kth_distances, matrix
+from panelcast.operators import neighbour_tasks as tasks
 from panelcast.sources.scratch import materialize
 
-TILE_ROWS = 4_096
-
-# So few tiles of donors are searched sooner than they are sorted into cells.
-_UNSPLIT_TILES = 4
-# The cells are fitted to at most 2**14 * 16 donors. Beyond that, cells grow by further tiles.
-_MAX_LEVELS = 14
-_SAMPLE_PER_CELL = 16
-_LANDMARKS = 1_024
-# Added to every search radius, so that donors that tie with the k-th are found as well.
-_TIE_MARGIN = 1e-7
-# An approximate search crosses the borders within so many typical steps of a target.
-_LIKELY_STEPS = 1.5
+# Nodes hold about the square root of the donors, up to this many. Beyond, the tree grows deeper.
+MAX_NODE_ROWS = 2_048
+_CELLS_PER_BATCH = 8
+# The share of its radius within which an approximate search looks for boxes.
+_APPROXIMATE_REACH = 0.5
+_POINT = ["id", "vector", "group"]
+_BOX = ["node", "low", "high", "group"]
 
 
 def nearest_neighbours(
-    targets: DataFrame, donors: DataFrame, k: int, exact: bool = True, tile_rows: int = TILE_ROWS
+    targets: DataFrame, donors: DataFrame, k: int, exact: bool = True, node_rows: int | None = None
 ) -> DataFrame:
-    """Rows (id, level, neighbour, distance): each target's k nearest donors, or all if fewer.
+    """Rows (search, id, level, neighbour, distance): each target's k nearest donors, or all.
 
-    Both sides have a unique `id`, a `vector` and a text `group`, and should be cheap to read
-    again. A donor never serves its own group; a null group bars nobody. Euclidean distances
-    that agree to nine decimals tie, and the smaller id wins.
+    Both sides have a text `search`, an `id` that is unique within it, a `vector` and a text
+    `group`, and should be cheap to read again. Rows of different searches never meet, so several
+    searches can share one pass. A donor never serves its own group; a null group bars nobody.
+    Euclidean distances that agree to nine decimals tie, and the smaller id wins.
 
-    A search that is not `exact` skips the cells that a neighbour is unlikely to lie in. In d
-    dimensions, a step of length r goes only about r / sqrt(d) across any one cell border.
+    A search that is not `exact` skips the boxes in the outer half of the radius. In many
+    dimensions a donor is hardly ever as close as its box, so little is lost.
     """
-    in_one_cell = [side.withColumn("cell", F.lit(0)) for side in (targets, donors)]
-    _, rows, columns = _grids(*in_one_cell, tile_rows).first() or (0, 1, 1)
-    if columns <= _UNSPLIT_TILES:
-        grid = {"row": F.lit(rows), "column": F.lit(columns)}
-        return _search_tiles(*(side.withColumns(grid) for side in in_one_cell), k)
-
-    levels = min(math.ceil(math.log2(columns)), _MAX_LEVELS)
-    donors = materialize(_without_surplus_copies(donors, k), "distinct-donors")
-    sample = _sample(donors, max(_LANDMARKS, _SAMPLE_PER_CELL * 2**levels))
-    cells = Cells.fit(matrix(sample["vector"]), levels)
-    landmarks = sample.take(np.arange(min(len(sample), _LANDMARKS)))
-
-    @F.arrow_udf("array<int>")
-    def cells_within(vectors: pa.Array, groups: pa.Array, radius: pa.Array) -> pa.Array:
-        """A target with too few donors at home has no radius and takes one from the landmarks."""
-        radii = radius.to_numpy(zero_copy_only=False, writable=True)
-        lost = np.isnan(radii)
-        safe_radii = kth_distances(vectors.filter(lost), groups.filter(lost), landmarks, k)
-        radii[lost] = safe_radii + _TIE_MARGIN
-        return cells.within(matrix(vectors), radii)
-
-    def visiting(rows: DataFrame, radius: Column) -> DataFrame:
-        routes = cells_within("vector", "group", radius).alias("cell")
-        routed = materialize(rows.select("id", "vector", "group", routes), "routes")
-        return routed.withColumn("cell", F.explode("cell"))
-
-    reach = 1.0 if exact else min(1.0, _LIKELY_STEPS / math.sqrt(len(sample["vector"][0])))
-    homes = visiting(donors, F.lit(0.0))
-    at_home = _search_cells(visiting(targets, F.lit(0.0)), homes, k, tile_rows)
-    ranged = targets.join(at_home.where(F.col("level") == k), "id", "left")
-    visits = visiting(ranged, F.col("distance") * reach + _TIE_MARGIN)
-    return _search_cells(visits, homes, k, tile_rows)
+    visits = DonorTree(targets, donors, k, node_rows).visits(exact)
+    id_type = donors.schema["id"].dataType.simpleString()
+    layout = f"search string, id {id_type}, neighbour {id_type}, distance double"
+    by_distance = Window.partitionBy("search", "id").orderBy(
+        F.rint(F.col("distance") * 10.0**tasks.TIE_DECIMALS), "neighbour"
+    )
+    level = F.row_number().over(by_distance).alias("level")
+    candidates = visits.mapInArrow(partial(tasks.search_cells, k=k), layout)
+    ranked = candidates.select("search", "id", level, "neighbour", "distance")
+    return ranked.where(F.col("level") <= k)
+
+
+class DonorTree:
+    """`levels` are tables (search, node, members), from the roots down to the cells of donors."""
+
+    def __init__(
+        self, targets: DataFrame, donors: DataFrame, k: int, node_rows: int | None = None
+    ) -> None:
+        is_target = F.col("is_target")
+        extent = F.array_max(F.transform("vector", lambda value: F.abs(value))) * F.size("vector")
+        n_targets, n_donors, scale = (
+            _both_sides(targets, donors)
+            .agg(F.count_if(is_target), F.count_if(~is_target), F.max(extent))
+            .first()
+        )
+        node_rows = node_rows or min(math.isqrt(n_donors) + 1, MAX_NODE_ROWS)
+        batch_rows = min(_CELLS_PER_BATCH * node_rows, MAX_NODE_ROWS)
+
+        def curve(vectors):
+            return tasks.curve_positions(vectors, scale or 1.0)
+
+        points = _both_sides(targets, _without_surplus_copies(donors, k))
+        placed = points.withColumn("position", F.arrow_udf(curve, "binary")("vector"))
+        packs = _packed(placed, _POINT, node_rows, batch_rows)
+        nodes, n_nodes = [packs.where(~is_target)], math.ceil(n_donors / node_rows)
+        while n_nodes > node_rows:
+            nodes.insert(0, _packed(nodes[0], _BOX, node_rows, batch_rows))
+            n_nodes = math.ceil(n_nodes / node_rows)
+        roots = nodes[0].groupBy("search", F.lit(tasks.ROOT).cast("long").alias("node"))
+        nodes.insert(0, roots.agg(F.collect_list(F.struct(_BOX)).alias("members")))
+
+        self.levels = [level.select("search", "node", "members") for level in nodes]
+        self._k = k
+        self._batches = packs.where(is_target).select(
+            "search",
+            F.col("node").alias("batch"),
+            F.lit(tasks.ROOT).cast("long").alias("node"),
+            F.col("members").alias("visitors"),
+            F.array_repeat(F.lit(math.inf), F.size("members")).cast("array<double>").alias("radii"),
+        )
+        # A batch is little data but much work, so adaptive execution must not merge its tasks.
+        partitions = int(donors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(min(math.ceil(n_targets / batch_rows), partitions), 1)
+
+    def visits(self, exact: bool = True) -> DataFrame:
+        """One row per cell and batch: the cell's `members` and the `visitors` that must see it."""
+        layout = self._batches.schema.toNullable()
+        nearest = self._walk(self._batches.repartition(self._tasks, "batch"), nearest=self._k)
+        ranged = (
+            nearest.mapInArrow(partial(tasks.sound_cells, k=self._k), layout)
+            .repartition(self._tasks, "batch")
+            .groupBy("batch")
+            .applyInArrow(tasks.radii_from_soundings(self._k), layout)
+        )
+        return self._walk(ranged, nearest=self._k, reach=1.0 if exact else _APPROXIMATE_REACH)
+
+    def _walk(self, batches: DataFrame, **rule: float) -> DataFrame:
+        for level in self.levels[:-1]:
+            visits = batches.join(level, ["search", "node"])
+            batches = visits.mapInArrow(partial(tasks.route, **rule), batches.schema.toNullable())
+        return batches.join(self.levels[-1], ["search", "node"])
+
+
+def _both_sides(targets: DataFrame, donors: DataFrame) -> DataFrame:
+    ours = targets.select("search", F.lit(True).alias("is_target"), *_POINT)
+    return ours.union(donors.select("search", F.lit(False), *_POINT))
 
 
 def _without_surplus_copies(donors: DataFrame, k: int) -> DataFrame:
     """Among donors that are alike, only the k smallest ids can win. Spark cuts them map-side."""
-    alike = Window.partitionBy("vector", "group").orderBy("id")
+    alike = Window.partitionBy("search", "vector", "group").orderBy("id")
     numbered = donors.withColumn("copy", F.row_number().over(alike))
     return numbered.where(F.col("copy") <= k).drop("copy")
 
 
-def _sample(donors: DataFrame, rows: int) -> pa.Table:
-    """At most `rows` donors, drawn by their ids so that every run fits the same cells."""
-    draw = F.xxhash64("id")
-    likely = donors.where(draw / 2.0**64 + 0.5 <= 2 * rows / donors.count())
-    return likely.orderBy(draw, "id").limit(rows).toArrow()
-
-
-def _grids(visits: DataFrame, homes: DataFrame, tile_rows: int) -> DataFrame:
-    """Per cell with work, how many tiles its visitors (`row`) and its donors (`column`) fill."""
-    members = visits.select("cell", F.lit(True).alias("visits")).unionByName(
-        homes.select("cell", F.lit(False).alias("visits"))
+def _packed(entries: DataFrame, member: list[str], node_rows: int, batch_rows: int) -> DataFrame:
+    """Sort points or boxes along the curve and store them as the members of new nodes."""
+    order = ["search", "is_target", "position"]
+    ordered = entries.orderBy(*order, member[0]).select(*order, F.struct(member).alias("member"))
+    layout = (
+        "search string, is_target boolean, position binary, node long, low array<double>, high"
+        f" array<double>, group string, members array<{ordered.schema[-1].dataType.simpleString()}>"
     )
-    grids = members.groupBy("cell").agg(
-        F.ceil(F.count_if("visits") / tile_rows).alias("row"),
-        F.ceil(F.count_if(~F.col("visits")) / tile_rows).alias("column"),
-    )
-    return grids.where((F.col("row") > 0) & (F.col("column") > 0))
-
-
-def _search_cells(visits: DataFrame, homes: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """The k best donors of each target among the cells that it visits."""
-    # One row per cell, of which there are at most 2**_MAX_LEVELS.
-    grids = F.broadcast(_grids(visits, homes, tile_rows))
-    return _search_tiles(visits.join(grids, "cell"), homes.join(grids, "cell"), k)
-
-
-def _search_tiles(visits: DataFrame, homes: DataFrame, k: int) -> DataFrame:
-    """Search rows that carry the size of their cell's grid.
-
-    A cell's visitors are salted into the rows of the grid and its donors into the columns, and
-    each side is copied along the other's axis.
-    """
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        salted = side.withColumn(own, F.pmod(F.hash("id"), F.col(own)))
-        copied = salted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        # The columns are named anew because both sides may stem from the same table.
-        return copied.toDF(*copied.columns)
-
-    tile = ["cell", "row", "column"]
-    id_type = homes.schema["id"].dataType.simpleString()
-    candidates = (
-        tiled(visits, "row", "column")
-        .groupBy(tile)
-        .cogroup(tiled(homes, "column", "row").groupBy(tile))
-        .applyInArrow(
-            lambda targets, donors: closest(targets, donors, k),
-            f"id {id_type}, neighbour {id_type}, distance double",
-        )
-    )
-    by_distance = Window.partitionBy("id").orderBy(
-        F.rint(F.col("distance") * 10.0**TIE_DECIMALS), "neighbour"
-    )
-    level = F.row_number().over(by_distance).alias("level")
-    return candidates.select("id", level, "neighbour", "distance").where(F.col("level") <= k)
+    pack = partial(tasks.pack, node_rows=node_rows, batch_rows=batch_rows)
+    return materialize(ordered.mapInArrow(pack, layout), "donor-tree")

@@ -8,7 +8,7 @@ roles AS MATERIALIZED (
 neighbours AS ($weighted_donors),
 donor_rates AS MATERIALIZED ($neighbour_growth),
 audit_rates AS ($no_audit_growth),
-reported AS (FROM panel_facts JOIN roles USING (facility) WHERE is_target),
+reported AS (FROM panel_facts JOIN roles USING (facility) WHERE is_target AND province = '炎岭'),
 to_2019 AS (
     WITH batch AS (FROM reported WHERE sale_quarter = '2018Q4') FROM ($moved_batch)
 ),

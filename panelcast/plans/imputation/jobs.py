@@ -39,13 +39,11 @@ def approximate_nearest_donors(
     placed = F.col("province").isNotNull()
     return donors.closest_donors(
         donors.stored_histories(panel, study.reporting, study),
-        is_target=placed,
-        is_donor=placed,
-        months=study.reporting,
+        {"all": donors.Search(placed, placed, study.reporting)},
         k=study.donor_count,
         apart_by="province",
         exact=False,
-    )
+    ).drop("search")
 
 
 def donor_growth(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -120,10 +118,10 @@ def complete_panel(
 ) -> DataFrame:
     """Combine the observed facts and all three imputations for the reporting period.
 
-    Stores `completed_panel` and returns it as read back.
+    Stores `completed_panel` by year and returns it as read back.
     """
     completed = imputation.completed_panel(Inputs(spark, data_dir)["panel_facts"], study)
-    return Outputs(spark, out_dir)["completed_panel"].write(completed)
+    return Outputs(spark, out_dir)["completed_panel"].write(completed, partition_by="sale_year")
 
 
 def imputed_share(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:

@@ -101,6 +101,20 @@ def test_paused_facilities_are_found_or_taken_from_a_list(frame):
     assert by_key(listed, "facility", "amount") == {"gone": 6, "B": 12}
 
 
+def test_imputed_rows_lie_only_in_the_three_provinces_with_holes(frame):
+    panel = [
+        fact("gone", "201811", 4, province=PAUSED),
+        fact("gone", "201812", 4, province=None),
+        fact("stopped", "201803", 1, province=STOPPED),
+        fact("stopped", "201802", 1, province=None),
+        fact("lacking", "201801", 5, province=PARTIAL),
+        fact("lacking", "201802", 5, province=None),
+        fact("lender", "201801", 9, market="Venous Disease"),
+    ]
+    imputed = imputation.completed_panel(frame("panel_facts", panel)).where("flag = 1").collect()
+    assert {row.province for row in imputed} == {STOPPED, PAUSED, PARTIAL}
+
+
 def test_a_missing_market_is_not_rescaled_when_a_donor_lacks_the_pack(frame):
     panel = [
         fact("T", "201801", 5, province=PARTIAL, city="own"),

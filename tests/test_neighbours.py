@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelcast.operators.neighbour_tasks import Cells
-from panelcast.operators.neighbours import nearest_neighbours
+from panelcast.operators import neighbours
+from panelcast.operators.neighbours import DonorTree, nearest_neighbours
+from panelcast.plans.imputation.jobs import approximate_nearest_donors, nearest_donors
+from panelcast.session import session_settings
 from tests.rows import by_key
 
 LAYOUT = "id string, vector array<double>, group string"
@@ -30,9 +33,14 @@ def brute_force(targets, donors, k):
 
 
 @pytest.fixture
-def search(frame):
+def points(frame):
+    return lambda rows, search="only": frame(LAYOUT, rows).withColumn("search", F.lit(search))
+
+
+@pytest.fixture
+def search(points, with_shuffles):
     def run(targets, donors, k, **options):
-        found = nearest_neighbours(frame(LAYOUT, targets), frame(LAYOUT, donors), k, **options)
+        found = nearest_neighbours(points(targets), points(donors), k, **options)
         return by_key(found, "id level", "distance neighbour")
 
     return run
@@ -45,48 +53,72 @@ def assert_exact(found, expected):
     np.testing.assert_allclose([found[key][0] for key in expected], distances, atol=1e-8)
 
 
-@pytest.mark.parametrize("tile_rows", [16, 200, 4_096], ids=["cells", "tiles", "one tile"])
-def test_the_search_is_exact_when_a_third_of_the_rows_are_copies(search, tile_rows):
+@pytest.mark.parametrize("node_rows", [None, 6, 4_096], ids=["derived", "deep", "one cell"])
+def test_the_search_is_exact_when_a_third_of_the_rows_are_copies(search, node_rows):
     targets, donors = profiles(300, seed=1), profiles(400, seed=2)
     copied = donors[7][1]
     targets += [(f"copy-{n}", copied, None) for n in range(150)]
     donors += [(f"𠮷{n}" if n % 2 else f"！{n}", copied, None) for n in range(200)]
-    assert_exact(search(targets, donors, 3, tile_rows=tile_rows), brute_force(targets, donors, 3))
+    assert_exact(search(targets, donors, 3, node_rows=node_rows), brute_force(targets, donors, 3))
 
 
 def test_ties_across_cells_go_to_the_smaller_id(search):
     lattice = [(f"{x * 7 % 20:02}{y:02}", [x, y], None) for x in range(20) for y in range(20)]
     between = [(name, [x + 0.5, y + 0.5], None) for name, (x, y), _ in lattice]
-    assert_exact(search(between, lattice, 2, tile_rows=8), brute_force(between, lattice, 2))
+    assert_exact(search(between, lattice, 2), brute_force(between, lattice, 2))
 
 
 def test_a_group_far_from_all_others_still_finds_donors_outside_itself(search):
     remote = [(name, [x + 100 for x in row], "far") for name, row, _ in profiles(150, seed=3)]
     points = profiles(300, seed=4, groups=["a", "b", None]) + remote
-    assert_exact(search(points, points, 3, tile_rows=16), brute_force(points, points, 3))
+    assert_exact(search(points, points, 3), brute_force(points, points, 3))
 
 
 def test_targets_get_all_donors_if_there_are_fewer_than_k(search):
     points = profiles(100, seed=5, groups=["a"]) + profiles(2, seed=6, groups=["b"])
-    found = search(points, points, 3, exact=False, tile_rows=8)
+    found = search(points, points, 3, exact=False)
     assert found.keys() == brute_force(points, points, 3).keys()
     assert search(points, [], 3) == {}
-    assert search([], points, 3, tile_rows=8) == {}
+    assert search([], points, 3) == {}
 
 
 def test_an_approximate_search_finds_donors_that_are_nearly_as_close(search):
     points = profiles(2_000, seed=7, groups=["a", "b", "c", "d"])
-    found = search(points, points, 3, exact=False, tile_rows=64)
+    found = search(points, points, 3, exact=False)
     best = brute_force(points, points, 3)
     assert found.keys() == best.keys()
     assert np.mean([found[key][0] <= 1.1 * best[key][0] for key in best]) > 0.95
 
 
-def test_cells_are_evenly_filled_and_most_lie_beyond_the_search_radius():
-    points = np.array([vector for _, vector, _ in profiles(4_096, seed=8)])
-    cells = Cells.fit(points, levels=6)
-    homes = cells.within(points, np.zeros(len(points))).flatten().to_numpy()
-    assert np.bincount(homes).tolist() == [64] * 64
+def test_searches_of_different_lengths_share_a_pass_but_no_donors(spark, points):
+    long = profiles(120, seed=8)
+    short = [(name, vector[:3], group) for name, vector, group in long]
+    sides = [points(long[at], "a").union(points(short[at], "b")) for at in np.s_[:40, 40:]]
+    unmerged = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, unmerged):
+        found = nearest_neighbours(*sides, 2)
+        for name, rows in (("a", long), ("b", short)):
+            ours = by_key(found.where(F.col("search") == name), "id level", "distance neighbour")
+            assert_exact(ours, brute_force(rows[:40], rows[40:], 2))
+
+
+def test_the_distances_per_target_grow_much_slower_than_the_donors(points):
+    def distances_per_target(n_donors):
+        tree = DonorTree(points(profiles(200, seed=9)), points(profiles(n_donors, seed=10)), 3)
+        return tree.visits().agg(F.sum(F.size("visitors") * F.size("members"))).first()[0] / 200
+
+    few, many = distances_per_target(500), distances_per_target(32_000)
+    assert many < 32_000 / 6 and many / few < 64 * 0.7
+
+
+@pytest.mark.parametrize("job", [nearest_donors, approximate_nearest_donors])
+def test_the_jobs_search_several_cells_on_small_tables_too(spark, regular_dir, monkeypatch, job):
+    trees = []
+
+    def recorded(*arguments):
+        trees.append(DonorTree(*arguments))
+        return trees[-1]
 
-    radii = np.sort(np.linalg.norm(points[:200, None] - points, axis=2))[:, 3]
-    assert len(cells.within(points[:200], radii).flatten()) < 200 * 64 / 4
+    monkeypatch.setattr(neighbours, "DonorTree", recorded)
+    job(spark, regular_dir)
+    assert trees[0].levels[-1].count() >= 3
