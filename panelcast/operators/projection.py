@@ -6,7 +6,6 @@ in a single join, whose large result is final and needs no regrouping.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,23 +32,31 @@ class SampleProjection:
     observed: DataFrame
     factors: Recipients
 
-    def sales(self, by: Sequence[str] = ITEM) -> DataFrame:
-        """District sales, observed (flag_sample 1) and estimated (0), per value of `by`.
-
-        Projection is linear, so sales at a coarser grain are summed first and spread afterwards.
-        """
-        sums = self.observed
-        if set(by) != set(ITEM):
-            measures = [*MEASURES, *(f"pool_{name}" for name in MEASURES)]
-            coarser = sums.groupBy(*PLACE, *by).agg(*(F.sum(name).alias(name) for name in measures))
-            sums = materialize(coarser, "district-sums")
-        pooled = sums.where(F.col("pool_amount").isNotNull()).select(
-            *by,
-            *(F.col(name).alias(key) for name, key in zip(PLACE, POOL)),
-            *(F.col(f"pool_{name}").alias(name) for name in MEASURES),
+    def sales(self) -> DataFrame:
+        """District sales, observed (flag_sample 1) and estimated (0)."""
+        pooled = self.observed.where(F.col("pool_amount").isNotNull()).select(
+            *ITEM, *_as_pool(), *(F.col(f"pool_{name}").alias(name) for name in MEASURES)
         )
         estimated = as_projection(self.factors.receive(pooled), 0, F.col("factor"))
-        return as_projection(sums, 1).unionByName(estimated)
+        return as_projection(self.observed, 1).unionByName(estimated)
+
+    def pack_counts(self) -> DataFrame:
+        """Per district with any `sales`, its number of distinct markets and packs, `n_packs`.
+
+        A district has the packs of its pool, which are counted once per pool, and any others
+        that it was observed to sell.
+        """
+        pack, members = ["market", "packid"], self.factors.table.drop("factor")
+        sold = self.observed.groupBy(*PLACE, *pack).agg(F.count("pool_amount").alias("in_pool"))
+        pooled = sold.where(F.col("in_pool") > 0).select(*_as_pool(), *pack)
+        borrowed = members.join(pooled.groupBy(POOL).count(), POOL).select(*PLACE, "count")
+        own = sold.join(members, PLACE, "left").join(pooled, [*POOL, *pack], "left_anti")
+        counts = borrowed.union(own.select(*PLACE, F.lit(1)))
+        return counts.groupBy(PLACE).agg(F.sum("count").alias("n_packs"))
+
+
+def _as_pool() -> list[Column]:
+    return [F.col(name).alias(key) for name, key in zip(PLACE, POOL)]
 
 
 def match_sampled_districts(districts: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def _observed_sales(sample: DataFrame, universe: DataFrame) -> DataFrame:
 
 def _pool_factors(districts: DataFrame, study: Study) -> Recipients:
     """Per district to estimate, the size of its unsampled facilities over its pool's sample."""
-    matches = materialize(match_sampled_districts(districts), "district-matches")
+    matches = match_sampled_districts(districts)
     projected = pools(matches, study).where("projected").select(*POOL, "sampled_est")
     factor = (F.col("unsampled_est") / F.col("sampled_est")).alias("factor")
     incomplete = matches.where(F.col("n_sampled") < F.col("n_facilities")).drop("sampled_est")

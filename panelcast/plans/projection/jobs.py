@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import feeds, imputation, nation, projection, universe
@@ -81,25 +83,32 @@ def panel_stage(stages: Stages, prepared: DataFrame | None = None) -> DataFrame:
     """Complete the `prepared` facts of the stage before, or else the panel among the inputs."""
     reads = ["panel_facts"] if prepared is None else []
     panel = stages.inputs["panel_facts"] if prepared is None else prepared
-    return stages.run(
-        "completed_panel", reads, lambda: imputation.completed_panel(panel, stages.study)
-    )
+    build = partial(imputation.completed_panel, panel, stages.study)
+    return stages.run("completed_panel", reads, build, partition_by="sale_year")
+
+
+def projected_sales(stages: Stages, completed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The completed panel projected to its own provinces, and to the nation."""
+    inputs, study = stages.inputs, stages.study
+    provinces = projection.project_to_provinces(completed, inputs["facility_universe"], study)
+    return provinces.sales(), nation.project_to_nation(provinces, inputs["city_list"], study)
 
 
-def projection_stage(stages: Stages, completed: DataFrame) -> DataFrame:
-    """Project and price the completed panel."""
+def projection_stage(
+    stages: Stages, completed: DataFrame, national: DataFrame | None = None
+) -> DataFrame:
+    """Project the completed panel, unless its `national` sales are at hand, and price it."""
     inputs, study = stages.inputs, stages.study
 
     def project() -> DataFrame:
-        provinces = projection.project_to_provinces(completed, inputs["facility_universe"], study)
-        return nation.project_to_nation(provinces, inputs["city_list"], study)
+        return projected_sales(stages, completed)[1] if national is None else national
 
     def build() -> DataFrame:
-        national, ladder = concurrently(inputs.spark, project, lambda: PriceLadder(completed))
+        sales, ladder = concurrently(inputs.spark, project, lambda: PriceLadder(completed))
         stations = feeds.station_facts(inputs["raw_feed"], inputs["market_defs"], study)
-        return priced_projection(national, stations, ladder, study)
+        return priced_projection(sales, stations, ladder, study)
 
-    return stages.run("priced_projection", PROJECTION_INPUTS, build)
+    return stages.run("priced_projection", PROJECTION_INPUTS, build, partition_by="sale_year")
 
 
 def _sample(inputs: Inputs, study: Study) -> DataFrame:

@@ -40,6 +40,19 @@ def test_a_pool_with_four_fifths_sampled_is_not_projected(frame, listing, n_samp
     assert by_key(sales, "flag_sample", "amount").keys() == flags
 
 
+def test_packs_are_counted_as_if_the_projection_were_made(frame, listing):
+    sample = [
+        fact("A", "201901", 1),
+        fact("A", "201902", 1, packid="2"),
+        *(fact("unlisted", "201901", 1, district="E", packid=pack) for pack in "23"),
+        fact("alone", "201901", 1, district="nowhere"),
+    ]
+    facilities = listing(*((name, "P", "C", place, 10) for name, place in zip("ABC", "DEF")))
+    provinces = projection.project_to_provinces(frame("panel_facts", sample), facilities)
+    counts = by_key(provinces.pack_counts(), "district", "n_packs")
+    assert counts == {"D": 2, "E": 3, "F": 2, "nowhere": 1}
+
+
 def test_ties_between_sampled_districts(frame, listing):
     sampled = [("B", "low", 10), ("B", "high", 30), ("A", "y", 50), ("A", "x", 50)]
     sample = [fact(name, "201901", 1, city=city, district=name) for city, name, _ in sampled]
