@@ -13,6 +13,7 @@ from panelcast.functions.periods import Months
 from panelcast.operators import donors
 from panelcast.operators.joins import join_on
 from panelcast.operators.projection import POOL
+from panelcast.operators.reshape import stack
 from panelcast.sources.schemas import PLACE
 from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
@@ -80,15 +81,23 @@ def sampling_errors(sample: DataFrame, universe: DataFrame, pools: DataFrame) ->
 
     Every pool is a stratum with a ratio estimator, whose variance follows from how far its
     sampled facilities stray from their common ratio (Cochran, Sampling Techniques, chapter 6).
-    A pool with one sampled facility shows no such spread; `unmeasured_share` tells how much of
-    the amount rests on those. Facilities outside the universe are left out.
+    Facilities outside the universe count as observed, without variance.
+
+    A projected pool with one sampled facility shows no such spread. Where one has sales, the
+    error is unknown and null; `unmeasured_share` tells how much of the amount rests on such
+    pools, and `measured_error` is that of the other pools alone, or null without any.
     """
-    own_pool = dict(zip(PLACE, POOL))
+    key, own_pool = ["province", "sale_quarter", "market"], dict(zip(PLACE, POOL))
     sampled = universe.where(F.col("flag_sample") == 1).withColumnsRenamed(own_pool)
     sold, est = F.col("amount"), F.col("est")
-    moments = (
+    sales = materialize(
         sample.where(F.col("packid").isNotNull())
-        .groupBy("facility", "sale_quarter", "market")
+        .groupBy("facility", *key)
+        .agg(F.sum(sold).alias("amount")),
+        "quarterly-sales",
+    )
+    moments = (
+        sales.groupBy("facility", "sale_quarter", "market")
         .agg(F.sum(sold).alias("amount"))
         .join(sampled, "facility")
         .groupBy(*POOL, "sale_quarter", "market")
@@ -100,13 +109,19 @@ def sampling_errors(sample: DataFrame, universe: DataFrame, pools: DataFrame) ->
     ratio, projected = F.col("y") / F.col("sampled_est"), F.col("y") * F.col("expansion")
     residuals = F.col("yy") - 2 * ratio * F.col("xy") + ratio * ratio * F.col("xx")
     variance = size * (size - n) / n * F.try_divide(F.greatest(residuals, F.lit(0.0)), n - 1)
-    error = F.sqrt(total(F.when(F.col("projected"), variance)))
-    unmeasured = total(F.when(F.col("projected") & (n == 1), projected))
-    return moments.groupBy("province", "sale_quarter", "market").agg(
-        F.sum(projected).alias("projected_amount"),
+    variance = F.when(F.col("projected"), variance).otherwise(0.0)
+    strata = moments.select(*key, projected.alias("amount"), variance.alias("variance"))
+    strata = strata.withColumn("unmeasured", F.when(F.col("variance").isNull(), sold))
+    outsiders = sales.join(sampled, "facility", "left_anti").select(*key, "amount")
+
+    measured = F.sqrt(F.sum("variance"))
+    error = F.when(F.count("unmeasured") == 0, F.coalesce(measured, F.lit(0.0)))
+    return stack([strata, outsiders]).groupBy(key).agg(
+        F.sum(sold).alias("projected_amount"),
         error.alias("standard_error"),
-        F.try_divide(error, F.sum(projected)).alias("relative_error"),
-        F.try_divide(unmeasured, F.sum(projected)).alias("unmeasured_share"),
+        F.try_divide(error, F.sum(sold)).alias("relative_error"),
+        F.try_divide(total("unmeasured"), F.sum(sold)).alias("unmeasured_share"),
+        measured.alias("measured_error"),
     )
 
 
@@ -131,9 +146,8 @@ def by_donor_count(
         F.col("facility").alias("donor"), before.alias("before"), after.alias("after")
     )
     weighted = (F.sum(F.col(name) * donors.closeness()) for name in ("after", "before"))
-    neighbours = donors.closest_donors(
-        histories, is_target, is_donor, known, max(1, *counts), exact=study.exact_donors
-    )
+    search = {"backtest": donors.Search(is_target, is_donor, known)}
+    neighbours = donors.closest_donors(histories, search, max(1, *counts), exact=study.exact_donors)
     growth = (
         neighbours.join(lent, "donor")
         .select("*", each_k)

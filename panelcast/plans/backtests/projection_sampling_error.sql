@@ -22,10 +22,15 @@ strata AS (
     FROM strays JOIN ($pool_coverage) USING (province, sample_city, sample_district)
     GROUP BY province, sample_city, sample_district, sale_quarter, market, expansion, projected,
         n_sampled, n_facilities, coverage
+    UNION ALL
+    SELECT province, sale_quarter, market, amount, false, NULL
+    FROM panel_facts ANTI JOIN sampled USING (facility)
+    WHERE sale_month BETWEEN '201801' AND '202009' AND packid IS NOT NULL
 )
 SELECT province, sale_quarter, market, sum(estimate) AS projected_amount,
-    sqrt(coalesce(sum(variance), 0)) AS standard_error,
+    if(bool_or(unmeasured), NULL, sqrt(coalesce(sum(variance), 0))) AS standard_error,
     standard_error / projected_amount AS relative_error,
-    sum(if(unmeasured, estimate, 0)) / projected_amount AS unmeasured_share
+    sum(if(unmeasured, estimate, 0)) / projected_amount AS unmeasured_share,
+    sqrt(sum(variance)) AS measured_error
 FROM strata
 GROUP BY province, sale_quarter, market

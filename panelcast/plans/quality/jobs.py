@@ -35,14 +35,16 @@ def feed_reject_audit(
     """Account for every line of the named feeds: accepted, or rejected and why.
 
     Stores the rejected lines in `feed_quarantine` and the returned totals in `feed_statuses`.
-    Raises if accepted and rejected lines do not add up to the input.
+    Raises if the accepted lines and the quarantine, as read back, do not add up to the input.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     lines = feeds.named_lines(inputs["raw_feed"])
     names = facilities.coded_names(inputs["facility_list"])
-    rejected = quality.rejected_lines(lines, names, inputs["market_defs"], study)
-    quarantine = outputs["feed_quarantine"].write(rejected)
-    statuses = outputs["feed_statuses"].write(quality.status_totals(lines, quarantine))
+    classified = quality.classified_lines(lines, names, inputs["market_defs"], study)
+    is_accepted = F.col("status") == quality.ACCEPTED
+    quarantine = outputs["feed_quarantine"].write(classified.where(~is_accepted))
+    accounted_lines = classified.where(is_accepted).unionByName(quarantine)
+    statuses = outputs["feed_statuses"].write(quality.status_totals(accounted_lines))
 
     accounted, read = statuses.agg(F.sum("n_lines")).first()[0] or 0, lines.count()
     if accounted != read:

@@ -19,7 +19,7 @@ from panelcast.plans.review.jobs import price_check_matrix
 from panelcast.plans.statements import Statements
 from panelcast.session import session_settings
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.tables import Outputs
+from panelcast.sources.tables import Outputs, Table
 from tests.comparing import assert_same_rows, run_sql
 
 MATRIX_ORDER = ["delivery_id", "channel", "city", "market", "-total_amount"]
@@ -51,6 +51,24 @@ def test_the_reject_audit_fails_if_lines_go_unaccounted(spark, rough_dir, monkey
         feed_reject_audit(spark, rough_dir)
 
 
+def test_the_reject_audit_fails_if_the_quarantine_loses_a_line(spark, rough_dir, monkeypatch):
+    write = Table.write
+
+    def lose_a_line(table, rows):
+        return write(table, rows.offset(1) if table.path.endswith("quarantine") else rows)
+
+    monkeypatch.setattr(Table, "write", lose_a_line)
+    with pytest.raises(quality.DataQualityError, match="accounted for"):
+        feed_reject_audit(spark, rough_dir)
+
+
+def test_one_year_of_the_facts_can_be_read_alone(spark, rough_dir, outputs):
+    facts = prepare_facts(spark, rough_dir, outputs.folder)
+    year = outputs["prepared_facts"].read(["2019"])
+    assert_same_rows(year, facts.where("sale_year = '2019'"))
+    assert 0 < len(year.inputFiles()) < len(facts.inputFiles())
+
+
 def test_imputation_stores_its_evidence(spark, rough_dir, outputs):
     impute_stopped_province(spark, rough_dir, outputs.folder)
     donors = run_sql(Statements()["nearest_donors"], rough_dir)
