@@ -33,21 +33,25 @@ CLIENT_ORDER = ["channel", "period_label", "city", "market", "packcode"]
 
 
 def from_report(report: DataFrame, study: Study = STUDY) -> DataFrame:
-    """A final report as delivery rows: its last eight quarters, and their two rolling years.
+    """A final report as delivery rows: its quarters, and its last two rolling years.
 
     The award flag may change within a year and is left out; `adjusted` sets it anew.
     """
-    recent = report.where(F.col("mat_label").isNotNull()).withColumnRenamed("packid", "packcode")
+    is_delivered = F.col("sale_quarter") >= (study.first_delivered_quarter or "")
     year_labels = {
         rolling_year_name(quarter): codebook.ROLLING_YEAR + quarter
         for quarter in study.reporting.quarters
     }
     periods = F.create_map(
-        *(F.lit(codebook.QUARTERLY), F.col("sale_quarter")),
+        *(F.lit(codebook.QUARTERLY), F.when(is_delivered, F.col("sale_quarter"))),
         *(F.lit(codebook.ROLLING_YEAR), lookup(year_labels, F.col("mat_label"))),
     )
     figures = [*FIGURES, *RAW_FIGURES]
-    rows = recent.select("*", F.explode(periods).alias("period_type", "period_label"))
+    rows = (
+        report.withColumnRenamed("packid", "packcode")
+        .select("*", F.explode(periods).alias("period_type", "period_label"))
+        .where(F.col("period_label").isNotNull())
+    )
     key = rows.drop("sale_quarter", "mat_label", "awarded", *figures).columns
     return rows.groupBy(key).agg(*(half_even(F.sum(name), 2).alias(name) for name in figures))
 

@@ -1,11 +1,12 @@
 WITH report AS MATERIALIZED (
-    SELECT * EXCLUDE (awarded) FROM ($final_report) WHERE mat_label IS NOT NULL
+    SELECT * EXCLUDE (awarded) FROM ($final_report)
 ),
 periods AS (
     SELECT * EXCLUDE (sale_quarter, mat_label), 'QTR' AS period_type, sale_quarter AS period_label
     FROM report
     UNION ALL
     SELECT * EXCLUDE (sale_quarter, mat_label), 'MAT', '20' || mat_label[4:] FROM report
+    WHERE mat_label IS NOT NULL
 ),
 sums AS (
     SELECT * REPLACE (

@@ -18,13 +18,16 @@ _ROW = ["row_no", "delivery_id"]
 _PLACED_ROW = [*_ROW, "channel", "city", "period_label"]
 
 
-def adjust_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def adjust_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
     """Remove injectables from delivered rows, fix their labels and refresh their award flags.
 
     Stores and returns `adjusted_deliveries`.
     """
     inputs = Inputs(spark, data_dir)
-    rows = deliveries.adjusted(deliveries.identified(inputs["deliveries"]), stored_awards(inputs))
+    awards = stored_awards(inputs, study)
+    rows = deliveries.adjusted(deliveries.identified(inputs["deliveries"]), awards)
     pack = ["market", "packid", "molecule", "product", "brand", "in_procurement", "awarded"]
     adjusted = rows.select(*_PLACED_ROW, *pack, *FIGURES)
     return Outputs(spark, out_dir)["adjusted_deliveries"].write(adjusted)
@@ -59,13 +62,16 @@ def merge_delivery_categories(
     return Outputs(spark, out_dir)["categorized_deliveries"].write(categorized)
 
 
-def label_award_rounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def label_award_rounds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
     """Label each delivered row with the procurement tender that covers its molecule.
 
     Stores and returns `labelled_deliveries`.
     """
     inputs = Inputs(spark, data_dir)
-    labelled = deliveries.with_tender_label(inputs["deliveries"], stored_awards(inputs)).select(
+    awards = stored_awards(inputs, study)
+    labelled = deliveries.with_tender_label(inputs["deliveries"], awards).select(
         *_ROW, "city", "period_label", "packcode", "molecule", "route", "round_label", "amount"
     )
     return Outputs(spark, out_dir)["labelled_deliveries"].write(labelled)
@@ -95,12 +101,15 @@ def client_delivery(
 ) -> DataFrame:
     """Take a fresh final report through all corrections to the files that the client receives.
 
+    They hold every quarter of the report, or those from `Study.first_delivered_quarter` on, and
+    the last two rolling years.
+
     Stores the stages of `final_report` and `client_delivery`, ordered CSV files under the
     client's headers. Returns those as read back, under the library's column names.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     report = final_report(spark, data_dir, outputs.folder, study)
-    master, awards = inputs["pack_master"], stored_awards(inputs)
+    master, awards = inputs["pack_master"], stored_awards(inputs, study)
     headers = codebook.DELIVERY_HEADERS
     rows = (
         deliveries.from_report(report, study)
