@@ -12,16 +12,23 @@ from panelcast.functions.periods import month_number, year_of
 from panelcast.operators import facilities, feeds
 from panelcast.operators.merges import upsert
 from panelcast.operators.pricing import mean_price
-from panelcast.session import concurrently
+from panelcast.session import concurrently, session_settings
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.schemas import FACT_KEY, MEASURES
-from panelcast.sources.scratch import materialize
-from panelcast.sources.tables import Outputs
-from panelcast.streaming.landing import feed_stream
-from panelcast.streaming.sinks import MergeSink, SeenRows, run_to_end
+from panelcast.sources.scratch import materialize, temporary_folder
+from panelcast.sources.tables import Outputs, periods_in
+from panelcast.streaming.landing import feed_stream, first_arrivals
+from panelcast.streaming.sinks import MergeSink, append_to_folder
 from panelcast.study import STUDY, Study
 
 _SECONDS_PER_DAY = 86_400
+# A state that holds every sale belongs on the executors' disks, and only its changes are saved.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def update_feed_facts(
@@ -34,7 +41,8 @@ def update_feed_facts(
 ) -> DataFrame:
     """Keep monthly facts current; a repeat counts once, and a late line restates its month.
 
-    Updates and returns `streamed_facts`, and remembers the sales so far in `seen_sales`. The
+    Updates and returns `streamed_facts`, of which a batch rewrites the months with a new sale.
+    The sales so far are the stream's state, so a batch looks up its own and reads no others. The
     register and the markets are read from `data_dir`.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
@@ -43,23 +51,24 @@ def update_feed_facts(
     sales = feeds.purchases(lines, study).select(feeds.NAMED_SALE)
 
     def facts_of(rows: DataFrame) -> DataFrame:
-        facts = feeds.as_facts(feeds.with_facility(rows, names), inputs["market_defs"])
+        facts = feeds.as_facts(feeds.with_facility(rows, names), inputs["market_defs"], study)
         return facts.select(*FACT_KEY, *MEASURES, F.lit(1).cast("bigint").alias("n_lines"))
 
     def add(stored: DataFrame, new: DataFrame) -> DataFrame:
         both = stored.unionByName(new).groupBy(FACT_KEY)
         return both.agg(*totals(*MEASURES), F.sum("n_lines").alias("n_lines"))
 
-    seen = SeenRows(outputs["seen_sales"], sales.schema)
     sink = MergeSink(outputs["streamed_facts"], facts_of(sales).schema, add, "sale_month")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        # The calendar bounds this list, however large the batch is.
-        months = [month for (month,) in batch.select("sale_month").distinct().collect()]
-        new_sales = seen.new_in(batch, batch_id, scope=F.col("sale_month").isin(months))
-        sink.merge(facts_of(new_sales), batch_id, months)
+        with temporary_folder(spark, "new-sales") as path:
+            # Read back in the job's own session: that of a stream with state is not adaptive.
+            batch.write.parquet(path)
+            new_sales = spark.read.schema(batch.schema).parquet(path)
+            sink.merge(facts_of(new_sales), batch_id, periods_in(new_sales, "sale_month"))
 
-    return sink.drain(sales, take)
+    with session_settings(spark, _STATE_ON_DISK):
+        return sink.drain(first_arrivals(sales), take)
 
 
 def update_running_prices(
@@ -103,8 +112,6 @@ def update_late_lines(
     lines = feed_stream(spark, landing_dir, files_per_batch).withColumn("days_late", days_late)
 
     is_late = F.col("days_late").isNotNull()
-    side_table = outputs.path("late_lines")
-    late_lines = lines.where(is_late).writeStream.format("parquet").option("path", side_table)
     lateness = lines.groupBy(key).agg(
         F.count_if(~is_late).alias("n_on_time"),
         F.count_if(is_late).alias("n_late"),
@@ -113,8 +120,8 @@ def update_late_lines(
         F.max("days_late").alias("max_days_late"),
     )
     sink = MergeSink(outputs["lateness"], lateness.schema, partial(upsert, key=key))
-    steps = partial(sink.drain, lateness), partial(run_to_end, late_lines, side_table)
-    return concurrently(spark, *steps)[0]
+    set_aside = partial(append_to_folder, lines.where(is_late), outputs.path("late_lines"))
+    return concurrently(spark, partial(sink.drain, lateness), set_aside)[0]
 
 
 def update_silent_facilities(

@@ -1,5 +1,6 @@
 """The streaming jobs. Every call is a restart from the progress that the call before saved."""
 
+import shutil
 from datetime import UTC, datetime, timedelta
 from itertools import count
 
@@ -8,9 +9,9 @@ import pytest
 from panelcast.session import session_settings
 from panelcast.sources.tables import Table
 from panelcast.streaming import jobs
-from panelcast.streaming.sinks import MergeSink
+from panelcast.streaming.sinks import MergeSink, ProgressError
 from tests.rough_tables import write_table
-from tests.rows import by_key, line
+from tests.rows import by_key, line, partition_versions
 
 
 @pytest.fixture
@@ -71,6 +72,34 @@ def test_a_repeat_counts_once_across_batches_and_a_crash(
     }
 
 
+@pytest.mark.parametrize("restored", ["streamed_facts", "streamed_facts_progress"])
+def test_a_table_and_progress_that_do_not_match_are_refused(
+    spark, land, lookups, tmp_path, restored
+):
+    jobs.update_feed_facts(spark, land(line(1, 201901, 5)), lookups, tmp_path / "out")
+    shutil.copytree(tmp_path / "out" / restored, tmp_path / "partial" / restored)
+    landing = land(line(2, 201902, 7))
+    for _ in range(2):
+        with pytest.raises(ProgressError, match="restore both"):
+            jobs.update_feed_facts(spark, landing, lookups, tmp_path / "partial")
+
+
+def test_a_side_table_without_its_progress_is_refused(spark, land, tmp_path):
+    landing = land(line(1, 201901, 5, landed_at=datetime(2020, 1, 1, tzinfo=UTC)))
+    jobs.update_late_lines(spark, landing, tmp_path / "out")
+    shutil.copytree(tmp_path / "out" / "late_lines", tmp_path / "partial" / "late_lines")
+    with pytest.raises(ProgressError):
+        jobs.update_late_lines(spark, landing, tmp_path / "partial")
+
+
+def test_a_batch_rewrites_only_the_months_with_a_new_sale(spark, land, lookups, tmp_path):
+    table = Table(spark, tmp_path / "out" / "streamed_facts")
+    first = [line(month, month, 5) for month in (201901, 201902, 201903)]
+    for lines in (first, [line(1, 201902, 5), line(2, 201903, 6)]):
+        jobs.update_feed_facts(spark, land(*lines), lookups, tmp_path / "out")
+    assert partition_versions(table) == {"201901": 2, "201902": 2, "201903": 3}
+
+
 def test_the_latest_price_goes_by_arrival_and_not_by_batch(spark, land, tmp_path):
     landing = land(line(1, 201903, 30, volume=3.0), line(2, 201903, 12), line(3, 201904, 9))
     jobs.update_running_prices(spark, landing, tmp_path / "out")
