@@ -77,6 +77,12 @@ def code_groups(register: DataFrame) -> DataFrame:
     return join_on(grouped, sizes, ["group_code"], "left").fillna({"group_size": 1})
 
 
+def preferred_places(rows: DataFrame, rank: str) -> DataFrame:
+    """One place per facility: of each part, the smallest value in the lowest `rank` with any."""
+    parts = [first_known(name, order=F.struct(rank, name))[0] for name in PLACE]
+    return rows.select("facility", rank, *PLACE).distinct().groupBy("facility").agg(*parts)
+
+
 def panel_places(panel: DataFrame) -> DataFrame:
     """One row per panel facility with its place. A blank on some of its rows does not hide it."""
     distinct = panel.select("facility", *PLACE).distinct()
