@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from panelcast.operators.markets import (
     in_markets,
     without_unapproved_herbals,
 )
-from panelcast.operators.reshape import quarterly_rows
+from panelcast.operators.reshape import quarterly_rows, stack
 from panelcast.sources.schemas import MEASURES, quarter_column
 from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
@@ -57,6 +58,19 @@ def against_audit(projection: DataFrame, audited: DataFrame) -> DataFrame:
     return ours.join(theirs, key, "full").withColumn("audit_ratio", ratio)
 
 
+def sales_bridge(stages: Mapping[str, DataFrame]) -> DataFrame:
+    """Per quarter and market, a column `<stage>_amount` with the total of each stage's rows."""
+
+    def sums(name: str, rows: DataFrame) -> DataFrame:
+        period = "sale_quarter" if "sale_quarter" in rows.columns else "sale_month"
+        quarter = F.col(period) if period == "sale_quarter" else quarter_of(F.col(period))
+        summed = rows.groupBy(period, "market").agg(F.sum("amount").alias(f"{name}_amount"))
+        return summed.withColumn("sale_quarter", quarter)
+
+    by_quarter = stack(sums(*stage) for stage in stages.items()).groupBy("sale_quarter", "market")
+    return by_quarter.agg(*totals(*(f"{name}_amount" for name in stages)))
+
+
 def price_matrix(quarterly: DataFrame, study: Study = STUDY) -> DataFrame:
     """One row per delivered pack and city, with its whole-numbered unit price in each quarter.
 

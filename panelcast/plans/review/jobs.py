@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import deliveries, reviews
-from panelcast.plans.projection.jobs import project_nation
-from panelcast.plans.reporting.jobs import final_report
+from panelcast import codebook
+from panelcast.operators import deliveries, report, reviews
+from panelcast.operators.imputation import OBSERVED
+from panelcast.plans.projection import jobs as projection
+from panelcast.plans.reporting.jobs import REPORT_INPUTS, final_report, report_stage, stored_lookups
+from panelcast.plans.stages import Stages
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.tables import Outputs
 from panelcast.study import STUDY, Study
@@ -29,7 +32,7 @@ def projection_vs_audit(spark: SparkSession, data_dir: str, study: Study = STUDY
     """Compare each pack's projected national sales with the outside audit, quarter by quarter."""
     inputs = Inputs(spark, data_dir)
     audited = reviews.audited_markets(inputs["pack_audit"], inputs["market_defs"], study)
-    return reviews.against_audit(project_nation(spark, data_dir, study), audited)
+    return reviews.against_audit(projection.project_nation(spark, data_dir, study), audited)
 
 
 def price_check_matrix(
@@ -61,6 +64,39 @@ def report_price_check(
     return outputs["report_price_matrix"].write(matrix.drop("delivery_id"))
 
 
+def report_sales_bridge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
+    """Follow each market's quarterly sales from the observed panel to the reported national total.
+
+    Imputation and the two projections add sales. Pricing loses those without a price and scales
+    the stopped province down. The split shares classes out between markets, and the report leaves
+    out what the client is not shown. Stations stand beside the rest; no national total has them.
+
+    Stores the stages of `final_report` and `sales_bridge`, which it returns.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs.check("panel_facts", *projection.PROJECTION_INPUTS, *REPORT_INPUTS)
+    stages = Stages(inputs, outputs, study)
+    completed = projection.panel_stage(stages)
+    provinces, national = projection.projected_sales(stages, completed)
+    priced = projection.projection_stage(stages, completed, national)
+    centres = priced.where(F.col("channel") == codebook.CENTRE_CHANNEL)
+    bridge = reviews.sales_bridge(
+        {
+            "observed": completed.where(F.col("flag") == OBSERVED),
+            "completed": completed,
+            "sample": provinces,
+            "nation": national,
+            "priced": centres,
+            "station": priced.where(F.col("channel") == codebook.STATION_CHANNEL),
+            "split": report.city_figures(centres, stored_lookups(inputs, study), study),
+            "reported": report_stage(stages, priced).where(F.col("province") == codebook.NATIONAL),
+        }
+    )
+    return outputs["sales_bridge"].write(bridge)
+
+
 def missing_market_definitions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
