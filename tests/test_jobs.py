@@ -1,6 +1,8 @@
 """Every job against its SQL statement, on the regular tables and on rough ones."""
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -10,8 +12,8 @@ from pyspark.sql import functions as F
 from panelcast.cli import all_jobs
 from panelcast.plans.preparation.jobs import station_channel_facts
 from panelcast.plans.statements import Statements
-from panelcast.session import concurrently
-from tests.comparing import assert_same_rows, run_sql
+from panelcast.sources.scratch import SMALL_TABLE_SETTING
+from tests.comparing import assert_same_rows, regular_folder, run_sql
 from tests.rows import plan_of
 
 STATEMENTS = Statements()
@@ -24,31 +26,45 @@ UNSCALABLE = re.compile(
 )
 
 
-@pytest.fixture
-def written(monkeypatch):
-    """The DataFrames that are written during a test, scratch tables included."""
-    frames, start_writer = [], DataFrameWriter.__init__
+@pytest.fixture(scope="module")
+def comparisons(spark, rough_dir, request):
+    """Starts the selected comparisons side by side, since one small job leaves most cores idle.
+
+    The rough tables are planned with all shuffles, as large ones are, and every plan that a job
+    writes or returns is looked at.
+    """
+    written, start_writer = defaultdict(list), DataFrameWriter.__init__
 
     def record(writer, rows):
-        frames.append(rows)
+        written[rows.sparkSession].append(rows)
         start_writer(writer, rows)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return frames
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement_with_scalable_plans(
-    spark, regular_dir, rough_dir, written, name
-):
-    def compare(folder):
+    def compare(session, name, folder):
+        session.conf.set("spark.sql.session.timeZone", "UTC")
+        if folder == rough_dir:
+            session.conf.set(SMALL_TABLE_SETTING, "0")
         expected = run_sql(STATEMENTS[name], folder)
         assert len(expected) > 0
-        assert_same_rows(result := JOBS[name](spark, folder), expected)
-        return result
+        assert_same_rows(result := JOBS[name](session, folder), expected)
+        plans = map(plan_of, [*written.pop(session, []), result])
+        assert folder != rough_dir or not UNSCALABLE.findall("\n".join(plans))
+
+    folders = {"regular_dir": regular_folder(), "rough_dir": rough_dir}
+    tests = (test for test in request.session.items if "comparisons" in test.fixturenames)
+    cases = [(test.callspec.params["name"], test.callspec.params["data_dir"]) for test in tests]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        patch.setattr(DataFrameWriter, "__init__", record)
+        yield {
+            (name, folder): pool.submit(compare, spark.newSession(), name, folder)
+            for name, tables in cases
+            if (folder := folders[tables])
+        }
+        pool.shutdown(cancel_futures=True)
+
 
-    results = concurrently(spark, lambda: compare(regular_dir), lambda: compare(rough_dir))
-    assert not UNSCALABLE.findall("\n".join(map(plan_of, [*written, *results])))
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_statement_with_scalable_plans(comparisons, data_dir, name):
+    comparisons[name, data_dir].result()
 
 
 def test_the_plan_check_notices_unscalable_plans(spark):
