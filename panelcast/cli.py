@@ -10,24 +10,27 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-import panelcast
+from panelcast import plans, streaming
 from panelcast.session import start_session
 from panelcast.sources.scratch import discard_scratch
 from panelcast.sources.tables import CsvTable, Table
 from panelcast.study import Study
 
 Job = Callable[..., DataFrame]
+JOB_PACKAGES = (plans, streaming)
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of all `jobs` modules that take a session first."""
+def all_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Job]:
+    """The public functions of the packages' `jobs` modules that take a session first."""
     modules = (
         importlib.import_module(found.name)
-        for found in pkgutil.walk_packages(panelcast.__path__, "panelcast.")
+        for package in packages
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if found.name.endswith(".jobs")
     )
     return {
@@ -47,10 +50,10 @@ def study_file(path: str) -> Study:
         raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("panelcast", description=panelcast.__doc__)
+def build_parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("panelcast", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -75,8 +78,8 @@ def run(spark: SparkSession, job: Job, result: str | None, csv: bool, **argument
         (CsvTable if csv else Table)(spark, result).write(rows)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
+    arguments = build_parser(packages).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
     with start_session() as spark:
