@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import codebook
 from panelcast.functions.aggregates import first_known, first_row
 from panelcast.functions.packs import pack_parts
 from panelcast.functions.text import without
-from panelcast.operators.joins import join_on
 from panelcast.operators.reshape import stack
 
 OLDER_EDITION, NEWER_EDITION = 1, 2
@@ -44,11 +43,11 @@ def standard_packs(audit: DataFrame, master: DataFrame) -> DataFrame:
         for rank, source in enumerate(sources)
     ).select("position", "packid", *PACK_ATTRIBUTES)
 
-    position, named = F.col("position"), rows
-    for key, local_name in _LOCAL_NAMES.items():
-        names = rows.dropna(subset=[local_name]).groupBy(key)
-        first_names = names.agg(*first_known(local_name, order=position))
-        named = join_on(named.drop(local_name), first_names, [key], "left")
+    position, first_names = F.col("position"), {}
+    for key, name in _LOCAL_NAMES.items():
+        first = F.min_by(name, F.when(F.col(name).isNotNull(), position))
+        first_names[name] = first.over(Window.partitionBy(key))
+    named = rows.withColumns(first_names)
     return named.groupBy("packid").agg(*first_known(*PACK_ATTRIBUTES, order=position))
 
 

@@ -55,10 +55,8 @@ def sales_histories(panel: DataFrame, months: Months, study: Study = STUDY) -> D
     """One row per facility that reports in `months`: its place, and `sales` by reported month."""
     place = [F.min(name).alias(name) for name in PLACE]
     by_month = F.map_from_entries(F.collect_list(F.struct("sale_month", "amount")))
-    # The catalog bounds the rows of a facility's month, so one shuffle serves two groupings.
     return (
         panel.where(months.hold())
-        .repartition("facility", "sale_month")
         .groupBy(_sale(study))
         .agg(*place)
         .groupBy("facility", "sale_month")

@@ -5,7 +5,7 @@ import pytest
 
 from panelcast import Study
 from panelcast.operators import nation
-from panelcast.plans.reporting.jobs import REFRESH_STAGES, full_refresh
+from panelcast.plans.reporting.jobs import REFRESH_STAGES, final_report, full_refresh
 from panelcast.plans.stages import Stages
 from panelcast.plans.statements import Statements
 from panelcast.sources.inputs import Inputs
@@ -70,6 +70,13 @@ def test_a_changed_input_or_setting_redoes_its_stage_and_all_later_ones(spark, o
     assert built_stages(Study(donor_count=5)) == ["a", "b", "c"]
 
 
+def test_a_report_on_small_tables_takes_at_most_a_hundred_spark_jobs(spark, regular_dir):
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    final_report(spark, regular_dir)
+    assert scheduler.numTotalJobs() - before <= 100
+
+
 def test_a_bad_input_of_the_last_stage_stops_the_refresh_before_any_write(spark, own_dir, tmp_path):
     rewrite(own_dir / "award_sheets.parquet", lambda table: table.drop_columns("sheet"))
     with pytest.raises(SchemaError, match="award_sheets: sheet is missing"):
