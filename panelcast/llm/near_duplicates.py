@@ -22,8 +22,18 @@ from panelcast.llm.frames import store, text_struct, unused_name
 from panelcast.llm.shingles import ShingleSets
 from panelcast.operators.components import connected_components
 from panelcast.operators.joins import join_on
+from panelcast.session import session_settings
 
 _SKETCH = "n_shingles long, fingerprint binary, upper array<long>, lower array<long>"
+# Every table here grows with the corpus, so none is gathered for a broadcast, however small.
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Lets Spark thin out one side of a join by a Bloom filter of the other, which is always 2 MB.
+_BLOOM_FILTER = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 24),
+}
 
 
 @dataclass(frozen=True)
@@ -55,24 +65,11 @@ def duplicate_groups(
     """
     texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     sketches = store(_sketches(texts, similarity, forest), "sketches")
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    originals = linkable.groupBy("fingerprint", "upper", "lower").agg(_least_id("doc_id"))
-    firsts = linkable.groupBy("fingerprint").agg(_least_id("other"))
-    copies = join_on(linkable, firsts, ["fingerprint"]).where(F.col("doc_id") != F.col("other"))
-
-    neighbours = store(forest.neighbours(originals), "neighbours")
-    sets = store(_full_sets(texts, neighbours, similarity), "shingle-sets")
-    prefixes = store(_shared_prefixes(sets.where("crowded"), similarity), "prefixes")
-    to_centres = prefixes.select("doc_id", F.col("centre").alias("other"))
-    candidates = neighbours.union(to_centres).where(F.col("doc_id") != F.col("other")).distinct()
-    links = _confirmed(candidates, sets, similarity).union(copies.select("doc_id", "other"))
-    groups = connected_components(store(links, "links"))
-
-    rows = _with_group(sketches.select("doc_id", "n_shingles"), "doc_id", groups)
-    unsettled = _pairs_across_groups(_with_group(prefixes, "doc_id", groups), similarity)
-    bridges = store(_confirmed(unsettled, sets, similarity).select("group", "other_group"), "links")
-    if not bridges.isEmpty():
-        rows = _with_group(rows, "group", connected_components(bridges))
+    with session_settings(documents.sparkSession, _NO_BROADCASTS):
+        merges = _merges(texts, sketches, similarity, forest)
+    rows = sketches.withColumn("group", F.col("doc_id"))
+    for roots in merges:
+        rows = _with_group(rows, "group", roots)
     return rows.select(
         F.col("doc_id").alias(key),
         "n_shingles",
@@ -108,6 +105,28 @@ def drop_near_duplicates(
     return kept.union(first_rows(documents.where(F.col(key).isNull()), text))
 
 
+def _merges(
+    texts: DataFrame, sketches: DataFrame, similarity: Similarity, forest: Forest
+) -> list[DataFrame]:
+    """Tables (node, root) that lead, one after the other, from a document to its component."""
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    originals = linkable.groupBy("fingerprint", "upper", "lower").agg(_least_id("doc_id"))
+    firsts = linkable.groupBy("fingerprint").agg(_least_id("other"))
+    copies = join_on(linkable, firsts, ["fingerprint"]).where(F.col("doc_id") != F.col("other"))
+
+    neighbours = store(forest.neighbours(originals), "neighbours")
+    sets = _full_sets(texts, neighbours, similarity)
+    prefixes = store(_shared_prefixes(sets.where("crowded"), similarity), "prefixes")
+    to_centres = prefixes.select("doc_id", F.col("centre").alias("other"))
+    candidates = neighbours.union(to_centres).where(F.col("doc_id") != F.col("other")).distinct()
+    links = _confirmed(candidates, sets, similarity).union(copies.select("doc_id", "other"))
+    groups = connected_components(store(links, "links"))
+
+    unsettled = _pairs_across_groups(_with_group(prefixes, "doc_id", groups), similarity)
+    bridges = store(_confirmed(unsettled, sets, similarity).select("group", "other_group"), "links")
+    return [groups] if bridges.isEmpty() else [groups, connected_components(bridges)]
+
+
 def _least_id(name: str) -> Column:
     return F.min("doc_id").alias(name)
 
@@ -122,19 +141,25 @@ def _sketches(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataF
 
 
 def _full_sets(texts: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, crowded, shingles) for the documents that the forest names, and no others."""
+    """(doc_id, crowded, shingles) for the documents that the forest names.
+
+    Nearly all other texts are dropped where they are read, before the shuffle of the join.
+    """
     mentions = neighbours.select(
         F.explode(F.array_compact(F.array("doc_id", "other"))).alias("doc_id"),
         F.col("other").isNull().alias("crowded"),
     )
-    wanted = mentions.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+    tallies = F.max("crowded").alias("crowded"), F.count("*").alias("mentions")
+    # Spark builds a Bloom filter only from a table that is itself filtered.
+    wanted = store(mentions.groupBy("doc_id").agg(*tallies), "wanted").where("mentions > 0")
 
     def shingle(batch: pa.Array) -> dict[str, pa.Array]:
         return {"shingles": ShingleSets.of(batch, similarity.width).as_lists()}
 
     shingles = text_struct("text", shingle, "shingles array<long>")["shingles"]
     chosen = texts.join(wanted, "doc_id").distinct()
-    return chosen.select("doc_id", "crowded", shingles.alias("shingles"))
+    with session_settings(texts.sparkSession, _BLOOM_FILTER):
+        return store(chosen.select("doc_id", "crowded", shingles.alias("shingles")), "shingle-sets")
 
 
 def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
