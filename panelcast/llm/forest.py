@@ -4,7 +4,8 @@ Each tree labels a document with its own few MinHash digits. Sorting by label pu
 into one run of rows, so no tree is ever built. A *region* is the shallowest subtree that holds
 at most `leaf_size` documents: it is deep where documents crowd and shallow where they are sparse.
 A document's candidates are its neighbours in its region, with which it has the longest prefix in
-common. The sort is by range, so even a subtree with a third of all rows is spread over many tasks.
+common: all of them in a shallow region, and only the adjacent ones in a crowd, where few links
+join a group. The sort is by range, so even a subtree with a third of all rows spans many tasks.
 """
 
 from __future__ import annotations
@@ -62,7 +63,8 @@ class Forest:
         for stretch in in_tables(batches, _ROWS_PER_STRETCH, len):
             shared = common_depths(*(column.to_numpy() for column in stretch.columns[:3]))
             depths = region_depths(shared, self.leaf_size)
-            earlier, later = _pairs_in_reach(np.cumsum(shared < depths), self.leaf_size - 1)
+            reaches = np.where(depths == MIN_DEPTH, self.leaf_size - 1, 1)
+            earlier, later = _pairs_in_reach(np.cumsum(shared < depths), reaches)
             # The first and the last subtree may go on in another task.
             subtrees = np.cumsum(shared < MIN_DEPTH)
             crowded = (depths > MIN_DEPTH) | (subtrees == 1) | (subtrees == subtrees[-1])
@@ -93,9 +95,12 @@ def region_depths(shared: np.ndarray, leaf_size: int) -> np.ndarray:
     return depths
 
 
-def _pairs_in_reach(regions: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of one region that are at most `reach` apart."""
-    steps = range(1, reach + 1)
-    earlier = [np.flatnonzero(regions[step:] == regions[:-step]) for step in steps]
+def _pairs_in_reach(regions: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position with those of its region that follow within its reach."""
+    steps = range(1, int(reaches.max(initial=1)) + 1)
+    earlier = [
+        np.flatnonzero((regions[step:] == regions[:-step]) & (reaches[:-step] >= step))
+        for step in steps
+    ]
     later = [positions + step for positions, step in zip(earlier, steps)]
     return np.concatenate(earlier), np.concatenate(later)
