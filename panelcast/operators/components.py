@@ -33,13 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     while True:
-        links = links.where(F.col("node") != F.col("root")).distinct()
         # Merged links depend on row order, so they are stored before any shuffle. Otherwise a
         # task that is run again could send some of them to partitions that are already finished.
         links = materialize(links.mapInArrow(_merge_batches, links.schema), "links").distinct()
         if _is_settled(links):
             return links
-        links = _small_star(_large_star(links))
+        # Read back, the links of many thin partitions share batches, in which more of them merge.
+        links = materialize(_small_star(_large_star(links)), "links")
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
