@@ -191,17 +191,22 @@ def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFra
     """Every pair from different groups that the prefixes cannot rule out.
 
     Such a pair has an end outside the largest group of a shingle's holders. Only those few are
-    paired, so the members of a large group are never paired with each other.
+    paired, so the members of a large group are never paired with each other. Its smaller end is
+    also *strong*: enough remains of it to match a document of its own size. Two weak ends, such
+    as pages that share only a template, get different join keys and never meet.
     """
     entries = store(prefixes.drop("centre"), "prefixes")
     sizes = entries.groupBy("shingle", "group").count()
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "group")).alias("largest"))
     outsiders = join_on(entries, largest, ["shingle"]).where("`group` != largest.`group`")
-    others = entries.withColumnsRenamed(
+    is_strong = similarity.holds(F.col("remaining"), F.col("size"), F.col("size"))
+    partners = F.when(is_strong, F.lit([True, False])).otherwise(F.lit([True]))
+    outsiders = outsiders.withColumn("other_is_strong", F.explode(partners))
+    others = entries.withColumn("other_is_strong", is_strong).withColumnsRenamed(
         {"doc_id": "other", **{name: f"other_{name}" for name in ("size", "remaining", "group")}}
     )
     best_overlap = F.least("remaining", "other_remaining")
-    pairs = join_on(outsiders, others, ["shingle"]).where(
+    pairs = join_on(outsiders, others, ["shingle", "other_is_strong"]).where(
         (F.col("group") != F.col("other_group"))
         & similarity.holds(best_overlap, F.col("size"), F.col("other_size"))
     )

@@ -58,6 +58,19 @@ def test_groups_equal_those_of_all_pairs(documents, crowded_texts, forest):
     assert set(map(tuple, found)) == all_pairs_groups(dict(enumerate(crowded_texts)))
 
 
+def test_the_prefix_filter_alone_loses_no_link_in_a_crowd(documents, crowded_texts):
+    class Overcrowded(Forest):
+        def neighbours(self, labelled):
+            return labelled.selectExpr("doc_id", "CAST(NULL AS long) AS other")
+
+    # Overlapping stretches of one text, of which hardly any is typical of another.
+    random, words = Random(15), prose(Random(16), 400).split()
+    starts = [random.randrange(340) for _ in range(70)]
+    texts = crowded_texts + [" ".join(words[at : at + random.randint(30, 60)]) for at in starts]
+    found = duplicate_groups(documents(texts), forest=Overcrowded()).collect()
+    assert set(map(tuple, found)) == all_pairs_groups(dict(enumerate(texts)))
+
+
 def test_groups_of_the_table_equal_those_of_all_pairs(spark, regular_dir):
     texts = dict(read_table(spark, regular_dir, "documents").select("doc_id", "text").collect())
     found = near_duplicate_groups(spark, regular_dir).collect()
