@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import distinct, ranges, sums_of, to_lists
 from panelcast.llm.frames import bounded_sample, text_struct, with_text_fields
 from panelcast.llm.html_blocks import Element, Page, parse_page
-from panelcast.llm.html_labels import composed_page, declared_labels, page_roles
+from panelcast.llm.html_labels import composed_page, declared_labels, page_roles, with_swapped_texts
 from panelcast.llm.linear import Adam, Indicators
 from panelcast.llm.lstm import BiLstm
 from panelcast.llm.words import Words
@@ -32,6 +32,7 @@ WORD_BUCKETS = 4096
 PATH_SIZE, WORD_SIZE, SHAPE_SIZE, HIDDEN_SIZE = 16, 4, 14, 24
 
 _PAGES_PER_STEP = 24
+_COMPOSED_PER_PAGE = 4
 _WORD_DROPOUT = 0.5
 # A path hands at most this many tokens down to its children, which bounds the size of a block.
 _MAX_INHERITED = 64
@@ -81,11 +82,11 @@ class BlockLabeller:
 
 
 def train_block_labeller(
-    pages: DataFrame, *, sample_size: int = 1_500, steps: int = 600, html: str = "html"
+    pages: DataFrame, *, sample_size: int = 1_000, steps: int = 800, html: str = "html"
 ) -> BlockLabeller:
     """Fit a labeller on at most `sample_size` pages; see `html_labels` for where labels come from.
 
-    Each sampled page gives itself, if it declares its article, and two pages that are composed
+    Each sampled page gives itself, if it declares its article, and some pages that are composed
     from its paragraphs. If the sample holds no text at all, placeholder text is laid out instead.
     """
 
@@ -173,38 +174,42 @@ def _tag_paths(page: Page, known: dict[tuple, tuple]) -> list[list[int]]:
 
 
 def _settings(page: Page) -> list[tuple[float, ...]]:
-    """For each block, how it sits in the page and relative to the block before it."""
+    """For each block, how it sits in the page and relative to the block before it.
+
+    Elements that only wrap another are skipped. A block's *home* is the first element around it
+    that holds other blocks too.
+    """
     root = page.elements[0]
-    total = max(root.prose, 1)
-    title = next((block.element for block in page.blocks if block.element.tag == "h1"), None)
-    under_title = {title.parent} if title else set()
-    for element in page.elements:
-        if element.parent in under_title:
-            under_title.add(element)
+    outer = {root: root}
+    for element in page.elements[1:]:
+        parent = element.parent
+        outer[element] = parent if parent.n_blocks > element.n_blocks else outer[parent]
 
-    def up(element: Element) -> Element:
-        return element.parent or element
+    def home_of(element: Element) -> Element:
+        return element if element.n_blocks > 1 else outer[element]
 
+    title, total = page.title, max(root.prose, 1)
+    beside_title = page.inside({home_of(title)} if title else set())
     rows, before = [], root
     for block in page.blocks:
-        element, parent = block.element, up(block.element)
+        home = home_of(block.element)
         rows.append(
             (
                 2 * block.link_share,
                 block.text[-1] in ".!?。",
-                element.prose / total,
-                parent.prose / total,
-                up(parent).prose / total,
-                parent.prose == total,
-                element in under_title,
-                parent is up(before),
-                up(parent) is up(before),
-                parent is up(up(before)),
-                up(parent) is up(up(before)),
-                max(-3, min(element.depth - before.depth, 3)) / 2,
+                len(block.text) * (1 - block.link_share) / total,
+                home.prose / total,
+                outer[home].prose / total,
+                home.n_blocks == root.n_blocks,
+                block.element is title,
+                block.element in beside_title,
+                home is before,
+                outer[home] is before,
+                home is outer[before],
+                outer[home] is outer[before],
             )
         )
-        before = element
+        before = home
     return rows
 
 
@@ -214,8 +219,9 @@ def _labelled_pages(html: str) -> list[tuple[Page, list[bool]]]:
     is_prose = labels or [not block.link_share for block in page.blocks]
     paragraphs = [block.text for block, prose in zip(page.blocks, is_prose) if prose]
     random = Random(crc32(html.encode()))
-    composed = [composed_page(paragraphs, random) for _ in range(2 if paragraphs else 0)]
-    return [(page, labels), *composed] if labels else composed
+    composed = [composed_page(paragraphs, random) for _ in range(_COMPOSED_PER_PAGE) if paragraphs]
+    declared = [page, with_swapped_texts(page, random)] if labels else []
+    return composed + [(one, labels) for one in declared]
 
 
 def _as_examples(labelled: Sequence[tuple[Page, list[bool]]]) -> pa.ListArray:

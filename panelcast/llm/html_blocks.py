@@ -1,4 +1,4 @@
-"""Cutting a web page into its leaf blocks: the runs of text between block-level tags."""
+"""Cutting a web page into its leaf blocks: the runs of text between block tags and breaks."""
 
 from __future__ import annotations
 
@@ -47,6 +47,7 @@ class Element:
     depth: int = 0
     unseen: bool = False
     prose: int = 0
+    n_blocks: int = 0
 
     def lineage(self) -> Iterator[Element]:
         """This element and those around it, from the inside out."""
@@ -70,6 +71,19 @@ class Page:
     elements: list[Element]
     blocks: list[Block]
 
+    @property
+    def title(self) -> Element | None:
+        """The last top-level heading; an earlier one usually names the site."""
+        return next((one.element for one in reversed(self.blocks) if one.element.tag == "h1"), None)
+
+    def inside(self, containers: set[Element]) -> set[Element]:
+        """The containers with all elements in them."""
+        found = set(containers)
+        for element in self.elements:
+            if element.parent in found:
+                found.add(element)
+        return found
+
 
 def parse_page(html: str) -> Page:
     """The blocks of any text, with references decoded and white space made single spaces."""
@@ -81,6 +95,7 @@ def parse_page(html: str) -> Page:
     parser.end_block()
     for element in reversed(parser.page.elements[1:]):
         element.parent.prose += element.prose
+        element.parent.n_blocks += element.n_blocks
     return parser.page
 
 
@@ -92,15 +107,11 @@ class _BlockParser(HTMLParser):
         self._open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._in_link = self._after_break = False
+        self._in_link = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            # Pages without paragraphs part them by two line breaks.
-            if self._after_break:
-                self.end_block()
-            self._parts.append(" ")
-            self._after_break = True
+            self.end_block()
             return
         values = dict(attrs)
         unseen = tag in _UNSEEN or bool(values and _is_hidden(values))
@@ -132,7 +143,6 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.current.unseen:
             self._parts.append(data)
-            self._after_break &= data.isspace()
             if self._in_link:
                 self._link_chars += len(data.strip())
 
@@ -141,7 +151,8 @@ class _BlockParser(HTMLParser):
             link_chars = min(self._link_chars, len(text))
             self.page.blocks.append(Block(text, self.current, link_chars / len(text)))
             self.current.prose += len(text) - link_chars
-        self._parts, self._link_chars, self._after_break = [], 0, False
+            self.current.n_blocks += 1
+        self._parts, self._link_chars = [], 0
 
     def _close_current(self) -> str:
         tag, self.current = self.current.tag, self.current.parent

@@ -37,9 +37,8 @@ def page_roles(page: Page) -> dict[Element, str | None]:
     comment. A mark is not believed on an element that wraps the title and most of the prose, as
     a form around the whole page does. The title of an article is part of it even in a header.
     """
-    titles = [block.element for block in page.blocks if block.element.tag == "h1"]
-    half = page.elements[0].prose / 2
-    wrappers = {one for one in titles[-1].lineage() if one.prose > half} if titles else set()
+    title, half = page.title, page.elements[0].prose / 2
+    wrappers = {one for one in title.lineage() if one.prose > half} if title else set()
     roles, in_article = {None: None}, set()
     for element in page.elements:
         role = roles[element.parent]
@@ -65,10 +64,7 @@ def declared_labels(page: Page) -> list[bool] | None:
     if not longest:
         return None
     # Much shorter articles beside the main one are teasers.
-    inside = {article for article in articles if article.prose > longest / 2}
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
+    inside = page.inside({article for article in articles if article.prose > longest / 2})
     return [
         block.element in inside
         and roles[block.element] == ARTICLE
@@ -77,21 +73,27 @@ def declared_labels(page: Page) -> list[bool] | None:
     ]
 
 
+def with_swapped_texts(page: Page, random: Random) -> Page:
+    """The page with its texts dealt anew, which teaches that clear markup outweighs odd wording."""
+    texts = random.choices([block.text for block in page.blocks], k=len(page.blocks))
+    return Page(page.elements, [replace(one, text=text) for one, text in zip(page.blocks, texts)])
+
+
 def _is_marked(element: Element, tags: frozenset[str], names: frozenset[str]) -> bool:
     return element.tag in tags or not names.isdisjoint(element.names)
 
 
-# The tag and some class names under which each part of a page commonly appears.
+# The tags and some class names under which each part of a page commonly appears.
 _PARTS = {
     "header": ("header", "header site-header masthead topbar"),
     "menu": ("nav", "nav menu navbar breadcrumb"),
-    "notice": ("div", "cookie-notice consent banner notice"),
-    "advert": ("div", "ad advert sponsored promo"),
+    "notice": ("", "cookie-notice consent banner notice"),
+    "advert": ("", "ad advert sponsored promo"),
     "form": ("form", "newsletter search subscribe login"),
     "sidebar": ("aside", "sidebar related widget share"),
-    "comments": ("section", "comments discussion replies"),
+    "comments": ("", "comments discussion replies"),
     "footer": ("footer", "footer site-footer legal"),
-    "article": ("article", "post entry-content article-body story content"),
+    "article": ("article article main", "post entry-content article-body story content"),
     "column": ("main", "main content container wrapper page"),
 }
 # Made-up phrases of the kind that such parts hold.
@@ -104,6 +106,7 @@ _PHRASES = {
     "comments": ("Comments", "3 replies", "Leave a reply", "What readers say"),
     "footer": ("© All rights reserved.", "Privacy policy · Terms of use", "Copyright"),
 }
+_PARAGRAPH_FORMS = (*["<p>{}</p>"] * 4, "<div>{}</div>", "<div><p>{}</p></div>", "{}<br>")
 # A private-use character that tags the article's blocks until the page is parsed.
 _MARK = "\ue000"
 
@@ -117,47 +120,54 @@ def composed_page(paragraphs: Sequence[str], random: Random) -> tuple[Page, list
 
 
 class _Layout:
-    """Writes one page, which marks its parts by tags, by class names or not at all."""
+    """Writes one page, which marks its parts by tags, by class names, in part or not at all."""
 
     def __init__(self, paragraphs: Sequence[str], random: Random) -> None:
         self._paragraphs, self._random = paragraphs, random
-        self._style = random.choice(("tags", "names", "bare", "bare"))
-        self._text_tag = random.choice(("p", "p", "p", "div"))
+        self._style = random.choice(("tags", "tags", "names", "names", "bare", "cells"))
+        self._unmarked_share = random.choice((0.0, 0.4, 0.7))
+        self._paragraph = random.choice(_PARAGRAPH_FORMS).format
 
     def page(self) -> str:
         middle = self._article() + self._some("advert", "sidebar", "comments", "form")
         if self._chance(0.6):
             middle = self._part("column", middle)
-        columns = self._random.sample([middle, self._some("sidebar", "menu")], 2)
-        if self._chance(0.15):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
+        columns = "".join(self._random.sample([middle, self._some("sidebar", "menu")], 2))
         top = self._some("header", "menu", "menu", "notice", "advert")
-        body = "".join([top, *columns, self._some("footer", "footer", "notice")])
-        return f"<html><body>{f'<div>{body}</div>' if self._chance(0.3) else body}</body></html>"
+        below = self._some("comments") if self._chance(0.3) else ""
+        bottom = self._some("footer", "footer", "notice")
+        body = self._wrapped(top + self._wrapped(columns) + below + bottom)
+        return f"<html><body>{body}</body></html>"
 
     def _article(self) -> str:
         pieces = [self._article_piece() for _ in range(self._random.choice((1, 2, 3, 5, 8, 14)))]
-        if self._style != "bare" and self._chance(0.4):
-            pieces.insert(self._random.randrange(len(pieces) + 1), self._some("advert", "sidebar"))
+        if self._style in ("tags", "names") and self._chance(0.4):
+            kind = self._random.choice(("advert", "sidebar", "form"))
+            box = self._marked(kind, self._furniture(kind))
+            pieces.insert(self._random.randrange(len(pieces) + 1), box)
         body = "".join(pieces)
-        title = f"<h1>{_MARK}{self._words(10)}</h1>" if self._chance(0.8) else ""
-        if self._chance(0.15):
-            return title + self._part("article", body)
-        return self._part("article", title + (f"<div>{body}</div>" if self._chance(0.3) else body))
+        title = self._wrapped(f"<h1>{_MARK}{self._words(10)}</h1>") if self._chance(0.8) else ""
+        if self._chance(0.25):
+            return title + (body if self._chance(0.5) else self._part("article", body))
+        return self._part("article", title + self._wrapped(body))
 
     def _article_piece(self) -> str:
         def run(tag: str, most: int, words: int) -> str:
             count = self._random.randint(1, most)
             return "".join(f"<{tag}>{_MARK}{self._words(words)}</{tag}>" for _ in range(count))
 
-        if self._chance(0.75):
+        def paragraph() -> str:
             text = html.escape(self._random.choice(self._paragraphs))
+            text = self._words(4) if self._chance(0.1) else text
             link = f" {self._link(3)} {self._words(30)}" if self._chance(0.2) else ""
-            return f"<{self._text_tag}>{_MARK}{text}{link}</{self._text_tag}>"
+            return self._paragraph(_MARK + text + link)
+
+        if self._chance(0.75):
+            return paragraph()
         return self._random.choice(
             (
-                run("h2", 1, 6) + run(self._text_tag, 2, 120),
-                f"<section>{run('h3', 1, 6)}{run(self._text_tag, 3, 120)}</section>",
+                run("h2", 1, 6) + paragraph(),
+                f"<section>{run('h3', 1, 6)}{paragraph()}{paragraph()}</section>",
                 f"<ul>{run('li', 4, 25)}</ul>",
                 f"<blockquote>{run('p', 1, 60)}</blockquote>",
                 f"<table><tr>{run('td', 4, 8)}</tr></table>",
@@ -174,33 +184,47 @@ class _Layout:
         if kind == "menu":
             return self._links(2)
         phrase = self._random.choice(_PHRASES[kind]) if self._chance(0.5) else self._words(4)
-        heading = f"<h3>{phrase}</h3>" if self._chance(0.7) else ""
+        heading = f"<h3>{phrase}</h3>" if self._chance(0.5) else ""
         if kind == "sidebar":
-            return heading + self._links(8) + self._chance(0.4) * f"<p>{self._words(40)}</p>"
+            links, about = self._links(8), f"<p>{self._words(40)}</p>"
+            return heading + self._random.choice((links, links, links + about, self._words(40)))
+        if kind == "header" and self._chance(0.3):
+            return f"<h1>{self._words(3)}</h1>{self._links(2)}"
         if kind == "comments":
             return heading + self._comments()
         text = f"{phrase} {self._words(25)} {self._link(2) * self._chance(0.4)}"
         return f"<p>{text}</p>" if self._chance(0.5) else text
 
     def _comments(self) -> str:
-        tag = self._random.choice(("div", "li"))
-        signed, answerable, comments = self._chance(0.7), self._chance(0.5), []
+        tag = self._random.choice(("div", "li", "article" if self._style == "tags" else "div"))
+        signed, answerable, comments = self._chance(0.5), self._chance(0.3), []
         for _ in range(self._random.randint(1, 5)):
             author, reply = signed * self._words(3), answerable * self._link(1)
             comments.append(f"<{tag}>{author}<p>{self._words(90)}</p>{reply}</{tag}>")
         return "".join(comments)
 
     def _part(self, kind: str, inner: str) -> str:
-        tag, names = _PARTS[kind]
-        if self._style == "tags" and tag not in ("div", "section"):
+        if self._style == "cells":
+            return f"<table><tr><td>{inner}</td></tr></table>"
+        if self._style == "bare" or self._chance(self._unmarked_share):
+            return f"<div>{inner}</div>"
+        return self._marked(kind, inner)
+
+    def _marked(self, kind: str, inner: str) -> str:
+        tags, names = map(str.split, _PARTS[kind])
+        if self._style == "tags" and tags:
+            tag = self._random.choice(tags)
             return f"<{tag}>{inner}</{tag}>"
-        meaningless = "".join(self._random.choices("bcdfgjkqxz", k=3))
-        name = meaningless if self._style == "bare" else self._random.choice(names.split())
-        return f'<div class="{name}">{inner}</div>'
+        return f'<div class="{self._random.choice(names)}">{inner}</div>'
+
+    def _wrapped(self, inner: str) -> str:
+        return f"<div>{inner}</div>" if self._chance(0.3) else inner
 
     def _links(self, words: int) -> str:
         links = [self._link(words) for _ in range(self._random.randint(2, 6))]
-        return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.6) else " | ".join(links)
+        if self._chance(0.6):
+            return f"<ul><li>{'<li>'.join(links)}</ul>"
+        return self._random.choice((" ", " ", "<br>")).join(links)
 
     def _link(self, words: int) -> str:
         return f'<a href="/">{self._words(words)}</a>'

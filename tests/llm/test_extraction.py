@@ -25,6 +25,8 @@ LAYOUTS = {
     "bare": f"<div>{MENU}</div><div><h1>{{0}}</h1><p>{{1}}</p><p>{{2}}</p><p>{{3}}</p></div>"
     '<div><h3>Comments</h3><div>anna<p>{4}</p><a href="/r">Reply</a></div></div>'
     "<div>Copyright {5}</div>",
+    "cells": f"<table><tr><td>{MENU}<td><h1>{{0}}</h1>{{1}}<br>{{2}}<br><br>{{3}}<td>{{5}}"
+    "<tr><td>© {5}</table>",
 }
 
 
@@ -45,7 +47,7 @@ def labeller(documents):
     [
         ("<p>a <b>bo</b>ld\n\t word&nbsp;&amp; &#x4e2d;&lt;p&gt;</p>", ["a bold word & 中<p>"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->ok', ["ok"]),
-        ("<p>one<br>line<br> <br>two<p>three<div>four</div>five", "one line|two|three|four|five"),
+        ("<p>one<br>line<br> <br>two<p>three<div>four</div>five", "one|line|two|three|four|five"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div></p>", "a|b|c|d|e"),
         ('<p>a <span hidden>b</span><button>c</button>d<div style="display: none">e</div>', "a d"),
         ('<p title="a > b">1 < 2 <img src=x> 3<svg><path/></svg></p>', ["1 < 2 3"]),
