@@ -119,6 +119,7 @@ def _ranked(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
     The n pieces of a length are split into about sqrt(n) lanes. One window numbers the pieces
     of a lane and another adds up the lanes, so neither spans more than about sqrt(n) rows.
     """
+    # One literal that Spark splits once is much quicker to build than an array of literals.
     lane_counts = F.lit(",".join(str(math.isqrt(count) + 1) for count in demand.tolist()))
     lanes = F.split(lane_counts, ",").cast("array<long>")[F.col("length").cast("int")]
     laned = pieces.withColumn("lane", F.pmod("draw", lanes))
