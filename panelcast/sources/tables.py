@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,12 +81,11 @@ class Table:
         count_rows: bool = False,
     ) -> DataFrame:
         """Replace the table and return it as read back. `count_rows` adds `rows` to the note."""
-        counter = Observation()
-        counted = rows.observe(counter, F.count("*").alias("rows")) if count_rows else rows
-        version, folders = self._write_version(counted, partition_by)
-        note = {**(note or {}), **(counter.get if count_rows else {})}
-        self._publish(version, rows.schema, folders, note, partition_by)
-        return self._open(rows.schema, folders.values())
+        version, folders = self._write_version(rows, partition_by)
+        stored = self._open(rows.schema, folders.values())
+        counted = {"rows": stored.count()} if count_rows else {}
+        self._publish(version, rows.schema, folders, {**(note or {}), **counted}, partition_by)
+        return stored
 
     def replace_partitions(
         self,
