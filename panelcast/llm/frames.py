@@ -90,7 +90,8 @@ def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
     draw = F.xxhash64(*keys)
     lowest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(size)
     cut_off = lowest.agg(F.max("draw")).first()[0]
-    return rows.where(draw <= F.lit(cut_off)).distinct().orderBy(draw, *rows).limit(size)
+    chosen = rows.where(draw <= F.lit(cut_off)).distinct()
+    return chosen.orderBy(draw, F.xxhash64(*rows)).limit(size)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
