@@ -66,7 +66,7 @@ class DonorTree:
             .agg(F.count_if(is_target), F.count_if(~is_target), F.max(extent))
             .first()
         )
-        node_rows = node_rows or min(math.isqrt(n_donors) + 1, MAX_NODE_ROWS)
+        node_rows = max(node_rows or min(math.isqrt(n_donors) + 1, MAX_NODE_ROWS), 2)
         batch_rows = min(_CELLS_PER_BATCH * node_rows, MAX_NODE_ROWS)
 
         def curve(vectors):

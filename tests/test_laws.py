@@ -6,7 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import Months, Study
-from panelcast.operators import donors, facilities, feeds, imputation, nation, pricing, projection
+from panelcast.operators import (
+    donors,
+    facilities,
+    feeds,
+    growth,
+    imputation,
+    nation,
+    pricing,
+    projection,
+)
 from panelcast.operators.joins import Recipients
 from panelcast.operators.neighbours import nearest_neighbours
 from panelcast.plans.imputation.jobs import audit_growth, nearest_donors
@@ -14,7 +23,7 @@ from panelcast.plans.reporting.jobs import final_report, full_refresh
 from panelcast.plans.statements import Statements
 from panelcast.session import session_settings
 from panelcast.sources.inputs import Inputs
-from panelcast.sources.schemas import SCHEMAS, SchemaError
+from panelcast.sources.schemas import PLACE, SCHEMAS, SchemaError
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import by_key
 
@@ -36,12 +45,14 @@ def test_the_report_depends_on_neither_file_layout_nor_join_strategy(spark, inpu
     shuffled = {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, shuffled):
         report = full_refresh(spark, tmp_path)
-    assert_same_rows(report, run_sql(Statements()["full_refresh"], inputs.folder))
+    assert_same_rows(report, run_sql(Statements()["full_refresh"], *inputs.folders))
 
 
-def test_the_report_is_the_same_on_the_paths_that_large_tables_take(spark, rough_dir, monkeypatch):
-    monkeypatch.setattr(donors, "nearest_neighbours", partial(nearest_neighbours, tile_rows=1))
-    for module in (imputation, projection, nation):
+def test_the_report_is_the_same_on_the_paths_that_large_tables_take(
+    spark, rough_dir, with_shuffles, monkeypatch
+):
+    monkeypatch.setattr(donors, "nearest_neighbours", partial(nearest_neighbours, node_rows=2))
+    for module in (growth, imputation, projection, nation):
         monkeypatch.setattr(module, "Recipients", partial(Recipients, per_lane=1))
     expected = run_sql(Statements()["final_report"], rough_dir)
     assert_same_rows(final_report(spark, rough_dir), expected)
@@ -71,7 +82,8 @@ def test_projection_keeps_all_observed_sales(inputs):
     panel = inputs["panel_facts"].dropna(subset=["packid"])
     provinces = projection.project_to_provinces(panel, inputs["facility_universe"])
     assert total_amount(provinces.sales().where("flag_sample = 1")) == total_amount(panel)
-    assert total_amount(provinces.sales(by=[])) == pytest.approx(total_amount(provinces.sales()))
+    n_packs = F.count_distinct("market", "packid").alias("n_packs")
+    assert_same_rows(provinces.pack_counts(), provinces.sales().groupBy(PLACE).agg(n_packs))
 
 
 def test_every_price_level_covers_all_sales(inputs):

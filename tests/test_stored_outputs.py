@@ -92,7 +92,7 @@ def test_repeated_override_keys_are_reported(spark, rough_dir, outputs, caplog):
         (price_check_matrix, "price_matrix", MATRIX_ORDER),
     ],
 )
-def test_reports_are_written_in_order(spark, rough_dir, outputs, job, table, order):
+def test_reports_are_written_in_order(spark, rough_dir, with_shuffles, outputs, job, table, order):
     with session_settings(spark, MANY_FILES):
         job(spark, rough_dir, outputs.folder)
     (folder,) = outputs[table].locations()
@@ -103,7 +103,7 @@ def test_reports_are_written_in_order(spark, rough_dir, outputs, job, table, ord
     assert written.equals(written.sort_by(keys))
 
 
-def test_each_delivery_is_exported_as_ordered_csv_files(spark, rough_dir, outputs):
+def test_each_delivery_is_exported_as_ordered_csv_files(spark, rough_dir, with_shuffles, outputs):
     with session_settings(spark, MANY_FILES):
         export_final_delivery(spark, rough_dir, outputs.folder)
         exported = export_final_delivery(spark, rough_dir, outputs.folder)
