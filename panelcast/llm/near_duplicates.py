@@ -109,21 +109,34 @@ def _merges(
     texts: DataFrame, sketches: DataFrame, similarity: Similarity, forest: Forest
 ) -> list[DataFrame]:
     """Tables (node, root) that lead, one after the other, from a document to its component."""
+    spark = texts.sparkSession
+    most_files = max(len(sketches.inputFiles()), spark.sparkContext.defaultParallelism)
+
+    def keep(rows: DataFrame, label: str) -> DataFrame:
+        """These tables are smaller than the corpus, so they need no more files than it has."""
+        return store(rows.coalesce(most_files), label)
+
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     originals = linkable.groupBy("fingerprint", "upper", "lower").agg(_least_id("doc_id"))
     firsts = linkable.groupBy("fingerprint").agg(_least_id("other"))
     copies = join_on(linkable, firsts, ["fingerprint"]).where(F.col("doc_id") != F.col("other"))
 
-    neighbours = store(forest.neighbours(originals), "neighbours")
-    sets = _full_sets(texts, neighbours, similarity)
-    prefixes = store(_shared_prefixes(sets.where("crowded"), similarity), "prefixes")
+    neighbours = keep(forest.neighbours(originals), "neighbours")
+    wanted = keep(_mentions(neighbours), "wanted")
+    with session_settings(spark, _BLOOM_FILTER):
+        sets = keep(_full_sets(texts, wanted, similarity), "shingle-sets")
+    prefixes = keep(_shared_prefixes(sets.where("crowded"), similarity), "prefixes")
+    # Not coalesced, here and for the links: that would undo the splitting of a huge group.
+    prefixes = store(_viable_with_centres(prefixes, similarity), "prefixes")
+
     to_centres = prefixes.select("doc_id", F.col("centre").alias("other"))
     candidates = neighbours.union(to_centres).where(F.col("doc_id") != F.col("other")).distinct()
     links = _confirmed(candidates, sets, similarity).union(copies.select("doc_id", "other"))
     groups = connected_components(store(links, "links"))
 
-    unsettled = _pairs_across_groups(_with_group(prefixes, "doc_id", groups), similarity)
-    bridges = store(_confirmed(unsettled, sets, similarity).select("group", "other_group"), "links")
+    grouped = keep(_with_group(prefixes.drop("centre"), "doc_id", groups), "prefixes")
+    bridges = _confirmed(_pairs_across_groups(grouped, similarity), sets, similarity)
+    bridges = keep(bridges.select("group", "other_group"), "links")
     return [groups] if bridges.isEmpty() else [groups, connected_components(bridges)]
 
 
@@ -140,45 +153,55 @@ def _sketches(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataF
     return sketched.select("doc_id", "sketch.*")
 
 
-def _full_sets(texts: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, crowded, shingles) for the documents that the forest names.
-
-    Nearly all other texts are dropped where they are read, before the shuffle of the join.
-    """
-    mentions = neighbours.select(
+def _mentions(neighbours: DataFrame) -> DataFrame:
+    """(doc_id, crowded, mentions) for the documents that the forest names."""
+    named = neighbours.select(
         F.explode(F.array_compact(F.array("doc_id", "other"))).alias("doc_id"),
         F.col("other").isNull().alias("crowded"),
     )
     tallies = F.max("crowded").alias("crowded"), F.count("*").alias("mentions")
-    # Spark builds a Bloom filter only from a table that is itself filtered.
-    wanted = store(mentions.groupBy("doc_id").agg(*tallies), "wanted").where("mentions > 0")
+    return named.groupBy("doc_id").agg(*tallies)
+
+
+def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
+    """(doc_id, crowded, shingles) for the `wanted` documents.
+
+    Nearly all other texts are dropped where they are read, before the shuffle of the join.
+    """
 
     def shingle(batch: pa.Array) -> dict[str, pa.Array]:
         return {"shingles": ShingleSets.of(batch, similarity.width).as_lists()}
 
     shingles = text_struct("text", shingle, "shingles array<long>")["shingles"]
-    chosen = texts.join(wanted, "doc_id").distinct()
-    with session_settings(texts.sparkSession, _BLOOM_FILTER):
-        return store(chosen.select("doc_id", "crowded", shingles.alias("shingles")), "shingle-sets")
+    # Spark builds a Bloom filter only from a table that is itself filtered.
+    chosen = texts.join(wanted.where("mentions > 0"), "doc_id").distinct()
+    return chosen.select("doc_id", "crowded", shingles.alias("shingles"))
 
 
 def _shared_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that can be the rarest one which a document shares with a near duplicate.
 
     A document's shingles are ordered from rare to common. `remaining` counts those from a given
-    one on, and so bounds the overlap with any document that shares no rarer one. A shingle's
-    `centre` is the holder with the smallest part that is rarer still: the most typical.
+    one on, and so bounds the overlap with any document that shares no rarer one.
     """
-    size = F.size("shingles").cast("long").alias("size")
-    held = sets.select(
-        "doc_id", F.xxhash64("shingles").alias("version"), size, "shingles"
-    ).select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
+    # `version` tells apart the texts of rows that share a key.
+    sized = sets.withColumns(
+        {"version": F.xxhash64("shingles"), "size": F.size("shingles").cast("long")}
+    )
+    held = sized.select("doc_id", "version", "size", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "shingle")
     place = F.row_number().over(commonest_first).cast("long").alias("remaining")
     ranked = join_on(held, shared, ["shingle"]).select("shingle", "doc_id", "size", place)
+    return ranked.where(similarity.holds(F.col("remaining"), F.col("size"), F.col("remaining")))
+
+
+def _viable_with_centres(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keep the entries that could match a shingle's smallest holder, and add its `centre`.
+
+    That is the holder with the smallest part of rarer shingles: the most typical one.
+    """
     remaining, size = F.col("remaining"), F.col("size")
-    prefixes = store(ranked.where(similarity.holds(remaining, size, remaining)), "prefixes")
     buckets = prefixes.groupBy("shingle").agg(
         F.min("size").alias("least_size"),
         F.min_by("doc_id", F.struct(size / remaining, "doc_id")).alias("centre"),
