@@ -75,7 +75,8 @@ def declared_labels(page: Page) -> list[bool] | None:
 
 def with_swapped_texts(page: Page, random: Random) -> Page:
     """The page with its texts dealt anew, which teaches that clear markup outweighs odd wording."""
-    texts = random.choices([block.text for block in page.blocks], k=len(page.blocks))
+    some = random.choices([block.text for block in page.blocks], k=random.choice((1, 2, 4, 16)))
+    texts = random.choices(some, k=len(page.blocks))
     return Page(page.elements, [replace(one, text=text) for one, text in zip(page.blocks, texts)])
 
 
