@@ -53,16 +53,24 @@ def monthly_sales(panel: DataFrame, study: Study = STUDY) -> DataFrame:
 
 def sales_histories(panel: DataFrame, months: Months, study: Study = STUDY) -> DataFrame:
     """One row per facility that reports in `months`: its place, and `sales` by reported month."""
-    place = [F.min(name).alias(name) for name in PLACE]
-    by_month = F.map_from_entries(F.collect_list(F.struct("sale_month", "amount")))
+    is_sale = F.col("is_sale")
+    blanked = {
+        **{name: F.when(is_sale, F.col(name)) for name in ("sale_month", "packid", "amount")},
+        **{name: F.when(~is_sale, F.col(name)) for name in PLACE},
+    }
+    report = F.when(F.col("sale_month").isNotNull(), F.struct("sale_month", "amount"))
+    by_month = F.map_from_entries(F.collect_list(report)).alias("sales")
+    # One scan gives the distinct sales and, in rows without a month, the distinct places. As keys,
+    # the places leave the large aggregates hashed; a minimum of texts would make Spark sort.
     return (
         panel.where(months.hold())
-        .groupBy(_sale(study))
-        .agg(*place)
-        .groupBy("facility", "sale_month")
-        .agg(*place, F.sum("amount").alias("amount"))
+        .select(*_sale(study), *PLACE, F.explode(F.lit([True, False])).alias("is_sale"))
+        .withColumns(blanked)
+        .distinct()
+        .groupBy("facility", "sale_month", *PLACE)
+        .agg(F.sum("amount").alias("amount"))
         .groupBy("facility")
-        .agg(*place, by_month.alias("sales"))
+        .agg(*(F.min(name).alias(name) for name in PLACE), by_month)
     )
 
 

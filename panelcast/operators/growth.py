@@ -147,7 +147,7 @@ def cleaned(rows: DataFrame, study: Study = STUDY) -> DataFrame:
     return rows.withColumns({"replaced": replaced, "growth": growth}).drop("batch")
 
 
-def yearly_steps(base: DataFrame, horizon: str) -> DataFrame:
+def yearly_steps(base: DataFrame, horizon: str | Column) -> DataFrame:
     """One row per base row and year that it can move on without passing the `horizon` month.
 
     A step has its `step_no` and the period labels that it starts from. Since growth depends on

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import sum_if, total
+from panelcast.functions.lookups import lookup
 from panelcast.functions.numeric import all_positive, keyed_jitter
 from panelcast.functions.periods import Months, month_number
 from panelcast.operators import growth
@@ -17,7 +18,7 @@ from panelcast.operators.donors import (
     target_key,
     weighted_donors,
 )
-from panelcast.operators.joins import Recipients, join_on
+from panelcast.operators.joins import Recipients, join_on, with_mark
 from panelcast.operators.reshape import stack
 from panelcast.session import concurrently
 from panelcast.sources.schemas import FACT_COLUMNS, FACT_KEY, MEASURES, PERIOD, PLACE
@@ -69,23 +70,24 @@ def _with_donor_growth(
     return join_on(steps, raw_growth, [*pack, "sale_month"], "left")
 
 
-def _steps_after_stop(panel: DataFrame, study: Study) -> DataFrame:
-    """The steps that take the last reported year of the stopped province to the present."""
-    last_year = Months.year_ending(study.stopped_after)
-    base = panel.where(_lies_in(study.stopped_province) & last_year.hold())
-    return growth.yearly_steps(base, study.reporting.last)
+def _precedes_stop(study: Study) -> Column:
+    """The rows that are carried to the present: the stopped province's last reported year."""
+    return _lies_in(study.stopped_province) & Months.year_ending(study.stopped_after).hold()
 
 
-def _steps_into_pause(panel: DataFrame, histories: DataFrame, study: Study) -> DataFrame:
-    """The steps that fill the pause from the year before. Only rows of the province move."""
-    targets = histories.where(_searches(study, "paused")["paused"].is_target).select("facility")
-    base = panel.where(_lies_in(study.paused_province) & study.pause.shifted(-12).hold())
-    return growth.yearly_steps(base.join(targets, "facility", "left_semi"), study.pause.last)
+def _precedes_pause(study: Study) -> Column:
+    """The rows of `_with_pause_mark` that fill the pause. Only rows of the province move."""
+    return _lies_in(study.paused_province) & study.pause.shifted(-12).hold() & F.col("paused")
+
+
+def _with_pause_mark(panel: DataFrame, histories: DataFrame, study: Study) -> DataFrame:
+    targets = histories.where(_searches(study, "paused")["paused"].is_target)
+    return with_mark(panel, targets.select("facility"), "paused")
 
 
 def _stopped_steps(panel: DataFrame, neighbours: DataFrame, study: Study) -> DataFrame:
-    capital = in_provinces(panel, study.capital)
-    return _with_donor_growth(_steps_after_stop(panel, study), capital, neighbours, study)
+    steps = growth.yearly_steps(panel.where(_precedes_stop(study)), study.reporting.last)
+    return _with_donor_growth(steps, in_provinces(panel, study.capital), neighbours, study)
 
 
 def _surviving_rows(steps: DataFrame, study: Study) -> DataFrame:
@@ -138,7 +140,8 @@ def paused_facility_rows(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     panel = in_provinces(panel, study.paused_province)
     histories = stored_histories(panel, Months(study.before_pause.first, study.pause.last), study)
     neighbours = _stored_donors(histories, study, "paused").drop("search")
-    steps = _steps_into_pause(panel, histories, study)
+    base = _with_pause_mark(panel, histories, study).where(_precedes_pause(study))
+    steps = growth.yearly_steps(base, study.pause.last)
     return _surviving_rows(_with_donor_growth(steps, panel, neighbours, study), study)
 
 
@@ -175,10 +178,15 @@ def completed_panel(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     is_partial = F.col("search") == "partial"
 
     def grown() -> DataFrame:
-        stopped = _steps_after_stop(panel, study).withColumn("search", F.lit("stopped"))
-        paused = _steps_into_pause(panel, histories, study).withColumn("search", F.lit("paused"))
+        stopped, paused = _precedes_stop(study), _precedes_pause(study)
+        searches = F.array_compact(F.array(F.when(stopped, "stopped"), F.when(paused, "paused")))
+        base = _with_pause_mark(panel, histories, study).where(stopped | paused)
+        horizons = {"stopped": study.reporting.last, "paused": study.pause.last}
+        steps = growth.yearly_steps(
+            base.withColumn("search", F.explode(searches)), lookup(horizons, F.col("search"))
+        )
         lenders = in_provinces(panel, study.capital, study.paused_province)
-        steps, donors = stack([stopped, paused]), neighbours.where(~is_partial)
+        donors = neighbours.where(~is_partial)
         return _surviving_rows(_with_donor_growth(steps, lenders, donors, study), study)
 
     imputed = concurrently(
