@@ -6,8 +6,6 @@ text) and `labels` (doc_id, quality, toxic), which covers some of the documents.
 
 from __future__ import annotations
 
-import warnings
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from panelcast.llm import quality_rules
 from panelcast.llm.decontamination import as_test_items, find_leaks
 from panelcast.llm.extraction import extract_main_text, train_block_labeller
 from panelcast.llm.frames import bounded_sample
+from panelcast.llm.inputs import pseudonym_secret, read_table
 from panelcast.llm.language_model import score_corpus, train_language_model
 from panelcast.llm.near_duplicates import duplicate_groups
 from panelcast.llm.packing import cut_pieces, pack_pieces
@@ -25,15 +24,9 @@ from panelcast.llm.tokenizer import ByteTokenizer
 from panelcast.llm.toxicity import SEED_WORDS, score_toxicity, train_chain, with_seed_categories
 
 LABELLED_SAMPLE = 20_000
-SECRET_SETTING = "spark.panelcast.pseudonym.secret"
-_TRIAL_SECRET = "for trial runs only"
 _BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by a labeller that is trained on a sample of the same pages."""
     pages = read_table(spark, data_dir, "pages")
@@ -48,14 +41,6 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(documents, pseudonym_secret(spark))
 
 
-def pseudonym_secret(spark: SparkSession) -> str:
-    """The secret that the session's settings give. Without one, anybody can undo the pseudonyms."""
-    if secret := spark.conf.get(SECRET_SETTING, None):
-        return secret
-    warnings.warn(f"{SECRET_SETTING} is not set, so pseudonyms use a public key", stacklevel=2)
-    return _TRIAL_SECRET
-
-
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it leaks benchmark items, how many, and the best match."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.llm.frames import bounded_sample
-from panelcast.llm.jobs import quality_scores, read_table, toxicity_scores
+from panelcast.llm.inputs import read_table
+from panelcast.llm.jobs import quality_scores, toxicity_scores
 from panelcast.llm.quality_classifier import (
     estimate_prior,
     minimise_risk,

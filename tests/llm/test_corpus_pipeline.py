@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from panelcast.llm.frames import store
-from panelcast.llm.jobs import SECRET_SETTING
+from panelcast.llm.inputs import SECRET_SETTING
 from panelcast.session import session_settings
 from tests.llm.samples import edited, junk, prose
 

@@ -8,7 +8,8 @@ import pytest
 from panelcast.llm.arrays import owners_of
 from panelcast.llm.bm25 import K1, B, Bm25Index
 from panelcast.llm.decontamination import as_test_items, find_leaks
-from panelcast.llm.jobs import benchmark_leaks, read_table
+from panelcast.llm.inputs import read_table
+from panelcast.llm.jobs import benchmark_leaks
 from tests.llm.samples import edited, prose
 
 ITEMS = "item_id string, question string, answer string"

@@ -10,7 +10,8 @@ import pytest
 from panelcast.llm.extraction import extract_main_text, train_block_labeller
 from panelcast.llm.html_blocks import parse_page
 from panelcast.llm.html_labels import declared_labels
-from panelcast.llm.jobs import page_texts, read_table
+from panelcast.llm.inputs import read_table
+from panelcast.llm.jobs import page_texts
 from panelcast.llm.lstm import BiLstm
 from tests.llm.samples import prose
 

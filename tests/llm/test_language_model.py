@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelcast.llm.elias_fano import EliasFano, encode
-from panelcast.llm.jobs import language_model_scores, read_table
+from panelcast.llm.inputs import read_table
+from panelcast.llm.jobs import language_model_scores
 from panelcast.llm.language_model import (
     encode_corpus,
     load_language_model,

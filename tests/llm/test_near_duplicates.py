@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm.forest import Forest, common_depths, region_depths
-from panelcast.llm.jobs import near_duplicate_groups, read_table
+from panelcast.llm.inputs import read_table
+from panelcast.llm.jobs import near_duplicate_groups
 from panelcast.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from panelcast.llm.shingles import ShingleSets
 from tests.llm.samples import edited, lower_ascii, prose, words_of

@@ -8,7 +8,8 @@ from itertools import product
 import numpy as np
 import pytest
 
-from panelcast.llm.jobs import packed_pieces, read_table
+from panelcast.llm.inputs import read_table
+from panelcast.llm.jobs import packed_pieces
 from panelcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from panelcast.llm.packing_plan import best_fit, best_patterns, plan_packing
 

@@ -5,7 +5,8 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 
-from panelcast.llm.jobs import quality_verdicts, read_table
+from panelcast.llm.inputs import read_table
+from panelcast.llm.jobs import quality_verdicts
 from panelcast.llm.measures import MEASURES, Measures
 from panelcast.llm.quality_rules import (
     RULES,
