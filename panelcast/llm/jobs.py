@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from panelcast.llm import quality_rules
 from panelcast.llm.decontamination import as_test_items, find_leaks
 from panelcast.llm.extraction import extract_main_text, train_block_labeller
-from panelcast.llm.frames import bounded_sample
+from panelcast.llm.frames import bounded_sample, store
 from panelcast.llm.inputs import pseudonym_secret, read_table
 from panelcast.llm.language_model import score_corpus, train_language_model
 from panelcast.llm.near_duplicates import duplicate_groups
 from panelcast.llm.packing import cut_pieces, pack_pieces
 from panelcast.llm.pseudonyms import pseudonymize
-from panelcast.llm.quality_classifier import score_quality, train_quality_model
+from panelcast.llm.quality_classifier import score_quality, text_features, train_quality_model
 from panelcast.llm.token_counts import count_tokens
 from panelcast.llm.tokenizer import ByteTokenizer
 from panelcast.llm.toxicity import SEED_WORDS, score_toxicity, train_chain, with_seed_categories
@@ -80,13 +80,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score. The labels of a third of them are held out of training."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_table(spark, data_dir, "documents")
+    measured = store(documents.select("doc_id", text_features().alias("features")), "features")
     held_out = _fold(3) == 1
     good = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
-    trusted = _labelled_sample(documents, good.select("doc_id"))
-    model = train_quality_model(trusted, documents.where(~held_out))
+    trusted = _labelled_sample(measured, good.select("doc_id"))
+    model = train_quality_model(trusted, measured.where(~held_out), features="features")
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
-    return score_quality(documents, model).select(
+    return score_quality(measured, model, features="features").select(
         "doc_id", held_out.alias("held_out"), "score", predicted
     )
 

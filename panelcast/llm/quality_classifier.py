@@ -4,20 +4,27 @@ It learns from trusted documents and from unlabelled web text, a mixture of good
 on bad text is the risk on the mixture less the part that its good documents cause. That estimate
 is unbiased, and it is kept from going negative as Kiryo et al. (2017) propose. The share of good
 text in the mixture comes from the best-bin estimator of Garg et al. (2021).
+
+The trusted side is a bounded sample. The unlabelled side stays on the executors as a table of
+features, and both the share and the risk are aggregates over all of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import to_lists
-from panelcast.llm.frames import bounded_sample, text_struct, with_text_fields
+from panelcast.llm.frames import bounded_sample, store_at, text_struct, with_fields
 from panelcast.llm.linear import Adam, sigmoid
 from panelcast.llm.measures import Measures
+from panelcast.sources.scratch import temporary_folder
 
 # The model reads these ratios of measures, and the length of the text.
 RATIOS = (
@@ -35,10 +42,19 @@ RATIOS = (
     ("n_top_word", "n_words"),
     ("n_short_words", "n_words"),
 )
+N_FEATURES = len(RATIOS) + 2
 
-_STEPS = 600
+FULL_PASSES = 20
+_PILOT_STEPS = 600
 _BALANCED_STEPS = 100
+_RATE = 0.05
 _PENALTY = 1e-4
+_CUTS = 200
+# Sums are taken in whole multiples of 1 / this, so they do not depend on the order of the rows.
+_FIXED_POINT = 1 << 30
+
+MeanScore = Callable[[np.ndarray], tuple[float, np.ndarray]]
+"""For weights, the mean score of some rows, which is their loss as negatives, and its gradient."""
 
 
 @dataclass(frozen=True)
@@ -49,6 +65,41 @@ class QualityModel:
     prior: float
 
 
+@dataclass(frozen=True)
+class Unlabelled:
+    """A stored column `features` of any length. Each method is one aggregate over all of it."""
+
+    rows: DataFrame
+
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        scored = self.rows.withColumn("score", _score(F.col("features"), weights))
+        terms = ["score", *(f"score * (1 - score) * features[{n}]" for n in range(len(weights)))]
+        sums = (f"sum(cast(floor({term} * {_FIXED_POINT}) AS decimal(28)))" for term in terms)
+        count, totals = scored.selectExpr("count(*)", f"array({', '.join(sums)})").first()
+        means = np.array(totals, float) / _FIXED_POINT / count
+        return means[0], means[1:]
+
+    def histogram(self, half: int, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """How many rows of one of the `halves` have a margin that reaches 0, 1, ... of the cuts."""
+        rows = self.rows.where(F.pmod(F.floor(F.col("features")[0] * _FIXED_POINT), 2) == half)
+        margins = F.array_repeat(_margin(F.col("features"), weights), len(cuts))
+        reached = F.zip_with(margins, F.lit(cuts), lambda margin, cut: margin >= cut)
+        bins = rows.select(F.size(F.array_remove(reached, False)).alias("n_cuts"))
+        counts = np.zeros(len(cuts) + 1, np.int64)
+        for n_cuts, count in bins.groupBy("n_cuts").count().collect():
+            counts[n_cuts] = count
+        return counts
+
+
+def text_features(text: str = "text") -> Column:
+    """What the model reads of a text. Store it to train and to score with one scan of a corpus."""
+
+    def measure(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"features": to_lists(_features(texts).ravel(), np.full(len(texts), N_FEATURES))}
+
+    return text_struct(text, measure, "features array<double>")["features"]
+
+
 def train_quality_model(
     trusted: DataFrame,
     unlabelled: DataFrame,
@@ -56,99 +107,143 @@ def train_quality_model(
     sample_size: int = 10_000,
     prior: float | None = None,
     text: str = "text",
+    features: str | None = None,
 ) -> QualityModel:
-    """Fit on at most `sample_size` rows of each table. Only their texts are read.
+    """Fit on at most `sample_size` trusted rows and on every unlabelled row. Copies count once.
 
-    A known `prior` replaces the estimate. If either table is empty there is nothing to learn, and
-    the model scores every text 0.5.
+    Only `text` is read, or only `features` if that names a column of `text_features`. A known
+    `prior` replaces the estimate. If either table is empty there is nothing to learn, and the
+    model scores every text 0.5.
     """
-    positives = _sampled_features(trusted, sample_size, text)
-    mixture = _sampled_features(unlabelled, sample_size, text)
-    if not len(positives) or not len(mixture):
-        return QualityModel(np.zeros(positives.shape[1]), 0.5)
-    prior = estimate_prior(positives, mixture) if prior is None else prior
-    return QualityModel(minimise_risk(positives, mixture, prior), prior)
-
-
-def score_quality(documents: DataFrame, model: QualityModel, *, text: str = "text") -> DataFrame:
+    measured = _measured(text, features).alias("features")
+    positives = _sampled(trusted.select(measured), sample_size)
+    with temporary_folder(unlabelled.sparkSession, "unlabelled") as scratch:
+        web = Unlabelled(store_at(scratch, unlabelled.select(measured).distinct()))
+        pilot = _sampled(web.rows, sample_size)
+        if not len(positives) or not len(pilot):
+            return QualityModel(np.zeros(N_FEATURES), 0.5)
+        prior = estimate_prior(positives, pilot, web) if prior is None else prior
+        return QualityModel(minimise_risk(positives, pilot, prior, web), prior)
+
+
+def score_quality(
+    documents: DataFrame, model: QualityModel, *, text: str = "text", features: str | None = None
+) -> DataFrame:
     """Add `score`, from 0 to 1: how likely the text is as good as the trusted ones.
 
+    `features` may name a column of `text_features`, which then stands in for the text.
+
     A null text is scored as an empty one, whose ratios are all 0. Long texts are measured whole.
     Every row is scored on its own, so repeated rows stay repeated, and an empty table stays
     empty. Other columns pass through, unless `score` replaces them.
     """
-
-    def score(texts: pa.Array) -> dict[str, np.ndarray]:
-        return {"score": sigmoid((features(texts) * model.weights).sum(axis=1))}
-
-    return with_text_fields(documents, text, score, "score double")
+    score = _score(_measured(text, features), model.weights)
+    return with_fields(documents, F.struct(score.alias("score")))
 
 
-def features(texts: pa.Array) -> np.ndarray:
-    """One row per text, ending with a constant. Square roots spread the small ratios out."""
-    batch = Measures(texts)
-    ratios = [np.sqrt(batch[part] / np.maximum(batch[whole], 1)) for part, whole in RATIOS]
-    return np.column_stack([*ratios, np.log1p(batch["n_words"]) / 10, np.ones(len(batch))])
+def halves(rows: np.ndarray) -> np.ndarray:
+    """0 or 1 by a low bit of the first feature, so a text is in the same half in every table."""
+    return np.floor(rows[:, 0] * _FIXED_POINT) % 2
 
 
-def estimate_prior(positives: np.ndarray, mixture: np.ndarray) -> float:
-    """The share of positives in the mixture.
+def estimate_prior(
+    positives: np.ndarray, pilot: np.ndarray, web: Unlabelled | None = None
+) -> float:
+    """The share of positives in `web`, of which `pilot` is a sample, or else in `pilot` itself.
 
     Among the best-scored texts there are hardly any negatives, so there the mixture is rarer than
     the positives by just that share. The cut with the lowest upper confidence bound is used. The
-    scores come from models that saw the other half of the rows.
+    scores come from models that saw only the other half of the rows; too few rows give 0.5.
     """
-    if min(len(positives), len(mixture)) < 2:
+    ours, theirs = ([rows[halves(rows) == half] for half in (0, 1)] for rows in (positives, pilot))
+    if not all(map(len, ours + theirs)):
         return 0.5
-    estimates = []
-    for seen in (0, 1):
-        weights = minimise_risk(positives[seen::2], mixture[seen::2], 0.5)
-        ours, theirs = (np.sort(rows[1 - seen :: 2] @ weights) for rows in (positives, mixture))
-        our_share = 1 - np.searchsorted(ours, ours) / len(ours)
-        their_share = 1 - np.searchsorted(theirs, ours) / len(theirs)
-        margin = sum(np.sqrt(np.log(40) / (2 * len(one))) for one in (ours, theirs))
-        best = np.argmin((their_share + margin) / our_share)
-        estimates.append(their_share[best] / our_share[best])
-    return float(np.clip(np.mean(estimates), 0.01, 0.99))
-
-
-def minimise_risk(positives: np.ndarray, mixture: np.ndarray, prior: float) -> np.ndarray:
-    """Linear weights with the least non-negative risk.
+    # Cuts are quantiles of the positives, so the counts of both halves can be pooled bin by bin.
+    histograms = np.zeros((2, _CUTS + 1), np.int64)
+    for half in (0, 1):
+        weights = minimise_risk(ours[1 - half], theirs[1 - half], 0.5)
+        # Lowered a little, so that rounding never decides whether a row reaches its own margin.
+        cuts = np.quantile(ours[half] @ weights, np.arange(_CUTS) / _CUTS) - 1e-9
+        histograms += [
+            _histogram(ours[half], weights, cuts),
+            web.histogram(half, weights, cuts) if web else _histogram(theirs[half], weights, cuts),
+        ]
+    our_share, their_share = (1 - np.cumsum(one)[:-1] / one.sum() for one in histograms)
+    margin = np.sqrt(np.log(40) / (2 * histograms.sum(axis=1))).sum()
+    best = np.argmin((their_share + margin) / our_share)
+    return float(np.clip(their_share[best] / our_share[best], 0.01, 0.99))
+
+
+def minimise_risk(
+    positives: np.ndarray, pilot: np.ndarray, prior: float, web: Unlabelled | None = None
+) -> np.ndarray:
+    """Linear weights with a low non-negative risk on `web`, or else on its sample `pilot`.
 
     The loss is the sigmoid of the margin. It is bounded, so the few good documents by which the
-    two samples differ cannot pull the boundary far. In the first steps both classes weigh the
-    same, which keeps the model from settling on the larger class for every text.
+    two sides differ cannot pull the boundary far. Many cheap steps on the pilot find the starting
+    point. In the first of them both classes weigh the same, which keeps the model from settling
+    on the larger class for every text. Then `FULL_PASSES` steps follow the exact gradient over
+    `web`, and the weights with the least risk there win.
     """
-    centre, spread = mixture.mean(axis=0), np.maximum(mixture.std(axis=0), 0.05)
+    centre, spread = pilot.mean(axis=0), np.maximum(pilot.std(axis=0), 0.05)
     centre[-1], spread[-1] = 0.0, 1.0
-    positives, mixture = (positives - centre) / spread, (mixture - centre) / spread
-    weights = np.zeros(positives.shape[1])
-    optimiser = Adam(weights)
-    for step in range(_STEPS):
+    # Steps are taken on the weights of standardised features; this maps those to plain weights.
+    plain = np.diag(1 / spread)
+    plain[-1] -= centre / spread
+    position = np.zeros(positives.shape[1])
+    optimiser = Adam(position)
+
+    def descend(mixture: MeanScore, rate: float, balance: float) -> tuple[float, np.ndarray]:
+        """Take one step. Returns the risk and the weights from which it started."""
+        weights = plain @ position
         accepted, accepted_slope = _mean_score(positives, weights)
-        mixed, mixed_slope = _mean_score(mixture, weights)
-        slope = _PENALTY * weights - accepted_slope
+        mixed, mixed_slope = mixture(weights)
+        risk, slope = 1 - accepted + _PENALTY / 2 * position @ position, -accepted_slope
         if mixed > prior * accepted:
-            balance = 1 / (1 - prior) if step < _BALANCED_STEPS else 1 / prior
+            risk += balance * (mixed - prior * accepted)
             slope += balance * (mixed_slope - prior * accepted_slope)
-        optimiser.step(0.05 * (1 - step / _STEPS), slope)
-    weights /= spread
-    weights[-1] -= centre @ weights
-    return weights
+        optimiser.step(rate, slope @ plain + _PENALTY * position)
+        return risk, weights
+
+    for step in range(_PILOT_STEPS):
+        balance = 1 / (1 - prior) if step < _BALANCED_STEPS else 1 / prior
+        descend(partial(_mean_score, pilot), _RATE * (1 - step / _PILOT_STEPS), balance)
+    if not web:
+        return plain @ position
+    rates = _RATE * (1 - np.arange(FULL_PASSES) / FULL_PASSES)
+    visited = [descend(web.mean_score, rate, 1 / prior) for rate in rates]
+    return min(visited, key=lambda point: point[0])[1]
+
+
+def _features(texts: pa.Array) -> np.ndarray:
+    """One row per text, ending with a constant. Square roots spread the small ratios out."""
+    batch = Measures(texts)
+    ratios = [np.sqrt(batch[part] / np.maximum(batch[whole], 1)) for part, whole in RATIOS]
+    return np.column_stack([*ratios, np.log1p(batch["n_words"]) / 10, np.ones(len(batch))])
+
+
+def _measured(text: str, features: str | None) -> Column:
+    return F.col(features) if features else text_features(text)
+
+
+def _margin(features: Column, weights: np.ndarray) -> Column:
+    terms = F.zip_with(features, F.lit(weights), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _score(features: Column, weights: np.ndarray) -> Column:
+    return 0.5 + 0.5 * F.tanh(0.5 * _margin(features, weights))
 
 
 def _mean_score(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The mean score, which is the loss if the rows are negatives, and its gradient."""
     scores = sigmoid(rows @ weights)
     return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
 
 
-def _sampled_features(rows: DataFrame, size: int, text: str) -> np.ndarray:
-    width = len(RATIOS) + 2
+def _histogram(rows: np.ndarray, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.searchsorted(cuts, rows @ weights, "right"), minlength=len(cuts) + 1)
 
-    def measure(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"features": to_lists(features(texts).ravel(), np.full(len(texts), width))}
 
-    measured = text_struct(text, measure, "features array<double>")["features"]
-    sample = bounded_sample(rows.select(text), size, text).select(measured).toArrow()
-    return sample.column(0).combine_chunks().flatten().to_numpy().reshape(-1, width)
+def _sampled(rows: DataFrame, size: int) -> np.ndarray:
+    sample = bounded_sample(rows, size, "features").toArrow()
+    return sample.column(0).combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)

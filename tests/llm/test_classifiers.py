@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import bounded_sample
+from panelcast.llm.frames import bounded_sample, store
 from panelcast.llm.inputs import read_table
 from panelcast.llm.jobs import quality_scores, toxicity_scores
 from panelcast.llm.quality_classifier import (
+    Unlabelled,
     estimate_prior,
+    halves,
     minimise_risk,
     score_quality,
     train_quality_model,
@@ -124,6 +126,41 @@ def test_prior_and_boundary_are_learnt_without_negatives(share):
     assert np.mean((mixture @ minimise_risk(positives, mixture, prior) > 0) == truth) > 0.98
 
 
+def as_unlabelled(frame, points: np.ndarray, partitions: int = 3) -> Unlabelled:
+    rows = frame("features array<double>", [(point,) for point in points.tolist()])
+    return Unlabelled(store(rows.repartition(partitions), "points"))
+
+
+def test_aggregates_over_unlabelled_rows_are_exact_for_any_partitioning(frame):
+    random = np.random.default_rng(1)
+    points, weights = random.normal(size=(500, 4)), random.normal(size=4)
+    scores, cuts = 1 / (1 + np.exp(-points @ weights)), np.array([-1.0, 0.0, 0.0, 2.0])
+    web = as_unlabelled(frame, points)
+    mean, slope = web.mean_score(weights)
+    assert mean == pytest.approx(scores.mean(), abs=1e-8)
+    assert slope == pytest.approx(scores * (1 - scores) @ points / 500, abs=1e-8)
+    assert np.hstack(as_unlabelled(frame, points, 7).mean_score(weights)).tolist() == [mean, *slope]
+    reached = ((points @ weights)[halves(points) == 1, None] >= cuts).sum(axis=1)
+    assert web.histogram(1, weights, cuts).tolist() == np.bincount(reached, minlength=5).tolist()
+
+
+def test_prior_and_risk_follow_all_unlabelled_rows_and_not_their_sample(frame):
+    random = np.random.default_rng(2)
+
+    def points(count: int, *centre: float) -> np.ndarray:
+        return np.column_stack([random.normal(centre, 0.5, (count, 2)), np.ones(count)])
+
+    # The pilot has too many good rows, and none of the bad kind that lies closest to them.
+    positives, close_kind = points(1000, 3, 3), points(1000, 3, 0.5)
+    pilot = np.vstack([points(800, 3, 3), points(200, 0, 0)])
+    web = as_unlabelled(frame, np.vstack([pilot, close_kind]))
+    assert estimate_prior(positives, pilot) == pytest.approx(0.8, abs=0.05)
+    assert estimate_prior(positives, pilot, web) == pytest.approx(0.4, abs=0.05)
+    start, end = minimise_risk(positives, pilot, 0.4), minimise_risk(positives, pilot, 0.4, web)
+    assert np.mean(close_kind @ end > 0) <= np.mean(close_kind @ start > 0)
+    assert np.mean(close_kind @ end > 0) < 0.05 and np.mean(positives @ end > 0) > 0.95
+
+
 def test_quality_of_new_texts_rough_rows_and_empty_tables(documents, rough, rough_rows):
     random = Random(11)
 
