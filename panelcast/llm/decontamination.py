@@ -3,23 +3,25 @@
 The items are indexed for BM25, and every passage of every document is a query. Passages overlap
 by half, and items are indexed in segments no longer than that half, so a copied segment always
 lies whole in some passage. Every item that a passage retrieves is then verified: its question and
-its answer are each compared with the document's word n-grams. The corpus is never shuffled.
+its answer are each compared with the document's word n-grams, where the document is read.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import offsets_of, owners_of, ranges, window_hashes
 from panelcast.llm.bm25 import Bm25Index
-from panelcast.llm.frames import store, text_or_empty, text_struct, with_fields
+from panelcast.llm.frames import store, text_or_empty, text_struct, unused_name, with_fields
 from panelcast.llm.words import Words, fold, split_words
 
 MAX_INDEX_BYTES = 8 << 20
@@ -75,9 +77,11 @@ def find_leaks(
     """Add `contaminated` and `leaks`: (item_id, score, question_overlap, answer_overlap) for each.
 
     `items` has the columns item_id, question and answer. Its size is measured first. An index
-    covers about `max_index_bytes` of it, and a larger benchmark takes several passes. Case and
-    punctuation are ignored. Null fields are empty, and the overlap of an empty field is null.
-    An item with fewer words than an n-gram cannot be told from chance, and is never reported.
+    covers about `max_index_bytes` of it. A larger benchmark takes further passes over the corpus,
+    which store only their leaks; those are joined to the documents by a digest of the text.
+
+    Case and punctuation are ignored. Null fields are empty, and the overlap of an empty field is
+    null. An item with fewer words than an n-gram cannot be told from chance, and is never reported.
 
     A null or empty text is clean, as is every text if there are no items. Long texts are searched
     whole. Repeated items count once, repeated documents stay repeated, and an empty table stays
@@ -90,14 +94,45 @@ def find_leaks(
     id_type = items.schema["item_id"].dataType.simpleString()
     leak = f"item_id {id_type}, score double, question_overlap double, answer_overlap double"
 
-    for number in range(passes):
+    def search(number: int) -> Column:
         part = items.where(F.pmod(F.xxhash64(*items.columns), passes) == number)
         finder = _LeakFinder(part.toArrow(), rule)
-        leaks = text_struct(text, finder.find, f"leaks array<struct<{leak}>>")["leaks"]
-        if number:
-            documents, leaks = store(documents, "searched"), F.concat("leaks", leaks)
-        documents = with_fields(documents, F.struct(F.sort_array(leaks).alias("leaks")))
-    return with_fields(documents, F.struct((F.size("leaks") > 0).alias("contaminated")))
+        return text_struct(text, finder.find, f"leaks array<struct<{leak}>>")["leaks"]
+
+    digest = F.sha2(text_or_empty(text), 256)
+
+    def stored_leaks(number: int) -> DataFrame:
+        hits = documents.select(digest.alias("digest"), F.explode(search(number)).alias("leak"))
+        return store(hits.distinct(), "leaks")
+
+    searched, leaks, further = documents, search(0), unused_name(documents, "further")
+    if passes > 1:
+        hits = reduce(DataFrame.union, map(stored_leaks, range(1, passes)))
+        by_text = hits.groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
+        boxed = store(by_text.select(F.struct("*").alias(further)), "leaks")
+        searched = documents.join(boxed, digest == F.col(further)["digest"], "left")
+        leaks = F.concat(leaks, F.coalesce(F.col(further)["leaks"], F.array()))
+    searched = with_fields(searched, F.struct(F.sort_array(leaks).alias("leaks"))).drop(further)
+    return with_fields(searched, F.struct((F.size("leaks") > 0).alias("contaminated")))
+
+
+class _Document:
+    """A document's n-grams, sorted once however many items are held against them."""
+
+    def __init__(self, terms: np.ndarray) -> None:
+        self._terms = terms
+        self._ngrams: dict[int, np.ndarray] = {}
+
+    def overlap(self, field: np.ndarray, ngram: int) -> float | None:
+        """The share of a field's words that lie in an n-gram which the document has as well."""
+        if not len(field):
+            return None
+        width = min(ngram, len(field))
+        if width not in self._ngrams:
+            self._ngrams[width] = np.sort(window_hashes(self._terms, width))
+        held, asked = self._ngrams[width], window_hashes(field, width)
+        shared = np.searchsorted(held, asked, "right") > np.searchsorted(held, asked)
+        return float(np.mean(np.convolve(shared, np.ones(width)) > 0))
 
 
 class _LeakFinder:
@@ -124,10 +159,12 @@ class _LeakFinder:
         words, lengths = split_words(fold(texts))
         terms = pc.index_in(words, self._fields.vocabulary).fill_null(-1).to_numpy()
         starts, leaks = offsets_of(lengths), [[] for _ in lengths]
-        for (owner, item), score in self._retrieve(terms, lengths).items():
-            document = terms[starts[owner] : starts[owner + 1]]
-            if overlaps := self._verify(item, document):
-                leaks[owner].append((self._item_ids[item], score, *overlaps))
+        retrieved = sorted((*pair, score) for pair, score in self._retrieve(terms, lengths).items())
+        for owner, hits in groupby(retrieved, key=lambda hit: hit[0]):
+            document = _Document(terms[starts[owner] : starts[owner + 1]])
+            for _, item, score in hits:
+                if overlaps := self._verify(item, document):
+                    leaks[owner].append((self._item_ids[item], score, *overlaps))
         return {"leaks": leaks}
 
     def _retrieve(self, terms: np.ndarray, lengths: np.ndarray) -> dict[tuple[int, int], float]:
@@ -145,10 +182,10 @@ class _LeakFinder:
         texts, items = owners_of(n_passages)[hits[order]], self._segment_items[segments[order]]
         return dict(zip(zip(texts.tolist(), items.tolist()), np.minimum(scores[order], 1).tolist()))
 
-    def _verify(self, item: int, document: np.ndarray) -> list[float | None] | None:
+    def _verify(self, item: int, document: _Document) -> list[float | None] | None:
         """The overlaps of question and answer if the document leaks the item."""
         fields = self._question_and_answer(item)
-        overlaps = [overlap(field, document, self._rule.ngram) for field in fields]
+        overlaps = [document.overlap(field, self._rule.ngram) for field in fields]
         present = [share is None or share >= self._rule.min_overlap for share in overlaps]
         telling = [there and long for there, long in zip(present, self._are_telling(fields))]
         return overlaps if all(present) or any(telling) else None
@@ -171,12 +208,3 @@ class _LeakFinder:
     def _are_telling(self, fields: list[np.ndarray]) -> list[bool]:
         least = self._rule.telling_question_words, self._rule.telling_answer_words
         return [len(field) >= words for field, words in zip(fields, least)]
-
-
-def overlap(field: np.ndarray, document: np.ndarray, ngram: int) -> float | None:
-    """The share of a field's words that lie in an n-gram which the document has as well."""
-    if not len(field):
-        return None
-    width = min(ngram, len(field))
-    shared = np.isin(window_hashes(field, width), window_hashes(document, width))
-    return float(np.mean(np.convolve(shared, np.ones(width)) > 0))

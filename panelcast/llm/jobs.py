@@ -42,13 +42,13 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it leaks benchmark items, how many, and the best match."""
+    """For every document, whether it leaks benchmark items, the best match and then all of them."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     searched = find_leaks(documents, as_test_items(read_table(spark, data_dir, "benchmark")))
     is_best = F.filter("leaks", lambda leak: leak["score"] == F.array_max("leaks.score"))
-    return searched.select(
-        "doc_id", "contaminated", F.size("leaks").alias("n_items"), F.get(is_best, 0).alias("best")
-    ).select("doc_id", "contaminated", "n_items", "best.*")
+    return searched.withColumn("best", F.get(is_best, 0)).select(
+        "doc_id", "contaminated", F.size("leaks").alias("n_items"), "best.*", "leaks"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

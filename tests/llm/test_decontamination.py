@@ -4,6 +4,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import owners_of
 from panelcast.llm.bm25 import K1, B, Bm25Index
@@ -81,6 +82,20 @@ def test_an_item_is_found_at_every_offset(frame, documents):
     assert [row.leaks[0].score for row in rows] == pytest.approx([1.0] * 100)
 
 
+def test_further_passes_find_the_same_leaks_in_dumps_copies_and_null_texts(frame, documents):
+    random = Random(15)
+    items = [(f"{n:03d}", prose(random, 20), prose(random, 3)) for n in range(300)]
+    dump = "\n".join(f"{question} {answer}" for _, question, answer in items)
+    rows = documents([dump, dump, None, "", items[7][1]]).withColumn("further", F.lit("mine"))
+    searched = find_leaks(rows, frame(ITEMS, items), max_index_bytes=len(dump) * 2 // 3)
+    found = searched.orderBy("doc_id").collect()
+    every = [name for name, *_ in items]
+    leaked = [[leak.item_id for leak in row.leaks] for row in found]
+    assert leaked == [every, every, [], [], ["007"]]
+    assert searched.columns == [*rows.columns, "leaks", "contaminated"]
+    assert {row.further for row in found} == {"mine"}
+
+
 def test_the_table_leaks_exactly_the_items_that_it_quotes(spark, regular_dir):
     items = [row.text.casefold() for row in read_table(spark, regular_dir, "benchmark").collect()]
     rows = read_table(spark, regular_dir, "documents").collect()
