@@ -24,7 +24,10 @@ Cipher = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class Format:
-    """`replace` gives the pseudonym of a match of `pattern`, or null if it is no valid value."""
+    """`replace` gives the pseudonym of a match of `pattern`, or null if it is no valid value.
+
+    Formats with the same name share their key.
+    """
 
     name: str
     pattern: str
@@ -151,25 +154,39 @@ def _social_security_number(value: Column, cipher: Cipher) -> Column:
 # The days from 1900 to 2099 are 17 times 4297, so a day is exactly two symbols.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
+_MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+
+
+def _moved_day(day: Column, cipher: Cipher, written: Callable[[Column], Column]) -> Column:
+    """The day itself is permuted, so one day stays linked however it is written."""
+    epoch, base = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
+
+    def moved(number: Column) -> Column:
+        symbols = cipher(F.array(F.floor(number / base), number % base), F.lit(list(_DAY_RADICES)))
+        new_number = let(symbols, lambda new: new[0] * base + new[1])
+        return F.when(number.isNotNull(), let(F.date_add(epoch, new_number.cast("int")), written))
+
+    return let(F.datediff(day, epoch), moved)
+
+
+def _day_of(*year_month_day: Column) -> Column:
+    return F.concat_ws("-", *year_month_day).try_cast("date")
 
 
 def _date(value: Column, cipher: Cipher) -> Column:
-    """The day itself is permuted, so one day stays linked however it is written.
+    """The orders are year-month-day, day.month.year and month/day/year.
 
-    The orders are year-month-day, day.month.year and month/day/year. A date such as 31/12/1980,
-    which can only be day/month/year, is read that way and written as month/day/year.
+    A date such as 31/12/1980, which can only be day/month/year, is read that way and written as
+    month/day/year.
     """
     first, middle, last = (F.split(value, "[-./]")[index] for index in range(3))
     mark = F.regexp_substr(value, F.lit("[-./]"))
     year_first = F.length(first) == 4
-
-    def day_of(*year_month_day: Column) -> Column:
-        return F.concat_ws("-", *year_month_day).try_cast("date")
-
-    day = F.when(year_first, day_of(first, middle, last)).otherwise(
-        F.coalesce(F.when(mark != ".", day_of(last, first, middle)), day_of(last, middle, first))
+    day = F.when(year_first, _day_of(first, middle, last)).otherwise(
+        F.coalesce(F.when(mark != ".", _day_of(last, first, middle)), _day_of(last, middle, first))
     )
-    epoch = F.lit(_FIRST_DAY).cast("date")
 
     def written(new_day: Column) -> Column:
         text = (
@@ -179,17 +196,25 @@ def _date(value: Column, cipher: Cipher) -> Column:
         )
         return F.replace(text, F.lit(" "), mark)
 
-    def moved(number: Column) -> Column:
-        base = _DAY_RADICES[1]
-        symbols = cipher(F.array(F.floor(number / base), number % base), F.lit(list(_DAY_RADICES)))
-        new_number = let(symbols, lambda new: new[0] * base + new[1])
-        return F.when(number.isNotNull(), let(F.date_add(epoch, new_number.cast("int")), written))
+    return _moved_day(day, cipher, written)
 
-    return let(F.datediff(day, epoch), moved)
+
+def _date_in_words(value: Column, cipher: Cipher) -> Column:
+    """5 March 1980 or March 5, 1980, each of which keeps its order."""
+    month = F.array_position(F.lit(_MONTHS), F.regexp_substr(value, F.lit("[A-Za-z]+")))
+    numbers = _parts(value, "[0-9]+")
+
+    def written(new_day: Column) -> Column:
+        day_first = F.when(value.rlike("^[0-9]"), F.date_format(new_day, "d MMMM yyyy"))
+        return day_first.otherwise(F.date_format(new_day, "MMMM d, yyyy"))
+
+    return _moved_day(_day_of(numbers[1], month.cast("string"), numbers[0]), cipher, written)
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _YEAR = r"(?:19|20)\d\d"
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_HEX_GROUP = r"(?::\p{XDigit}{1,4})"
 _KEY_PREFIX = r"AKIA|ASIA|gh[opsu]_|xox[abp]-|sk_live_"
 _ASSIGNMENT = r"""["']? {0,3}[:=] {0,3}["']?"""
 
@@ -221,12 +246,20 @@ FORMATS = (
         _social_security_number,
     ),
     Format("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
+    # Public and link-local addresses. The first group, which says so, stays.
+    Format(
+        "ipv6_address",
+        r"(?:[23]\p{XDigit}{3}|(?i:fe80))"
+        rf"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})",
+        _keeping(".{4}", _hex_digits),
+    ),
     Format("mac_address", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}", _hex_digits),
     Format(
         "date",
         rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d|\d\d?(?:\.\d\d?\.|/\d\d?/|-\d\d-){_YEAR}",
         _date,
     ),
+    Format("date", rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) {_YEAR}", _date_in_words),
     Format(
         "access_key",
         rf"(?:{_KEY_PREFIX})[A-Za-z\d][A-Za-z\d-]{{15,255}}+",
@@ -254,7 +287,7 @@ def pseudonymize(
     """Replace the personal data in `text`, and add `n_replaced` and the sorted `kinds` found.
 
     `inverse` with the same secret gives the original values back. Look-alikes that fail their
-    validation stay, as does all other text. Only a date whose day or month has a single digit
+    validation stay, as does all other text. Only a date with a month's name or a single digit
     changes its length. The key is part of the query plan, so guard plans and event logs like it.
 
     A null text stays null and an empty one empty, both with nothing found. Long texts are
