@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from panelcast.llm.decontamination import as_test_items, find_leaks
 from panelcast.llm.frames import store
 from panelcast.llm.inputs import pseudonym_secret, read_table
-from panelcast.llm.jobs import packing_layout
 from panelcast.llm.near_duplicates import drop_near_duplicates
+from panelcast.llm.packing import cut_pieces, pack_pieces
 from panelcast.llm.pseudonyms import pseudonymize
 from panelcast.llm.quality_rules import apply_cascade, plan_cascade
+from panelcast.llm.tokenizer import ByteTokenizer
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -52,8 +53,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its sequence and offset; a null text is one end token."""
-    return packing_layout(docs)
+    """Give every piece of every document its sequence and offset; a null text is one end token.
+
+    The pieces carry their token `ids`, so `assemble_sequences` needs nothing but this result.
+    """
+    pieces = cut_pieces(docs, ByteTokenizer(spark))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES: list[tuple[str, Stage]] = [
