@@ -93,13 +93,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 1024 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Pack documents, and keep a checksum of each piece's token ids in place of the ids."""
-    pieces = cut_pieces(documents, ByteTokenizer(documents.sparkSession))
+    """The place of every piece of every document in sequences of 1024 tokens, and its checksum."""
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), ByteTokenizer(spark))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -57,6 +58,9 @@ def test_every_stage_takes_effect(spark, frame, tables, plain_encoding):
     assert replaced.n_chars == len(replaced.text) == len(texts[5]) + 2
     n_tokens = sum(row.length for row in outputs["packing"] if row.doc_id == 5)
     assert n_tokens == len(plain_encoding(replaced.text)) + 1
+    pieces = sorted((row.piece, row.ids) for row in outputs["packing"] if row.doc_id == 5)
+    ids = np.frombuffer(b"".join(ids for _, ids in pieces), "<u4")
+    assert ids.tolist() == [*plain_encoding(replaced.text).ids, 2]
 
 
 def test_rough_rows_keep_their_clashing_columns(spark, rough, tables):
