@@ -72,12 +72,12 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
         ends = np.stack([pc.index_in(column, nodes).to_numpy() for column in batch.columns])
-        roots = _smallest_connected(ends, len(nodes))
+        roots = smallest_connected(ends, len(nodes))
         moved = roots != np.arange(len(nodes))
         yield pa.record_batch([nodes.filter(moved), nodes.take(roots[moved])], schema=batch.schema)
 
 
-def _smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+def smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
     """Hook the larger root of every link to the smaller and shorten paths, until none differ."""
     roots = np.arange(n_nodes)
     while ends.size:

@@ -13,7 +13,6 @@ from panelcast.functions.aggregates import rows_digest
 from panelcast.session import concurrently, tune
 from panelcast.sources.files import Folder
 from panelcast.sources.schemas import DOUBLE, QUARTERLY_MEASURES, SCHEMAS, SchemaError
-from panelcast.sources.scratch import with_known_size
 from panelcast.sources.tables import Table
 
 
@@ -40,10 +39,8 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if isinstance(source := self._source(name), Table):
-                table = source.read()
-            else:
-                table = with_known_size(self.spark.read.parquet(source))
+            source = self._source(name)
+            table = source.read() if isinstance(source, Table) else self.spark.read.parquet(source)
             columns = checked_columns(name, table.schema)
             self._opened[name] = table if columns == table.columns else table.select(columns)
         return self._opened[name]

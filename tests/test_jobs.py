@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from panelcast.cli import all_jobs
 from panelcast.plans.preparation.jobs import station_channel_facts
 from panelcast.plans.statements import Statements
-from panelcast.sources.scratch import SMALL_TABLE_SETTING
 from tests.comparing import assert_same_rows, regular_folder, run_sql
 from tests.rows import plan_of
 
@@ -30,8 +29,7 @@ UNSCALABLE = re.compile(
 def comparisons(spark, rough_dir, request):
     """Starts the selected comparisons side by side, since one small job leaves most cores idle.
 
-    The rough tables are planned with all shuffles, as large ones are, and every plan that a job
-    writes or returns is looked at.
+    Every plan that a job writes or returns is looked at.
     """
     written, start_writer = defaultdict(list), DataFrameWriter.__init__
 
@@ -41,13 +39,11 @@ def comparisons(spark, rough_dir, request):
 
     def compare(session, name, folder):
         session.conf.set("spark.sql.session.timeZone", "UTC")
-        if folder == rough_dir:
-            session.conf.set(SMALL_TABLE_SETTING, "0")
         expected = run_sql(STATEMENTS[name], folder)
         assert len(expected) > 0
         assert_same_rows(result := JOBS[name](session, folder), expected)
         plans = map(plan_of, [*written.pop(session, []), result])
-        assert folder != rough_dir or not UNSCALABLE.findall("\n".join(plans))
+        assert not UNSCALABLE.findall("\n".join(plans))
 
     folders = {"regular_dir": regular_folder(), "rough_dir": rough_dir}
     tests = (test for test in request.session.items if "comparisons" in test.fixturenames)

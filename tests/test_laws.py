@@ -49,7 +49,7 @@ def test_the_report_depends_on_neither_file_layout_nor_join_strategy(spark, inpu
 
 
 def test_the_report_is_the_same_on_the_paths_that_large_tables_take(
-    spark, rough_dir, with_shuffles, monkeypatch
+    spark, rough_dir, monkeypatch
 ):
     monkeypatch.setattr(donors, "nearest_neighbours", partial(nearest_neighbours, node_rows=2))
     for module in (growth, imputation, projection, nation):

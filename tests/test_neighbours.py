@@ -38,7 +38,7 @@ def points(frame):
 
 
 @pytest.fixture
-def search(points, with_shuffles):
+def search(points):
     def run(targets, donors, k, **options):
         found = nearest_neighbours(points(targets), points(donors), k, **options)
         return by_key(found, "id level", "distance neighbour")

@@ -13,7 +13,7 @@ from panelcast.sources.schemas import SchemaError
 from panelcast.sources.tables import CsvTable, Table
 from tests.comparing import assert_same_rows
 from tests.rough_tables import AWKWARD_TEXTS
-from tests.rows import by_key, plan_of
+from tests.rows import by_key
 
 
 def test_a_write_replaces_the_table_and_may_read_it(spark, tmp_path):
@@ -56,14 +56,10 @@ def test_an_update_reaches_blank_partitions_and_drops_emptied_ones(spark, frame,
     assert by_key(table.read(), "month", "value") == {"": 2}
 
 
-def test_only_a_small_table_is_grouped_without_a_shuffle(spark):
-    def is_shuffled(n_rows):
-        stored = scratch.materialize(spark.range(n_rows).select(F.xxhash64("id")), "numbers")
-        return "Exchange" in plan_of(stored.distinct())
-
-    assert not is_shuffled(10) and is_shuffled(100_000)
-    with session_settings(spark, {scratch.SMALL_TABLE_SETTING: "0"}):
-        assert is_shuffled(10)
+def test_a_table_of_small_files_is_still_read_by_several_tasks(spark):
+    constant = spark.range(1_000_000, numPartitions=4).select(F.lit(1))
+    stored = scratch.materialize(constant, "ones")
+    assert stored.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_a_table_that_was_never_written_cannot_be_read(spark, tmp_path):
