@@ -48,6 +48,16 @@ def in_tables(
         yield pa.Table.from_batches(held)
 
 
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Rows in tables of up to about `size` bytes of `text`, however they were batched."""
+
+    def measure(batch: pa.RecordBatch) -> int:
+        return batch.nbytes + _ROW_OVERHEAD_BYTES * len(batch)
+
+    parts = (batch[part] for batch in batches for part in text_slices(batch["text"], size // 8))
+    return in_tables(parts, size, measure)
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     taken = {name.lower() for name in rows.columns}
     while stem.lower() in taken:
@@ -98,6 +108,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def join_in_lanes(rows: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
+    """Add to each row the one summary of its `key`, which is not null and may hold most rows.
+
+    The rows of a key are dealt into lanes by all their values, and its summary is copied to just
+    the lanes in use. So a rare key costs one copy, and a hot one is spread over all tasks.
+    `rows` is read twice and should be stored.
+    """
+    lane = unused_name(rows, unused_name(summaries, "lane"))
+    dealt = rows.withColumn(lane, F.pmod(F.xxhash64(*rows), F.lit(shuffle_partitions(rows))))
+    copies = dealt.select(key, lane).distinct().join(summaries, key)
+    return dealt.join(copies, [key, lane]).drop(lane)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to a scratch table in the shared folder and go on from there."""
     return store_at(new_folder(rows.sparkSession, label), rows)

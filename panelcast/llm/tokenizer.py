@@ -1,7 +1,8 @@
-"""Byte-level BPE tokenizers, read from the JSON files of the `tokenizers` library."""
+"""Tokenizers for tasks: byte-level BPE from a `tokenizers` file, and SentencePiece models."""
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
@@ -9,17 +10,22 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+DEFAULT_PIECE_FILE = "piece_bpe_32k.model"
 
 # How a byte-level pre-tokenizer splits text.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PLAIN_SPLIT = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
 # The pattern engine of tiktoken runs out of stack on about a million blanks in a row.
 _LONG_BLANK = 100_000
+# How SentencePiece spells a space.
+_PIECE_SPACE = "\u2581"
 
 
 class ByteTokenizer:
@@ -53,18 +59,61 @@ class ByteTokenizer:
         )
         self._engine = spark.sparkContext.broadcast(engine)
         self._source = spark.sparkContext.broadcast(source)
+        self._special = frozenset(special)
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts, end to end, and how many each text has."""
-        encoded = [self._encode_one(text) for text in texts]
-        lengths = np.array([len(ids) for ids in encoded], np.int64)
-        return np.concatenate([np.empty(0, np.uint32), *encoded]), lengths
+        return _end_to_end([self._encode_one(text, self._special) for text in texts])
 
-    def _encode_one(self, text: str) -> np.ndarray:
+    def encode_spaced(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `encode` for a space and each text, in which special tokens are plain text."""
+        return _end_to_end([self._encode_one(f" {text}", frozenset()) for text in texts])
+
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        return pa.array(self._engine.value.decode_tokens_bytes(range(len(self.token_bytes))))
+
+    def _encode_one(self, text: str, special: frozenset[str]) -> np.ndarray:
         if len(text) >= _LONG_BLANK and re.search(rf"(?<!\s)\s{{{_LONG_BLANK}}}", text):
             slow = Tokenizer.from_str(self._source.value)
+            slow.encode_special_tokens = not special
             return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self._engine.value.encode_to_numpy(text, allowed_special="all")
+        engine = self._engine.value
+        return engine.encode_to_numpy(text, allowed_special=special, disallowed_special=())
+
+
+class PieceTokenizer:
+    """A SentencePiece model that puts a space in front of each text by itself.
+
+    `path` defaults to `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | Path | None = None) -> None:
+        path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_FILE))
+        self._model = spark.sparkContext.broadcast(path.read_bytes())
+
+    @functools.cached_property
+    def _engine(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._model.value)
+
+    def encode_spaced(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a space and each whole text, end to end, and how many each text has."""
+        return _end_to_end([self._engine.encode_as_numpy(text).astype(np.uint32) for text in texts])
+
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for."""
+        return pa.array(map(self._spelling, range(self._engine.vocab_size())), pa.binary())
+
+    def _spelling(self, piece_id: int) -> bytes:
+        piece = self._engine.id_to_piece(piece_id)
+        if self._engine.is_byte(piece_id):
+            return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
+        return piece.replace(_PIECE_SPACE, " ").encode()
+
+
+def _end_to_end(encoded: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.array([len(ids) for ids in encoded], np.int64)
+    return np.concatenate([np.empty(0, np.uint32), *encoded]), lengths
 
 
 def _byte_alphabet() -> dict[int, int]:
