@@ -1,7 +1,7 @@
 """Each operator, with its production settings, applied to a folder of Parquet tables.
 
-The tables are `documents` (doc_id, text), `pages` (page_id, url, html), `benchmark` (item_id,
-text) and `labels` (doc_id, quality, toxic), which covers some of the documents.
+The tables are `documents` (doc_id, text, lang, source), `pages` (page_id, url, html), `benchmark`
+(item_id, text) and `labels` (doc_id, quality, toxic), which covers some of the documents.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import quality_rules
+from panelcast.llm.alignment import align_corpus
 from panelcast.llm.decontamination import as_test_items, find_leaks
+from panelcast.llm.divergence import count_terms, distinctive_terms, source_distances
 from panelcast.llm.extraction import extract_main_text, train_block_labeller
 from panelcast.llm.frames import bounded_sample, store
 from panelcast.llm.inputs import pseudonym_secret, read_table
@@ -19,8 +21,9 @@ from panelcast.llm.near_duplicates import duplicate_groups
 from panelcast.llm.packing import cut_pieces, pack_pieces
 from panelcast.llm.pseudonyms import pseudonymize
 from panelcast.llm.quality_classifier import score_quality, text_features, train_quality_model
+from panelcast.llm.simhash import fingerprint_groups
 from panelcast.llm.token_counts import count_tokens
-from panelcast.llm.tokenizer import ByteTokenizer
+from panelcast.llm.tokenizer import ByteTokenizer, PieceTokenizer
 from panelcast.llm.toxicity import SEED_WORDS, score_toxicity, train_chain, with_seed_categories
 
 LABELLED_SAMPLE = 20_000
@@ -119,6 +122,35 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens line up under two tokenizers, with a digest of the alignment."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    documents = read_table(spark, data_dir, "documents")
+    aligned = align_corpus(documents, ByteTokenizer(spark), PieceTokenizer(spark), keep=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hexadecimal, its group of near duplicates and if it is kept."""
+    groups = fingerprint_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of a language, its distance to each other one and its ten telling terms."""
+    matrix = count_terms(read_table(spark, data_dir, "documents"))
+
+    def as_part(rows: DataFrame, part: str, item: str) -> DataFrame:
+        labels = F.lit(part).alias("part"), F.col(item).alias("item")
+        return rows.select("lang", "source", *labels, "value", "rank")
+
+    pairs = as_part(source_distances(matrix), "pair", "other")
+    return pairs.union(as_part(distinctive_terms(matrix), "term", "term"))
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 

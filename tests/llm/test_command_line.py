@@ -5,7 +5,7 @@ from panelcast.sources.tables import Table
 
 
 def test_each_operator_has_a_job_that_the_command_line_can_run(spark, documents, tmp_path):
-    assert len(cli.all_jobs([llm])) == 10 and not cli.all_jobs([llm]).keys() & cli.all_jobs().keys()
+    assert len(cli.all_jobs([llm])) == 13 and not cli.all_jobs([llm]).keys() & cli.all_jobs().keys()
     documents(["far too short"]).write.parquet(str(tmp_path / "documents.parquet"))
     command = f"quality_verdicts --data-dir {tmp_path} --result {tmp_path}/verdicts"
     cli.run(spark, **vars(cli.build_parser([llm]).parse_args(command.split())))
