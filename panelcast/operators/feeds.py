@@ -19,6 +19,7 @@ from panelcast.operators.facilities import ADDRESSED_NAME, geography
 from panelcast.operators.joins import join_on
 from panelcast.operators.markets import SUBSTANCE, in_markets
 from panelcast.operators.reshape import stack
+from panelcast.sources.buckets import Buckets
 from panelcast.sources.schemas import FACT_COLUMNS, MEASURES, PERIOD, PLACE
 from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
@@ -125,11 +126,14 @@ def coded_facts(
     return as_facts(placed.join(products, "prodid"), market_defs, study)
 
 
-def combine_facts(sources: Sequence[DataFrame], study: Study = STUDY) -> DataFrame:
+def combine_facts(
+    sources: Sequence[DataFrame], study: Study = STUDY, buckets: Buckets | None = None
+) -> DataFrame:
     """Sum the facts of several feeds per facility, month, market and pack.
 
     Packs are recoded by the city that their own line names. Only then does a facility get a
-    single place: the first that is known, by source, line_no and district.
+    single place: the first that is known, by source, line_no and district. With `buckets`, the
+    shuffle for the sums is the one that storing them needs anyway.
     """
     ranked = stack(source.withColumn("source", F.lit(rank)) for rank, source in enumerate(sources))
     lines = materialize(
@@ -143,8 +147,9 @@ def combine_facts(sources: Sequence[DataFrame], study: Study = STUDY) -> DataFra
         .groupBy("facility")
         .agg(*first_known(*PLACE, order=F.struct("source", "line_no", "district")))
     )
-    sums = lines.groupBy("facility", *PERIOD, "market", "packid").agg(*totals(*MEASURES))
-    return join_on(sums, places, ["facility"]).select(FACT_COLUMNS)
+    dealt = buckets.deal(lines) if buckets else lines
+    sums = dealt.groupBy("facility", *PERIOD, "market", "packid").agg(*totals(*MEASURES))
+    return sums.join(places, "facility").select(FACT_COLUMNS)
 
 
 def station_facts(feed: DataFrame, market_defs: DataFrame, study: Study = STUDY) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from panelcast import codebook
+from panelcast.sources.buckets import Buckets
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.tables import Outputs
 from panelcast.study import Study
@@ -35,6 +36,7 @@ class Stages:
         reads: Sequence[str],
         build: Callable[[], DataFrame],
         partition_by: str | None = None,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """The next stage as read back from its table; `build` is called only if it is stale."""
         basis = repr((self._upstream, name, self.inputs.fingerprint(*reads)))
@@ -43,7 +45,8 @@ class Stages:
         earlier = table.manifest()
         is_current = earlier is not None and earlier.note.get("fingerprint") == fingerprint
         if not is_current:
-            table.write(build(), partition_by, note={"fingerprint": fingerprint}, count_rows=True)
+            note = {"fingerprint": fingerprint}
+            table.write(build(), partition_by, note, count_rows=True, buckets=buckets)
 
         finished = table.manifest()
         log.info("%s %s: %d rows", "reused" if is_current else "built", name, finished.note["rows"])

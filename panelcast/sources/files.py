@@ -21,6 +21,11 @@ class Folder:
         """The absolute path with its scheme, which other libraries can open too."""
         return self._fs.makeQualified(self._make_path(self.path)).toUri().toASCIIString()
 
+    @property
+    def absolute(self) -> str:
+        """The absolute path with its scheme, unescaped, as SQL statements take it."""
+        return self._fs.makeQualified(self._make_path(self.path)).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._make_path(self / name))
 

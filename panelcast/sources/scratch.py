@@ -17,6 +17,7 @@ from panelcast.sources.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_NAME = f"panelcast-{uuid.uuid4().hex}"
+_CATALOG_PREFIX = _RUN_NAME.replace("-", "_")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,8 +66,15 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         run_folder.remove(name)
 
 
+def new_catalog_name() -> str:
+    """A name for an external table of the session's catalog that nothing else uses."""
+    return f"{_CATALOG_PREFIX}_{uuid.uuid4().hex}"
+
+
 def discard_scratch(spark: SparkSession) -> None:
-    """Remove all scratch tables of this process; DataFrames that read them stop working."""
+    """Remove this process's scratch tables and catalog names; DataFrames on them stop working."""
+    for table in spark.sql(f"SHOW TABLES LIKE '{_CATALOG_PREFIX}*'").collect():
+        spark.sql(f"DROP TABLE {table.tableName}")
     _RunFolder(spark).remove()
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.sources.buckets import Buckets
 from panelcast.sources.files import Folder
 from panelcast.sources.scratch import new_folder
 
@@ -36,13 +37,20 @@ _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Manifest:
-    """A finished version: its schema, the folder of each partition, and the writer's note."""
+    """A finished version: its schema, each partition's folder, the writer's note and its layout."""
 
     version: str
     schema: dict[str, Any]
     folders: dict[str, str]
     note: dict[str, Any]
     partition_by: str | None = None
+    buckets: Buckets | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> Manifest:
+        fields = json.loads(text)
+        buckets = fields.pop("buckets", None)
+        return cls(**fields, buckets=buckets and Buckets(*buckets))
 
 
 class Table:
@@ -56,22 +64,38 @@ class Table:
     def manifest(self) -> Manifest | None:
         """The newest finished version, or None if no write has finished."""
         for version in reversed(self._versions()):
-            if self._folder.has(name := f"{version}/{_MANIFEST}"):
-                return Manifest(**json.loads(self._folder.read_text(name)))
+            if self._folder.has(f"{version}/{_MANIFEST}"):
+                return self.manifest_of(version)
         return None
 
+    def manifest_of(self, version: str) -> Manifest:
+        return Manifest.parse(self._folder.read_text(f"{version}/{_MANIFEST}"))
+
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The current rows, or only those with the given values in the partition column."""
         if (manifest := self.manifest()) is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        wanted = manifest.folders.keys() if partitions is None else _partition_names(partitions)
-        folders = [folder for value, folder in manifest.folders.items() if value in wanted]
-        return self._open(StructType.fromJson(manifest.schema), folders)
+        wanted = manifest.folders if partitions is None else _partition_names(partitions)
+        return self._open(manifest, wanted)
+
+    def changes(self, earlier: Manifest | None, later: Manifest) -> DataFrame:
+        """What turns one version into another: rows with `sign` 1 come and those with -1 go.
+
+        Only the partitions that were written in between are read. Without an earlier version,
+        all rows come.
+        """
+        before = earlier.folders if earlier else {}
+        rewritten = {value for value, _ in before.items() ^ later.folders.items()}
+        come = self._open(later, rewritten).withColumn("sign", F.lit(1))
+        if earlier is None:
+            return come
+        gone = self._open(earlier, rewritten).withColumn("sign", F.lit(-1))
+        return come.unionByName(gone, allowMissingColumns=True)
 
     def create_if_missing(self, schema: StructType) -> None:
         """Start an empty table, unless there is a finished one."""
         if self.manifest() is None:
-            self._publish(self._next_version(), schema, {}, {})
+            self._publish(Manifest(self._next_version(), schema.jsonValue(), {}, {}))
 
     def write(
         self,
@@ -79,12 +103,13 @@ class Table:
         partition_by: str | None = None,
         note: Mapping[str, Any] | None = None,
         count_rows: bool = False,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """Replace the table and return it as read back. `count_rows` adds `rows` to the note."""
-        version, folders = self._write_version(rows, partition_by)
-        stored = self._open(rows.schema, folders.values())
+        written = self._write_version(rows, partition_by, buckets)
+        stored = self._open(written, written.folders)
         counted = {"rows": stored.count()} if count_rows else {}
-        self._publish(version, rows.schema, folders, {**(note or {}), **counted}, partition_by)
+        self._publish(replace(written, note={**(note or {}), **counted}))
         return stored
 
     def replace_partitions(
@@ -96,13 +121,13 @@ class Table:
     ) -> None:
         """Replace the partitions that occur in `rows` or `also`; other files stay in use."""
         earlier, replaced = self.manifest(), _partition_names(also)
-        version, folders = self._write_version(rows, partition_by)
+        written = self._write_version(rows, partition_by, earlier and earlier.buckets)
         kept = {
             value: folder
             for value, folder in (earlier.folders.items() if earlier else ())
             if value not in replaced
         }
-        self._publish(version, rows.schema, {**kept, **folders}, dict(note or {}), partition_by)
+        self._publish(replace(written, folders={**kept, **written.folders}, note=dict(note or {})))
 
     def update(
         self,
@@ -115,12 +140,13 @@ class Table:
 
         A table that is not yet partitioned by that column is changed as a whole, once.
         """
-        is_partitioned = self.manifest().partition_by == partition_by
+        earlier = self.manifest()
+        is_partitioned = earlier.partition_by == partition_by
         rows = clustered_by(change(self.read(partitions if is_partitioned else None)), partition_by)
         if is_partitioned:
             self.replace_partitions(rows, partition_by, note, also=partitions)
         else:
-            self.write(rows, partition_by, note)
+            self.write(rows, partition_by, note, buckets=earlier.buckets)
 
     def locations(self) -> list[str]:
         """The paths of the folders that hold the current rows."""
@@ -149,34 +175,38 @@ class Table:
         return f"v{latest + 1:08}"
 
     def _write_version(
-        self, rows: DataFrame, partition_by: str | None
-    ) -> tuple[str, dict[str, str]]:
+        self, rows: DataFrame, partition_by: str | None, buckets: Buckets | None
+    ) -> Manifest:
         version = self._next_version()
+        arranged = buckets.deal(rows) if buckets else rows
         if partition_by is None:
-            self._save(rows.write, self._folder / version)
-            return version, {_WHOLE_TABLE: version}
-        # Folders are named after a copy of the column, so each file is complete in itself.
-        copy = f"by_{partition_by}"
-        writer = rows.withColumn(copy, F.col(partition_by)).write.partitionBy(copy)
-        self._save(writer, self._folder / version)
-        names = self._folder.entries(version)
-        return version, {unquote(name.partition("=")[2]): f"{version}/{name}" for name in names}
-
-    def _publish(
-        self,
-        version: str,
-        schema: StructType,
-        folders: dict[str, str],
-        note: dict[str, Any],
-        partition_by: str | None = None,
-    ) -> None:
-        manifest = Manifest(version, schema.jsonValue(), folders, note, partition_by)
-        self._folder.create_text(f"{version}/{_MANIFEST}", json.dumps(asdict(manifest)))
+            writer = arranged.write
+        else:
+            # Folders are named after a copy of the column, so each file is complete in itself.
+            copy = f"by_{partition_by}"
+            writer = arranged.withColumn(copy, F.col(partition_by)).write.partitionBy(copy)
+        if buckets:
+            buckets.save(self.spark, writer, f"{self._folder.absolute}/{version}")
+        else:
+            self._save(writer, self._folder / version)
+        folders = self._partition_folders(version) if partition_by else {_WHOLE_TABLE: version}
+        return Manifest(version, rows.schema.jsonValue(), folders, {}, partition_by, buckets)
 
-    def _open(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
-        if paths := [self._folder / name for name in folders]:
-            return self._load(self.spark.read.schema(schema), paths)
-        return self.spark.createDataFrame([], schema).limit(0)
+    def _partition_folders(self, version: str) -> dict[str, str]:
+        names = self._folder.entries(version)
+        return {unquote(name.partition("=")[2]): f"{version}/{name}" for name in names}
+
+    def _publish(self, manifest: Manifest) -> None:
+        self._folder.create_text(f"{manifest.version}/{_MANIFEST}", json.dumps(asdict(manifest)))
+
+    def _open(self, manifest: Manifest, partitions: Container[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        folders = [folder for value, folder in manifest.folders.items() if value in partitions]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        if manifest.buckets:
+            return manifest.buckets.open(self.spark, schema, self._folder.absolute, folders)
+        return self._load(self.spark.read.schema(schema), [self._folder / name for name in folders])
 
 
 class CsvTable(Table):
