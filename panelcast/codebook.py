@@ -20,6 +20,10 @@ CITY_FEED = "city"
 STATION_FEEDS = ("main", "venous")
 STATION_MARK = "服务站"
 
+# What tells two lines apart besides their sale. The vendor of the named feed sometimes resends a
+# line with another price, so there the price does not count.
+DEDUPE_COLUMNS = {"named": (), "city": ("price",), "station": ("price",)}
+
 # Suffixes of place names, and the placeholder that feeds write for the capital's city.
 PROVINCE_SUFFIX = "省"
 CITY_SUFFIX = "市"
@@ -155,9 +159,10 @@ AWARD_CITIES = {
 }
 
 # Name of the tender on each award sheet. Nationally, the second sheet only extends the first.
-TENDER_LABELS = {1: "4+7", 2: "扩围", 3: "第二批", 4: "第三批"}
-NATIONAL_TENDER_LABELS = {**TENDER_LABELS, 2: "4+7"}
-FOCUS_TENDER_BY_ROUTE = {"口服固体长效": "第二批", "口服固体": "第三批"}
+TENDER_LABELS = {"1": "4+7", "2": "扩围", "3": "第二批", "4": "第三批"}
+NATIONAL_TENDER_LABELS = {"2": "4+7"}
+# Molecules whose tender follows from their route instead: molecule -> route -> tender.
+TENDERS_BY_ROUTE = {FOCUS_MOLECULE: {"口服固体长效": "第二批", "口服固体": "第三批"}}
 
 # ---- The client's delivery format
 
@@ -189,7 +194,7 @@ CATEGORY2_LABELS = {
     "SULPHONYLUREA": "SU",
 }
 # Second category in the venous market, by therapy class and route.
-VENOUS_CATEGORY2 = {("TCM", "口服固体"): "TCM Oral", ("TCM", "外用制剂"): "TCM Topical"}
+VENOUS_CATEGORY2 = {"TCM": {"口服固体": "TCM Oral", "外用制剂": "TCM Topical"}}
 # Markets in which a blank second category repeats the first.
 CATEGORY_FILL_MARKETS = (HYPERTENSION, VENOUS)
 

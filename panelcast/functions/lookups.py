@@ -37,3 +37,8 @@ def by_scope_and_member(
         for scope, groups in scopes.items()
         for member, label in by_member(groups).items()
     }
+
+
+def by_both_keys(scopes: Mapping[str, Mapping[str, Any]]) -> dict[tuple[str, str], Any]:
+    """Turn scope -> key -> value into (scope, key) -> value."""
+    return {(scope, key): value for scope, table in scopes.items() for key, value in table.items()}

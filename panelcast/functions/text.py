@@ -37,6 +37,6 @@ def city_name(city: Column) -> Column:
     return without(city, codebook.CITY_SUFFIX)
 
 
-def feed_city_name(city: Column, capital: str) -> Column:
-    """`city_name` for feeds, which write a placeholder for the capital."""
-    return F.when(city == codebook.CAPITAL_PLACEHOLDER, capital).otherwise(city_name(city))
+def feed_city_name(city: Column, meant: Column | str) -> Column:
+    """`city_name` for feeds, which write a placeholder for a city that is its own province."""
+    return F.when(city == codebook.CAPITAL_PLACEHOLDER, meant).otherwise(city_name(city))

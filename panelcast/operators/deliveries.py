@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelcast import codebook
 from panelcast.functions.aggregates import first_known, total, totals
-from panelcast.functions.lookups import lookup, relabel
+from panelcast.functions.lookups import by_both_keys, lookup, relabel
 from panelcast.functions.numeric import SETTLED_DECIMALS, half_even, to_decimals
 from panelcast.functions.packs import brand, pack_id
 from panelcast.functions.periods import rolling_year_name, year_of
@@ -114,19 +114,18 @@ def with_filled_names(rows: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def with_categories(rows: DataFrame, master: DataFrame) -> DataFrame:
+def with_categories(rows: DataFrame, master: DataFrame, study: Study = STUDY) -> DataFrame:
     """Add the client's category1 and category2, and the firm's local name, corp_cn."""
-    class2 = F.col("class2")
+    class2, codes = F.col("class2"), study.codes
     venous, diabetes = F.col("market") == codebook.VENOUS, F.col("market") == codebook.DIABETES
     category1 = (
         F.when(venous, class2)
-        .when(diabetes, codebook.DIABETES_CATEGORY)
-        .otherwise(relabel(codebook.CATEGORY1_LABELS, class2))
+        .when(diabetes, codes.diabetes_category)
+        .otherwise(relabel(codes.category1_labels, class2))
     )
     finer_class = F.when(diabetes, class2).otherwise(F.col("class3"))
-    category2 = F.when(venous, lookup(codebook.VENOUS_CATEGORY2, class2, F.col("route"))).otherwise(
-        relabel(codebook.CATEGORY2_LABELS, finer_class)
-    )
+    by_route = lookup(by_both_keys(codes.venous_category2), class2, F.col("route"))
+    category2 = F.when(venous, by_route).otherwise(relabel(codes.category2_labels, finer_class))
     firms = master.groupBy("corp").agg(*first_known("corp_cn"))
     return (
         with_standard_market(rows)
@@ -135,17 +134,17 @@ def with_categories(rows: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def with_tender_label(rows: DataFrame, awards: DataFrame) -> DataFrame:
+def with_tender_label(rows: DataFrame, awards: DataFrame, study: Study = STUDY) -> DataFrame:
     """Add `round_label`: the earliest procurement tender that covers the molecule in the city."""
     earliest = awards.groupBy("city", "molecule").agg(F.min("sheet").alias("sheet"))
-    sheet = F.col("sheet")
+    sheet, molecule, codes = F.col("sheet").cast("string"), F.col("molecule"), study.codes
+    national_labels = {**codes.tender_labels, **codes.national_tender_labels}
+    by_route = lookup(by_both_keys(codes.tenders_by_route), molecule, F.col("route"))
     label = (
-        F.when(
-            F.col("molecule") == codebook.FOCUS_MOLECULE,
-            lookup(codebook.FOCUS_TENDER_BY_ROUTE, F.col("route")),
-        )
-        .when(F.col("city") == codebook.NATIONAL, lookup(codebook.NATIONAL_TENDER_LABELS, sheet))
-        .otherwise(lookup(codebook.TENDER_LABELS, sheet))
+        F.when(molecule.isin(*codes.tenders_by_route), by_route)
+        .when(F.col("city") == codebook.NATIONAL, lookup(national_labels, sheet))
+        .otherwise(lookup(codes.tender_labels, sheet))
+        .cast("string")
     )
     joined = rows.join(earliest, ["city", "molecule"], "left")
     return joined.withColumn("round_label", label).drop("sheet")

@@ -24,20 +24,28 @@ from panelcast.sources.schemas import FACT_COLUMNS, MEASURES, PERIOD, PLACE
 from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
 
-# Standardised lines that agree in these columns are the same sale. The vendor of the named
-# feed sometimes resends a line with another price, so there the price does not count.
-NAMED_SALE = [*PERIOD, *ADDRESSED_NAME, *SUBSTANCE, "packid", *MEASURES]
-CITY_SALE = [*PERIOD, "hospital", *SUBSTANCE, "packid", "price", *MEASURES]
+# Standardised lines that agree in these columns, and in the study's further ones, are one sale.
+_SALES = {
+    "named": [*PERIOD, *ADDRESSED_NAME, *SUBSTANCE, "packid", *MEASURES],
+    "city": [*PERIOD, "hospital", *SUBSTANCE, "packid", *MEASURES],
+    "station": ["sale_month", "district", "hospital", *SUBSTANCE, "packid", "amount"],
+}
 CODED_SALE = ["sale_month", "facility", "packid", *MEASURES]
-STATION_SALE = ["sale_month", "district", "hospital", *SUBSTANCE, "packid", "price", "amount"]
+
+
+def sale_key(kind: str, study: Study = STUDY) -> list[str]:
+    """The columns that tell the sales of the named, city or station feed apart."""
+    return [*_SALES[kind], *study.dedupe_columns.get(kind, codebook.DEDUPE_COLUMNS[kind])]
 
 
 def standardized(lines: DataFrame, study: Study = STUDY) -> DataFrame:
     """Feed lines with bare place names and the added columns atc3, packid and units."""
+    province = province_name(F.col("province"))
+    unnamed_city = province if study.placeholder_follows_province else study.capital
     return lines.withColumns(
         {
-            "province": province_name(F.col("province")),
-            "city": feed_city_name(F.col("city"), study.capital),
+            "province": province,
+            "city": feed_city_name(F.col("city"), unnamed_city),
             "atc3": atc3_of(F.col("atc4")),
             "packid": pack_id(F.col("packcode")),
             "units": F.coalesce("volume", F.try_divide("amount", "price")),
@@ -79,7 +87,7 @@ def named_facts(
     feed: DataFrame, names: DataFrame, market_defs: DataFrame, study: Study = STUDY
 ) -> DataFrame:
     """One row per distinct sale of the named feed, facility and market."""
-    sales = first_lines(purchases(named_lines(feed), study), NAMED_SALE)
+    sales = first_lines(purchases(named_lines(feed), study), sale_key("named", study))
     return as_facts(with_facility(sales, names), market_defs, study, "line_no")
 
 
@@ -89,7 +97,7 @@ def city_facts(
     """Facts of the city feed. It has no districts, so each namesake in the city gets the sale."""
     lines = purchases(feed.where(F.col("feed") == codebook.CITY_FEED), study)
     in_city = (F.col("province") == study.paused_province) & (F.col("city") == study.paused_city)
-    sales = first_lines(lines, CITY_SALE).join(names.where(in_city), "hospital")
+    sales = first_lines(lines, sale_key("city", study)).join(names.where(in_city), "hospital")
     return as_facts(sales, market_defs, study, "line_no")
 
 
@@ -166,10 +174,10 @@ def station_facts(feed: DataFrame, market_defs: DataFrame, study: Study = STUDY)
         & F.col("hospital").contains(codebook.STATION_MARK)
     )
     capital = F.lit(study.capital)
-    sales = standardized(lines, study).select(STATION_SALE).distinct()
+    units = F.min_by(F.try_divide("amount", "price"), "line_no").alias("units")
+    sales = standardized(lines, study).groupBy(sale_key("station", study)).agg(units)
     return (
         in_markets(sales, market_defs)
-        .withColumn("units", F.try_divide("amount", "price"))
         .groupBy(
             F.lit(codebook.STATION_CHANNEL).alias("channel"),
             F.col("sale_month").cast("string").alias("sale_month"),

@@ -33,6 +33,11 @@ def join_on(
     return joined.drop(*twins.values())
 
 
+def per_replicate(rows: DataFrame, *key: str) -> list[str]:
+    """A key that also keeps replicates of the sample apart, if `rows` hold several together."""
+    return [*({"replicate"} & set(rows.columns)), *key]
+
+
 def with_mark(rows: DataFrame, members: DataFrame, name: str, mark: object = True) -> DataFrame:
     """Add a column that holds `mark` where a row's values occur in `members`, else null.
 

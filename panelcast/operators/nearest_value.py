@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import magnitude_bucket
+from panelcast.operators.joins import per_replicate
 
 
 def join_nearest(seekers: DataFrame, offers: DataFrame, group: str, value: str) -> DataFrame:
@@ -18,30 +19,30 @@ def join_nearest(seekers: DataFrame, offers: DataFrame, group: str, value: str)
     below and above it. To keep a large group out of a single task, the sort runs within buckets
     of similar magnitude, and a summary with one row per bucket bridges the bucket borders.
     """
-    offer = F.col("offer")
+    key, offer = per_replicate(seekers, group), F.col("offer")
     points = (
-        seekers.select(group, value, F.lit(None).cast("double").alias("offer"))
-        .unionByName(offers.select(group, value, F.col(value).alias("offer")))
-        .groupBy(group, value)
+        seekers.select(*key, value, F.lit(None).cast("double").alias("offer"))
+        .unionByName(offers.select(*key, value, F.col(value).alias("offer")))
+        .groupBy(*key, value)
         .agg(F.max(offer).alias("offer"))
         .withColumn("bucket", magnitude_bucket(F.col(value)))
     )
 
-    buckets = Window.partitionBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(*key).rowsBetween(Window.unboundedPreceding, -1)
     bridges = (
-        points.groupBy(group, "bucket")
+        points.groupBy(*key, "bucket")
         .agg(F.min(offer).alias("lowest"), F.max(offer).alias("highest"))
         .select(
-            group,
+            *key,
             "bucket",
             F.max("highest").over(buckets.orderBy("bucket")).alias("far_below"),
             F.min("lowest").over(buckets.orderBy(F.desc("bucket"))).alias("far_above"),
         )
     )
 
-    within = Window.partitionBy(group, "bucket").rowsBetween(Window.unboundedPreceding, 0)
-    flanked = points.join(bridges, [group, "bucket"]).select(
-        group,
+    within = Window.partitionBy(*key, "bucket").rowsBetween(Window.unboundedPreceding, 0)
+    flanked = points.join(bridges, [*key, "bucket"]).select(
+        *key,
         value,
         F.coalesce(F.max(offer).over(within.orderBy(value)), "far_below").alias("below"),
         F.coalesce(F.min(offer).over(within.orderBy(F.desc(value))), "far_above").alias("above"),
@@ -52,5 +53,5 @@ def join_nearest(seekers: DataFrame, offers: DataFrame, group: str, value: str)
         F.array_distinct(F.array("below", "above")),
         lambda side: F.abs(side - F.col(value)) == least_gap,
     )
-    nearest = flanked.select(group, value, F.explode(closest).alias("nearest"))
-    return seekers.join(nearest, [group, value])
+    nearest = flanked.select(*key, value, F.explode(closest).alias("nearest"))
+    return seekers.join(nearest, [*key, value])

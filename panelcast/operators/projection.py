@@ -6,13 +6,14 @@ in a single join, whose large result is final and needs no regrouping.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import sum_if, totals
-from panelcast.operators.joins import Recipients, join_on
+from panelcast.operators.joins import Recipients, join_on, per_replicate
 from panelcast.operators.nearest_value import join_nearest
 from panelcast.operators.universe import district_sizes, flagged_universe
 from panelcast.session import concurrently
@@ -41,18 +42,25 @@ class SampleProjection:
         return as_projection(self.observed, 1).unionByName(estimated)
 
     def pack_counts(self) -> DataFrame:
-        """Per district with any `sales`, its number of distinct markets and packs, `n_packs`.
+        """Per district with any `sales`, its number of distinct markets and packs, `n_packs`."""
+        in_pool = (F.count("pool_amount") > 0).alias("in_pool")
+        sold = self.observed.groupBy(*PLACE, "market", "packid").agg(in_pool)
+        return count_packs(sold, self.factors.table)
 
-        A district has the packs of its pool, which are counted once per pool, and any others
-        that it was observed to sell.
-        """
-        pack, members = ["market", "packid"], self.factors.table.drop("factor")
-        sold = self.observed.groupBy(*PLACE, *pack).agg(F.count("pool_amount").alias("in_pool"))
-        pooled = sold.where(F.col("in_pool") > 0).select(*_as_pool(), *pack)
-        borrowed = members.join(pooled.groupBy(POOL).count(), POOL).select(*PLACE, "count")
-        own = sold.join(members, PLACE, "left").join(pooled, [*POOL, *pack], "left_anti")
-        counts = borrowed.union(own.select(*PLACE, F.lit(1)))
-        return counts.groupBy(PLACE).agg(F.sum("count").alias("n_packs"))
+
+def count_packs(sold: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each district's `n_packs`, from the packs `sold` there and whether they are `in_pool`.
+
+    A district has the packs of its pool, which are counted once per pool, and any others that it
+    was observed to sell.
+    """
+    scope, pack = per_replicate(sold), ["market", "packid"]
+    district, pool, members = [*scope, *PLACE], [*scope, *POOL], factors.drop("factor")
+    pooled = sold.where("in_pool").select(*scope, *_as_pool(), *pack)
+    borrowed = members.join(pooled.groupBy(pool).count(), pool).select(*district, "count")
+    own = sold.join(members, district, "left").join(pooled, [*pool, *pack], "left_anti")
+    counts = borrowed.union(own.select(*district, F.lit(1)))
+    return counts.groupBy(district).agg(F.sum("count").alias("n_packs"))
 
 
 def _as_pool() -> list[Column]:
@@ -66,13 +74,13 @@ def match_sampled_districts(districts: DataFrame) -> DataFrame:
     ties go to the first city by name, then to the larger size, then to the first district.
     """
     is_sampled = F.col("n_sampled") > 0
-    sampled = districts.where(is_sampled)
-    best_of_size = sampled.groupBy("province", F.col("mean_est").alias("nearest")).agg(
+    sampled, province = districts.where(is_sampled), per_replicate(districts, "province")
+    best_of_size = sampled.groupBy(*province, F.col("mean_est").alias("nearest")).agg(
         F.min(F.struct("city", -F.col("mean_est"), "district")).alias("match")
     )
     sized = join_nearest(districts.where(~is_sampled), sampled, "province", "mean_est")
     borrowing = (
-        join_on(sized, best_of_size, ["province", "nearest"])
+        join_on(sized, best_of_size, [*province, "nearest"])
         .groupBy(districts.columns)
         .agg(
             F.min("match")["city"].alias("sample_city"),
@@ -91,7 +99,7 @@ def pools(matches: DataFrame, study: Study = STUDY) -> DataFrame:
     """
     stretch = F.col("total_est") / F.col("sampled_est")
     return (
-        matches.groupBy(POOL)
+        matches.groupBy(per_replicate(matches, *POOL))
         .agg(
             F.count("*").alias("n_districts"),
             F.sum("n_facilities").alias("n_facilities"),
@@ -115,42 +123,79 @@ def project_to_provinces(
     is ever made.
     """
     universe = materialize(flagged_universe(listing, sample), "universe")
+    # Among namesakes, coverage is judged pack by pack, so no pool is left out beforehand.
+    pooling = replace(study, full_coverage=math.inf) if study.pool_namesakes else study
 
     def match_districts() -> tuple[DataFrame, Recipients]:
         districts = district_sizes(universe)
-        return districts, _pool_factors(districts, study)
+        return districts, Recipients(pool_factors(districts, pooling), POOL)
 
     observed, (districts, factors) = concurrently(
         sample.sparkSession, lambda: _observed_sales(sample, universe), match_districts
     )
+    if study.pool_namesakes:
+        observed = _shared_by_namesakes(observed, pools(match_sampled_districts(districts)), study)
     return SampleProjection(districts, observed, factors)
 
 
-def _observed_sales(sample: DataFrame, universe: DataFrame) -> DataFrame:
-    """District sums of the sample; the pool_ measures leave out facilities of unknown size."""
+def _shared_by_namesakes(observed: DataFrame, sizes: DataFrame, study: Study) -> DataFrame:
+    """Give all pools of one district name that sold an item the same sales per unit of size.
+
+    The item is not projected if those pools, taken together, are nearly all sampled.
+    """
+    counts, namesakes = ["n_facilities", "n_sampled", "sampled_est"], ["district", *ITEM]
+    sized = observed.join(sizes.select(*POOL, *counts).toDF(*PLACE, *counts), PLACE, "left")
+    is_pooled = F.col("pool_amount").isNotNull()
+    ratios = (
+        sized.where(is_pooled)
+        .groupBy(namesakes)
+        .agg(
+            (F.sum("n_sampled") / F.sum("n_facilities")).alias("coverage"),
+            F.array(*(F.sum(f"pool_{name}") / F.sum("sampled_est") for name in MEASURES)),
+        )
+        .toDF(*namesakes, "coverage", "ratios")
+        .where(F.col("coverage") < study.full_coverage)
+    )
+    shared = {
+        f"pool_{name}": F.when(is_pooled, F.col("sampled_est") * F.col("ratios")[place])
+        for place, name in enumerate(MEASURES)
+    }
+    rows = join_on(sized, ratios, namesakes, "left").withColumns(shared)
+    return materialize(rows.select(observed.columns), "district-sales")
+
+
+def sales_at_home(sample: DataFrame, universe: DataFrame) -> DataFrame:
+    """The sales with a pack, each where the universe has its facility.
+
+    Those of a facility that it lacks stay where they are, and are not `in_pool`.
+    """
     sampled = universe.where(F.col("flag_sample") == 1)
     homes = sampled.select("facility", *(F.col(name).alias(f"home_{name}") for name in PLACE))
-    in_universe = F.col("home_district").isNotNull()
-    sums = (
+    places = {name: F.coalesce(f"home_{name}", name) for name in PLACE}
+    return (
         sample.where(F.col("packid").isNotNull())
         .join(homes, "facility", "left")
-        .groupBy(*ITEM, *(F.coalesce(f"home_{name}", name).alias(name) for name in PLACE))
-        .agg(
-            *totals(*MEASURES),
-            *(sum_if(in_universe, name).alias(f"pool_{name}") for name in MEASURES),
-        )
+        .withColumns({**places, "in_pool": F.col("home_district").isNotNull()})
+        .select(*sample.columns, "in_pool")
     )
+
+
+def _observed_sales(sample: DataFrame, universe: DataFrame) -> DataFrame:
+    """District sums of the sample; the pool_ measures leave out facilities of unknown size."""
+    pooled = (sum_if(F.col("in_pool"), name).alias(f"pool_{name}") for name in MEASURES)
+    sums = sales_at_home(sample, universe).groupBy(*ITEM, *PLACE).agg(*totals(*MEASURES), *pooled)
     return materialize(sums, "district-sales")
 
 
-def _pool_factors(districts: DataFrame, study: Study) -> Recipients:
+def pool_factors(districts: DataFrame, study: Study) -> DataFrame:
     """Per district to estimate, the size of its unsampled facilities over its pool's sample."""
+    pool = per_replicate(districts, *POOL)
     matches = materialize(match_sampled_districts(districts), "district-matches")
-    projected = pools(matches, study).where("projected").select(*POOL, "sampled_est")
+    projected = pools(matches, study).where("projected").select(*pool, "sampled_est")
     factor = (F.col("unsampled_est") / F.col("sampled_est")).alias("factor")
     incomplete = matches.where(F.col("n_sampled") < F.col("n_facilities")).drop("sampled_est")
-    factors = join_on(incomplete, projected, POOL).select(*POOL, "city", "district", factor)
-    return Recipients(materialize(factors, "pool-factors"), POOL)
+    factors = join_on(incomplete, projected, pool).select(*pool, "city", "district", factor)
+    return materialize(factors, "pool-factors")
 
 
 def as_projection(rows: DataFrame, flag_sample: int, factor: Column | float = 1.0) -> DataFrame:

@@ -120,20 +120,21 @@ def undelivered_definitions(
     )
 
 
-def unbought_shares(market_defs: DataFrame, audit: DataFrame) -> DataFrame:
+def unbought_shares(market_defs: DataFrame, audit: DataFrame, study: Study = STUDY) -> DataFrame:
     """The sales of products whose data was not bought, by kind of drug, molecule and route.
 
     Routes come from the forms of the audit's packs: of the same molecule for western drugs, of
     the same product for herbal ones. A product counts once in each route that it has.
     """
-    kinds, kind = list(codebook.FORM_ROUTES), F.col("drug_kind")
+    kinds, kind = list(study.codes.form_routes), F.col("drug_kind")
     is_herbal = kind == codebook.HERBAL
     form = F.btrim(before_first_digit(F.col("pack_desc")), F.lit(" \t"))
+    route = lookup(by_scope_and_member(study.codes.form_routes), kind, form).cast("string")
     key = ["drug_kind", *SUBSTANCE, "product"]
     routes = (
         audit.withColumn("drug_kind", F.explode(F.lit(kinds)))
         .withColumn("product", F.when(is_herbal, F.col("product")))
-        .select(*key, lookup(by_scope_and_member(codebook.FORM_ROUTES), kind, form).alias("route"))
+        .select(*key, route.alias("route"))
         .distinct()
     )
     candidates = market_defs.where(F.col("market").isNull() & kind.isin(kinds)).withColumn(

@@ -9,7 +9,7 @@ from panelcast import codebook
 from panelcast.functions.aggregates import first_known, total_if
 from panelcast.functions.text import city_name, province_name
 from panelcast.operators.facilities import panel_places
-from panelcast.operators.joins import join_on
+from panelcast.operators.joins import join_on, per_replicate
 from panelcast.sources.schemas import PLACE
 from panelcast.sources.scratch import materialize
 
@@ -34,27 +34,27 @@ def flagged_universe(listing: DataFrame, sample: DataFrame) -> DataFrame:
     A sampled facility lies where its facts say. The listing only fills a blank city or district.
     """
     sampled = panel_places(sample).select("facility", F.struct(*PLACE).alias("reported"))
+    return placed_facilities(sized_facilities(listing).join(sampled, "facility", "left"))
+
+
+def placed_facilities(sized: DataFrame) -> DataFrame:
+    """The `flagged_universe` from `sized_facilities`, of which sampled ones `reported` a place."""
     is_sampled = F.col("reported").isNotNull()
     province = F.when(is_sampled, F.col("reported.province")).otherwise(F.col("province"))
-    return (
-        sized_facilities(listing)
-        .join(sampled, "facility", "left")
-        .select(
-            "facility",
-            province.alias("province"),
-            F.coalesce("reported.city", "city").alias("city"),
-            F.coalesce("reported.district", "district").alias("district"),
-            "est",
-            is_sampled.cast("int").alias("flag_sample"),
-        )
-        .dropna(subset=PLACE)
-    )
+    return sized.select(
+        *per_replicate(sized, "facility"),
+        province.alias("province"),
+        F.coalesce("reported.city", "city").alias("city"),
+        F.coalesce("reported.district", "district").alias("district"),
+        "est",
+        is_sampled.cast("int").alias("flag_sample"),
+    ).dropna(subset=PLACE)
 
 
 def district_sizes(universe: DataFrame) -> DataFrame:
     """Facility counts and sizes per district. Stored, since matching compares the sums exactly."""
     is_sampled = F.col("flag_sample") == 1
-    sizes = universe.groupBy(PLACE).agg(
+    sizes = universe.groupBy(per_replicate(universe, *PLACE)).agg(
         F.count("*").alias("n_facilities"),
         F.count_if(is_sampled).alias("n_sampled"),
         F.sum("est").alias("est"),

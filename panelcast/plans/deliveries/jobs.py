@@ -49,14 +49,14 @@ def fill_delivery_names(
 
 
 def merge_delivery_categories(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
 ) -> DataFrame:
     """Map the class labels of delivered rows to the client's categories and add firm names.
 
     Stores and returns `categorized_deliveries`.
     """
     inputs = Inputs(spark, data_dir)
-    rows = deliveries.with_categories(inputs["deliveries"], inputs["pack_master"])
+    rows = deliveries.with_categories(inputs["deliveries"], inputs["pack_master"], study)
     labels = ["packcode", "market", "category1", "category2", "corp", "corp_cn"]
     categorized = rows.select(*_PLACED_ROW, *labels, "amount", "units")
     return Outputs(spark, out_dir)["categorized_deliveries"].write(categorized)
@@ -71,7 +71,7 @@ def label_award_rounds(
     """
     inputs = Inputs(spark, data_dir)
     awards = stored_awards(inputs, study)
-    labelled = deliveries.with_tender_label(inputs["deliveries"], awards).select(
+    labelled = deliveries.with_tender_label(inputs["deliveries"], awards, study).select(
         *_ROW, "city", "period_label", "packcode", "molecule", "route", "round_label", "amount"
     )
     return Outputs(spark, out_dir)["labelled_deliveries"].write(labelled)
@@ -116,8 +116,8 @@ def client_delivery(
         .transform(deliveries.identified)
         .transform(deliveries.with_filled_names, master)
         .transform(deliveries.adjusted, awards)
-        .transform(deliveries.with_categories, master)
-        .transform(deliveries.with_tender_label, awards)
+        .transform(deliveries.with_categories, master, study)
+        .transform(deliveries.with_tender_label, awards, study)
         .transform(deliveries.in_client_terms)
         .orderBy("period_type", *deliveries.CLIENT_ORDER)
         .select(*headers)

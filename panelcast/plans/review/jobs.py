@@ -110,12 +110,12 @@ def missing_market_definitions(
 
 
 def unbought_market_share(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
 ) -> DataFrame:
     """Size the part of a market whose data was not bought, by molecule and route.
 
     Stores and returns `unbought_shares`.
     """
     inputs = Inputs(spark, data_dir)
-    shares = reviews.unbought_shares(inputs["market_defs"], inputs["pack_audit"])
+    shares = reviews.unbought_shares(inputs["market_defs"], inputs["pack_audit"], study)
     return Outputs(spark, out_dir)["unbought_shares"].write(shares)

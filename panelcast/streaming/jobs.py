@@ -48,7 +48,7 @@ def update_feed_facts(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     names = _stored_names(inputs)
     lines = feeds.named_lines(feed_stream(spark, landing_dir, files_per_batch))
-    sales = feeds.purchases(lines, study).select(feeds.NAMED_SALE)
+    sales = feeds.purchases(lines, study).select(feeds.sale_key("named", study))
 
     def facts_of(rows: DataFrame) -> DataFrame:
         facts = feeds.as_facts(feeds.with_facility(rows, names), inputs["market_defs"], study)

@@ -10,8 +10,11 @@ from panelcast import codebook
 from panelcast.functions.periods import Months
 
 WEIGHT_SCHEMES = ("sequential", "proportional")
+# The columns of a feed line that are no part of its sale.
+LINE_DETAILS = ("price", "volume", "atc4", "packcode", "feed", "landed_at")
 
 _Members = Mapping[str, Sequence[str]]
+_Labels = Mapping[str, str]
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,15 @@ class Codes:
     class3_by_atc3: _Members = field(default_factory=codebook.CLASS3_BY_ATC3.copy)
     class3_by_atc4: _Members = field(default_factory=codebook.CLASS3_BY_ATC4.copy)
 
+    form_routes: Mapping[str, _Members] = field(default_factory=codebook.FORM_ROUTES.copy)
+    diabetes_category: str = codebook.DIABETES_CATEGORY
+    category1_labels: _Labels = field(default_factory=codebook.CATEGORY1_LABELS.copy)
+    category2_labels: _Labels = field(default_factory=codebook.CATEGORY2_LABELS.copy)
+    venous_category2: Mapping[str, _Labels] = field(default_factory=codebook.VENOUS_CATEGORY2.copy)
+    tender_labels: _Labels = field(default_factory=codebook.TENDER_LABELS.copy)
+    national_tender_labels: _Labels = field(default_factory=codebook.NATIONAL_TENDER_LABELS.copy)
+    tenders_by_route: Mapping[str, _Labels] = field(default_factory=codebook.TENDERS_BY_ROUTE.copy)
+
 
 @dataclass(frozen=True)
 class Study:
@@ -72,6 +84,15 @@ class Study:
     # The province that backtests treat as if it had fallen silent.
     backtest_province: str = "樾原"
 
+    # Feeds. Per kind of feed, the further columns in which two lines must agree to be one sale.
+    dedupe_columns: _Members = field(default_factory=codebook.DEDUPE_COLUMNS.copy)
+    # The placeholder for a city means the capital, or with this the line's own province.
+    placeholder_follows_province: bool = False
+    # A misspelt name may be so many edits from a registered one.
+    name_edits: int = 2
+    # Units are miscounted if their price is over this many times too high or too low.
+    unit_error_factor: float = 5.0
+
     # Donors. The exact search takes more than linear time; with tens of millions of panel
     # facilities, the approximate one may be the only affordable choice.
     donor_count: int = 3
@@ -92,6 +113,16 @@ class Study:
     # Projection: a pool with this share of its facilities sampled counts as fully observed.
     full_coverage: float = 0.8
     slope_quantile: float = 0.9
+    # Calibration: a tier is thin if another of its province has over so many times its sample.
+    thin_tier_ratio: int = 10
+    # Standard errors come from leaving out, in turn, each of so many groups of facilities.
+    jackknife_folds: int = 20
+
+    # Two habits of hand-made reports, which distort figures but are needed to reproduce them:
+    # sampled districts of one name share their ratios, wherever they lie, and a pack's report row
+    # stands once for every tender that it won in the city.
+    pool_namesakes: bool = False
+    row_per_award: bool = False
 
     codes: Codes = Codes()
 
@@ -102,6 +133,12 @@ class Study:
             raise ValueError("the reporting period must lie within the history")
         if self.donor_count < 1:
             raise ValueError("donor_count must be at least 1")
+        if not 2 <= self.jackknife_folds <= 63:
+            raise ValueError("jackknife_folds must be from 2 to 63")
+        for kind, columns in self.dedupe_columns.items():
+            if kind not in codebook.DEDUPE_COLUMNS or not set(columns) <= set(LINE_DETAILS):
+                kinds = tuple(codebook.DEDUPE_COLUMNS)
+                raise ValueError(f"dedupe_columns must give some of {LINE_DETAILS} for {kinds}")
 
     def place(self, name: str) -> str:
         """The place that an entry of a list means, which may name it by its role."""

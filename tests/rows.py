@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import DataFrame
 
 from panelcast import Months
@@ -67,6 +68,16 @@ def delivered(row_no: int, delivery_id: int = 1, **others: object) -> dict[str,
     }
 
 
+def sized(facility, size, province="P", city="C", district="D"):
+    """A row of facility_universe."""
+    place = {"province": province, "city": city, "district": district}
+    return {"facility": facility, "drug_income": float(size), **place}
+
+
+def approx(expected: dict) -> dict:
+    return {key: pytest.approx(value) for key, value in expected.items()}
+
+
 def partition_versions(table: Table) -> dict[str, int]:
     """For each partition of a table, the number of the write that its files come from."""
     return {value: int(folder[1:9]) for value, folder in table.manifest().folders.items()}

@@ -15,36 +15,18 @@ from panelcast.plans.pricing.jobs import award_price_effect
 from panelcast.plans.projection.jobs import project_sample
 from panelcast.plans.quality.jobs import pack_code_recode
 from panelcast.plans.review import jobs as review
-from panelcast.sources.schemas import SCHEMAS
 from panelcast.sources.tables import Outputs
-from tests.rough_tables import write_table
-from tests.rows import by_key, delivered, fact, line
+from tests.rough_tables import write_tables
+from tests.rows import approx, by_key, delivered, fact, line, sized
 
 ORAL, SLOW_ORAL, INJECTED = "口服固体", "口服固体长效", "注射用药"
 
 
-def write_tables(folder, **tables) -> str:
-    """Write all input tables, numbering their rows; those that are not given are empty."""
-    for name in SCHEMAS:
-        rows = [{"row_no": number, **row} for number, row in enumerate(tables.get(name, []))]
-        write_table(folder, name, rows)
-    return str(folder)
-
-
 @pytest.fixture
 def run(spark, tmp_path):
     return lambda job, **tables: job(spark, write_tables(tmp_path, **tables))
 
 
-def sized(facility, size, province="P", city="C", district="D"):
-    place = {"province": province, "city": city, "district": district}
-    return {"facility": facility, "drug_income": float(size), **place}
-
-
-def approx(expected: dict) -> dict:
-    return {key: pytest.approx(value) for key, value in expected.items()}
-
-
 def test_each_facility_is_predicted_from_the_others_in_its_district(run):
     panel = [fact("A", "201901", 10), fact("B", "201905", 50), fact("idle", "201801", 1)]
     result = run(
