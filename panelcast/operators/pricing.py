@@ -21,7 +21,7 @@ from panelcast.study import STUDY, Study
 
 # The ladder goes through these scopes, trying in each first the quarter and then the year.
 SCOPES = (("province", "city"), ("province",), ())
-_SPANS = ("sale_quarter", "sale_year")
+SPANS = ("sale_quarter", "sale_year")
 
 CITY_SERIES = ["province", "city", "market", "packid"]
 OVERRIDE_KEY = ["channel", "city", "market", "molecule", "product", "packid"]
@@ -37,8 +37,8 @@ def price_levels(facts: DataFrame) -> DataFrame:
 
     Places that a level does not use are null; `price_level` tells them from unknown places.
     """
-    axes = [*SCOPES[0], *_SPANS]
-    levels = [[*scope, span] for scope in SCOPES for span in _SPANS]
+    axes = [*SCOPES[0], *SPANS]
+    levels = [[*scope, span] for scope in SCOPES for span in SPANS]
     used = F.concat_ws(" ", *(F.when(F.grouping(axis) == 0, axis) for axis in axes))
     number = lookup({" ".join(level): n for n, level in enumerate(levels, start=1)}, used)
     return (
@@ -46,7 +46,7 @@ def price_levels(facts: DataFrame) -> DataFrame:
         .agg(*totals(*MEASURES))
         .groupingSets([["packid", *level] for level in levels], "packid", *axes)
         .agg(number.alias("price_level"), mean_price().alias("price"), *totals(*MEASURES))
-        .withColumn("period_label", F.coalesce(*_SPANS))
+        .withColumn("period_label", F.coalesce(*SPANS))
         .select("price_level", "packid", "period_label", *SCOPES[0], *MEASURES, "price")
     )
 
@@ -60,7 +60,7 @@ class PriceLadder:
     """
 
     def __init__(self, facts: DataFrame) -> None:
-        scope = F.floor((F.col("price_level") - 1) / len(_SPANS)).alias("scope")
+        scope = F.floor((F.col("price_level") - 1) / len(SPANS)).alias("scope")
         year = year_of(F.col("period_label")).alias("sale_year")
         quote = F.struct("period_label", F.struct("price_level", "price"))
         quotes = (
@@ -83,7 +83,7 @@ class PriceLadder:
             offers = self._quotes.read([number]).select(*key, F.col("quotes").alias(names[number]))
             quoted = join_on(quoted, offers, key, "left")
 
-        best = F.coalesce(*(F.try_element_at(name, span) for name in names for span in _SPANS))
+        best = F.coalesce(*(F.try_element_at(name, span) for name in names for span in SPANS))
         return quoted.withColumns(
             {
                 "price_level": best["price_level"],

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 from urllib.parse import unquote
@@ -132,7 +132,7 @@ class Table:
     def update(
         self,
         partition_by: str,
-        partitions: Sequence[object],
+        partitions: Collection[object],
         change: Callable[[DataFrame], DataFrame],
         note: Mapping[str, Any] | None = None,
     ) -> None:
@@ -199,7 +199,7 @@ class Table:
     def _publish(self, manifest: Manifest) -> None:
         self._folder.create_text(f"{manifest.version}/{_MANIFEST}", json.dumps(asdict(manifest)))
 
-    def _open(self, manifest: Manifest, partitions: Container[str]) -> DataFrame:
+    def _open(self, manifest: Manifest, partitions: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
         folders = [folder for value, folder in manifest.folders.items() if value in partitions]
         if not folders:
