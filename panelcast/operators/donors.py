@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.lookups import lookup
 from panelcast.functions.numeric import to_decimals
 from panelcast.functions.periods import Months
+from panelcast.operators.neighbour_graph import approximate_neighbours
 from panelcast.operators.neighbours import nearest_neighbours
 from panelcast.sources.schemas import PLACE
 from panelcast.sources.scratch import materialize
@@ -110,7 +111,8 @@ def closest_donors(
     The named searches share their passes over the data. Only facilities that report in a
     search's months take part in it. Every month is divided by its standard deviation over the
     donors, so that all weigh the same; a month in which the donors do not differ is left out. A
-    donor never shares the target's value of `apart_by`. For `exact`, see `nearest_neighbours`.
+    donor never shares the target's value of `apart_by`. A search that is not `exact` goes through
+    a graph of neighbours, whose cost per target hardly grows with the donors.
     """
 
     def part_in(name: str, search: Search) -> Column:
@@ -135,7 +137,8 @@ def closest_donors(
 
     vector = F.zip_with("profile", lookup(scales, F.col("search")), lambda a, scale: a * scale)
     points = profiles.withColumn("vector", vector)
-    found = nearest_neighbours(points.where("is_target"), points.where("is_donor"), k, exact)
+    find = nearest_neighbours if exact else approximate_neighbours
+    found = find(points.where("is_target"), points.where("is_donor"), k)
     return found.toDF("search", "facility", "knn_level", "donor", "distance")
 
 

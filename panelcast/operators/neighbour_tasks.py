@@ -93,10 +93,10 @@ def split_evenly(points: np.ndarray, size: int) -> list[np.ndarray]:
     return parts
 
 
-def route(batches: Batches, nearest: int, reach: float = 0.0) -> Batches:
+def route(batches: Batches, nearest: int, whole_radius: bool) -> Batches:
     """Send each visitor of a node on to the children that may hold one of its neighbours.
 
-    Those are its `nearest` children, and all whose box lies within `reach` times its radius. A
+    Those are its `nearest` children, and with `whole_radius` all whose box lies within that. A
     child beyond the radius, or with donors of the visitor's own group only, is never among them.
     """
     for visit, visitors, radii, children in _visits(batches):
@@ -107,8 +107,7 @@ def route(batches: Batches, nearest: int, reach: float = 0.0) -> Batches:
             to_box, to_centre = _box_distances(points[part], low, high)
             allowed = (own[part, None] != theirs) & (to_box <= radii[part, None])
             ranks = np.where(allowed, to_box + to_centre, np.inf).argsort(axis=1).argsort(axis=1)
-            wanted = to_box <= reach * radii[part, None] if reach else False
-            goes[:, part] = (allowed & (wanted | (ranks < nearest))).T
+            goes[:, part] = (allowed & (whole_radius | (ranks < nearest))).T
         for child, chosen in zip(children.field("node").to_pylist(), goes):
             if chosen.any():
                 yield _visit_row(visit, child, visitors.filter(chosen), radii[chosen])
@@ -150,6 +149,54 @@ def search_cells(batches: Batches, k: int) -> Batches:
         yield pa.record_batch(found).filter(distances <= radii[rows])
 
 
+def compare_circles(batches: Batches) -> Batches:
+    """Rows (search, id, neighbour, distance, is_barred) that would improve a member's lists."""
+    for batch in batches:
+        members = batch["members"].flatten()
+        sizes = pc.list_value_length(batch["members"]).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        lengths = pc.list_value_length(members.field("vector")).to_numpy()[starts]
+        for size, length in set(zip(sizes, lengths)):
+            alike = np.flatnonzero((sizes == size) & (lengths == length))
+            for circles in (alike[part] for part in _slices(len(alike))):
+                seated = members.take((starts[circles, None] + np.arange(size)).ravel())
+                ours, theirs, distances, is_barred = _improvements(seated, size)
+                yield pa.record_batch(
+                    {
+                        "search": batch["search"].take(circles[ours // size]),
+                        "id": seated.field("id").take(ours),
+                        "neighbour": seated.field("id").take(theirs),
+                        "distance": distances,
+                        "is_barred": is_barred,
+                    }
+                )
+
+
+def _improvements(members: pa.StructArray, size: int) -> tuple[np.ndarray, ...]:
+    """In circles of one size, each member with the donors inside its radius, if either is new."""
+
+    def column(name: str) -> np.ndarray:
+        return members.field(name).to_numpy(zero_copy_only=False).reshape(-1, size, 1)
+
+    def row(name: str) -> np.ndarray:
+        return column(name).transpose(0, 2, 1)
+
+    vectors = matrix(members.field("vector"))
+    circles = vectors.reshape(-1, size, vectors.shape[1])
+    circles = circles - circles[:, :1]
+    squares = np.einsum("cmv,cmv->cm", circles, circles)
+    rough = squares[:, :, None] + squares[:, None, :] - 2 * circles @ circles.transpose(0, 2, 1)
+
+    own, others = _group_numbers(members, members)
+    is_barred = own.reshape(-1, size, 1) == others.reshape(-1, 1, size)
+    radii = np.where(is_barred, column("barred_radius"), column("radius"))
+    # A list that is not yet full has no radius, and no comparison with that is true.
+    wanted = ~(rough >= radii**2) & row("is_donor") & (column("is_new") | row("is_new"))
+    circle, ours, theirs = np.nonzero(wanted)
+    ours, theirs = circle * size + ours, circle * size + theirs
+    return ours, theirs, np.linalg.norm(vectors[ours] - vectors[theirs], axis=1), is_barred[wanted]
+
+
 def closest(
     targets: pa.StructArray, donors: pa.StructArray, k: int
 ) -> tuple[np.ndarray, pa.Array, np.ndarray]:

@@ -11,9 +11,11 @@ and one bounded node at a time.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from functools import partial
+from itertools import chain, repeat
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import neighbour_tasks as tasks
@@ -22,14 +24,14 @@ from panelcast.sources.scratch import materialize
 # Nodes hold about the square root of the donors, up to this many. Beyond, the tree grows deeper.
 MAX_NODE_ROWS = 2_048
 _CELLS_PER_BATCH = 8
-# The share of its radius within which an approximate search looks for boxes.
-_APPROXIMATE_REACH = 0.5
+# How many children a look at the nearby cells follows, from the lowest level up; above, one.
+_NEARBY_CHILDREN = (3, 2)
 _POINT = ["id", "vector", "group"]
 _BOX = ["node", "low", "high", "group"]
 
 
 def nearest_neighbours(
-    targets: DataFrame, donors: DataFrame, k: int, exact: bool = True, node_rows: int | None = None
+    targets: DataFrame, donors: DataFrame, k: int, node_rows: int | None = None
 ) -> DataFrame:
     """Rows (search, id, level, neighbour, distance): each target's k nearest donors, or all.
 
@@ -37,18 +39,25 @@ def nearest_neighbours(
     `group`, and should be cheap to read again. Rows of different searches never meet, so several
     searches can share one pass. A donor never serves its own group; a null group bars nobody.
     Euclidean distances that agree to nine decimals tie, and the smaller id wins.
-
-    A search that is not `exact` skips the boxes in the outer half of the radius. In many
-    dimensions a donor is hardly ever as close as its box, so little is lost.
     """
-    visits = DonorTree(targets, donors, k, node_rows).visits(exact)
+    visits = DonorTree(targets, donors, k, node_rows).visits()
+    candidates = visits.mapInArrow(partial(tasks.search_cells, k=k), candidate_layout(donors))
+    return best_candidates(candidates, k)
+
+
+def candidate_layout(donors: DataFrame) -> str:
     id_type = donors.schema["id"].dataType.simpleString()
-    layout = f"search string, id {id_type}, neighbour {id_type}, distance double"
-    by_distance = Window.partitionBy("search", "id").orderBy(
-        F.rint(F.col("distance") * 10.0**tasks.TIE_DECIMALS), "neighbour"
-    )
-    level = F.row_number().over(by_distance).alias("level")
-    candidates = visits.mapInArrow(partial(tasks.search_cells, k=k), layout)
+    return f"search string, id {id_type}, neighbour {id_type}, distance double"
+
+
+def level_within(*key: str) -> Column:
+    """Numbers candidates from 1 by rising distance, and those that tie by their ids."""
+    distance = F.rint(F.col("distance") * 10.0**tasks.TIE_DECIMALS)
+    return F.row_number().over(Window.partitionBy(*key).orderBy(distance, "neighbour"))
+
+
+def best_candidates(candidates: DataFrame, k: int) -> DataFrame:
+    level = level_within("search", "id").alias("level")
     ranked = candidates.select("search", "id", level, "neighbour", "distance")
     return ranked.where(F.col("level") <= k)
 
@@ -57,7 +66,12 @@ class DonorTree:
     """`levels` are tables (search, node, members), from the roots down to the cells of donors."""
 
     def __init__(
-        self, targets: DataFrame, donors: DataFrame, k: int, node_rows: int | None = None
+        self,
+        targets: DataFrame,
+        donors: DataFrame,
+        k: int,
+        node_rows: int | None = None,
+        max_node_rows: int = MAX_NODE_ROWS,
     ) -> None:
         is_target = F.col("is_target")
         extent = F.array_max(F.transform("vector", lambda value: F.abs(value))) * F.size("vector")
@@ -66,7 +80,7 @@ class DonorTree:
             .agg(F.count_if(is_target), F.count_if(~is_target), F.max(extent))
             .first()
         )
-        node_rows = max(node_rows or min(math.isqrt(n_donors) + 1, MAX_NODE_ROWS), 2)
+        node_rows = max(node_rows or min(math.isqrt(n_donors) + 1, max_node_rows), 2)
         batch_rows = min(_CELLS_PER_BATCH * node_rows, MAX_NODE_ROWS)
 
         def curve(vectors):
@@ -95,22 +109,31 @@ class DonorTree:
         partitions = int(donors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._tasks = max(min(math.ceil(n_targets / batch_rows), partitions), 1)
 
-    def visits(self, exact: bool = True) -> DataFrame:
+    def visits(self) -> DataFrame:
         """One row per cell and batch: the cell's `members` and the `visitors` that must see it."""
         layout = self._batches.schema.toNullable()
-        nearest = self._walk(self._batches.repartition(self._tasks, "batch"), nearest=self._k)
+        nearest = self._walk(self._batches.repartition(self._tasks, "batch"), repeat(self._k))
         ranged = (
             nearest.mapInArrow(partial(tasks.sound_cells, k=self._k), layout)
             .repartition(self._tasks, "batch")
             .groupBy("batch")
             .applyInArrow(tasks.radii_from_soundings(self._k), layout)
         )
-        return self._walk(ranged, nearest=self._k, reach=1.0 if exact else _APPROXIMATE_REACH)
-
-    def _walk(self, batches: DataFrame, **rule: float) -> DataFrame:
-        for level in self.levels[:-1]:
+        return self._walk(ranged, repeat(self._k), whole_radius=True)
+
+    def nearby_cells(self) -> DataFrame:
+        """Like `visits`, but to a handful of cells for each target, however deep the tree."""
+        batches = self._batches.repartition(self._tasks, "batch")
+        return self._walk(batches, chain(_NEARBY_CHILDREN, repeat(1)))
+
+    def _walk(
+        self, batches: DataFrame, widths: Iterable[int], whole_radius: bool = False
+    ) -> DataFrame:
+        """Go down to the cells. `widths` are the numbers of nearest children, from the cells up."""
+        for level, width in reversed(list(zip(self.levels[-2::-1], widths))):
+            route = partial(tasks.route, nearest=width, whole_radius=whole_radius)
             visits = batches.join(level, ["search", "node"])
-            batches = visits.mapInArrow(partial(tasks.route, **rule), batches.schema.toNullable())
+            batches = visits.mapInArrow(route, batches.schema.toNullable())
         return batches.join(self.levels[-1], ["search", "node"])
 
 

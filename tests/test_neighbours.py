@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators import neighbours
+from panelcast.operators.neighbour_graph import LIST_LENGTH, NeighbourGraph, approximate_neighbours
 from panelcast.operators.neighbours import DonorTree, nearest_neighbours
 from panelcast.plans.imputation.jobs import approximate_nearest_donors, nearest_donors
 from panelcast.session import session_settings
@@ -39,8 +40,8 @@ def points(frame):
 
 @pytest.fixture
 def search(points):
-    def run(targets, donors, k, **options):
-        found = nearest_neighbours(points(targets), points(donors), k, **options)
+    def run(targets, donors, k, find=nearest_neighbours, **options):
+        found = find(points(targets), points(donors), k, **options)
         return by_key(found, "id level", "distance neighbour")
 
     return run
@@ -76,7 +77,7 @@ def test_a_group_far_from_all_others_still_finds_donors_outside_itself(search):
 
 def test_targets_get_all_donors_if_there_are_fewer_than_k(search):
     points = profiles(100, seed=5, groups=["a"]) + profiles(2, seed=6, groups=["b"])
-    found = search(points, points, 3, exact=False)
+    found = search(points, points, 3, approximate_neighbours)
     assert found.keys() == brute_force(points, points, 3).keys()
     assert search(points, [], 3) == {}
     assert search([], points, 3) == {}
@@ -84,12 +85,36 @@ def test_targets_get_all_donors_if_there_are_fewer_than_k(search):
 
 def test_an_approximate_search_finds_donors_that_are_nearly_as_close(search):
     points = profiles(2_000, seed=7, groups=["a", "b", "c", "d"])
-    found = search(points, points, 3, exact=False)
+    found = search(points, points, 3, approximate_neighbours)
     best = brute_force(points, points, 3)
     assert found.keys() == best.keys()
     assert np.mean([found[key][0] <= 1.1 * best[key][0] for key in best]) > 0.95
 
 
+def test_the_graph_serves_copies_a_remote_group_and_targets_that_are_no_donors(search):
+    donors = profiles(300, seed=11, groups=["a", "b", None])
+    donors += [(name, [x + 100 for x in row], "far") for name, row, _ in profiles(100, seed=12)]
+    targets = donors[250:] + [(f"copy-{n}", donors[7][1], "a") for n in range(200)]
+    found = search(targets, donors, 3, approximate_neighbours)
+    best = brute_force(targets, donors, 3)
+    assert found.keys() == best.keys()
+    assert np.mean([found[key][0] <= 1.1 * best[key][0] for key in best]) > 0.95
+
+
+def test_descent_improves_the_graph_within_circles_of_bounded_size(points):
+    rows = profiles(1_500, seed=13, groups=["a", "b"])
+    hub_seekers = [(f"copy-{n}", rows[0][1], "c") for n in range(700)]
+    graph = NeighbourGraph(points(hub_seekers), points(rows), LIST_LENGTH)
+
+    def mean_distance():
+        return graph.edges.where("NOT is_barred").agg(F.avg("distance")).first()[0]
+
+    assert graph.circles().agg(F.max(F.size("members"))).first()[0] < 7 * LIST_LENGTH
+    seeded = mean_distance()
+    # With two groups of donors, the first round can only acquaint a group with itself.
+    assert graph.improve() > 0 and graph.improve() > 0 and mean_distance() < seeded
+
+
 def test_searches_of_different_lengths_share_a_pass_but_no_donors(spark, points):
     long = profiles(120, seed=8)
     short = [(name, vector[:3], group) for name, vector, group in long]
@@ -115,8 +140,8 @@ def test_the_distances_per_target_grow_much_slower_than_the_donors(points):
 def test_the_jobs_search_several_cells_on_small_tables_too(spark, regular_dir, monkeypatch, job):
     trees = []
 
-    def recorded(*arguments):
-        trees.append(DonorTree(*arguments))
+    def recorded(*arguments, **options):
+        trees.append(DonorTree(*arguments, **options))
         return trees[-1]
 
     monkeypatch.setattr(neighbours, "DonorTree", recorded)
