@@ -15,10 +15,13 @@ from collections.abc import Hashable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import magnitude_bucket
+from panelcast.operators.joins import join_on
+from panelcast.operators.reshape import stack
+from panelcast.sources.scratch import materialize
 
 SPLITS_PER_PASS = 1_024
 
@@ -71,6 +74,45 @@ def exact_quantiles(
     }
 
 
+def group_medians(
+    rows: DataFrame, by: Sequence[str], value: str, splits: int = SPLITS_PER_PASS
+) -> DataFrame:
+    """The exact `median` of the finite values of each group, for any number and size of groups.
+
+    The histograms stay in Spark. Each of a group's two middle ranks is hunted through ever
+    narrower bins, until its bin holds a single value.
+    """
+    x, low, high, rank = map(F.col, ["value", "low", "high", "rank"])
+    finite = rows.where(F.abs(value) < math.inf)
+    values = materialize(finite.groupBy(*by, F.col(value).alias("value")).count(), "values")
+    extent = [
+        F.min(x).alias("low"),
+        F.max(x).alias("high"),
+        F.sum("count").alias("weight"),
+        F.count("*").alias("n_values"),
+    ]
+    middle = F.expr("array_distinct(array((weight - 1) DIV 2, weight DIV 2))")
+    hunts = values.groupBy(*by).agg(*extent).select("*", F.posexplode(middle).alias("hunt", "rank"))
+
+    share = F.rint((x - low) / (high - low) * splits)
+    part = F.when(F.col("n_values") <= splits, x).otherwise(share).alias("part")
+    through = F.sum("weight").over(Window.partitionBy(*by, "hunt").orderBy("part"))
+    found = []
+    while True:
+        hunts = materialize(hunts, "median-bins")
+        found.append(hunts.where(low == high).select(*by, low))
+        if (hunts := hunts.where(low < high)).isEmpty():
+            return stack(found).groupBy(*by).agg(F.avg(low).alias("median"))
+        hunts = (
+            join_on(values, hunts, by)
+            .where(x.between(low, high))
+            .groupBy(*by, "hunt", rank, part)
+            .agg(*extent)
+            .withColumn("rank", rank - (through - F.col("weight")))
+            .where((rank >= 0) & (rank < F.col("weight")))
+        )
+
+
 def _histograms(values: DataFrame, bin_key: Column) -> dict[Hashable, list[_Bin]]:
     """Per group, the bins in rising order. Rows with a null bin key are left out."""
     summary = (
