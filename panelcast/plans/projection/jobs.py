@@ -5,13 +5,24 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from panelcast.operators import feeds, imputation, nation, projection, universe
+from pyspark.sql import functions as F
+
+from panelcast.operators import (
+    calibration,
+    feeds,
+    imputation,
+    influence,
+    nation,
+    projection,
+    universe,
+)
 from panelcast.operators.pricing import PriceLadder, priced_projection
+from panelcast.operators.quality import DataQualityError
 from panelcast.plans.stages import Stages
 from panelcast.session import concurrently
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.schemas import PLACE
+from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import Outputs
 from panelcast.study import STUDY, Study
 
@@ -65,6 +76,68 @@ def project_nation(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
     return nation.project_to_nation(_provinces(inputs, study), inputs["city_list"], study)
 
 
+def calibrate_projection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
+    """Adjust the sampled facilities' weights to the universe's totals per province and tier.
+
+    Stores every target beside the total reached in `calibration_targets`, and the provinces
+    without a sample and the thin tiers in `uncalibrated_parts`. Raises if a target is missed. Else
+    it stores `calibrated_sales` and `calibrated_weights`, which it returns.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    flagged = materialize(sample_universe(spark, data_dir, study), "universe")
+    based = materialize(calibration.base_weights(flagged, inputs["city_list"], study), "weights")
+    weighted = calibration.raked(based.dropna(subset="tier"), calibration.MARGINS, "est")
+    report = calibration.margin_report(weighted, calibration.MARGINS, "est")
+    missed, _ = concurrently(
+        spark,
+        lambda: outputs["calibration_targets"].write(report).where(~F.col("met")).first(),
+        lambda: outputs["uncalibrated_parts"].write(calibration.uncalibrated_parts(based)),
+    )
+    if missed is not None:
+        raise DataQualityError(
+            f"no weights meet all targets: {missed.margin} {missed.label} reaches {missed.reached}"
+            f" of {missed.target}; see {outputs.path('calibration_targets')}"
+        )
+
+    sales = _sample(inputs, study).where(F.col("packid").isNotNull())
+    amounts = sales.groupBy("facility").agg(F.sum("amount").alias("amount"))
+    calibrated = (F.col("weight") * F.coalesce("amount", F.lit(0.0))).alias("calibrated_amount")
+    weights = outputs["calibrated_weights"].write(
+        weighted.where(F.col("flag_sample") == 1)
+        .join(amounts, "facility", "left")
+        .select("facility", *calibration.MARGINS, "est", "base_weight", "weight", calibrated)
+    )
+    outputs["calibrated_sales"].write(calibration.weighted_sales(sales, weights))
+    return weights
+
+
+def national_projection_error(
+    spark: SparkSession, data_dir: str, study: Study = STUDY
+) -> DataFrame:
+    """Give every projected national figure a standard error, by leaving out groups of facilities.
+
+    Each replicate has its own pools, district matches, covered cities and slope cap.
+    """
+    inputs = Inputs(spark, data_dir)
+    listing, cities = inputs["facility_universe"], inputs["city_list"]
+    return influence.jackknife_errors(_sample(inputs, study), listing, cities, study)
+
+
+def trace_projection_sources(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
+    """Trace projected national sales back to the panel, to show markets that hang on a few.
+
+    Stores and returns `projection_sources`.
+    """
+    inputs = Inputs(spark, data_dir)
+    listing, cities = inputs["facility_universe"], inputs["city_list"]
+    traced = influence.traced_sales(_sample(inputs, study), listing, cities, study)
+    return Outputs(spark, out_dir)["projection_sources"].write(traced)
+
+
 def project_and_price(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
 ) -> DataFrame:

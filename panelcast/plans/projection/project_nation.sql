@@ -1,28 +1,8 @@
-WITH projected AS MATERIALIZED ($project_sample),
-matches AS MATERIALIZED ($tier_matches),
-lent AS MATERIALIZED (
-    FROM (
-        SELECT * RENAME (province AS donor_province, city AS donor_city, district AS donor_district)
-        FROM projected
-    ) SEMI JOIN matches USING (donor_province, donor_city, donor_district)
-),
-weights AS (
-    SELECT donor_province, donor_city, donor_district,
-        count(DISTINCT (market, packid)) * (SELECT count(DISTINCT sale_month) FROM lent) AS weight
-    FROM lent
-    GROUP BY donor_province, donor_city, donor_district
-),
-repeated_slopes AS (
-    SELECT slope, unnest(range(weight))
-    FROM matches JOIN weights USING (donor_province, donor_city, donor_district)
-),
-uncovered AS (
-    SELECT *, least(slope, (SELECT quantile_cont(slope, 0.9) FROM repeated_slopes)) AS factor
-    FROM matches ANTI JOIN projected USING (city)
-)
+WITH projected AS MATERIALIZED ($project_sample)
 FROM projected
 UNION ALL
-SELECT sale_month, province, city, district, market, packid, 0,
+SELECT sale_month, m.province, m.city, m.district, market, packid, 0,
     sum(units * factor), sum(amount * factor)
-FROM uncovered JOIN lent USING (donor_province, donor_city, donor_district)
+FROM ($uncovered_matches) m JOIN projected p
+    ON p.province = donor_province AND p.city = donor_city AND p.district = donor_district
 GROUP BY ALL
