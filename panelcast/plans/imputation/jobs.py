@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import donors, growth, imputation
+from panelcast.operators import donors, gap_filling, growth, imputation
 from panelcast.session import concurrently
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.schemas import FACT_KEY
@@ -13,6 +15,8 @@ from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import Outputs
 from panelcast.study import STUDY, Study
 
+log = logging.getLogger(__name__)
+
 
 def facility_month_matrix(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Build each facility's zero-filled monthly sales profile, on which donors are compared."""
@@ -34,7 +38,7 @@ def nearest_donors(spark: SparkSession, data_dir: str, study: Study = STUDY) ->
 def approximate_nearest_donors(
     spark: SparkSession, data_dir: str, study: Study = STUDY
 ) -> DataFrame:
-    """Find close donors in other provinces for every facility, visiting only nearby cells."""
+    """Find close donors in other provinces for every facility, through a graph of neighbours."""
     panel = Inputs(spark, data_dir)["panel_facts"]
     placed = F.col("province").isNotNull()
     return donors.closest_donors(
@@ -133,3 +137,20 @@ def imputed_share(spark: SparkSession, data_dir: str, study: Study = STUDY) -> D
 def roll_forward_to_horizon(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """Carry every facility that stopped reporting forward to the end of the reporting period."""
     return imputation.stopped_facility_rows(Inputs(spark, data_dir)["panel_facts"], study)
+
+
+def fill_reporting_gaps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, study: Study = STUDY
+) -> DataFrame:
+    """Learn the panel's sales patterns and estimate every month that a facility did not report.
+
+    A tenth of the quarters is hidden from the model and estimated too. Stores and returns
+    `filled_months`, and stores the error on those quarters, beside that of facility means and of
+    nearest donors, in `filling_errors`.
+    """
+    panel, outputs = Inputs(spark, data_dir)["panel_facts"], Outputs(spark, out_dir)
+    histories = gap_filling.split_histories(panel, study)
+    filled = outputs["filled_months"].write(gap_filling.filled_months(histories, study))
+    errors = outputs["filling_errors"].write(gap_filling.held_out_errors(histories, filled, study))
+    log.info("held-out errors: %s", errors.first().asDict())
+    return filled
