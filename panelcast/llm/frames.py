@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from panelcast.sources.scratch import new_folder, stored_at
 
 SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 64
+_OVERSAMPLING = 4
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 TextFunction = Callable[[pa.Array], Mapping[str, Any]]
@@ -91,17 +94,24 @@ def with_text_fields(rows: DataFrame, text: str, function: TextFunction, fields:
     return with_fields(rows, text_struct(text, function, fields))
 
 
-def bounded_sample(rows: DataFrame, size: int, *keys: str) -> DataFrame:
-    """At most `size` distinct rows, those whose keys hash lowest, however rows are partitioned.
+def bounded_sample(rows: DataFrame, size: int, key: str, max_bytes: int | None = None) -> DataFrame:
+    """At most `size` distinct rows, those whose key hashes lowest, however rows are partitioned.
 
-    Copies count once, so a huge group of them cannot fill the sample. The cut-off is found on
-    the hashes alone, so only the chosen rows ever leave their tasks.
+    The keys of all but the last have at most `max_bytes` together. Copies count once, so a huge
+    group of them cannot fill the sample. The row count tells which hashes are low enough, so the
+    rows are read once, unless nearly all are copies, and few of them leave their tasks.
     """
-    draw = F.xxhash64(*keys)
-    lowest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(size)
-    cut_off = lowest.agg(F.max("draw")).first()[0]
-    chosen = rows.where(draw <= F.lit(cut_off)).distinct()
-    return chosen.orderBy(draw, F.xxhash64(*rows)).limit(size)
+    draw, share = F.xxhash64(key), _OVERSAMPLING * size / max(rows.count(), 1)
+    while True:
+        pool = store(rows.where(draw / 2.0**64 + 0.5 <= share).distinct(), "sample")
+        sizes = pool.select(draw.alias("draw"), F.octet_length(text_or_empty(key)))
+        lowest = sizes.orderBy("draw").limit(size).collect()
+        if len(lowest) == size or share >= 1:
+            break
+        share *= _OVERSAMPLING
+    if max_bytes is not None:
+        size = min(size, bisect_right(list(accumulate(row[1] for row in lowest)), max_bytes) + 1)
+    return pool.orderBy(draw, F.xxhash64(*pool)).limit(size)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -86,7 +86,10 @@ def plan_cascade(
 
 
 def order_rules(rules: Sequence[Rule], costs: np.ndarray, rejected: np.ndarray) -> list[Step]:
-    """The greedy order for a matrix that tells which sample document each rule rejects."""
+    """The greedy order for a matrix that tells which sample document each rule rejects.
+
+    Of rules with equal gains the cheaper goes first, and at equal costs the one listed first.
+    """
     steps, waiting = [], list(range(len(rules)))
     while waiting:
         shares = rejected.sum(axis=0) / max(len(rejected), 1)
