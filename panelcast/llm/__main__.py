@@ -1,4 +1,8 @@
+import warnings
+
 from panelcast import llm
 from panelcast.cli import main
+from panelcast.llm.inputs import PublicKeyWarning
 
+warnings.simplefilter("error", PublicKeyWarning)
 main(packages=[llm])

@@ -10,6 +10,10 @@ SECRET_SETTING = "spark.panelcast.pseudonym.secret"
 _TRIAL_SECRET = "for trial runs only"
 
 
+class PublicKeyWarning(UserWarning):
+    """Pseudonyms are being made with a key that anybody can know."""
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -18,5 +22,6 @@ def pseudonym_secret(spark: SparkSession) -> str:
     """The secret that the session's settings give. Without one, anybody can undo the pseudonyms."""
     if secret := spark.conf.get(SECRET_SETTING, None):
         return secret
-    warnings.warn(f"{SECRET_SETTING} is not set, so pseudonyms use a public key", stacklevel=2)
+    message = f"{SECRET_SETTING} is not set, so pseudonyms use a public key"
+    warnings.warn(message, PublicKeyWarning, stacklevel=2)
     return _TRIAL_SECRET

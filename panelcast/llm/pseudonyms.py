@@ -22,16 +22,22 @@ Cipher = Callable[[Column, Column], Column]
 """Permutes symbols, given their radices, under the key of one format."""
 
 
+def _whole(match: Column) -> Column:
+    return F.array(F.array(F.lit(1), F.length(match)))
+
+
 @dataclass(frozen=True)
 class Format:
-    """`replace` gives the pseudonym of a match of `pattern`, or null if it is no valid value.
+    """`replace` gives the pseudonym of a value, or null if it is not valid.
 
-    Formats with the same name share their key.
+    A match of `pattern` may take in its neighbours. `spans` then lists where in it a value may
+    lie, as (start, length) with the likeliest first. Formats with the same name share their key.
     """
 
     name: str
     pattern: str
     replace: Callable[[Column, Cipher], Column]
+    spans: Callable[[Column], Column] = _whole
 
 
 def _within(values: Column, ranges: Callable[[Column], Column], cipher: Cipher) -> Column:
@@ -64,13 +70,17 @@ def _with_parts(value: Column, pattern: str, parts: Column) -> Column:
     return F.array_join(pairs, "")
 
 
+def _character(code: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+
 def _characters(pattern: str, *alphabets: str) -> Callable[[Column, Cipher], Column]:
     """Permutes the characters that match, each within its alphabet, such as "az"."""
     ranges = _range_of(*(range(ord(first), ord(last) + 1) for first, last in sorted(alphabets)))
 
     def replace(value: Column, cipher: Cipher) -> Column:
         codes = _within(F.transform(_parts(value, pattern), lambda c: F.ascii(c)), ranges, cipher)
-        return _with_parts(value, pattern, F.transform(codes, lambda code: F.char(code)))
+        return _with_parts(value, pattern, F.transform(codes, _character))
 
     return replace
 
@@ -79,6 +89,15 @@ _digits = _characters("[0-9]", "09")
 _hex_digits = _characters("[0-9a-fA-F]", "09", "af", "AF")
 _letters_and_digits = _characters("[0-9a-zA-Z]", "09", "az", "AZ")
 
+# First and last letters of the alphabets of Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic,
+# Devanagari, Thai, Georgian, Japanese, Chinese and Korean.
+_ALPHABETS = (
+    *"09 AZ az ÀÖ ØÞ ßö øÿ Āž ΑΡ ΣΩ άώ ЀЯ аџ ԱՖ աֆ".split(),
+    *("\u05d0\u05ea", "\u0621\u063a", "\u0641\u064a"),
+    *"अह กฮ აჰ Ạỹ ぁん ァン 一龥 가힣".split(),
+)
+_any_script = _characters(f"[{''.join(map('-'.join, _ALPHABETS))}]", *_ALPHABETS)
+
 
 def _keeping(
     head: str, inner: Callable[[Column, Cipher], Column], tail: str = ""
@@ -112,6 +131,14 @@ def _card(value: Column, cipher: Cipher) -> Column:
     return F.when(_luhn_sum(value) % 10 == 0, let(body, with_check_digit))
 
 
+def _fours_of_groups(match: Column) -> Column:
+    """In a run of four-digit groups: every four that start like a card, then every further four."""
+    starts = F.sequence(F.lit(1), F.length(match) - 18, F.lit(5))
+    likely = F.filter(starts, lambda start: F.substr(match, start, F.lit(1)).between("3", "6"))
+    aligned = F.filter(starts, lambda start: start % 20 == 1)
+    return F.transform(F.array_union(likely, aligned), lambda start: F.array(start, F.lit(19)))
+
+
 def _iban_remainder(value: Column) -> Column:
     def append(rest: Column, character: Column) -> Column:
         return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
@@ -154,19 +181,32 @@ def _social_security_number(value: Column, cipher: Cipher) -> Column:
 # The days from 1900 to 2099 are 17 times 4297, so a day is exactly two symbols.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADICES = (17, 4297)
+# Each step of a walk ends it with a chance of at least 39 in 100.
+_LONGEST_WALK = 100
 _MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
 
 def _moved_day(day: Column, cipher: Cipher, written: Callable[[Column], Column]) -> Column:
-    """The day itself is permuted, so one day stays linked however it is written."""
+    """The day itself is permuted, so one day stays linked however it is written.
+
+    A day that could be taken for a month becomes another such day, and any other day does not, so
+    a date shows its order exactly if it did before. The cipher is repeated until that holds.
+    """
     epoch, base = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES[1]
 
+    def is_early(number: Column) -> Column:
+        return F.dayofmonth(F.date_add(epoch, number)) <= len(_MONTHS)
+
     def moved(number: Column) -> Column:
-        symbols = cipher(F.array(F.floor(number / base), number % base), F.lit(list(_DAY_RADICES)))
-        new_number = let(symbols, lambda new: new[0] * base + new[1])
-        return F.when(number.isNotNull(), let(F.date_add(epoch, new_number.cast("int")), written))
+        def step(now: Column, count: Column) -> Column:
+            symbols = cipher(F.array(F.floor(now / base), now % base), F.lit(list(_DAY_RADICES)))
+            onward = let(symbols, lambda new: new[0] * base + new[1]).cast("int")
+            return F.when((count == 1) | (is_early(now) != is_early(number)), onward).otherwise(now)
+
+        new_number = F.aggregate(F.sequence(F.lit(1), F.lit(_LONGEST_WALK)), number, step)
+        return F.when(number.isNotNull(), let(F.date_add(epoch, new_number), written))
 
     return let(F.datediff(day, epoch), moved)
 
@@ -178,20 +218,22 @@ def _day_of(*year_month_day: Column) -> Column:
 def _date(value: Column, cipher: Cipher) -> Column:
     """The orders are year-month-day, day.month.year and month/day/year.
 
-    A date such as 31/12/1980, which can only be day/month/year, is read that way and written as
-    month/day/year.
+    A date such as 31/12/1980, which can only be day/month/year, is read and written that way.
     """
     first, middle, last = (F.split(value, "[-./]")[index] for index in range(3))
     mark = F.regexp_substr(value, F.lit("[-./]"))
     year_first = F.length(first) == 4
-    day = F.when(year_first, _day_of(first, middle, last)).otherwise(
-        F.coalesce(F.when(mark != ".", _day_of(last, first, middle)), _day_of(last, middle, first))
+    day_first = (mark == ".") | (first.cast("int") > len(_MONTHS))
+    day = (
+        F.when(year_first, _day_of(first, middle, last))
+        .when(day_first, _day_of(last, middle, first))
+        .otherwise(_day_of(last, first, middle))
     )
 
     def written(new_day: Column) -> Column:
         text = (
             F.when(year_first, F.date_format(new_day, "yyyy MM dd"))
-            .when(mark == ".", F.date_format(new_day, "dd MM yyyy"))
+            .when(day_first, F.date_format(new_day, "dd MM yyyy"))
             .otherwise(F.date_format(new_day, "MM dd yyyy"))
         )
         return F.replace(text, F.lit(" "), mark)
@@ -217,22 +259,56 @@ _MONTH = f"(?:{'|'.join(_MONTHS)})"
 _HEX_GROUP = r"(?::\p{XDigit}{1,4})"
 _KEY_PREFIX = r"AKIA|ASIA|gh[opsu]_|xox[abp]-|sk_live_"
 _ASSIGNMENT = r"""["']? {0,3}[:=] {0,3}["']?"""
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_IN_MAILBOX = rf"[\p{{L}}\p{{M}}\w.%+\-&&[^{_UNSPACED}]]"
+# A whole run of such characters. In a script without spaces, a change of script starts it.
+_MAILBOX = rf"(?<!{_IN_MAILBOX}){_IN_MAILBOX}++|(?<![{_UNSPACED}])[{_UNSPACED}]++[\d._-]*+"
+
+# The countries whose account numbers have so many characters.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_LISTED_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in _IBAN_LENGTHS.items()
+)
 
 FORMATS = (
     Format(
         "email",
-        r"[\p{L}\d][\p{L}\w.%+-]{0,63}+@(?:[\p{L}\d-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-        _keeping("", _letters_and_digits, r"\.[A-Za-z]+"),
+        rf"(?:{_MAILBOX})@(?:[\p{{L}}\d.-](?<![.@]\.))+(?<!\.)\.[A-Za-z]{{2,}}+",
+        _keeping("", _any_script, r"\.[A-Za-z]+"),
     ),
     Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)",
+        rf"(?=[A-Z]{{2}}\d\d)(?:{_LISTED_IBAN}"
+        r"|.{4}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?))",
         _iban,
     ),
+    Format("card", r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     Format(
         "card",
-        r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+        r"\d{4}(?:(?: \d{4}){3}(?: \d{4}(?![A-Za-z\d]|[-/]\d))*+"
+        r"|(?:-\d{4}){3}(?:-\d{4}(?![A-Za-z\d]))*+)",
         _card,
+        _fours_of_groups,
     ),
     Format(
         "phone",
@@ -262,7 +338,7 @@ FORMATS = (
     Format("date", rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) {_YEAR}", _date_in_words),
     Format(
         "access_key",
-        rf"(?:{_KEY_PREFIX})[A-Za-z\d][A-Za-z\d-]{{15,255}}+",
+        rf"(?:{_KEY_PREFIX})[A-Za-z\d][A-Za-z\d-]{{15,}}+",
         _keeping(_KEY_PREFIX, _letters_and_digits),
     ),
     Format(
@@ -286,9 +362,11 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the personal data in `text`, and add `n_replaced` and the sorted `kinds` found.
 
-    `inverse` with the same secret gives the original values back. Look-alikes that fail their
-    validation stay, as does all other text. Only a date with a month's name or a single digit
-    changes its length. The key is part of the query plan, so guard plans and event logs like it.
+    `inverse` with the same secret gives the original values back, unless a card's pseudonym happens
+    to form another valid card with the number before it. Look-alikes that fail their validation
+    stay, as does all other text, and only values that changed are counted. Only a date with a
+    month's name or a single digit changes its length. The key is part of the query plan, so guard
+    plans and event logs like it.
 
     A null text stays null and an empty one empty, both with nothing found. Long texts are
     searched whole. Every row is handled on its own, so repeated rows stay repeated, and an empty
@@ -302,8 +380,7 @@ def pseudonymize(
     def replacement(match: Column) -> Column:
         def by_format(one: Format) -> Column:
             key = F.lit(hashlib.sha256(f"{one.name}:{secret}".encode()).hexdigest())
-            new = one.replace(match, lambda *number: permute(*number, key, inverse=inverse))
-            found = F.struct(F.lit(one.name).alias("kind"), match.alias("old"), new.alias("new"))
+            found = _replaced(match, one, lambda *number: permute(*number, key, inverse=inverse))
             return F.when(match.rlike(f"^(?:{one.pattern})$"), found)
 
         return F.coalesce(*map(by_format, formats))
@@ -311,9 +388,9 @@ def pseudonymize(
     original = F.col(text).cast("string")
 
     def rewritten(found: Column) -> Column:
-        values = F.transform(found, lambda one: F.coalesce(one["new"], one["old"]))
-        kinds = F.filter(found, lambda one: one["new"].isNotNull())["kind"]
-        new_text = F.when(F.size(found) > 0, _with_parts(original, anywhere, values))
+        by_match = F.transform(found, lambda one: F.array_repeat(one["kind"], F.size(one["spans"])))
+        kinds = F.flatten(by_match)
+        new_text = F.when(F.size(found) > 0, _with_parts(original, anywhere, found["text"]))
         return F.struct(
             new_text.otherwise(original).alias(text),
             F.size(kinds).cast("long").alias("n_replaced"),
@@ -323,3 +400,25 @@ def pseudonymize(
     searched = F.when(original.rlike(_TELLTALE), original).otherwise("")
     matches = F.transform(_parts(searched, anywhere), replacement)
     return with_fields(documents, let(matches, rewritten))
+
+
+def _replaced(match: Column, kind: Format, cipher: Cipher) -> Column:
+    """The `kind`, the `text` of a match with its valid values replaced, and their `spans`."""
+
+    def result(text: Column, spans: Column) -> Column:
+        return F.struct(F.lit(kind.name).alias("kind"), text.alias("text"), spans.alias("spans"))
+
+    def attempt(state: Column, span: Column) -> Column:
+        start, length = span[0], span[1]
+        old = F.substr(match, start, length)
+        is_taken = F.exists(state["spans"], lambda done: F.abs(done[0] - start) < length)
+
+        def put(new: Column) -> Column:
+            text = F.overlay(state["text"], new, start, length)
+            changed = result(text, F.array_append(state["spans"], span))
+            return F.when(new != old, changed).otherwise(state)
+
+        return let(F.when(~is_taken, let(old, lambda value: kind.replace(value, cipher))), put)
+
+    untouched = result(match, F.array().cast("array<array<int>>"))
+    return F.aggregate(kind.spans(match), untouched, attempt)
