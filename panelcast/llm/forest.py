@@ -10,6 +10,7 @@ join a group. The sort is by range, so even a subtree with a third of all rows s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import run_heads, run_lengths, to_lists
+from panelcast.llm.arrays import hash_rows, run_heads, run_lengths, to_lists
 from panelcast.llm.frames import in_tables
 from panelcast.llm.shingles import ShingleSets
 
@@ -46,6 +47,18 @@ class Forest:
         counts = np.full(len(sets.sizes), self.trees)
         return {"upper": to_lists(halves[:, 0], counts), "lower": to_lists(halves[:, 1], counts)}
 
+    def trees_at(self, depth: int, similarity: float) -> int:
+        """How many trees find a pair of that similarity as surely if `depth` digits must agree."""
+        shallow, deep = (math.log1p(-(min(similarity, 0.99) ** n)) for n in (MIN_DEPTH, depth))
+        return math.ceil(self.trees * shallow / deep)
+
+    def deep_labels(self, sets: ShingleSets, depth: int, trees: int) -> pa.Array:
+        """Per set and tree, a hash of `depth` digits that no shallower tree has used."""
+        firsts = ((depth << 32) + tree * depth for tree in range(trees))
+        labels = [hash_rows(*sets.min_hashes(depth, first).T) ^ first for first in firsts]
+        counts = np.full(len(sets.sizes), trees)
+        return to_lists(np.stack(labels, axis=1).view(np.int64).ravel(), counts)
+
     def neighbours(self, labelled: DataFrame) -> DataFrame:
         """Distinct candidates (doc_id, other) from rows (doc_id, upper, lower).
 

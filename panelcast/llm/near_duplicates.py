@@ -1,30 +1,36 @@
 """Groups of near-duplicate documents, from the candidates of an LSH forest.
 
-1. Documents with equal shingle sets are linked by fingerprint, and only the first goes on.
+1. Documents with equal shingle sets are linked by a digest of the set, and only the first goes on.
 2. The forest proposes a bounded number of neighbours for each of those.
 3. Where the forest is too crowded to name all neighbours, an exact prefix filter (Xiao et al.,
    2008) takes over. It first ties each document to the most typical ones of its crowd, and then
    looks only for links between documents that are still in different groups.
+4. Pages that are put together from stock paragraphs have no rare shingle, so that filter would
+   pair most of them. Those go into ever deeper trees, and more of them, until they part.
 
-Every link is confirmed on the full sets, and no step lists all pairs of a group.
+Every other link is confirmed on the full sets, and no step lists all pairs of a group.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.llm.forest import Forest
-from panelcast.llm.frames import store, text_struct, unused_name
+from panelcast.llm.frames import shuffle_partitions, store, text_struct, unused_name
 from panelcast.llm.shingles import ShingleSets
 from panelcast.operators.components import connected_components
 from panelcast.operators.joins import join_on
 from panelcast.session import session_settings
 
 _SKETCH = "n_shingles long, fingerprint binary, upper array<long>, lower array<long>"
+_FIRST_DEEP_LEVEL, _LEVEL_STEP = 12, 4
+# A document is jammed if its prefix shingles, or its deep labels, have more rivals on average.
+_PREFIX_RIVALS, _LABEL_RIVALS = 4, 1
 # Every table here grows with the corpus, so none is gathered for a broadcast, however small.
 _NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Lets Spark thin out one side of a join by a Bloom filter of the other, which is always 2 MB.
@@ -67,10 +73,7 @@ def duplicate_groups(
     sketches = store(_sketches(texts, similarity, forest), "sketches")
     with session_settings(documents.sparkSession, _NO_BROADCASTS):
         merges = _merges(texts, sketches, similarity, forest)
-    rows = sketches.withColumn("group", F.col("doc_id"))
-    for roots in merges:
-        rows = _with_group(rows, "group", roots)
-    return rows.select(
+    return _with_groups(sketches, merges).select(
         F.col("doc_id").alias(key),
         "n_shingles",
         F.col("group").alias("component_id"),
@@ -132,12 +135,31 @@ def _merges(
     to_centres = prefixes.select("doc_id", F.col("centre").alias("other"))
     candidates = neighbours.union(to_centres).where(F.col("doc_id") != F.col("other")).distinct()
     links = _confirmed(candidates, sets, similarity).union(copies.select("doc_id", "other"))
-    groups = connected_components(store(links, "links"))
+    merges = [connected_components(store(links, "links"))]
+
+    def grouped(entries: DataFrame) -> DataFrame:
+        return keep(_with_groups(entries.drop("centre"), merges), "entries")
+
+    def merge(pairs: DataFrame) -> None:
+        bridges = keep(_confirmed(pairs, sets, similarity).select("group", "other_group"), "links")
+        if not bridges.isEmpty():
+            merges.append(connected_components(bridges))
 
-    grouped = keep(_with_group(prefixes.drop("centre"), "doc_id", groups), "prefixes")
-    bridges = _confirmed(_pairs_across_groups(grouped, similarity), sets, similarity)
-    bridges = keep(bridges.select("group", "other_group"), "links")
-    return [groups] if bridges.isEmpty() else [groups, connected_components(bridges)]
+    entries, tolerated = prefixes, _PREFIX_RIVALS
+    for depth in count(_FIRST_DEEP_LEVEL, _LEVEL_STEP):
+        entries = store(_with_rivals(grouped(entries), similarity), "entries")
+        loads = entries.groupBy("doc_id").agg(F.avg("rivals").alias("load"))
+        jammed = keep(loads.where(F.col("load") > tolerated), "jammed")
+        trees = forest.trees_at(depth, similarity.percent / 100)
+        # Among fewer documents than that, a document has fewer partners than it would get labels.
+        if jammed.count() <= trees:
+            merge(_pairs_across_groups(entries, jammed.limit(0), similarity))
+            return merges
+        merge(_pairs_across_groups(entries, jammed, similarity))
+
+        deeper = _deep_entries(sets.join(jammed, "doc_id"), forest, depth, trees)
+        entries, tolerated = store(deeper, "entries"), _LABEL_RIVALS
+        merge(_pairs_with_firsts(grouped(entries)))
 
 
 def _least_id(name: str) -> Column:
@@ -210,26 +232,75 @@ def _viable_with_centres(prefixes: DataFrame, similarity: Similarity) -> DataFra
     return join_on(prefixes, buckets, ["shingle"]).where(viable).drop("least_size")
 
 
-def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair from different groups that the prefixes cannot rule out.
+def _deep_entries(sets: DataFrame, forest: Forest, depth: int, trees: int) -> DataFrame:
+    """Entries like those of the prefixes, with a label of a deep tree in place of each shingle."""
+
+    def label(shingles):
+        hashes, sizes = shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy()
+        return forest.deep_labels(ShingleSets(hashes.view("u8"), sizes), depth, trees)
+
+    labels, size = F.arrow_udf(label, "array<long>")("shingles"), F.size("shingles").cast("long")
+    labelled = sets.repartition(shuffle_partitions(sets), "doc_id").select(
+        "doc_id", size.alias("size"), size.alias("remaining"), labels.alias("shingle")
+    )
+    return labelled.withColumn("shingle", F.explode("shingle"))
+
+
+def _pairs_with_firsts(entries: DataFrame) -> DataFrame:
+    """Each holder of a shingle with its first holder, which joins a crowd of true duplicates."""
+    firsts = entries.groupBy("shingle").agg(
+        _least_id("other"), F.min_by("group", "doc_id").alias("other_group")
+    )
+    pairs = join_on(entries, firsts, ["shingle"]).where(F.col("group") != F.col("other_group"))
+    return pairs.select("doc_id", "other", "group", "other_group").distinct()
+
+
+def _with_rivals(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add whether an entry `is_strong` and `is_outsider`, and how many `rivals` it would meet.
 
-    Such a pair has an end outside the largest group of a shingle's holders. Only those few are
-    paired, so the members of a large group are never paired with each other. Its smaller end is
-    also *strong*: enough remains of it to match a document of its own size. Two weak ends, such
-    as pages that share only a template, get different join keys and never meet.
+    A pair from different groups has an end outside the largest group of a shingle's holders. Its
+    smaller end is also *strong*: enough remains of it to match a document of its own size.
     """
-    entries = store(prefixes.drop("centre"), "prefixes")
-    sizes = entries.groupBy("shingle", "group").count()
-    largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "group")).alias("largest"))
-    outsiders = join_on(entries, largest, ["shingle"]).where("`group` != largest.`group`")
-    is_strong = similarity.holds(F.col("remaining"), F.col("size"), F.col("size"))
-    partners = F.when(is_strong, F.lit([True, False])).otherwise(F.lit([True]))
-    outsiders = outsiders.withColumn("other_is_strong", F.explode(partners))
-    others = entries.withColumn("other_is_strong", is_strong).withColumnsRenamed(
-        {"doc_id": "other", **{name: f"other_{name}" for name in ("size", "remaining", "group")}}
+    is_strong, is_outsider = F.col("is_strong"), F.col("group") != F.col("largest")
+    entries = entries.withColumn(
+        "is_strong", similarity.holds(F.col("remaining"), F.col("size"), F.col("size"))
+    )
+    rank = F.struct("n_all", "group")
+    holders = (
+        entries.groupBy("shingle", "group")
+        .agg(F.count("*").alias("n_all"), F.count_if(is_strong).alias("n_strong"))
+        .groupBy("shingle")
+        .agg(F.max(rank).alias("top"), *(F.sum(name).alias(name) for name in ("n_all", "n_strong")))
+        .withColumn("largest", F.col("top.group"))
+    )
+    suitable = F.when(is_strong, F.col("n_all")).otherwise(F.col("n_strong"))
+    rivals = F.least(suitable, F.when(~is_outsider, F.col("n_all") - F.col("top.n_all")))
+    return join_on(entries, holders, ["shingle"]).select(
+        *entries.columns, is_outsider.alias("is_outsider"), rivals.alias("rivals")
+    )
+
+
+def _pairs_across_groups(
+    entries: DataFrame, jammed: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Every pair from different groups that the entries cannot rule out, unless both are `jammed`.
+
+    Only outsiders look for partners, so the members of a large group are never paired with each
+    other. Two weak ends, such as pages that share only a template, get different join keys and
+    never meet; nor do two jammed ends.
+    """
+    entries = entries.where("rivals > 0").join(jammed, "doc_id", "left")
+    entries = entries.withColumn("is_free", F.col("load").isNull())
+    outsiders = entries.where("is_outsider")
+    for kind in ("is_strong", "is_free"):
+        partners = F.when(F.col(kind), F.lit([True, False])).otherwise(F.lit([True]))
+        outsiders = outsiders.withColumn(f"other_{kind}", F.explode(partners))
+    described = ("size", "remaining", "group", "is_strong", "is_free")
+    others = entries.select("shingle", "doc_id", *described).toDF(
+        "shingle", "other", *(f"other_{name}" for name in described)
     )
     best_overlap = F.least("remaining", "other_remaining")
-    pairs = join_on(outsiders, others, ["shingle", "other_is_strong"]).where(
+    pairs = join_on(outsiders, others, ["shingle", "other_is_strong", "other_is_free"]).where(
         (F.col("group") != F.col("other_group"))
         & similarity.holds(best_overlap, F.col("size"), F.col("other_size"))
     )
@@ -246,7 +317,10 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return compared.where(similarity.holds(*sizes)).select(pairs.columns)
 
 
-def _with_group(rows: DataFrame, member: str, roots: DataFrame) -> DataFrame:
-    """Set `group` to the root of `member`, which is its own root if `roots` does not list it."""
-    rooted = rows.join(roots.toDF(member, "root"), member, "left")
-    return rooted.withColumn("group", F.coalesce("root", member)).drop("root")
+def _with_groups(rows: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Add the `group` that the merges lead each document to, which may be the document itself."""
+    rows = rows.withColumn("group", F.col("doc_id"))
+    for roots in merges:
+        rooted = rows.join(roots.toDF("group", "root"), "group", "left")
+        rows = rooted.withColumn("group", F.coalesce("root", "group")).drop("root")
+    return rows

@@ -2,22 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelcast.llm.arrays import (
-    distinct,
-    mix,
-    offsets_of,
-    ranges,
-    sums_of,
-    to_binary,
-    to_lists,
-    window_hashes,
-)
+from panelcast.llm.arrays import distinct, mix, offsets_of, ranges, to_lists, window_hashes
 from panelcast.llm.words import Words
 
 
@@ -45,13 +37,13 @@ class ShingleSets:
         return to_lists(self.hashes.view(np.int64), self.sizes)
 
     def fingerprints(self) -> pa.Array:
-        """128 bits per set, equal for equal sets."""
-        halves = [sums_of(part, self.sizes) for part in (self.hashes, mix(self.hashes))]
-        return to_binary(np.stack(halves, axis=1).ravel(), np.full(len(self.sizes), 2))
+        """The SHA-256 digest of each whole set."""
+        sets = np.split(self.hashes, offsets_of(self.sizes)[1:-1])
+        return pa.array([hashlib.sha256(one).digest() for one in sets], pa.binary())
 
-    def min_hashes(self, count: int) -> np.ndarray:
+    def min_hashes(self, count: int, first: int = 1) -> np.ndarray:
         """A matrix with 16 bits of the smallest hash of each set under `count` permutations."""
-        factors = mix(np.arange(1, count + 1)).astype(np.uint32) | np.uint32(1)
+        factors = mix(np.arange(first, first + count)).astype(np.uint32) | np.uint32(1)
         values = self.hashes.astype(np.uint32)
         filled = np.flatnonzero(self.sizes)
         starts = offsets_of(self.sizes)[filled]

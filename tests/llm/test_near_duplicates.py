@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from panelcast.llm import near_duplicates
 from panelcast.llm.forest import Forest, common_depths, region_depths
 from panelcast.llm.inputs import read_table
 from panelcast.llm.jobs import near_duplicate_groups
@@ -72,6 +73,40 @@ def test_the_prefix_filter_alone_loses_no_link_in_a_crowd(documents, crowded_tex
     assert set(map(tuple, found)) == all_pairs_groups(dict(enumerate(texts)))
 
 
+def stock_pages(count: int) -> list[str]:
+    """A header and twelve slots of ten paragraphs each; a tenth are variants of another page."""
+    random = Random(count)
+    header, stock = prose(random, 200), [[prose(random, 20) for _ in range(10)] for _ in range(12)]
+    pages = [[random.choice(slot) for slot in stock] for _ in range(count - count // 10)]
+    for page in pages[: count // 10]:
+        kept = [random.random() < 0.85 for _ in page]
+        pages.append([old if k else random.choice(slot) for old, k, slot in zip(page, kept, stock)])
+    return [" ".join([header, *page]) for page in pages]
+
+
+def test_pages_of_stock_paragraphs_are_parted_by_deeper_trees(documents, monkeypatch):
+    compared, confirm = [], near_duplicates._confirmed
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    texts = stock_pages(800)
+    found = duplicate_groups(documents(texts)).collect()
+    assert set(map(tuple, found)) == all_pairs_groups(dict(enumerate(texts)))
+    assert len(compared) > 2 and sum(compared[1:]) < 10 * len(texts)
+
+
+def test_deep_trees_find_pairs_at_the_threshold_as_surely_as_shallow_ones():
+    texts = [" ".join(f"{n}w{k}" for k in range(end)) for n in range(200) for end in (44, 34)]
+    trees = Forest().trees_at(12, 0.75)
+    labels = Forest().deep_labels(ShingleSets.of(pa.array(texts), 5), 12, trees)
+    ours, theirs = labels.flatten().to_numpy().reshape(200, 2, trees).transpose(1, 0, 2)
+    assert (ours == theirs).any(axis=1).all()
+    assert (ours == theirs).mean() == pytest.approx(0.75**12, rel=0.15)
+
+
 def test_groups_of_the_table_equal_those_of_all_pairs(spark, regular_dir):
     texts = dict(read_table(spark, regular_dir, "documents").select("doc_id", "text").collect())
     found = near_duplicate_groups(spark, regular_dir).collect()
