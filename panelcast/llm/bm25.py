@@ -7,6 +7,8 @@ queries advance together: they are the rows of a matrix, and their cursors are i
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from panelcast.llm.arrays import distinct, offsets_of, owners_of, ranges, run_heads, run_lengths
@@ -19,21 +21,38 @@ _SLACK = 1e-4
 _WIDTH_STEP = 8
 
 
+class Statistics(NamedTuple):
+    """What scores take from the whole collection: how many entries hold each term, and its size."""
+
+    holders: np.ndarray
+    n_entries: int
+    n_words: int
+
+    @classmethod
+    def of(cls, terms: np.ndarray, lengths: np.ndarray, n_terms: int) -> Statistics:
+        held = distinct(owners_of(lengths) * n_terms + terms) % max(n_terms, 1)
+        return cls(np.bincount(held, minlength=n_terms), len(lengths), len(terms))
+
+
 class Bm25Index:
     """Built from the term numbers of all entries, end to end, and the entries' lengths.
 
+    If they are only a shard of a collection, the statistics of the `whole` make scores comparable.
+
     Postings are numbered by entry and then term, so sorting cursors by posting number sorts them
     by entry. A last posting, of no entry and without weight, is where finished cursors rest.
     """
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, n_terms: int) -> None:
-        self.size = len(lengths)
+    def __init__(
+        self, terms: np.ndarray, lengths: np.ndarray, n_terms: int, whole: Statistics | None = None
+    ) -> None:
+        self.size, whole = len(lengths), whole or Statistics.of(terms, lengths, n_terms)
         occurrences = np.sort(owners_of(lengths) * n_terms + terms)
         heads = run_heads(occurrences)
         entries, terms = np.divmod(occurrences[heads], max(n_terms, 1))
         frequencies, holders = run_lengths(heads), np.bincount(terms, minlength=n_terms)
-        rarity = np.log1p((self.size - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths * self.size / max(lengths.sum(), 1))
+        rarity = np.log1p((whole.n_entries - whole.holders + 0.5) / (whole.holders + 0.5))
+        damping = K1 * (1 - B + B * lengths * whole.n_entries / max(whole.n_words, 1))
         scores = rarity[terms] * frequencies * (K1 + 1) / (frequencies + damping[entries])
         impacts = scores / np.bincount(entries, scores)[entries]
 

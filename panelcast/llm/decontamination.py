@@ -9,20 +9,25 @@ its answer are each compared with the document's word n-grams, where the documen
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import offsets_of, owners_of, ranges, window_hashes
-from panelcast.llm.bm25 import Bm25Index
-from panelcast.llm.frames import store, text_or_empty, text_struct, unused_name, with_fields
-from panelcast.llm.words import Words, fold, split_words
+from panelcast.llm.arrays import offsets_of, owners_of, ranges, to_lists, window_hashes
+from panelcast.llm.bm25 import Bm25Index, Statistics
+from panelcast.llm.frames import store, text_or_empty, text_struct, with_fields
+from panelcast.llm.trie import map_parts, write_parts
+from panelcast.llm.words import Words, fold
+from panelcast.sources.files import Folder
+from panelcast.sources.scratch import new_folder
 
 MAX_INDEX_BYTES = 8 << 20
 
@@ -76,9 +81,9 @@ def find_leaks(
 ) -> DataFrame:
     """Add `contaminated` and `leaks`: (item_id, score, question_overlap, answer_overlap) for each.
 
-    `items` has the columns item_id, question and answer. Its size is measured first. An index
-    covers about `max_index_bytes` of it. A larger benchmark takes further passes over the corpus,
-    which store only their leaks; those are joined to the documents by a digest of the text.
+    `items` has the columns item_id, question and answer. Tasks index it in shards of about
+    `max_index_bytes`, with the statistics of the whole, so the number of shards changes no score.
+    The shards go to the shared folder, and the corpus is read once and not shuffled.
 
     Case and punctuation are ignored. Null fields are empty, and the overlap of an empty field is
     null. An item with fewer words than an n-gram cannot be told from chance, and is never reported.
@@ -89,33 +94,68 @@ def find_leaks(
     """
     fields = [text_or_empty(name).alias(name) for name in ("question", "answer")]
     items = items.select("item_id", *fields).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 16)).first()[0]
-    passes = max(math.ceil((size or 0) / max_index_bytes), 1)
+    shards = _write_shards(items, rule, max_index_bytes)
     id_type = items.schema["item_id"].dataType.simpleString()
     leak = f"item_id {id_type}, score double, question_overlap double, answer_overlap double"
-
-    def search(number: int) -> Column:
-        part = items.where(F.pmod(F.xxhash64(*items.columns), passes) == number)
-        finder = _LeakFinder(part.toArrow(), rule)
-        return text_struct(text, finder.find, f"leaks array<struct<{leak}>>")["leaks"]
-
-    digest = F.sha2(text_or_empty(text), 256)
-
-    def stored_leaks(number: int) -> DataFrame:
-        hits = documents.select(digest.alias("digest"), F.explode(search(number)).alias("leak"))
-        return store(hits.distinct(), "leaks")
-
-    searched, leaks, further = documents, search(0), unused_name(documents, "further")
-    if passes > 1:
-        hits = reduce(DataFrame.union, map(stored_leaks, range(1, passes)))
-        by_text = hits.groupBy("digest").agg(F.collect_list("leak").alias("leaks"))
-        boxed = store(by_text.select(F.struct("*").alias(further)), "leaks")
-        searched = documents.join(boxed, digest == F.col(further)["digest"], "left")
-        leaks = F.concat(leaks, F.coalesce(F.col(further)["leaks"], F.array()))
-    searched = with_fields(searched, F.struct(F.sort_array(leaks).alias("leaks"))).drop(further)
+    leaks = text_struct(text, shards.find, f"leaks array<struct<{leak}>>")["leaks"]
+    searched = with_fields(documents, F.struct(F.sort_array(leaks).alias("leaks")))
     return with_fields(searched, F.struct((F.size("leaks") > 0).alias("contaminated")))
 
 
+def _write_shards(items: DataFrame, rule: LeakRule, shard_bytes: int) -> _Shards:
+    spark = items.sparkSession
+    folder = Folder(spark, new_folder(spark, "benchmark-index")).uri
+    size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 16)).first()[0]
+    shard = F.pmod(F.xxhash64(*items.columns), math.ceil((size or 1) / shard_bytes))
+    by_shard = items.withColumn("shard", shard).groupBy("shard")
+
+    def count_terms(rows):
+        finder = _LeakFinder(rows, rule)
+        holders, *sizes = Statistics.of(*finder.entries)
+        terms = pa.StructArray.from_arrays([finder.vocabulary, holders], ["term", "holders"])
+        columns = [rows["shard"][:1], to_lists(terms, [len(terms)]), *([one] for one in sizes)]
+        return pa.table(columns, ["part", "terms", "n_entries", "n_words"])
+
+    terms = "array<struct<term string, holders long>>"
+    layout = f"part long, terms {terms}, n_entries long, n_words long"
+    counts = store(by_shard.applyInArrow(count_terms, layout), "benchmark-terms")
+    totals = tuple(counts.agg(F.sum("n_entries"), F.sum("n_words")).first())
+    everywhere = F.sum("holders").over(Window.partitionBy("term"))
+    holders = counts.select("part", F.inline("terms")).withColumn("holders", everywhere)
+
+    def write_index(rows, held):
+        finder, uri = _LeakFinder(rows, rule), f"{folder}/{rows['shard'][0]}.arrow"
+        own_terms = held["holders"].take(pc.index_in(finder.vocabulary, held["term"]))
+        finder.build_index(Statistics(own_terms.to_numpy(), *totals))
+        # The arrays are written beside the pickle, so that tasks can map them instead of copying.
+        arrays = []
+        frame = cloudpickle.dumps(finder, protocol=5, buffer_callback=arrays.append)
+        write_parts(uri, {str(place): bytes(part) for place, part in enumerate([frame, *arrays])})
+        return pa.table({"uri": [uri]})
+
+    written = by_shard.cogroup(holders.groupBy("part")).applyInArrow(write_index, "uri string")
+    return _Shards([row.uri for row in written.collect()])
+
+
+@dataclass
+class _Shards:
+    """The stored shards of an index, which a task opens once."""
+
+    uris: list[str]
+
+    @cached_property
+    def _finders(self) -> list[_LeakFinder]:
+        stored = (map_parts(uri).values() for uri in self.uris)
+        return [cloudpickle.loads(frame, buffers=arrays) for frame, *arrays in stored]
+
+    def find(self, texts: pa.Array) -> dict[str, list]:
+        words, leaks = Words.of(fold(texts)), [[] for _ in range(len(texts))]
+        for finder in self._finders:
+            for owner, leak in finder.find(words):
+                leaks[owner].append(leak)
+        return {"leaks": leaks}
+
+
 class _Document:
     """A document's n-grams, sorted once however many items are held against them."""
 
@@ -149,23 +189,26 @@ class _LeakFinder:
         segments = [(item, terms) for item in range(len(items)) for terms in self._segments(item)]
         segments.sort(key=lambda segment: len(segment[1]))
         self._segment_items = np.array([item for item, _ in segments], np.int64)
-        self._index = Bm25Index(
+        self.vocabulary = self._fields.vocabulary
+        self.entries = (
             np.concatenate([np.empty(0, np.int64), *(terms for _, terms in segments)]),
             np.array([len(terms) for _, terms in segments], np.int64),
-            len(self._fields.vocabulary),
+            len(self.vocabulary),
         )
 
-    def find(self, texts: pa.Array) -> dict[str, list]:
-        words, lengths = split_words(fold(texts))
-        terms = pc.index_in(words, self._fields.vocabulary).fill_null(-1).to_numpy()
-        starts, leaks = offsets_of(lengths), [[] for _ in lengths]
+    def build_index(self, whole: Statistics) -> None:
+        self._index = Bm25Index(*self.entries, whole)
+
+    def find(self, words: Words) -> Iterator[tuple[int, tuple]]:
+        """Each leak of these items, with the number of its text."""
+        terms = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[words.ids]
+        lengths, starts = words.lengths, offsets_of(words.lengths)
         retrieved = sorted((*pair, score) for pair, score in self._retrieve(terms, lengths).items())
         for owner, hits in groupby(retrieved, key=lambda hit: hit[0]):
             document = _Document(terms[starts[owner] : starts[owner + 1]])
             for _, item, score in hits:
                 if overlaps := self._verify(item, document):
-                    leaks[owner].append((self._item_ids[item], score, *overlaps))
-        return {"leaks": leaks}
+                    yield owner, (self._item_ids[item], score, *overlaps)
 
     def _retrieve(self, terms: np.ndarray, lengths: np.ndarray) -> dict[tuple[int, int], float]:
         """The best score of each (text, item) for which any passage reaches the threshold."""
@@ -180,7 +223,8 @@ class _LeakFinder:
         )
         order = np.argsort(scores)
         texts, items = owners_of(n_passages)[hits[order]], self._segment_items[segments[order]]
-        return dict(zip(zip(texts.tolist(), items.tolist()), np.minimum(scores[order], 1).tolist()))
+        # Rounding hides the order of summation, so that equal scores tie.
+        return dict(zip(zip(texts.tolist(), items.tolist()), scores[order].round(9).tolist()))
 
     def _verify(self, item: int, document: _Document) -> list[float | None] | None:
         """The overlaps of question and answer if the document leaks the item."""

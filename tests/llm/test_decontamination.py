@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from random import Random
 
 import numpy as np
@@ -12,6 +13,7 @@ from panelcast.llm.decontamination import as_test_items, find_leaks
 from panelcast.llm.inputs import read_table
 from panelcast.llm.jobs import benchmark_leaks
 from tests.llm.samples import edited, prose
+from tests.rows import plan_of
 
 ITEMS = "item_id string, question string, answer string"
 
@@ -48,7 +50,7 @@ def test_items_are_split_into_question_and_answer(frame):
     ]
 
 
-@pytest.mark.parametrize("max_index_bytes", [1 << 20, 8_000], ids=["one_pass", "several_passes"])
+@pytest.mark.parametrize("max_index_bytes", [1 << 20, 8_000], ids=["one_shard", "several_shards"])
 def test_leaks_are_found_and_look_alikes_are_not(frame, documents, max_index_bytes):
     random = Random(7)
     question, answer, essay = prose(random, 30), prose(random, 6), prose(random, 400)
@@ -82,7 +84,7 @@ def test_an_item_is_found_at_every_offset(frame, documents):
     assert [row.leaks[0].score for row in rows] == pytest.approx([1.0] * 100)
 
 
-def test_further_passes_find_the_same_leaks_in_dumps_copies_and_null_texts(frame, documents):
+def test_several_shards_find_the_same_leaks_in_dumps_copies_and_null_texts(frame, documents):
     random = Random(15)
     items = [(f"{n:03d}", prose(random, 20), prose(random, 3)) for n in range(300)]
     dump = "\n".join(f"{question} {answer}" for _, question, answer in items)
@@ -96,6 +98,30 @@ def test_further_passes_find_the_same_leaks_in_dumps_copies_and_null_texts(frame
     assert {row.further for row in found} == {"mine"}
 
 
+def plain_overlap(question, text):
+    asked, held = (re.findall(r"\w+", one) for one in (question, text))
+    grams = {tuple(held[start : start + 4]) for start in range(len(held))}
+    starts = [start for start in range(len(asked) - 3) if tuple(asked[start : start + 4]) in grams]
+    return len({start + step for start in starts for step in range(4)}) / len(asked)
+
+
+def test_edited_and_partial_quotes_are_found_alike_by_any_number_of_shards(frame, documents):
+    random = Random(21)
+    items = [(str(n), prose(random, random.randint(15, 70)), None) for n in range(300)]
+    quotes = [edited(random, text, n % 4).split() for n, (_, text, _) in enumerate(items)]
+    quotes = [" ".join(words[int(len(words) * random.uniform(0, 0.45)) :]) for words in quotes]
+    texts = [f"{prose(random, 40)} {quote} {prose(random, 40)}" for quote in quotes]
+    overlaps = {item[0]: plain_overlap(item[1], text) for item, text in zip(items, texts)}
+    expected = {pair for pair in overlaps.items() if pair[1] >= 0.6}
+
+    rows, benchmark = documents(texts), frame(ITEMS, items)
+    whole, sharded = (find_leaks(rows, benchmark, max_index_bytes=n) for n in (1 << 20, 12_000))
+    results = sorted(sharded.collect())
+    found = {(leak.item_id, leak.question_overlap) for row in results for leak in row.leaks}
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+    assert results == sorted(whole.collect()) and "Exchange" not in plan_of(sharded)
+
+
 def test_the_table_leaks_exactly_the_items_that_it_quotes(spark, regular_dir):
     items = [row.text.casefold() for row in read_table(spark, regular_dir, "benchmark").collect()]
     rows = read_table(spark, regular_dir, "documents").collect()
