@@ -8,7 +8,7 @@ comment below it goes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Mapping, Sequence
 from itertools import chain
 from random import Random
 from zlib import crc32
@@ -21,21 +21,30 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import distinct, ranges, sums_of, to_lists
 from panelcast.llm.frames import bounded_sample, text_struct, with_text_fields
-from panelcast.llm.html_blocks import Element, Page, parse_page
-from panelcast.llm.html_labels import composed_page, declared_labels, page_roles, with_swapped_texts
+from panelcast.llm.html_blocks import Element, Page
+from panelcast.llm.html_labels import (
+    PART_NAMES,
+    composed_page,
+    declared_labels,
+    page_roles,
+    page_title,
+    read_page,
+    with_swapped_texts,
+)
 from panelcast.llm.linear import Adam, Indicators
 from panelcast.llm.lstm import BiLstm
 from panelcast.llm.words import Words
 
-PATH_BUCKETS = 2048
+PATH_BUCKETS = 4096
 WORD_BUCKETS = 4096
 PATH_SIZE, WORD_SIZE, SHAPE_SIZE, HIDDEN_SIZE = 16, 4, 14, 24
 
+_PAGES_PER_TASK = 150
 _PAGES_PER_STEP = 24
 _COMPOSED_PER_PAGE = 4
 _WORD_DROPOUT = 0.5
-# A path hands at most this many tokens down to its children, which bounds the size of a block.
-_MAX_INHERITED = 64
+# One training page in so many is shown without the roles that its markup declares.
+_PAGES_PER_BLIND_ONE = 3
 _BLOCK = "paths array<int>, words array<int>, shape array<float>"
 
 
@@ -82,10 +91,17 @@ class BlockLabeller:
 
 
 def train_block_labeller(
-    pages: DataFrame, *, sample_size: int = 1_000, steps: int = 800, html: str = "html"
+    pages: DataFrame,
+    *,
+    sample_size: int = 1_000,
+    sample_bytes: int = 32 << 20,
+    steps: int = 800,
+    html: str = "html",
 ) -> BlockLabeller:
     """Fit a labeller on at most `sample_size` pages; see `html_labels` for where labels come from.
 
+    Pages are taken whole, but no further one once they have `sample_bytes` together.
+
     Each sampled page gives itself, if it declares its article, and some pages that are composed
     from its paragraphs. If the sample holds no text at all, placeholder text is laid out instead.
     """
@@ -96,8 +112,10 @@ def train_block_labeller(
         return {"examples": to_lists(_as_examples(list(chain.from_iterable(by_page))), lengths)}
 
     made = text_struct(html, examples, f"examples array<array<struct<{_BLOCK}, label boolean>>>")
-    sample = bounded_sample(pages.select(html), sample_size, html)
-    found = sample.select(F.explode(made["examples"])).toArrow().column(0).combine_chunks()
+    sample = bounded_sample(pages.select(html), sample_size, html, sample_bytes)
+    spread = sample.repartition(sample_size // _PAGES_PER_TASK + 1)
+    by_page = spread.select(F.xxhash64(html).alias("draw"), made["examples"]).toArrow()
+    found = by_page.sort_by("draw").column(1).combine_chunks().flatten()
     if not len(found):
         placeholders = [" ".join(["text"] * count) for count in range(1, 120)]
         found = _as_examples([composed_page(placeholders, Random(seed)) for seed in range(200)])
@@ -120,7 +138,7 @@ def extract_main_text(
     """
 
     def extract(texts: pa.Array) -> dict[str, object]:
-        parsed = [parse_page(text) for text in texts.to_pylist()]
+        parsed = [read_page(text) for text in texts.to_pylist()]
         blocks, lengths = block_features(parsed)
         kept = labeller.predict(blocks, lengths) >= 0.5
         n_kept = sums_of(kept, lengths, np.int64)
@@ -130,8 +148,14 @@ def extract_main_text(
     return with_text_fields(pages, html, extract, "text string, n_blocks long, n_kept long")
 
 
-def block_features(pages: Sequence[Page]) -> tuple[pa.StructArray, np.ndarray]:
-    """The (paths, words, shape) of all blocks, and the number of blocks of each page."""
+def block_features(
+    pages: Sequence[Page], blind: Container[int] = ()
+) -> tuple[pa.StructArray, np.ndarray]:
+    """The (paths, words, shape) of all blocks, and the number of blocks of each page.
+
+    The pages whose numbers are `blind` get no hint of the roles that their markup declares.
+    """
+    roles = [page_roles(page) for page in pages]
     lengths = np.array([len(page.blocks) for page in pages], np.int64)
     texts = _block_texts(pages)
     words = Words.of(pc.utf8_lower(texts))
@@ -139,7 +163,8 @@ def block_features(pages: Sequence[Page]) -> tuple[pa.StructArray, np.ndarray]:
     owners, buckets = np.divmod(distinct(words.owners * WORD_BUCKETS + buckets), WORD_BUCKETS)
     word_sets = to_lists(buckets.astype(np.int32), np.bincount(owners, minlength=len(texts)))
 
-    settings = np.array([row for page in pages for row in _settings(page)], np.float32)
+    titles = map(page_title, pages, roles)
+    settings = np.array(list(chain.from_iterable(map(_settings, pages, titles))), np.float32)
     shape = np.column_stack(
         [
             np.log1p(words.lengths) / 2 - 1,
@@ -148,32 +173,44 @@ def block_features(pages: Sequence[Page]) -> tuple[pa.StructArray, np.ndarray]:
         ]
     )
     shapes = to_lists(shape.astype(np.float32).ravel(), np.full(len(texts), SHAPE_SIZE))
-    known: dict[tuple, tuple] = {}
-    paths = [path for page in pages for path in _tag_paths(page, known)]
-    fields = [pa.array(paths, pa.list_(pa.int32())), word_sets, shapes]
+    hints = ({} if number in blind else some for number, some in enumerate(roles))
+    numbers: dict[int, int] = {}
+    paths = chain.from_iterable(map(_tag_paths, pages, hints))
+    kinds = np.array([numbers.setdefault(path, len(numbers)) for path in paths], np.int64)
+    fields = [pa.array(map(_buckets, numbers), pa.list_(pa.int32())).take(kinds), word_sets, shapes]
     return pa.StructArray.from_arrays(fields, ["paths", "words", "shape"]), lengths
 
 
-def _tag_paths(page: Page, known: dict[tuple, tuple]) -> list[list[int]]:
-    """For each block, the hashed tags and class names from the root down to it."""
-
-    def hashed(*tokens: str) -> set[int]:
-        return {crc32(token.encode()) % PATH_BUCKETS for token in tokens}
+def _tag_paths(page: Page, roles: Mapping[Element, str | None]) -> list[int]:
+    """For each block, the hashed tags and class names from the root down to it.
 
-    roles, found = page_roles(page), {None: (frozenset(), [])}
+    A path is one bit per bucket, so it takes bounded room at any depth. A site's own class names
+    have half of the buckets to themselves, so that none is ever taken for a tag or a part.
+    """
+    paths = {None: 0}
     for element in page.elements:
-        above, tag, role = found[element.parent][0], element.tag, roles[element]
-        parent_tag = element.parent and element.parent.tag
-        key = (above, parent_tag, tag, element.names, role)
-        if key not in known:
-            path = above | hashed(tag, *(f".{name}" for name in element.names))
-            leaf = sorted(path | hashed(f">{tag}", f"{parent_tag}>{tag}", f"@{role}"))
-            known[key] = (path if len(path) <= _MAX_INHERITED else above, leaf)
-        found[element] = known[key]
-    return [found[block.element][1] for block in page.blocks]
-
-
-def _settings(page: Page) -> list[tuple[float, ...]]:
+        telling = [f".{name}" for name in element.names if name in PART_NAMES]
+        arbitrary = _bits(*(name for name in element.names if name not in PART_NAMES))
+        own = _bits(element.tag, *telling) | arbitrary << PATH_BUCKETS // 2
+        paths[element] = paths[element.parent] | own
+
+    def own_bits(leaf: Element) -> int:
+        around = leaf.parent and leaf.parent.tag
+        return _bits(f">{leaf.tag}", f"{around}>{leaf.tag}", f"@{roles.get(leaf, 'withheld')}")
+
+    return [paths[block.element] | own_bits(block.element) for block in page.blocks]
+
+
+def _bits(*tokens: str) -> int:
+    return sum({1 << crc32(token.encode()) % (PATH_BUCKETS // 2) for token in tokens})
+
+
+def _buckets(bits: int) -> np.ndarray:
+    data = np.frombuffer(bits.to_bytes(PATH_BUCKETS // 8, "little"), np.uint8)
+    return np.flatnonzero(np.unpackbits(data, bitorder="little")).astype(np.int32)
+
+
+def _settings(page: Page, title: Element | None) -> list[tuple[float, ...]]:
     """For each block, how it sits in the page and relative to the block before it.
 
     Elements that only wrap another are skipped. A block's *home* is the first element around it
@@ -188,7 +225,7 @@ def _settings(page: Page) -> list[tuple[float, ...]]:
     def home_of(element: Element) -> Element:
         return element if element.n_blocks > 1 else outer[element]
 
-    title, total = page.title, max(root.prose, 1)
+    total = max(root.prose, 1)
     beside_title = page.inside({home_of(title)} if title else set())
     rows, before = [], root
     for block in page.blocks:
@@ -214,7 +251,7 @@ def _settings(page: Page) -> list[tuple[float, ...]]:
 
 
 def _labelled_pages(html: str) -> list[tuple[Page, list[bool]]]:
-    page = parse_page(html)
+    page = read_page(html)
     labels = declared_labels(page)
     is_prose = labels or [not block.link_share for block in page.blocks]
     paragraphs = [block.text for block, prose in zip(page.blocks, is_prose) if prose]
@@ -225,7 +262,9 @@ def _labelled_pages(html: str) -> list[tuple[Page, list[bool]]]:
 
 
 def _as_examples(labelled: Sequence[tuple[Page, list[bool]]]) -> pa.ListArray:
-    blocks, lengths = block_features([page for page, _ in labelled])
+    pages = [page for page, _ in labelled]
+    blind = {n for n, page in enumerate(pages) if not page.elements[0].prose % _PAGES_PER_BLIND_ONE}
+    blocks, lengths = block_features(pages, blind)
     labels = pa.array([label for _, some in labelled for label in some], pa.bool_())
     names = [*(field.name for field in blocks.type), "label"]
     return to_lists(pa.StructArray.from_arrays([*blocks.flatten(), labels], names), lengths)

@@ -10,9 +10,17 @@ from html.parser import HTMLParser
 
 # Elements that do not interrupt a run of text.
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr "
-    "picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
+    "meter nobr output picture progress q rp rt ruby s samp small source span strike strong sub "
+    "sup time tt u var wbr".split()
 )
+# Elements that always do. Any other, such as a custom one, is inline where a sentence is running.
+_BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main "
+    "menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
+)
+_SENTENCE_HOLDERS = frozenset("h1 h2 h3 h4 h5 h6 li p".split())
 # Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text no reader sees as prose.
@@ -31,6 +39,8 @@ _ENDS = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Class names that say what an element has or is filed under, and not what it is.
+_MODIFIER = re.compile(r"(?<![A-Za-z])(?:has|no|with|without|category|tag)[-_]\S*")
 # Python refuses to read thousands of digits as a number; they name no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
@@ -44,8 +54,8 @@ class Element:
     tag: str
     names: tuple[str, ...] = ()
     parent: Element | None = None
-    depth: int = 0
     unseen: bool = False
+    is_inline: bool = False
     prose: int = 0
     n_blocks: int = 0
 
@@ -71,11 +81,6 @@ class Page:
     elements: list[Element]
     blocks: list[Block]
 
-    @property
-    def title(self) -> Element | None:
-        """The last top-level heading; an earlier one usually names the site."""
-        return next((one.element for one in reversed(self.blocks) if one.element.tag == "h1"), None)
-
     def inside(self, containers: set[Element]) -> set[Element]:
         """The containers with all elements in them."""
         found = set(containers)
@@ -115,18 +120,20 @@ class _BlockParser(HTMLParser):
             return
         values = dict(attrs)
         unseen = tag in _UNSEEN or bool(values and _is_hidden(values))
-        if tag in _INLINE and (tag in _VOID or not unseen):
+        is_inline = tag in _INLINE or tag in _UNSEEN or tag not in _BLOCKS and self._in_sentence()
+        # Inside a hidden namesake it must be tracked, or its end tag would end the hiding.
+        if is_inline and (tag in _VOID or not (unseen or self.current.unseen and self._open[tag])):
             self._in_link |= tag == "a" and "href" in values
             return
-        if tag not in _INLINE and tag not in _UNSEEN:
+        if not is_inline:
             self.end_block()
             while self.current.tag == "p" or self.current.tag in _ENDS.get(tag, ()):
                 self._close_current()
         if tag not in _VOID and tag != "head":
             naming = " ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES)))
-            names = tuple(part.lower() for part in _NAME_PART.findall(naming))
+            names = tuple(part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", naming)))
             parent = self.current
-            self.current = Element(tag, names, parent, parent.depth + 1, unseen or parent.unseen)
+            self.current = Element(tag, names, parent, unseen or parent.unseen, is_inline)
             self.page.elements.append(self.current)
             self._open[tag] += 1
 
@@ -134,7 +141,7 @@ class _BlockParser(HTMLParser):
         if tag == "a":
             self._in_link = False
         if self._open[tag]:
-            if tag not in _INLINE and tag not in _UNSEEN:
+            if not next(one for one in self.current.lineage() if one.tag == tag).is_inline:
                 self.end_block()
                 self._in_link = False
             while self._close_current() != tag:
@@ -154,6 +161,9 @@ class _BlockParser(HTMLParser):
             self.current.n_blocks += 1
         self._parts, self._link_chars = [], 0
 
+    def _in_sentence(self) -> bool:
+        return self.current.tag in _SENTENCE_HOLDERS or any(map(str.strip, self._parts))
+
     def _close_current(self) -> str:
         tag, self.current = self.current.tag, self.current.parent
         self._open[tag] -= 1

@@ -8,6 +8,7 @@ hints, so that a model also learns to tell the article by its shape, words and s
 from __future__ import annotations
 
 import html
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from random import Random
@@ -27,30 +28,78 @@ _FURNITURE_NAMES = frozenset(
     "pagination popup promo related replies reply search share sidebar signup social sponsor "
     "sponsored subscribe topbar widget".split()
 )
+PART_NAMES = _ARTICLE_NAMES | _FURNITURE_NAMES
+_NEVER_WRAPPERS = frozenset("aside comment comments cookie cookies footer nav replies".split())
 _MAX_LINK_SHARE = 0.9
+# A wrapper holds this many times the prose outside it; a declared article counts some more times.
+_WRAPPER_RATIO, _DECLARED_WEIGHT = 3, 4
+
+
+def read_page(markup: str) -> Page:
+    """A parsed page, without the marks of furniture on elements that in fact wrap its article.
+
+    A form around the whole page is such a wrapper. It is known by what the marks leave: if there
+    is no declared article outside them, and far less prose than inside one, that one is untrue.
+    """
+    page = parse_page(markup)
+    root = page.elements[0]
+    zones, inner, declared = {root: root}, defaultdict(list), set()
+    for element in page.elements[1:]:
+        zone = zones[element] = element if _is_furniture(element) else zones[element.parent]
+        if zone is element:
+            inner[zones[element.parent]].append(element)
+        if _is_article(element) or zone is not element and element.parent in declared:
+            declared.add(element)
+
+    prose, article_prose = Counter(), Counter()
+    for block in page.blocks:
+        zone, length = zones[block.element], len(block.text) * (1 - block.link_share)
+        prose[zone] += length
+        article_prose[zone] += length * (block.element in declared)
+    most = Counter()
+    for zone in reversed(dict.fromkeys(zones.values())):
+        own = prose[zone] + _DECLARED_WEIGHT * article_prose[zone]
+        most[zone] = max([own, *map(most.get, inner[zone])])
+
+    zone, clear = root, 0
+    while inner[zone] and not article_prose[zone]:
+        clear, zone = clear + prose[zone], max(inner[zone], key=most.get)
+        if most[zone] <= _WRAPPER_RATIO * clear or not _may_wrap(zone):
+            break
+        zone.tag = "div" if zone.tag in _FURNITURE_TAGS else zone.tag
+        zone.names = tuple(name for name in zone.names if name not in _FURNITURE_NAMES)
+    return page
+
+
+def page_title(page: Page, roles: dict[Element, str | None]) -> Element | None:
+    """Of the highest headings outside the furniture, the one that the most prose follows."""
+    blocks = [block for block in page.blocks if roles[block.element] != FURNITURE]
+    for tag in ("h1", "h2"):
+        heading, following = None, Counter()
+        for block in blocks:
+            heading = block.element if block.element.tag == tag else heading
+            following[heading] += len(block.text) * (1 - block.link_share)
+        if heading:
+            return max(filter(None, following), key=following.get)
+    return None
 
 
 def page_roles(page: Page) -> dict[Element, str | None]:
     """For each element, whether the markup puts it into the article, the furniture or neither.
 
     Furniture inside an article is furniture, and so is an article inside furniture, such as a
-    comment. A mark is not believed on an element that wraps the title and most of the prose, as
-    a form around the whole page does. The title of an article is part of it even in a header.
+    comment. The title of an article is part of it even in a header.
     """
-    title, half = page.title, page.elements[0].prose / 2
-    wrappers = {one for one in title.lineage() if one.prose > half} if title else set()
     roles, in_article = {None: None}, set()
     for element in page.elements:
         role = roles[element.parent]
-        if element.tag in ("html", "body"):
-            pass
-        elif _is_marked(element, _FURNITURE_TAGS, _FURNITURE_NAMES) and element not in wrappers:
+        if _is_furniture(element):
             if role == ARTICLE and _is_marked(element, {"header"}, {"header"}):
                 in_article.add(element)
             role = FURNITURE
-        elif element.tag == "h1" and element.parent in in_article:
+        elif element.tag in ("h1", "h2") and element.parent in in_article:
             role = ARTICLE
-        elif _is_marked(element, _ARTICLE_TAGS, _ARTICLE_NAMES):
+        elif _is_article(element):
             role = role or ARTICLE
         roles[element] = role
     return roles
@@ -81,7 +130,21 @@ def with_swapped_texts(page: Page, random: Random) -> Page:
 
 
 def _is_marked(element: Element, tags: frozenset[str], names: frozenset[str]) -> bool:
-    return element.tag in tags or not names.isdisjoint(element.names)
+    is_part = element.tag not in ("html", "body")
+    return is_part and (element.tag in tags or not names.isdisjoint(element.names))
+
+
+def _is_article(element: Element) -> bool:
+    return _is_marked(element, _ARTICLE_TAGS, _ARTICLE_NAMES)
+
+
+def _is_furniture(element: Element) -> bool:
+    return _is_marked(element, _FURNITURE_TAGS, _FURNITURE_NAMES)
+
+
+def _may_wrap(element: Element) -> bool:
+    """Comments and footers are never taken for wrappers, even on a page that has nothing else."""
+    return element.n_blocks > 1 and not _is_marked(element, _NEVER_WRAPPERS, _NEVER_WRAPPERS)
 
 
 # The tags and some class names under which each part of a page commonly appears.
@@ -114,7 +177,7 @@ _MARK = "\ue000"
 
 def composed_page(paragraphs: Sequence[str], random: Random) -> tuple[Page, list[bool]]:
     """A page in a random layout, filled from `paragraphs`, and which blocks are its article."""
-    page = parse_page(_Layout(paragraphs, random).page())
+    page = read_page(_Layout(paragraphs, random).page())
     labels = [_MARK in block.text for block in page.blocks]
     blocks = [replace(block, text=block.text.replace(_MARK, "")) for block in page.blocks]
     return Page(page.elements, blocks), labels
@@ -147,7 +210,8 @@ class _Layout:
             box = self._marked(kind, self._furniture(kind))
             pieces.insert(self._random.randrange(len(pieces) + 1), box)
         body = "".join(pieces)
-        title = self._wrapped(f"<h1>{_MARK}{self._words(10)}</h1>") if self._chance(0.8) else ""
+        title = self._heading(_MARK + self._words(10), "h1", "h1", "h2")
+        title = self._wrapped(title) if self._chance(0.8) else ""
         if self._chance(0.25):
             return title + (body if self._chance(0.5) else self._part("article", body))
         return self._part("article", title + self._wrapped(body))
@@ -185,7 +249,7 @@ class _Layout:
         if kind == "menu":
             return self._links(2)
         phrase = self._random.choice(_PHRASES[kind]) if self._chance(0.5) else self._words(4)
-        heading = f"<h3>{phrase}</h3>" if self._chance(0.5) else ""
+        heading = self._heading(phrase, "h1", "h2", *["h3"] * 4) if self._chance(0.5) else ""
         if kind == "sidebar":
             links, about = self._links(8), f"<p>{self._words(40)}</p>"
             return heading + self._random.choice((links, links, links + about, self._words(40)))
@@ -218,6 +282,10 @@ class _Layout:
             return f"<{tag}>{inner}</{tag}>"
         return f'<div class="{self._random.choice(names)}">{inner}</div>'
 
+    def _heading(self, text: str, *tags: str) -> str:
+        tag = self._random.choice(tags)
+        return f"<{tag}>{text}</{tag}>"
+
     def _wrapped(self, inner: str) -> str:
         return f"<div>{inner}</div>" if self._chance(0.3) else inner
 

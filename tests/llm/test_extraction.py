@@ -9,13 +9,14 @@ import pytest
 
 from panelcast.llm.extraction import extract_main_text, train_block_labeller
 from panelcast.llm.html_blocks import parse_page
-from panelcast.llm.html_labels import declared_labels
+from panelcast.llm.html_labels import declared_labels, read_page
 from panelcast.llm.inputs import read_table
 from panelcast.llm.jobs import page_texts
 from panelcast.llm.lstm import BiLstm
 from tests.llm.samples import prose
 
 MENU = "<ul>" + '<li><a href="/x">home page</a>' * 4 + "</ul>"
+STORY = "<article><h2>{0}</h2><p>{1}</p><p>{2}</p><p>{3}</p></article>"
 # Made-up pages. Fields 0 to 3 are the article, and the others are furniture.
 LAYOUTS = {
     "tags": f"<nav>{MENU}</nav><article><h1>{{0}}</h1><p>{{1}}<p>{{2}}<p>{{3}}</article>"
@@ -28,6 +29,14 @@ LAYOUTS = {
     "<div>Copyright {5}</div>",
     "cells": f"<table><tr><td>{MENU}<td><h1>{{0}}</h1>{{1}}<br>{{2}}<br><br>{{3}}<td>{{5}}"
     "<tr><td>© {5}</table>",
+    "wrapper with a sidebar": f'<nav>{MENU}</nav><div class="wrap has-sidebar">{STORY}</div>'
+    "<footer>{5}</footer>",
+    "wrapper named sidebar": f'<div class="sidebar-right">{STORY}<aside><p>{{4}}</aside></div>',
+    "page-wide form": f"<form><nav>{MENU}</nav>{STORY}<footer>{{5}}</footer></form>",
+    "later heading": '<article class="post category-social"><h1>{0}</h1><p>{1}<p>{2}<p>{3}'
+    "</article><aside><h1>{5}</h1><p>{4}</aside>",
+    "deep": "".join(f'<div class="box{chr(97 + n % 26)}{chr(97 + n // 26)}">' for n in range(80))
+    + f"<nav>{MENU}</nav>{STORY}<aside><p>{{4}}</aside>",
 }
 
 
@@ -51,6 +60,8 @@ def labeller(documents):
         ("<p>one<br>line<br> <br>two<p>three<div>four</div>five", "one|line|two|three|four|five"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></div></p>", "a|b|c|d|e"),
         ('<p>a <span hidden>b</span><button>c</button>d<div style="display: none">e</div>', "a d"),
+        ("<p>a <span hidden>b <span>c</span> d</span>e", "a e"),
+        ("<div>a <label>b</label> <x-term>c</x-term> d</div><x-box>e</x-box>f", "a b c d|e|f"),
         ('<p title="a > b">1 < 2 <img src=x> 3<svg><path/></svg></p>', ["1 < 2 3"]),
         pytest.param(f"<![if x]><?php ?>a&#{'9' * 5000};b&#xd800;<p", ["a�b�"], id="damaged"),
     ],
@@ -61,7 +72,7 @@ def test_pages_are_cut_into_blocks(page, blocks):
 
 
 def test_declared_labels_see_through_wrappers_comments_and_teasers():
-    page = parse_page(
+    page = read_page(
         '<body class="has-sidebar"><form><header>site</header><article><header><h1>title</h1>'
         "<p>byline</header><p>a paragraph that is by far the longest text of this made-up page"
         '<p><a href="/">more</a><section id="comments"><article>reply</article></section>'
@@ -72,6 +83,13 @@ def test_declared_labels_see_through_wrappers_comments_and_teasers():
     assert declared_labels(parse_page("<div><p>nothing is declared</div>")) is None
 
 
+@pytest.mark.parametrize("mark", ['id="comments"', 'class="sidebar"'])
+def test_long_furniture_beside_a_short_article_is_no_wrapper(mark):
+    page = read_page(f"<article><h1>title</h1><p>brief</article><div {mark}>{'<p>talk ' * 500}")
+    assert declared_labels(page) == [True] * 2 + [False] * 500
+    assert page.blocks[-1].element.parent.names
+
+
 def test_lstm_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     lstm, lengths = BiLstm(3, 4, random), np.array([2, 0, 5, 1])
