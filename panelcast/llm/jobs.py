@@ -24,7 +24,7 @@ from panelcast.llm.quality_classifier import score_quality, text_features, train
 from panelcast.llm.simhash import fingerprint_groups
 from panelcast.llm.token_counts import count_tokens
 from panelcast.llm.tokenizer import ByteTokenizer, PieceTokenizer
-from panelcast.llm.toxicity import SEED_WORDS, score_toxicity, train_chain, with_seed_categories
+from panelcast.llm.toxicity import DEGREES, score_toxicity, train_chain, with_degrees
 
 LABELLED_SAMPLE = 20_000
 _BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -45,7 +45,10 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, whether it leaks benchmark items, the best match and then all of them."""
+    """For every document, whether it leaks benchmark items, the best match and then all of them.
+
+    Of matches with the same score, that with the smallest item_id is the best.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     searched = find_leaks(documents, as_test_items(read_table(spark, data_dir, "benchmark")))
     is_best = F.filter("leaks", lambda leak: leak["score"] == F.array_max("leaks.score"))
@@ -55,11 +58,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability for each kind of toxicity and, last in the chain, for any."""
+    """Every document's probability for each kind of toxicity and, last in the chain, for any.
+
+    The kinds are the columns of `labels` that are named like `toxic_insult`. Without any, they are
+    degrees of toxicity. A document with conflicting labels trains once with each.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
-    labelled = with_seed_categories(_labelled_sample(documents, labels))
-    chain = train_chain(labelled, [*SEED_WORDS, "toxic"], sample_size=LABELLED_SAMPLE)
+    labels = read_table(spark, data_dir, "labels")
+    kinds = [name for name in labels.columns if name.startswith("toxic_")]
+    labels = labels.select("doc_id", *kinds, "toxic").dropna(subset=["doc_id", "toxic"])
+    labelled = store(_labelled_sample(documents, labels), "labelled")
+    if not kinds:
+        labelled, kinds = with_degrees(labelled), list(DEGREES)
+    chain = train_chain(labelled, [*kinds, "toxic"], sample_size=LABELLED_SAMPLE)
     scores = [f"{category}_score" for category in reversed(chain.categories)]
     is_toxic = (F.col("toxic_score") >= 0.5).alias("toxic")
     return score_toxicity(documents, chain).select("doc_id", is_toxic, *scores)

@@ -7,7 +7,6 @@ learns how far to trust an earlier one from mistakes like those it will make on
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import distinct, to_lists
+from panelcast.llm.arrays import distinct, sums_of, to_lists
 from panelcast.llm.frames import (
     bounded_sample,
     text_or_empty,
@@ -28,18 +27,15 @@ from panelcast.llm.frames import (
 from panelcast.llm.linear import Adam, Indicators, sigmoid
 from panelcast.llm.words import Words, fold, hash_strings
 
-# Common English words that show which kind of toxicity a toxic text is.
-SEED_WORDS = {
-    "threat": ("die", "hurt", "kill", "murder", "shoot"),
-    "insult": ("clown", "dumb", "fool", "idiot", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
+# Degrees of toxicity, each with the share of all toxic texts that lie below it.
+DEGREES = {"severe": 0.75, "sustained": 0.5}
 
 HASH_BITS = 22
 STEM_LENGTH = 5
-MAX_TERMS = 20_000
 # A term enters a model if a likelihood-ratio test ties it to the category this firmly.
 _MIN_EVIDENCE = 10.0
+# A term counts as abusive if it alone raises the log odds of toxicity by this much.
+_ABUSIVE_WEIGHT = 1.0
 _PENALTY = 0.3
 _STEPS = 200
 
@@ -68,21 +64,34 @@ class Chain:
         return known
 
 
-def with_seed_categories(
+def with_degrees(
     labelled: DataFrame,
     label: str = "toxic",
-    seeds: Mapping[str, Sequence[str]] = SEED_WORDS,
+    degrees: Mapping[str, float] = DEGREES,
     *,
     text: str = "text",
 ) -> DataFrame:
-    """Refine one toxic label into categories, for data that was not annotated with them.
+    """Refine one toxic label into a column per degree, for data without annotated categories.
 
-    A toxic text belongs to a category if it has one of its seed words. A null label stays null.
+    The labels themselves show which words are abusive, in whatever language, and a toxic text is
+    graded by how often it uses them. A null label stays null. `labelled` should be stored.
     """
-    columns = []
-    for name, words in seeds.items():
-        mentioned = text_or_empty(text).rlike(rf"(?iu)\b(?:{'|'.join(map(re.escape, words))})\b")
-        columns.append((F.col(label).cast("int") * mentioned.cast("int")).alias(name))
+    (link,) = train_chain(labelled, [label], text=text).links
+    abusive = link.terms[link.weights[: len(link.terms)] >= _ABUSIVE_WEIGHT]
+
+    def count_uses(texts: pa.Array) -> dict[str, np.ndarray]:
+        words = Words.of(fold(texts))
+        is_abusive = np.isin(_term_buckets(words.vocabulary), abusive).any(axis=0)
+        return {"uses": sums_of(is_abusive[words.ids], words.lengths, np.int64)}
+
+    is_toxic = F.col(label).cast("int")
+    uses = text_struct(text, count_uses, "uses long")["uses"]
+    counted = labelled.where(is_toxic == 1).select(uses.alias("uses"))
+    limits = counted.agg(*(F.percentile("uses", share) for share in degrees.values())).first()
+    columns = (
+        (is_toxic * (uses > (limit or 0)).cast("int")).alias(name)
+        for name, limit in zip(degrees, limits)
+    )
     return with_fields(labelled, F.struct(*columns))
 
 
@@ -91,11 +100,14 @@ def train_chain(
     categories: Sequence[str],
     *,
     sample_size: int = 20_000,
+    sample_bytes: int = 128 << 20,
     folds: int = 4,
     text: str = "text",
 ) -> Chain:
     """Fit a chain, in the order of `categories`, on at most `sample_size` labelled rows.
 
+    Texts are taken whole, but no further one once they have `sample_bytes` together.
+
     Each category is a column of 0 and 1; rows where it is null do not train its model. Copies of
     a text share a fold. A category without positive rows gets a probability near 0 everywhere.
     """
@@ -108,7 +120,7 @@ def train_chain(
         return {"terms": to_lists(terms.columns, terms.lengths)}
 
     sample = (
-        bounded_sample(rows, sample_size, "text")
+        bounded_sample(rows, sample_size, "text", sample_bytes)
         .withColumn("fold", F.crc32(text_or_empty("text")) % folds)
         .withColumn("text", text_struct("text", featurise, "terms array<int>")["terms"])
         .toArrow()
@@ -137,16 +149,19 @@ def score_toxicity(documents: DataFrame, chain: Chain, *, text: str = "text") ->
 def hashed_terms(texts: pa.Array) -> Indicators:
     """Which words and stems each text holds. Stems let forms of a word share their evidence."""
     words = Words.of(fold(texts))
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LENGTH)
-    owners, pairs = words.owners << HASH_BITS, []
-    for spellings in (words.vocabulary, stems):
-        buckets = (hash_strings(spellings) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-        pairs.append(owners | buckets[words.ids])
-    owners, columns = np.divmod(distinct(np.concatenate(pairs)), 1 << HASH_BITS)
+    pairs = words.owners << HASH_BITS | _term_buckets(words.vocabulary)[:, words.ids]
+    owners, columns = np.divmod(distinct(pairs.ravel()), 1 << HASH_BITS)
     lengths = np.bincount(owners, minlength=len(texts))
     return Indicators(columns.astype(np.int32), lengths, 1 << HASH_BITS)
 
 
+def _term_buckets(vocabulary: pa.Array) -> np.ndarray:
+    """Two rows: the bucket of each word, and that of its stem."""
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, STEM_LENGTH)
+    hashes = np.stack([hash_strings(vocabulary), hash_strings(stems)])
+    return (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+
+
 def fit_links(
     texts: Indicators, truths: Sequence[np.ndarray], folds: np.ndarray
 ) -> tuple[Link, ...]:
@@ -201,7 +216,6 @@ def _telling_terms(texts: Indicators, truth: np.ndarray) -> tuple[np.ndarray, np
     evidence += 2 * misses * np.log(np.maximum(misses, 1) / (rate * n_negative))
     log_ratios = np.log(hits / n_positive) - np.log((misses + 1) / (n_negative + 1))
     chosen = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (log_ratios > 1))
-    chosen = chosen[np.argsort(-evidence[chosen], kind="stable")[:MAX_TERMS]]
     return terms[chosen], log_ratios[chosen]
 
 

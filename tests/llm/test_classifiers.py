@@ -24,7 +24,7 @@ from panelcast.llm.toxicity import (
     out_of_fold,
     score_toxicity,
     train_chain,
-    with_seed_categories,
+    with_degrees,
 )
 from tests.llm.samples import junk, prose
 
@@ -57,6 +57,12 @@ def test_a_sample_is_bounded_without_copies_and_the_same_for_any_partitioning(do
     assert len(one) == len(set(one)) == 41 and one == other
 
 
+def test_a_sample_gets_past_a_flood_of_copies_and_stops_at_its_bytes(documents):
+    rows = documents(["the same"] * 3_000 + [f"{number:08}" for number in range(30)]).select("text")
+    assert len(bounded_sample(rows, 20, "text").collect()) == 20
+    assert len(bounded_sample(rows, 20, "text", max_bytes=36).collect()) == 5
+
+
 def test_the_chain_tells_categories_apart_on_new_texts(frame, chain):
     rows = score_toxicity(frame(LABELLED, abusive_rows(Random(10), 300)), chain).collect()
     for name in chain.categories:
@@ -78,11 +84,25 @@ def test_out_of_fold_predictions_cannot_know_their_own_labels():
     assert link.predict(texts, nothing_earlier)[:80].min() > 0.9
 
 
-def test_seed_words_refine_only_toxic_texts(frame):
-    # Made-up abuse.
-    rows = [("You IDIOT!", 1), ("the village idiot", 0), ("idiotic", 1), (None, 1), ("idiot", None)]
-    refined = with_seed_categories(frame("text string, toxic int", rows)).collect()
-    assert [row.insult for row in refined] == [1, 0, 0, 0, None]
+def test_degrees_follow_the_amount_of_abuse_and_not_its_language(frame):
+    # Made-up abuse in two made-up languages.
+    random = Random(4)
+    cases = [(word, uses) for word in ("grok", "zulp") for uses in (1, 2, 3, 4)] * 5
+    rows = [(prose(random, 9) + f" {word}" * uses, 1, word, uses) for word, uses in cases]
+    rows += [(prose(random, 9), 0, None, 0) for _ in range(200)] + [("grok " * 9, None, None, 9)]
+    graded = with_degrees(frame("text string, toxic int, word string, uses int", rows)).collect()
+    assert {(row.uses, row.sustained, row.severe) for row in graded} == {
+        *((uses, 0, 0) for uses in range(3)),
+        *((3, 1, 0), (4, 1, 1), (9, None, None)),
+    }
+
+
+def test_the_job_takes_annotated_categories_where_the_labels_have_them(spark, frame, tmp_path):
+    rows = frame(LABELLED, abusive_rows(Random(3), 300)).withColumnRenamed("threat", "toxic_threat")
+    for name in ("documents", "labels"):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    scores = toxicity_scores(spark, tmp_path)
+    assert scores.columns == ["doc_id", "toxic", "toxic_score", "toxic_threat_score"]
 
 
 def test_toxicity_of_rough_rows_and_empty_tables(frame, documents, chain, rough, rough_rows):
