@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from panelcast.operators import (
 )
 from panelcast.operators.pricing import PriceLadder, priced_projection
 from panelcast.operators.quality import DataQualityError
+from panelcast.operators.unit_errors import with_repaired_units
 from panelcast.plans.stages import Stages
 from panelcast.session import concurrently
 from panelcast.sources.inputs import Inputs
@@ -156,7 +155,12 @@ def panel_stage(stages: Stages, prepared: DataFrame | None = None) -> DataFrame:
     """Complete the `prepared` facts of the stage before, or else the panel among the inputs."""
     reads = ["panel_facts"] if prepared is None else []
     panel = stages.inputs["panel_facts"] if prepared is None else prepared
-    build = partial(imputation.completed_panel, panel, stages.study)
+    study = stages.study
+
+    def build() -> DataFrame:
+        facts = with_repaired_units(panel, study) if study.repair_units else panel
+        return imputation.completed_panel(facts.select(panel.columns), study)
+
     return stages.run("completed_panel", reads, build, partition_by="sale_year")
 
 

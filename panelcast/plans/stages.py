@@ -12,7 +12,7 @@ from panelcast import codebook
 from panelcast.sources.buckets import Buckets
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.tables import Outputs
-from panelcast.study import Study
+from panelcast.study import STUDY, Study
 
 log = logging.getLogger(__name__)
 
@@ -25,10 +25,12 @@ class Stages:
     when one of its inputs changed, or when an earlier stage was redone.
     """
 
-    def __init__(self, inputs: Inputs, outputs: Outputs, study: Study) -> None:
+    def __init__(
+        self, inputs: Inputs, outputs: Outputs, study: Study = STUDY, settings: object = None
+    ) -> None:
         self.inputs, self.outputs, self.study = inputs, outputs, study
         codes = {name: value for name, value in vars(codebook).items() if name.isupper()}
-        self._upstream = repr((study, codes))
+        self._upstream = repr((study, codes, settings))
 
     def run(
         self,

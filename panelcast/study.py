@@ -88,10 +88,14 @@ class Study:
     dedupe_columns: _Members = field(default_factory=codebook.DEDUPE_COLUMNS.copy)
     # The placeholder for a city means the capital, or with this the line's own province.
     placeholder_follows_province: bool = False
-    # A misspelt name may be so many edits from a registered one.
+    # A misspelt name may be so many edits from a registered one. Preparation drops its sales,
+    # unless it is to recover them.
     name_edits: int = 2
-    # Units are miscounted if their price is over this many times too high or too low.
+    recover_names: bool = False
+    # Units are miscounted if their price is over this many times too high or too low. Reports
+    # take the panel as it is, unless they are to repair it first.
     unit_error_factor: float = 5.0
+    repair_units: bool = False
 
     # Donors. The exact search takes more than linear time; with tens of millions of panel
     # facilities, the approximate one may be the only affordable choice.

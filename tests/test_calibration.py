@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from panelcast.operators.calibration import MARGINS, margin_report, raked
 from panelcast.operators.quality import DataQualityError
 from panelcast.plans.projection.jobs import calibrate_projection
 from panelcast.plans.statements import Statements
@@ -67,6 +68,16 @@ def test_a_thin_tier_joins_the_smaller_of_two_neighbours(spark, tmp_path):
     }
 
 
+def test_margins_that_contradict_each_other_or_lack_a_sample_are_reported(frame):
+    # P and tier 1 rest on the same facility but differ in size; nothing in tier 3 is sampled.
+    facilities = [("P", 1, 1.0, 1.0), ("P", 2, 5.0, None), ("Q", 2, 1.0, 1.0), ("Q", 3, 2.0, None)]
+    rows = frame("province string, tier int, est double, base_weight double", facilities)
+    report = margin_report(raked(rows, MARGINS, "est"), MARGINS, "est")
+    assert by_key(report.where("NOT met"), "label", "target reached") == approx(
+        {"P": (6, 1), "Q": (3, 6), "3": (2, 0)}
+    )
+
+
 def test_targets_that_are_missed_are_reported_and_give_no_weights(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("panelcast.operators.calibration._MAX_SWEEPS", 0)
     panel = [fact(name, "201901", 1) for name in "ABCD"]

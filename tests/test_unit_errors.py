@@ -2,8 +2,13 @@
 
 import numpy as np
 
+from panelcast import Study
+from panelcast.operators import imputation
 from panelcast.operators.quantiles import group_medians
 from panelcast.plans.pricing.jobs import repair_unit_errors
+from panelcast.plans.projection.jobs import panel_stage
+from panelcast.plans.stages import Stages
+from panelcast.sources.inputs import Inputs
 from panelcast.sources.tables import Outputs
 from tests.rough_tables import write_tables
 from tests.rows import by_key, fact
@@ -37,3 +42,11 @@ def test_only_prices_beyond_five_times_the_typical_one_are_repaired(spark, tmp_p
         ("strips", "IHD"): (10, 100),
         ("cartons", "HTN"): (510, 100),
     }
+
+
+def test_a_report_can_start_from_the_repaired_panel(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(imputation, "completed_panel", lambda panel, _: panel)
+    panel = [fact(name, "201901", 10, units=units) for name, units in zip("ABC", (1.0, 1.0, 10.0))]
+    inputs = Inputs(spark, write_tables(tmp_path, panel_facts=panel))
+    staged = panel_stage(Stages(inputs, Outputs(spark), Study(repair_units=True)))
+    assert by_key(staged, "facility", "units") == dict.fromkeys("ABC", 1)
