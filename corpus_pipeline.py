@@ -1,25 +1,30 @@
 """From raw documents to packed training sequences, in five stored stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given, whatever else those hold, and no
-documents give no rows.
+All but the last return the columns that they were given, whatever else those hold. Every stage
+reads texts of any length whole, and no documents give no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import as_test_items, find_leaks
-from panelcast.llm.frames import store
-from panelcast.llm.inputs import pseudonym_secret, read_table
+from panelcast.llm.frames import RELEASE_SHUFFLES
+from panelcast.llm.inputs import SECRET_SETTING, pseudonym_secret, read_table
 from panelcast.llm.near_duplicates import drop_near_duplicates
 from panelcast.llm.packing import cut_pieces, pack_pieces
 from panelcast.llm.pseudonyms import pseudonymize
 from panelcast.llm.quality_rules import apply_cascade, plan_cascade
 from panelcast.llm.tokenizer import ByteTokenizer
+from panelcast.plans.stages import Stages
+from panelcast.session import session_settings
+from panelcast.sources.inputs import Inputs
+from panelcast.sources.tables import Outputs
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -68,13 +73,22 @@ STAGES: list[tuple[str, Stage]] = [
     ("pseudonyms", replace_personal_data),
     ("packing", pack_sequences),
 ]
+# The tables that a stage reads besides the stage before it.
+_READS = {"quality_rules": ["documents"], "decontamination": ["benchmark"]}
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each is written to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take `documents` through all stages. Each is written as Parquet and read again.
+
+    The stages go to `out_dir`, or else to the shared folder. Run again with the same `out_dir`, it
+    redoes only those that did not finish or whose inputs changed, and all after a new secret.
+    """
+    outputs, secret = Outputs(spark, out_dir), spark.conf.get(SECRET_SETTING, None)
+    stages = Stages(Inputs(spark, sf_dir), outputs, settings=secret)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with session_settings(spark, RELEASE_SHUFFLES):
+            docs = stages.run(name, _READS.get(name, []), partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -21,7 +21,7 @@ from panelcast.sources.scratch import new_folder, stored_at
 SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 64
 _OVERSAMPLING = 4
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 TextFunction = Callable[[pa.Array], Mapping[str, Any]]
 
@@ -138,5 +138,5 @@ def store(rows: DataFrame, label: str) -> DataFrame:
 
 def store_at(path: str, rows: DataFrame) -> DataFrame:
     """Like `store`. The table outlives executors, so the shuffles behind it are freed at once."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with session_settings(rows.sparkSession, RELEASE_SHUFFLES):
         return stored_at(path, rows)

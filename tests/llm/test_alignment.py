@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from panelcast.llm import jobs
 from panelcast.llm.alignment import align_corpus
+from panelcast.llm.inputs import read_table
 from panelcast.llm.tokenizer import DEFAULT_PIECE_FILE, PieceTokenizer
 from tests.llm.samples import prose
 from tests.rows import by_key
@@ -86,6 +87,12 @@ def test_odd_rows_and_copies_equal_brute_force(
     assert by_key(aligned.pairs, "a_id b_id", "count is_best") == expected_pairs
 
 
+def test_the_table_equals_brute_force(spark, regular_dir, tokenizer, pieces, brute_force):
+    rows = read_table(spark, regular_dir, "documents").select("doc_id", "text")
+    found = align_corpus(rows, tokenizer, pieces).documents.collect()
+    assert Counter(map(tuple, found)) == brute_force(rows.collect())[0]
+
+
 def test_texts_that_cannot_be_given_back_have_no_tokens(frame, tokenizer, pieces):
     texts = [None, b"", "low▁line".encode(), b"broken \xff"]
     rows = frame("doc_id long, text binary", list(enumerate(texts)))

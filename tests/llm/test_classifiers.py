@@ -84,6 +84,25 @@ def test_out_of_fold_predictions_cannot_know_their_own_labels():
     assert link.predict(texts, nothing_earlier)[:80].min() > 0.9
 
 
+def test_each_link_is_the_optimum_of_its_dense_penalised_regression():
+    _, texts, *truths = map(np.array, zip(*abusive_rows(Random(5), 400)))
+    terms, folds = hashed_terms(pa.array(texts)), np.arange(400) % 4
+    truths, earlier = [truth.astype(float) for truth in truths], np.empty((400, 0))
+    for link, truth in zip(fit_links(terms, truths, folds), truths):
+        rows = np.split(terms.columns, terms.lengths.cumsum()[:-1])
+        held = np.array([np.isin(link.terms, row) for row in rows])
+        rates = held[truth == 1].mean(0), (held[truth == 0].sum(0) + 1) / ((truth == 0).sum() + 1)
+        dense = np.column_stack([held * np.log(rates[0] / rates[1]), earlier, np.ones(400)])
+        weights = np.zeros(dense.shape[1])
+        for _ in range(200):
+            fitted = 1 / (1 + np.exp(4 - dense @ weights))
+            curvature = dense.T * (fitted * (1 - fitted)) @ dense + 0.3 * np.eye(len(weights))
+            step = np.linalg.solve(curvature, dense.T @ (truth - fitted) - 0.3 * weights)
+            weights += step / max(4 * np.abs(step).max(), 1)
+        np.testing.assert_allclose(link.predict(terms, earlier), fitted, atol=0.02)
+        earlier = np.column_stack([earlier, out_of_fold(terms, earlier, truth, folds)])
+
+
 def test_degrees_follow_the_amount_of_abuse_and_not_its_language(frame):
     # Made-up abuse in two made-up languages.
     random = Random(4)

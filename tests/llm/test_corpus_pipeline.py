@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -73,3 +74,24 @@ def test_no_documents_give_no_pieces(spark, frame, tables):
     frame(DOCUMENTS, []).write.parquet(f"{tables}/documents.parquet")
     packed = corpus_pipeline.run(spark, tables)
     assert packed.collect() == [] and packed.columns[-2:] == ["sequence_id", "offset"]
+
+
+def test_a_stopped_run_goes_on_from_its_last_finished_stage(spark, documents, tables, monkeypatch):
+    documents(["text"]).write.parquet(f"{tables}/documents.parquet")
+    started, troubles = [], [ConnectionError]
+
+    def stage(name, _, docs, __):
+        started.append(name)
+        if name == "pseudonyms" and troubles:
+            raise troubles.pop()
+        return docs
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in names])
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, tables, f"{tables}/out")
+    assert corpus_pipeline.run(spark, tables, f"{tables}/out").collect() == [(0, "text")]
+    assert started == names[:4] + names[3:]
+    with session_settings(spark, {SECRET_SETTING: "another made-up secret"}):
+        corpus_pipeline.run(spark, tables, f"{tables}/out")
+    assert started[-5:] == names

@@ -111,6 +111,22 @@ def test_lstm_gradients_match_finite_differences():
             values[place] -= 1e-6
 
 
+def test_packed_sequences_equal_a_plain_loop_over_each():
+    random = np.random.default_rng(2)
+    lstm, inputs, lengths = BiLstm(3, 4, random), random.normal(size=(9, 3)), np.array([2, 0, 6, 1])
+    logits = np.zeros(len(inputs))
+    for rows in np.split(np.arange(len(inputs)), lengths.cumsum()):
+        for way, order in enumerate([rows, rows[::-1]]):
+            state = cell = np.zeros(4)
+            for row in order:
+                drive = inputs[row] @ lstm.from_input[way] + state @ lstm.from_hidden[way]
+                enter, keep, show = 1 / (1 + np.exp(-drive[:12].reshape(3, 4)))
+                cell = enter * np.tanh(drive[12:]) + keep * cell
+                state = show * np.tanh(cell)
+                logits[row] += state @ lstm.to_output[way, :, 0]
+    np.testing.assert_allclose(lstm.predict(inputs, lengths), 1 / (1 + np.exp(-logits)))
+
+
 def test_a_label_depends_on_both_directions_but_on_no_other_sequence():
     random = np.random.default_rng(1)
     lstm, inputs, lengths = BiLstm(3, 4, random), random.normal(size=(7, 3)), np.array([2, 3, 2])

@@ -48,6 +48,22 @@ def test_pricing_finds_the_most_valuable_pattern_for_each_length():
     assert best_patterns(prices) == expected
 
 
+def fewest_sequences(lengths, capacity: int, loads: tuple = ()) -> int:
+    if not lengths:
+        return len(loads)
+    tried = {tuple(sorted((*loads, lengths[0])))}
+    for place, load in enumerate(loads):
+        if load + lengths[0] <= capacity:
+            tried.add(tuple(sorted((*loads[:place], load + lengths[0], *loads[place + 1 :]))))
+    return min(fewest_sequences(lengths[1:], capacity, one) for one in tried)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_small_plans_equal_the_exhaustive_optimum(seed):
+    lengths = np.random.default_rng(seed).integers(3, 13, 10).tolist()
+    assert plan_packing(histogram(lengths, 20)).total() == fewest_sequences(lengths, 20)
+
+
 def test_the_program_solves_the_worst_case_of_best_fit():
     demand = histogram([51] * 6 + [27] * 6 + [26] * 6 + [23] * 12, 100) * 10**9
     assert best_fit(demand, Counter()).total() == 11 * 10**9
