@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     with start_session("local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
