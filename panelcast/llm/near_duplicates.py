@@ -138,7 +138,8 @@ def _merges(
     merges = [connected_components(store(links, "links"))]
 
     def grouped(entries: DataFrame) -> DataFrame:
-        return keep(_with_groups(entries.drop("centre"), merges), "entries")
+        members = _with_groups(wanted.where("crowded").select("doc_id"), merges)
+        return keep(entries.drop("centre").join(members, "doc_id"), "entries")
 
     def merge(pairs: DataFrame) -> None:
         bridges = keep(_confirmed(pairs, sets, similarity).select("group", "other_group"), "links")
@@ -148,11 +149,13 @@ def _merges(
     entries, tolerated = prefixes, _PREFIX_RIVALS
     for depth in count(_FIRST_DEEP_LEVEL, _LEVEL_STEP):
         entries = store(_with_rivals(grouped(entries), similarity), "entries")
-        loads = entries.groupBy("doc_id").agg(F.avg("rivals").alias("load"))
+        loads = entries.groupBy("doc_id").agg(
+            F.avg("rivals").alias("load"), F.max("is_outsider").alias("seeks")
+        )
         jammed = keep(loads.where(F.col("load") > tolerated), "jammed")
         trees = forest.trees_at(depth, similarity.percent / 100)
-        # Among fewer documents than that, a document has fewer partners than it would get labels.
-        if jammed.count() <= trees:
+        # Every pair has an outsider, so this few make fewer pairs than deeper trees make labels.
+        if jammed.where("seeks").count() <= trees:
             merge(_pairs_across_groups(entries, jammed.limit(0), similarity))
             return merges
         merge(_pairs_across_groups(entries, jammed, similarity))
