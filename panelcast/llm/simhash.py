@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, groupby, repeat
 
@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,14 +68,13 @@ class HammingSearch:
     def _search(self, fingerprints: DataFrame, spanning: bool) -> DataFrame:
         points = fingerprints.select("fingerprint")
         top = self._top_of_tree(points)
-        shared = points.sparkSession.sparkContext.broadcast(top)
         # A shard is little data but much work, so adaptive execution must not merge its task.
         return (
-            points.mapInArrow(partial(self._route, top=shared), _PARCEL)
+            points.mapInArrow(partial(self._route, top=top), _PARCEL)
             .repartition(int((top.inner == 0).sum()), "shard")
             .sortWithinPartitions("shard", "is_visit")
             .mapInArrow(
-                partial(self._search_shards, top=shared, spanning=spanning),
+                partial(self._search_shards, top=top, spanning=spanning),
                 "fingerprint long, other long",
             )
         )
@@ -89,15 +87,17 @@ class HammingSearch:
         sample = drawn["fingerprint"].to_numpy().view(np.uint64)
         per_shard = max(math.ceil(len(sample) / n_shards), LEAF_SIZE // 2)
         levels_below = math.log2(per_shard * stride / LEAF_SIZE)
-        return VantageTree.grow(sample, per_shard, levels_below=levels_below)
+        top = VantageTree.grow(sample, per_shard, levels_below=levels_below)
+        # Tasks need only the boundaries.
+        return replace(top, points=sample[:0])
 
-    def _route(self, batches: Batches, top: Broadcast[VantageTree]) -> Batches:
+    def _route(self, batches: Batches, top: VantageTree) -> Batches:
         """Bundle fingerprints into parcels for their own shard and for those that they visit."""
 
         def arrivals() -> Batches:
             for batch in batches:
                 points = batch["fingerprint"].to_numpy().view(np.uint64)
-                for visits in top.value.reach(points, np.full(len(points), AT_HOME), self.radius):
+                for visits in top.reach(points, np.full(len(points), AT_HOME), self.radius):
                     yield pa.record_batch(visits._asdict())
 
         for stretch in in_tables(arrivals(), _ENTRIES_AT_ONCE, len):
@@ -115,13 +115,11 @@ class HammingSearch:
                 }
             )
 
-    def _search_shards(
-        self, batches: Batches, top: Broadcast[VantageTree], spanning: bool
-    ) -> Batches:
+    def _search_shards(self, batches: Batches, top: VantageTree, spanning: bool) -> Batches:
         found = (
             pa.record_batch(list(ends.view(np.int64)), names=["fingerprint", "other"])
             for shard, parcels in groupby(_runs(batches), lambda run: run["shard"][0].as_py())
-            for ends in self._search_shard(parcels, top.value.unused[shard])
+            for ends in self._search_shard(parcels, top.unused[shard])
         )
         for pairs in in_tables(found, _ENTRIES_AT_ONCE, len):
             yield from (_spanning_links(pairs) if spanning else pairs).combine_chunks().to_batches()

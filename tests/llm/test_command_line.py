@@ -1,5 +1,11 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+from textwrap import dedent
+
 from panelcast import cli, llm
 from panelcast.sources.tables import Table
 
@@ -11,3 +17,17 @@ def test_each_operator_has_a_job_that_the_command_line_can_run(spark, documents,
     cli.run(spark, **vars(cli.build_parser([llm]).parse_args(command.split())))
     verdict = Table(spark, tmp_path / "verdicts").read().first()
     assert (verdict.n_words, verdict.kept) == (3, False)
+
+
+def test_tasks_do_not_need_the_package_installed(tmp_path):
+    program = f"""
+        import sys
+        sys.path.insert(0, {str(Path(llm.__file__).parents[2])!r})
+        from panelcast.llm.simhash import HammingSearch
+        from panelcast.session import start_session
+        fingerprints = start_session("local[2]").range(4).toDF("fingerprint")
+        assert len(HammingSearch(radius=1).pairs(fingerprints).collect()) == 4
+    """
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", dedent(program)]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True)
