@@ -84,7 +84,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic measures, whether it is too short or repetitive, and if it is kept."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cascade = quality_rules.plan_cascade(documents)
+    cascade = quality_rules.plan_cascade(documents, report=_BASE_MEASURES)
     judged = quality_rules.apply_cascade(documents, cascade, report=_BASE_MEASURES)
     base_failed = (F.col("n_words") < quality_rules.MIN_WORDS) | (
         100 * F.col("n_repeat_words") > quality_rules.MAX_REPEAT_PERCENT * F.col("n_words")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +57,32 @@ class Measures:
         return subset
 
 
+class TimedMeasures(Measures):
+    """Notes the `seconds` that each part of the work takes, without the parts that it builds on."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        super().__init__(texts)
+        self.seconds: dict[str, float] = defaultdict(float)
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        with self.timing(name):
+            return super().__getitem__(name)
+
+    @property
+    def words(self) -> Words:
+        with self.timing("words"):
+            return super().words
+
+    @contextmanager
+    def timing(self, part: str) -> Iterator[None]:
+        before = self._unbooked_seconds()
+        yield
+        self.seconds[part] += max(self._unbooked_seconds() - before, 0.0)
+
+    def _unbooked_seconds(self) -> float:
+        return time.process_time() - sum(self.seconds.values())
+
+
 def _count_bytes(batch: Measures, wanted: bytes) -> np.ndarray:
     data, lengths = from_binary(batch.texts)
     return sums_of(np.isin(np.arange(256), list(wanted))[data], lengths, np.int64)

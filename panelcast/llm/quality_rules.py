@@ -7,8 +7,8 @@ first. A task then hands each rule only the documents that all earlier rules let
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from panelcast.llm.frames import bounded_sample, text_struct, with_text_fields
-from panelcast.llm.measures import Measures
+from panelcast.llm.measures import Measures, TimedMeasures
 
 
 @dataclass(frozen=True)
@@ -57,46 +57,70 @@ def plan_cascade(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
     *,
+    report: Sequence[str] = (),
     sample_size: int = 2_000,
     text: str = "text",
 ) -> list[Step]:
     """Order the rules by rejection per cost, as tasks measure them on `sample_size` documents.
 
     Rules overlap, so a rule's rejection is counted among the documents that the rules before it
-    leave. Rules that reject none of those come last, the cheapest first; without documents the
-    given order stays. The sample decides only the order, never a verdict.
+    leave. They also share measures, so its cost is what it adds to those rules and to the measures
+    that `apply_cascade` will `report`. Rules that reject nothing more come last, the cheapest
+    first; without documents the given order stays. The sample decides the order, never a verdict.
     """
 
     def profile(texts: pa.Array) -> dict[str, list]:
         seconds, verdicts = [], []
-        for rule in rules:
-            began = time.process_time()
-            verdicts.append(rule.rejects(Measures(texts)))
-            seconds.append((time.process_time() - began) / len(texts))
+        for place, rule in enumerate(rules):
+            batch = TimedMeasures(texts)
+            with batch.timing(f"rule {place}"):
+                verdicts.append(rule.rejects(batch))
+            seconds.append([(part, spent / len(texts)) for part, spent in batch.seconds.items()])
         by_text = np.reshape(verdicts, (len(rules), len(texts))).T
         return {"seconds": [seconds] * len(texts), "rejected": by_text.tolist()}
 
-    measured = text_struct(text, profile, "seconds array<double>, rejected array<boolean>")
+    fields = "seconds array<map<string, double>>, rejected array<boolean>"
+    measured = text_struct(text, profile, fields)
     sample = bounded_sample(documents.select(text), sample_size, text)
     trials = sample.select(measured.alias("trial")).select("trial.*").collect()
     if not trials:
         return [Step(rule, 0.0, 0.0) for rule in rules]
-    costs = np.mean([trial.seconds for trial in trials], axis=0)
-    return order_rules(rules, costs, np.array([trial.rejected for trial in trials], bool))
-
-
-def order_rules(rules: Sequence[Rule], costs: np.ndarray, rejected: np.ndarray) -> list[Step]:
+    costs = [Counter() for _ in rules]
+    for trial in trials:
+        for cost, seconds in zip(costs, trial.seconds):
+            cost.update({part: spent / len(trials) for part, spent in seconds.items()})
+    rejected = np.array([trial.rejected for trial in trials], bool)
+    return order_rules(rules, costs, rejected, paid=_parts_of(report))
+
+
+def _parts_of(measures: Sequence[str]) -> set[str]:
+    """These measures and all that they build on."""
+    batch = TimedMeasures(pa.array(["any text"]))
+    for name in measures:
+        batch[name]
+    return set(batch.seconds)
+
+
+def order_rules(
+    rules: Sequence[Rule],
+    costs: Sequence[Mapping[str, float]],
+    rejected: np.ndarray,
+    paid: Iterable[str] = (),
+) -> list[Step]:
     """The greedy order for a matrix that tells which sample document each rule rejects.
 
-    Of rules with equal gains the cheaper goes first, and at equal costs the one listed first.
+    A rule's `costs` name the parts of its work. A part is free if it is `paid` or an earlier rule
+    needs it. Of rules with equal gains the cheaper goes first, and then the one listed first.
     """
-    steps, waiting = [], list(range(len(rules)))
+    steps, waiting, paid = [], list(range(len(rules))), set(paid)
     while waiting:
+        added = np.array([sum(cost[part] for part in cost if part not in paid) for cost in costs])
         shares = rejected.sum(axis=0) / max(len(rejected), 1)
-        gains = shares / np.maximum(costs, 1e-12)
-        best = max(waiting, key=lambda index: (gains[index], -costs[index]))
-        steps.append(Step(rules[best], float(costs[best]), float(shares[best])))
+        gains = shares / np.maximum(added, 1e-12)
+        best = max(waiting, key=lambda index: (gains[index], -added[index]))
+        steps.append(Step(rules[best], float(added[best]), float(shares[best])))
         waiting.remove(best)
+        paid.update(costs[best])
         rejected = rejected[~rejected[:, best]]
     return steps
 

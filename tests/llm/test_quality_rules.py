@@ -61,7 +61,8 @@ def test_verdicts_match_the_sql_and_the_labels(spark, regular_dir, stated):
 def test_rules_are_ordered_by_rejection_per_cost_among_the_survivors():
     rules = [Rule(name, bool) for name in ("dear", "cheap", "overlapping", "idle")]
     rejected = np.array([[1, 1, 1, 0], [1, 1, 1, 0], [1, 0, 0, 0], [0, 0, 0, 0]], bool)
-    steps = order_rules(rules, np.array([10.0, 1.0, 2.0, 0.5]), rejected)
+    costs = [{rule.name: cost} for rule, cost in zip(rules, (10.0, 1.0, 2.0, 0.5))]
+    steps = order_rules(rules, costs, rejected)
     assert [(step.rule.name, step.rejection) for step in steps] == [
         ("cheap", 0.5),
         ("dear", 0.5),
@@ -70,6 +71,27 @@ def test_rules_are_ordered_by_rejection_per_cost_among_the_survivors():
     ]
 
 
+def test_a_rule_costs_only_what_it_adds_and_ties_keep_the_given_order():
+    rules = [Rule(name, bool) for name in ("splits", "alone", "twin", "reuses")]
+    costs = [{"words": 4.0}, {"lines": 4.5}, {"letters": 4.5}, {"words": 4.0, "top": 1.0}]
+
+    def planned(*paid):
+        steps = order_rules(rules, costs, np.eye(4, dtype=bool), paid)
+        return [(step.rule.name, step.cost) for step in steps]
+
+    assert planned() == [("splits", 4), ("reuses", 1), ("alone", 4.5), ("twin", 4.5)]
+    assert planned("letters") == [("twin", 0), ("splits", 4), ("reuses", 1), ("alone", 4.5)]
+
+
+def test_a_rule_on_a_reported_measure_is_nearly_free(documents):
+    random = Random(3)
+    rows = documents([prose(random, 5_000) for _ in range(40)])
+    repetitive = [rule for rule in RULES if rule.name == "repetitive"]
+    (dear,) = plan_cascade(rows, repetitive)
+    (cheap,) = plan_cascade(rows, repetitive, report=["n_words", "n_repeat_words"])
+    assert cheap.cost < dear.cost / 10
+
+
 def test_a_rule_sees_only_what_earlier_rules_let_through():
     seen = []
 
