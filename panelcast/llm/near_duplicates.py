@@ -92,20 +92,26 @@ def drop_near_duplicates(
     """The rows that `duplicate_groups` keeps, with all their columns.
 
     Of rows that share a key only one stays, the first by text. Rows with a null key stay, one
-    for each text.
+    for each text. Only such rows are sorted; the others meet a table of the keys that go or
+    repeat, and stay where they are while Spark finds that table small enough to broadcast.
     """
     groups = duplicate_groups(documents, similarity, forest, key=key, text=text)
-    gone = groups.where(~F.col("kept")).select(key).distinct()
     place = unused_name(documents, "place")
+    tallies = groups.groupBy(F.col(key).alias(place), "kept").count()
+    affected = store(tallies.where(~F.col("kept") | (F.col("count") > 1)), "affected-keys")
+    is_listed = F.col(key) == F.col(place)
 
     def first_rows(rows: DataFrame, alike: str) -> DataFrame:
         by_text = Window.partitionBy(alike).orderBy(text)
         numbered = rows.withColumn(place, F.row_number().over(by_text))
         return numbered.where(F.col(place) == 1).drop(place)
 
-    keyed = first_rows(documents.where(F.col(key).isNotNull()), key)
-    kept = keyed.join(gone.toDF(place), F.col(key) == F.col(place), "left_anti")
-    return kept.union(first_rows(documents.where(F.col(key).isNull()), text))
+    keyed, keyless = documents.where(F.col(key).isNotNull()), documents.where(F.col(key).isNull())
+    single = keyed.join(affected.select(place), is_listed, "left_anti")
+    # Stored apart, so that Spark sees how few keys repeat even where very many go.
+    repeating = store(affected.where("kept").select(place), "repeating-keys")
+    repeated = keyed.join(repeating, is_listed, "left_semi")
+    return single.union(first_rows(repeated, key)).union(first_rows(keyless, text))
 
 
 def _merges(

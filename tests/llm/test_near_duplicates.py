@@ -10,11 +10,13 @@ import pytest
 
 from panelcast.llm import near_duplicates
 from panelcast.llm.forest import Forest, common_depths, region_depths
+from panelcast.llm.frames import store
 from panelcast.llm.inputs import read_table
 from panelcast.llm.jobs import near_duplicate_groups
 from panelcast.llm.near_duplicates import drop_near_duplicates, duplicate_groups
 from panelcast.llm.shingles import ShingleSets
 from tests.llm.samples import edited, lower_ascii, prose, words_of
+from tests.rows import plan_of
 
 
 def all_pairs_groups(texts: dict[int, str | None]) -> set[tuple]:
@@ -150,5 +152,15 @@ def test_dropping_keeps_all_columns_and_one_row_for_each_id(rough):
     assert found == Counter([*range(9), 20, 21, None, None])
 
 
+def test_dropping_leaves_the_rows_of_unique_ids_where_they_are(documents):
+    random = Random(5)
+    texts = [prose(random, 60) for _ in range(20)]
+    rows = documents([*texts, *texts[:5]])
+    kept = drop_near_duplicates(store(rows.union(rows.where("doc_id IN (3, 22)")), "documents"))
+    single_rows = plan_of(kept).partition("Scan parquet")[0]
+    assert "LeftAnti" in single_rows and "Exchange" not in single_rows
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_no_documents_give_no_groups(documents):
     assert duplicate_groups(documents([])).collect() == []
