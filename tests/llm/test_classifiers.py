@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -11,11 +13,14 @@ from panelcast.llm.frames import bounded_sample, store
 from panelcast.llm.inputs import read_table
 from panelcast.llm.jobs import quality_scores, toxicity_scores
 from panelcast.llm.quality_classifier import (
+    N_FEATURES,
+    QualityModel,
     Unlabelled,
     estimate_prior,
     halves,
     minimise_risk,
     score_quality,
+    text_features,
     train_quality_model,
 )
 from panelcast.llm.toxicity import (
@@ -26,7 +31,7 @@ from panelcast.llm.toxicity import (
     train_chain,
     with_degrees,
 )
-from tests.llm.samples import junk, prose
+from tests.llm.samples import ODD_TEXTS, junk, prose, words_of
 
 LABELLED = "doc_id long, text string, insult int, threat int, toxic int"
 
@@ -170,6 +175,39 @@ def as_unlabelled(frame, points: np.ndarray, partitions: int = 3) -> Unlabelled:
     return Unlabelled(store(rows.repartition(partitions), "points"))
 
 
+def plain_features(text: str) -> list[float]:
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    windows, printed = list(zip(words, words[1:], words[2:])), "".join(words)
+    times = Counter(windows)
+    repeated = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(3)}
+    kinds = [marks.__contains__ for marks in ("#*$%&|<>", ".,;:", "!?", "0123456789")]
+    ratios = [
+        (len(words), len(text)),
+        *((sum(map(kind, printed)), len(printed)) for kind in [*kinds, str.isalpha, str.isupper]),
+        (len(lines), len(words)),
+        (len(lines) - len(set(lines)), len(lines)),
+        (len(repeated), len(words)),
+        (len(set(words)), len(words)),
+        (max(Counter(words).values(), default=0), len(words)),
+        (sum(len(word) <= 3 for word in words), len(words)),
+    ]
+    roots = [math.sqrt(part / max(whole, 1)) for part, whole in ratios]
+    return [*roots, math.log1p(len(words)) / 10, 1.0]
+
+
+def test_features_and_scores_equal_those_of_a_plain_loop(documents):
+    random = Random(9)
+    texts = [*ODD_TEXTS, "a 1\na 1\n\nB?", *(make(random, 80) for make in (prose, junk) * 10)]
+    weights = np.random.default_rng(9).normal(size=N_FEATURES)
+    scored = score_quality(documents(texts), QualityModel(weights, 0.5))
+    rows = scored.select("text", text_features(), "score").collect()
+    assert len(rows) == len(texts)
+    for text, features, score in rows:
+        expected = plain_features(text or "")
+        assert features == pytest.approx(expected)
+        assert score == pytest.approx(1 / (1 + math.exp(-math.sumprod(expected, weights))))
+
+
 def test_aggregates_over_unlabelled_rows_are_exact_for_any_partitioning(frame):
     random = np.random.default_rng(1)
     points, weights = random.normal(size=(500, 4)), random.normal(size=4)
