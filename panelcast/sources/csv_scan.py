@@ -6,11 +6,16 @@ says whether it ends inside quotes, both `from_outside` and `from_inside`. Steps
 prefix scan, first within each split of a file and then over the splits, gives the true state
 everywhere. Only the numbers of the lines with quotes take part in that scan, and only the lines
 of broken records are put together again. All of it runs in the JVM.
+
+The broken records of a large file are too many to broadcast, but nearly all of their lines betray
+themselves by an odd quote or too few commas. Only those *suspects* meet the full list of pieces in
+a shuffle. The other lines are held against the few pieces that look like whole records.
 """
 
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
@@ -20,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.session import session_settings
+from panelcast.sources.files import first_bytes
 from panelcast.sources.schemas import SchemaError
-from panelcast.sources.scratch import materialize
+from panelcast.sources.scratch import materialize, new_folder
 from panelcast.sources.tables import CSV_QUOTING
 
 # Lets Spark use every encoding that Java knows, and replace bytes that the encoding does not.
@@ -31,11 +37,12 @@ ANY_ENCODING = {
 }
 ORIGIN = ["source_folder", "source_file", "written_at"]
 MAX_RECORD_LINES = 100_000
+MAX_HEADER_LENGTH = 1 << 18
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 # Whole fields and then an open one. A quote opens only at the start of a field, so an inch mark
 # in a bare field does not swallow the rest of the file.
-_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_ENDS_IN_QUOTES = rf'\A\n?+(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 _SPLIT = ["file_path", "split"]
 _STEP = ["from_outside", "from_inside"]
 
@@ -58,57 +65,85 @@ def scan_csv(
     encoding: str = "UTF-8",
     max_record_lines: int = MAX_RECORD_LINES,
 ) -> CsvScan:
-    """Find the records of some named files or folders, whose lines end with LF or CR LF.
+    """Find the records of some named files or folders, whose lines end with LF, CR LF or CR.
 
     Blank lines are skipped, and the first record of each file is its header. Raises if the files
-    of one source differ in their headers, or if a quote stays open for over `max_record_lines`.
+    of one source differ in their headers, if some of them end lines with LF and others with CR,
+    or if a quote stays open for over `max_record_lines`.
     """
-    with session_settings(spark, ANY_ENCODING):
-        # Spark may split files differently each time that it reads them, so it reads them once.
-        lines = materialize(_lines(spark, sources, encoding), "csv-lines")
+    lines = _stored_lines(spark, sources, encoding)
     pieces = materialize(_pieces(materialize(_quote_states(lines), "csv-quotes")), "csv-pieces")
     lengths = pieces.groupBy("file_path", "record").count()
     if (runaway := lengths.where(F.col("count") > max_record_lines).first()) is not None:
         raise SchemaError(f"{runaway.file_path}: a quote stays open for {runaway['count']} lines")
 
+    suspects, others = lines.where("is_suspect"), lines.where(~F.col("is_suspect"))
+    pieces = pieces.drop("file_path")
+    disguised = materialize(pieces.join(suspects, "line", "left_anti"), "csv-disguised")
+
+    def with_pieces(how: str) -> DataFrame:
+        return others.join(disguised, "line", how).union(suspects.join(pieces, "line", how))
+
     in_order = F.array_sort(F.collect_list(F.struct("split", "line", "text")))
     mended = materialize(
-        lines.join(pieces.drop("file_path"), "line")
-        .groupBy(*ORIGIN, "record", "is_header")
-        .agg(F.array_join(in_order["text"], "\n").alias("text")),
+        with_pieces("inner")
+        .groupBy(*ORIGIN, "record", "is_header", "line_end")
+        .agg(F.call_function("array_join", in_order["text"], F.col("line_end")).alias("text")),
         "csv-mended",
     )
-    whole = lines.where("is_filled").join(pieces, "line", "left_anti")
+    whole = with_pieces("left_anti").where("is_filled")
     records = _records(whole).union(_records(mended.where(~F.col("is_header"))))
     return CsvScan(records, _headers(_records(mended.where("is_header"))))
 
 
-def _lines(spark: SparkSession, sources: Mapping[str, str], encoding: str) -> DataFrame:
-    """Every line with its step. Within a split, `line` counts up without gaps."""
+def _stored_lines(spark: SparkSession, sources: Mapping[str, str], encoding: str) -> DataFrame:
+    """Every line with its step. Within a split, `line` counts up without gaps.
+
+    Spark may split files differently each time that it reads them, so it reads them once.
+    """
+    text, folder = F.col("text"), new_folder(spark, "csv-lines")
+    has_quotes = text.contains('"')
+    n_quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    is_short = F.call_function("substring_index", text, F.lit(","), F.col("n_commas")) == text
+    added = {
+        "line": F.monotonically_increasing_id(),
+        "is_filled": ~text.isin("", "\r", "\n"),
+        "from_outside": has_quotes & text.rlike(_ENDS_IN_QUOTES),
+        "from_inside": ~has_quotes | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
+        "is_suspect": is_short | (has_quotes & (n_quotes % 2 == 1)),
+    }
+    with session_settings(spark, ANY_ENCODING):
+        parts = (_lines(spark, name, str(path), encoding) for name, path in sources.items())
+        lines = reduce(DataFrame.union, parts).withColumns(added).drop("n_commas")
+        lines.write.partitionBy("is_suspect").parquet(folder)
+    return spark.read.schema(lines.schema).parquet(folder)
+
+
+def _lines(spark: SparkSession, name: str, path: str, encoding: str) -> DataFrame:
+    line_end, n_commas = _dialect(spark, path, encoding)
     # In UTF-16 the byte of a line feed may be half of another character, so files stay whole.
     is_splittable = "\n".encode(encoding) == b"\n"
     decoded = F.decode(F.col("value").cast("binary"), encoding)
+    return spark.read.text(path, wholetext=not is_splittable, lineSep=line_end).select(
+        F.lit(name).alias("source_folder"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.lit(line_end).alias("line_end"),
+        F.lit(n_commas).alias("n_commas"),
+        (decoded if is_splittable else F.explode(F.split(decoded, line_end))).alias("text"),
+    )
 
-    def read(name: str, path: str) -> DataFrame:
-        return spark.read.text(str(path), wholetext=not is_splittable, lineSep="\n").select(
-            F.lit(name).alias("source_folder"),
-            F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            "_metadata.file_path",
-            F.col("_metadata.file_block_start").alias("split"),
-            (decoded if is_splittable else F.explode(F.split(decoded, "\n"))).alias("text"),
-        )
 
-    text = F.col("text")
-    has_quotes = text.contains('"')
-    return reduce(DataFrame.union, map(read, sources, sources.values())).withColumns(
-        {
-            "line": F.monotonically_increasing_id(),
-            "is_filled": ~text.isin("", "\r"),
-            "from_outside": has_quotes & text.rlike(_ENDS_IN_QUOTES),
-            "from_inside": ~has_quotes | F.concat(F.lit('"'), text).rlike(_ENDS_IN_QUOTES),
-        }
-    )
+def _dialect(spark: SparkSession, path: str, encoding: str) -> tuple[str, int]:
+    """What ends the header of the first file that has one, and how many commas part its fields."""
+    files = sorted(spark.read.text(path).inputFiles())
+    heads = (first_bytes(spark, uri, MAX_HEADER_LENGTH).decode(encoding, "ignore") for uri in files)
+    head = next(filter(None, (head.lstrip("\ufeff\r\n") for head in heads)), "")
+    unquoted = re.sub(rf'(?<![^,])"{_QUOTED_TEXT}"', "", head)
+    header, ending = re.match(r"([^\r\n]*)(\r*\n?)", unquoted).groups()
+    return ending[-1:] or "\n", header.count(",")
 
 
 def _marks(lines: DataFrame) -> DataFrame:
@@ -198,16 +233,28 @@ def _pieces(states: DataFrame) -> DataFrame:
 
 
 def _records(rows: DataFrame) -> DataFrame:
+    """Without the half of a CR LF that splitting at the other half leaves on a record."""
     text = F.col("text")
-    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    bare = (
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1))
+        .when(text.startswith("\n"), F.substr(text, F.lit(2)))
+        .otherwise(text)
+    )
     return rows.select(*ORIGIN, bare.alias("text"))
 
 
 def _headers(records: DataFrame) -> dict[str, list[str]]:
     headers = {}
-    spellings = records.groupBy("source_folder", "text").agg(F.min("source_file").alias("file"))
+    # A file with other line ends than its source is one long line, which must not be fetched.
+    start = F.left("text", F.lit(MAX_HEADER_LENGTH + 1))
+    spellings = records.groupBy("source_folder", start).agg(F.min("source_file").alias("file"))
     for source, text, file in sorted(spellings.collect(), key=lambda row: row.file):
-        columns = next(csv.reader([text]))
+        try:
+            columns = next(csv.reader([text]))
+        except csv.Error as error:
+            raise SchemaError(f"{file}: lines do not end like the others of {source}") from error
+        if len(text) > MAX_HEADER_LENGTH:
+            raise SchemaError(f"{file}: CSV header has over {MAX_HEADER_LENGTH} characters")
         if not same_columns(headers.setdefault(source, columns), columns):
             raise SchemaError(f"{file}: CSV header does not conform to the others of {source}")
     return headers

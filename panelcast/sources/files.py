@@ -58,3 +58,17 @@ class Folder:
             stream.close()
         if not self._fs.rename(draft, self._make_path(self / name)):
             raise OSError(f"could not create {self / name}")
+
+
+def first_bytes(spark: SparkSession, uri: str, size: int) -> bytes:
+    """The start of a file that `DataFrame.inputFiles` names, unpacked if it is compressed."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        if codec := codecs.getCodec(path):
+            stream = codec.createInputStream(stream)
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()

@@ -1,6 +1,7 @@
 """Splitting CSV files, against Python's own reader. All file contents are made up for the tests."""
 
 import csv
+import gzip
 import io
 from collections import Counter
 from random import Random
@@ -53,6 +54,7 @@ def test_records_do_not_depend_on_where_a_file_is_split(spark, tmp_path):
     texts = {
         "minimal": as_csv(rows, lineterminator="\n"),
         "all quoted": as_csv(rows, quoting=csv.QUOTE_ALL, lineterminator="\r\n"),
+        "bare returns": as_csv(rows, lineterminator="\r"),
         "blank lines": "\n" * 300 + as_csv(rows, lineterminator="\r\n\r\n")[:-4],
         "inch marks": "a,b,c\n" + '1,5" gauze,x\n2,"two\nlines",3" tape\n' * 51,
     }
@@ -100,6 +102,34 @@ def test_byte_order_marks_and_wide_encodings(spark, tmp_path, written, read):
     assert scanned_records(scan, "all") == plain_records(text)
 
 
+def test_whole_lines_are_not_shuffled_although_broken_ones_are_too_many_to_broadcast(
+    spark, tmp_path
+):
+    rows = [[str(n), "in\nthree\nlines" if n % 4 == 0 else "whole", "x"] for n in range(20_000)]
+    text = as_csv([list("abc"), *rows, ["0", "like\n1,2,3\na record", "y"]])
+    (tmp_path / "feed.csv").write_text(text, newline="")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        scan = scan_csv(spark, {"all": tmp_path})
+        above_whole_lines, _, others = plan_of(scan.records).partition("FileScan")
+        assert "NOT is_suspect" in others.splitlines()[0] and "hashpartitioning(line" in others
+        assert "Exchange" not in above_whole_lines
+        assert scanned_records(scan, "all") == plain_records(text)
+
+
+def test_the_first_filled_file_tells_how_the_lines_of_a_source_end(spark, tmp_path):
+    rows = [list("abc"), ["x\r\ny", "2", "3"], ["4", "5", "six\rlines\n"]]
+    returns, both, feeds = (as_csv(rows, lineterminator=end) for end in ("\r", "\r\n", "\n"))
+    (tmp_path / "0 empty.csv").touch()
+    (tmp_path / "1 上%.csv.gz").write_bytes(gzip.compress(returns.encode()))
+    (tmp_path / "2.csv").write_text(both, newline="")
+    found = scanned_records(scan_csv(spark, {"all": tmp_path}), "all")
+    assert found == plain_records(returns) + plain_records(both)
+
+    (tmp_path / "3.csv").write_text(feeds, newline="")
+    with pytest.raises(SchemaError, match="3.csv: lines do not end like the others"):
+        scan_csv(spark, {"all": tmp_path})
+
+
 def test_a_quote_that_never_closes_cannot_swallow_a_large_file(spark, tmp_path):
     (tmp_path / "open.csv").write_text('a,b,c\n1,"opens,2\n' + "3,4,5\n" * 50)
     with pytest.raises(SchemaError, match="open.csv: a quote stays open for 51 lines"):
