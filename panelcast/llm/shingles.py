@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 from panelcast.llm.arrays import distinct, mix, offsets_of, ranges, to_lists, window_hashes
 from panelcast.llm.words import Words
 
+_PARITY_BITS = 2048
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -41,6 +43,14 @@ class ShingleSets:
         sets = np.split(self.hashes, offsets_of(self.sizes)[1:-1])
         return pa.array([hashlib.sha256(one).digest() for one in sets], pa.binary())
 
+    def parities(self) -> pa.Array:
+        """Per set, 64-bit words whose bits tell which slots hold an odd number of its hashes."""
+        slots = (self.hashes % _PARITY_BITS).astype(np.int64)
+        words = np.zeros((len(self.sizes), _PARITY_BITS // 64), np.int64)
+        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        np.bitwise_xor.at(words, (owners, slots // 64), 1 << (slots % 64))
+        return to_lists(words.ravel(), np.full(len(self.sizes), words.shape[1]))
+
     def min_hashes(self, count: int, first: int = 1) -> np.ndarray:
         """A matrix with 16 bits of the smallest hash of each set under `count` permutations."""
         factors = mix(np.arange(first, first + count)).astype(np.uint32) | np.uint32(1)

@@ -100,6 +100,36 @@ def test_pages_of_stock_paragraphs_are_parted_by_deeper_trees(documents, monkeyp
     assert len(compared) > 2 and sum(compared[1:]) < 10 * len(texts)
 
 
+def test_edits_of_one_original_are_not_sent_into_deeper_trees(documents, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the prefix filter makes fewer pairs than deeper trees make labels")
+
+    # Each text has eleven words of its own, and one more edit that seven other texts share.
+    random, original, texts = Random(4), [f"w{number}" for number in range(400)], []
+    for number in range(640):
+        words, batch = original.copy(), number // 8
+        for place in random.sample(range(10, 395, 5), 11):
+            words[place] = f"own{number}"
+        words[4] = f"shared{batch}"
+        texts.append(" ".join(words))
+    texts += [edited(random, text, 3) for text in texts[:20]]
+
+    monkeypatch.setattr(near_duplicates, "_deep_entries", refuse)
+    found = duplicate_groups(documents(texts)).collect()
+    assert set(map(tuple, found)) == all_pairs_groups(dict(enumerate(texts)))
+
+
+def test_parities_keep_pairs_at_the_threshold_and_rule_out_distant_ones(spark, documents):
+    ends = (404, 304, 244)
+    texts = [" ".join(f"{n}w{k}" for k in range(end)) for n in range(50) for end in ends]
+    wanted = spark.range(len(texts)).selectExpr("id AS doc_id", "true AS crowded", "1 AS mentions")
+    similarity = near_duplicates.Similarity()
+    sets = near_duplicates._full_sets(documents(texts), wanted, similarity)
+    pairs = wanted.where("doc_id % 3 > 0").selectExpr("doc_id", "doc_id - doc_id % 3 AS other")
+    kept = near_duplicates._plausible(pairs, sets, similarity).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(1, len(texts), 3))
+
+
 def test_deep_trees_find_pairs_at_the_threshold_as_surely_as_shallow_ones():
     texts = [" ".join(f"{n}w{k}" for k in range(end)) for n in range(200) for end in (44, 34)]
     trees = Forest().trees_at(12, 0.75)
