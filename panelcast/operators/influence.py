@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import total
 from panelcast.functions.lookups import lookup
+from panelcast.functions.numeric import set_bits
 from panelcast.functions.periods import quarter_of
 from panelcast.operators import nation, projection, universe
 from panelcast.operators.donors import array_total
@@ -24,7 +25,7 @@ from panelcast.operators.joins import join_on
 from panelcast.operators.numbering import numbered
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.reshape import stack
-from panelcast.session import concurrently
+from panelcast.session import concurrently, measured_broadcasts
 from panelcast.sources.schemas import PLACE
 from panelcast.sources.scratch import materialize
 from panelcast.study import STUDY, Study
@@ -116,37 +117,40 @@ def _weighted_sales(
 
     sales = projection.sales_at_home(sample, universe.placed_facilities(sized))
     sales = sales.join(folds.select("facility", "fold"), "facility")
-    districts, sellers = concurrently(
-        sample.sparkSession,
-        lambda: universe.district_sizes(universe.placed_facilities(replicated)),
-        lambda: _selling_folds(sales),
-    )
-    others = F.expr("~shiftleft(1L, replicate)")
-    sold = (
-        sellers.select("*", replicate)
-        .where(F.col("folds").bitwiseAND(others) != 0)
-        .withColumn("in_pool", F.col("pooled_folds").bitwiseAND(others) != 0)
-    )
 
     def by_replicate(name: str) -> Column:
         values = (F.when(F.col("replicate") == n, F.col(name)) for n in range(n_folds + 1))
         return F.array(*map(total, values)).alias(name)
 
-    weights = _district_weights(districts, sold, city_list, study)
-    arrays = materialize(weights.groupBy(PLACE).agg(*map(by_replicate, _WEIGHTS)), "weights")
+    with measured_broadcasts(sample.sparkSession):
+        districts, sold = concurrently(
+            sample.sparkSession,
+            lambda: universe.district_sizes(universe.placed_facilities(replicated)),
+            lambda: _selling_replicates(sales, n_folds),
+        )
+        weights = _district_weights(districts, sold, city_list, study)
+        arrays = materialize(weights.groupBy(PLACE).agg(*map(by_replicate, _WEIGHTS)), "weights")
     weighted = sales.join(arrays, PLACE, "left")
     return weighted.withColumn("sale_quarter", quarter_of(F.col("sale_month")))
 
 
-def _selling_folds(sales: DataFrame) -> DataFrame:
-    """For each district's packs, and for its months, one bit for every fold that sold there."""
-    bit, pack = F.expr("shiftleft(1L, fold)"), ["market", "packid"]
+def _selling_replicates(sales: DataFrame, n_folds: int) -> DataFrame:
+    """For each district's packs, and for its months, one bit for every replicate with a sale."""
+
+    def replicates(fold: Column) -> Column:
+        """A sale is in all replicates, unless a single fold made it: then that one's lacks it."""
+        folds = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), fold))
+        every = F.expr(f"~shiftleft(-2L, {n_folds})")
+        kept = F.when(F.min(fold) == F.max(fold), every.bitwiseXOR(folds))
+        return kept.when(folds.isNotNull(), every).otherwise(0)
+
+    pack = ["market", "packid"]
     sets = [[*PLACE, *pack], [*PLACE, "sale_month"]]
-    sellers = sales.groupingSets(sets, *PLACE, *pack, "sale_month").agg(
-        F.bit_or(bit).alias("folds"),
-        F.bit_or(F.when(F.col("in_pool"), bit).otherwise(0)).alias("pooled_folds"),
+    sold = sales.groupingSets(sets, *PLACE, *pack, "sale_month").agg(
+        replicates(F.col("fold")).alias("sold_in"),
+        replicates(F.when(F.col("in_pool"), F.col("fold"))).alias("pooled_in"),
     )
-    return materialize(sellers, "selling-folds")
+    return materialize(sold, "selling-replicates")
 
 
 def _district_weights(
@@ -156,7 +160,8 @@ def _district_weights(
     factors = projection.pool_factors(districts, study)
     is_month = F.col("sale_month").isNotNull()
     coverage = projection.count_packs(sold.where(~is_month), factors)
-    tiered = nation.tiered_districts(districts, coverage, sold.where(is_month), city_list, study)
+    months = sold.where(is_month).withColumn("replicate", F.explode(set_bits(F.col("sold_in"))))
+    tiered = nation.tiered_districts(districts, coverage, months, city_list, study)
     matches = nation.size_matches(tiered)
 
     caps = exact_quantiles(matches, "slope", [study.slope_quantile], "replicate", "cells")

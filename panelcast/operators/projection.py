@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.aggregates import sum_if, totals
+from panelcast.functions.numeric import set_bits
 from panelcast.operators.joins import Recipients, join_on, per_replicate
 from panelcast.operators.nearest_value import join_nearest
 from panelcast.operators.universe import district_sizes, flagged_universe
@@ -43,24 +44,38 @@ class SampleProjection:
 
     def pack_counts(self) -> DataFrame:
         """Per district with any `sales`, its number of distinct markets and packs, `n_packs`."""
-        in_pool = (F.count("pool_amount") > 0).alias("in_pool")
-        sold = self.observed.groupBy(*PLACE, "market", "packid").agg(in_pool)
+        sold = self.observed.groupBy(*PLACE, "market", "packid").agg(
+            F.lit(1).cast("long").alias("sold_in"),
+            (F.count("pool_amount") > 0).cast("long").alias("pooled_in"),
+        )
         return count_packs(sold, self.factors.table)
 
 
 def count_packs(sold: DataFrame, factors: DataFrame) -> DataFrame:
-    """Each district's `n_packs`, from the packs `sold` there and whether they are `in_pool`.
+    """Each district's `n_packs`, from one row for each pack `sold` there.
 
-    A district has the packs of its pool, which are counted once per pool, and any others that it
-    was observed to sell.
+    Bit r of `sold_in` tells whether the pack was sold in replicate r, and that of `pooled_in`
+    whether it went into the pool; without replicates, bit 0 does. So no pack is copied for each
+    replicate. A district has the packs of its pool and its own, less those that are both.
     """
-    scope, pack = per_replicate(sold), ["market", "packid"]
-    district, pool, members = [*scope, *PLACE], [*scope, *POOL], factors.drop("factor")
-    pooled = sold.where("in_pool").select(*scope, *_as_pool(), *pack)
-    borrowed = members.join(pooled.groupBy(pool).count(), pool).select(*district, "count")
-    own = sold.join(members, district, "left").join(pooled, [*pool, *pack], "left_anti")
-    counts = borrowed.union(own.select(*district, F.lit(1)))
-    return counts.groupBy(district).agg(F.sum("count").alias("n_packs"))
+    scope, pack = per_replicate(factors), ["market", "packid"]
+    bit = F.expr("shiftleft(1L, replicate)" if scope else "1L")
+    members = factors.groupBy(*POOL, "city", "district").agg(F.bit_or(bit).alias("member_in"))
+    pooled = sold.where(F.col("pooled_in") != 0).select(*_as_pool(), *pack, "pooled_in")
+    borrowed_in = F.col("member_in").bitwiseAND(F.col("pooled_in"))
+
+    own = sold.groupBy(*PLACE, F.col("sold_in").alias("bits")).count()
+    borrowed = members.join(pooled.groupBy(*POOL, "pooled_in").count(), POOL)
+    both = (
+        sold.drop("pooled_in")
+        .join(members, PLACE)
+        .join(pooled, [*POOL, *pack])
+        .groupBy(*PLACE, borrowed_in.bitwiseAND(F.col("sold_in")))
+        .agg(-F.count("*"))
+    )
+    counts = own.union(borrowed.select(*PLACE, borrowed_in, "count")).union(both)
+    replicated = counts.withColumn("replicate", F.explode(set_bits(F.col("bits"))))
+    return replicated.groupBy(*scope, *PLACE).agg(F.sum("count").alias("n_packs"))
 
 
 def _as_pool() -> list[Column]:

@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast import Study
+from panelcast.operators import influence, projection
 from panelcast.operators.numbering import numbered
 from panelcast.plans.projection.jobs import national_projection_error, trace_projection_sources
 from panelcast.plans.statements import Statements
 from panelcast.session import session_settings
 from tests.comparing import assert_same_rows, run_sql
 from tests.rough_tables import write_tables
-from tests.rows import approx, by_key, fact, sized
+from tests.rows import approx, by_key, fact, plan_of, sized
 
 KEY = ["sale_quarter", "market", "packid"]
 
@@ -72,3 +73,23 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
         numbers = by_key(numbered(rows, "code"), "code", "number")
     assert [numbers[code] for code in sorted(numbers)] == list(range(1_000))
     assert numbered(rows.limit(0), "code").isEmpty()
+
+
+def test_packs_are_neither_copied_per_replicate_nor_broadcast_on_a_guess(frame, monkeypatch):
+    seen, count_packs = {}, projection.count_packs
+
+    def watching(sold, factors):
+        counts = count_packs(sold, factors)
+        seen.update(rows=sold.count(), plan=plan_of(counts))
+        seen["packs"] = by_key(counts.where("replicate < 4"), "district replicate", "n_packs")
+        return counts
+
+    monkeypatch.setattr(projection, "count_packs", watching)
+    sales = [("A", "1"), ("A", "2"), ("B", "2"), ("unlisted", "3"), ("unlisted", "4")]
+    panel = frame("panel_facts", [fact(code, "201901", 1, packid=pack) for code, pack in sales])
+    sizes = [sized("A", 1), sized("B", 2), sized("X", 3), sized("Y", 4, district="E")]
+    listing = frame("facility_universe", [{"row_no": n, **row} for n, row in enumerate(sizes)])
+    influence.jackknife_errors(panel, listing, frame("city_list", []))
+    assert seen["rows"] == 4 and "Broadcast" not in seen["plan"]
+    expected = {"D": [4, 3, 4, 2], "E": [2, 1, 2, 2]}
+    assert seen["packs"] == {(d, r): n for d, row in expected.items() for r, n in enumerate(row)}
