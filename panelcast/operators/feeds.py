@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import codebook
@@ -17,8 +17,9 @@ from panelcast.functions.periods import quarter_of, year_of
 from panelcast.functions.text import feed_city_name, province_name
 from panelcast.operators.facilities import ADDRESSED_NAME, geography
 from panelcast.operators.joins import join_on
-from panelcast.operators.markets import SUBSTANCE, in_markets
+from panelcast.operators.markets import SUBSTANCE, in_any_market, in_markets
 from panelcast.operators.reshape import stack
+from panelcast.operators.shares import task_count
 from panelcast.sources.buckets import Buckets
 from panelcast.sources.schemas import FACT_COLUMNS, MEASURES, PERIOD, PLACE
 from panelcast.sources.scratch import materialize
@@ -78,16 +79,37 @@ def as_facts(sales: DataFrame, market_defs: DataFrame, study: Study, *extra: str
     )
 
 
+def with_sender(rows: DataFrame, lane: Column | None = None) -> DataFrame:
+    """Fold name and address into one `sender`, a key within which a null matches a null."""
+    if "sender" in rows.columns:
+        return rows
+    lane = (F.lit(None) if lane is None else lane).cast("int").alias("lane")
+    return rows.withColumn("sender", F.struct(*ADDRESSED_NAME, lane)).drop(*ADDRESSED_NAME)
+
+
+def sales_by_sender(lines: DataFrame, n_tasks: int, study: Study = STUDY) -> DataFrame:
+    """The `first_lines` of the named feed, from a shuffle that also serves a join on `sender`.
+
+    A name stands for one facility's lines. Lines without one may be many, so they go into lanes.
+    """
+    sale = sale_key("named", study)
+    lane = F.when(F.col("hospital").isNull(), F.hash(*PERIOD, *SUBSTANCE, "packid"))
+    dealt = with_sender(lines, lane).repartition(n_tasks, "sender")
+    return first_lines(dealt, ["sender", *(name for name in sale if name not in ADDRESSED_NAME)])
+
+
 def with_facility(lines: DataFrame, names: DataFrame) -> DataFrame:
     """Give standardised lines each code of their name and address; lines without one vanish."""
-    return join_on(lines, names.select(*ADDRESSED_NAME, "facility"), ADDRESSED_NAME)
+    coded = with_sender(lines).join(with_sender(names).select("sender", "facility"), "sender")
+    return coded.select("*", "sender.*").drop("sender", "lane")
 
 
 def named_facts(
     feed: DataFrame, names: DataFrame, market_defs: DataFrame, study: Study = STUDY
 ) -> DataFrame:
     """One row per distinct sale of the named feed, facility and market."""
-    sales = first_lines(purchases(named_lines(feed), study), sale_key("named", study))
+    lines = in_any_market(purchases(named_lines(feed), study), market_defs)
+    sales = sales_by_sender(lines, task_count(feed), study)
     return as_facts(with_facility(sales, names), market_defs, study, "line_no")
 
 

@@ -22,6 +22,11 @@ def in_markets(rows: DataFrame, market_defs: DataFrame) -> DataFrame:
     return rows.join(definitions(market_defs), SUBSTANCE)
 
 
+def in_any_market(rows: DataFrame, market_defs: DataFrame) -> DataFrame:
+    """The rows that `in_markets` will keep, each once, so that no other need be shuffled."""
+    return rows.join(definitions(market_defs), SUBSTANCE, "left_semi")
+
+
 def without_unapproved_herbals(rows: DataFrame, market_defs: DataFrame) -> DataFrame:
     """Keep herbal rows, and rows of unknown class, only if a market names their product."""
     approved = market_defs.where(F.col("market").isNotNull()).select("product")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from panelcast import Months
 from panelcast.sources.tables import Table
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def fact(facility: str, month: str, amount: float, **others: object) -> dict[str, object]:
     """A row of panel_facts."""
@@ -99,3 +102,10 @@ def by_key(rows: DataFrame, key: str, value: str) -> dict[object, object]:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after `rows.collect()`, as it was adapted while running."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of(rows: DataFrame, column: str) -> int:
+    """How many shuffles carry a column, in the plan of rows that were not collected yet."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*[ \[]{column}#", plan))

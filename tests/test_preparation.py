@@ -3,7 +3,8 @@
 import pytest
 
 from panelcast.operators import facilities, feeds
-from tests.rows import by_key, line
+from panelcast.session import session_settings
+from tests.rows import NO_BROADCASTS, by_key, line, shuffles_of
 
 REGISTER = "facility string, hospital string, alias_name string, province string, city string"
 
@@ -64,3 +65,13 @@ def test_packs_are_recoded_before_a_facility_gets_one_place(frame, register, mar
         "1065102": ("C", "D", 5),
         "1065106": ("C", "D", 2),
     }
+
+
+def test_named_lines_are_shuffled_once(spark, frame, register, market_defs):
+    lines = [line(n, 201901, 1 + n % 2, district=None) for n in range(4)]
+    feed = frame("raw_feed", [*lines, line(4, 201901, 1, hospital=None, district=None)])
+    names = facilities.name_map(register(("F", "H1", None, "P", "C", None)))
+    with session_settings(spark, NO_BROADCASTS):
+        facts = feeds.named_facts(feed, names, market_defs.hint("broadcast"))
+        assert shuffles_of(facts, "amount") == 1
+        assert by_key(facts.where("market = 'HTN'"), "line_no", "amount") == {0: 1, 1: 2}
