@@ -4,7 +4,7 @@ import pytest
 
 from panelcast.operators import facilities, feeds
 from panelcast.session import session_settings
-from tests.rows import NO_BROADCASTS, by_key, line, shuffles_of
+from tests.rows import NO_BROADCASTS, by_key, fact, line, shuffles_of
 
 REGISTER = "facility string, hospital string, alias_name string, province string, city string"
 
@@ -75,3 +75,17 @@ def test_named_lines_are_shuffled_once(spark, frame, register, market_defs):
         facts = feeds.named_facts(feed, names, market_defs.hint("broadcast"))
         assert shuffles_of(facts, "amount") == 1
         assert by_key(facts.where("market = 'HTN'"), "line_no", "amount") == {0: 1, 1: 2}
+
+
+def test_combining_shuffles_the_facts_once(frame, monkeypatch):
+    shuffles, materialize = [], feeds.materialize
+
+    def counting(rows, label):
+        shuffles.append(shuffles_of(rows, "packid"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(feeds, "materialize", counting)
+    facts = frame("panel_facts", [fact("F", "201901", 1), fact("F", "201901", 2)])
+    combined = feeds.combine_facts([facts.selectExpr("*", "1L AS line_no"), facts])
+    assert sum(shuffles) + shuffles_of(combined, "packid") == 1
+    assert by_key(combined, "facility", "amount") == {"F": 6}
