@@ -1,6 +1,7 @@
 from panelcast import Months
 from panelcast.operators import quality, rules
-from tests.rows import by_key, fact, line
+from panelcast.session import session_settings
+from tests.rows import NO_BROADCASTS, by_key, fact, line, shuffles_of
 
 
 def test_every_rule_of_the_panel_is_counted(frame):
@@ -58,3 +59,22 @@ def test_twins_agree_in_all_their_rows(frame):
     ]
     found = quality.twins(frame("panel_facts", panel))
     assert by_key(found, "facility", "twin_of n_codes") == {"B": ("A", 3), "C": ("A", 3)}
+
+
+def test_statuses_take_one_shuffle_of_the_sales(spark, frame, monkeypatch):
+    shuffles, materialize = [], quality.materialize
+
+    def counting(rows, label):
+        shuffles.append(shuffles_of(rows, "amount"))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(quality, "materialize", counting)
+    lines = [line(n, 201901, 1, hospital=name) for n, name in enumerate(["H1", "H1", None, None])]
+    place = {"province": "P", "city": "C", "district": "D"}
+    names = frame("facility_list", [{"hospital": "H1", **place}])
+    markets = frame("market_defs", [{"atc3": "C08A", "molecule": "M", "market": "HTN"}])
+    with session_settings(spark, NO_BROADCASTS):
+        found = quality.classified_lines(frame("raw_feed", lines), names, markets.hint("broadcast"))
+    statuses = ["accepted", "repeat", "unknown_facility", "repeat"]
+    assert by_key(found, "line_no", "status") == dict(enumerate(statuses))
+    assert shuffles == [1]
