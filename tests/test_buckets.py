@@ -82,3 +82,8 @@ def test_discarding_scratch_empties_the_catalog_but_keeps_the_files(
 def test_the_number_of_buckets_grows_with_the_table(spark, monkeypatch, n_rows, count):
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 10)
     assert facility_buckets(spark.range(n_rows)).count == count
+
+
+def test_a_bucket_stays_small_enough_to_sort_in_memory(spark):
+    n_rows = 5_000_000 * spark.sparkContext.defaultParallelism
+    assert n_rows / facility_buckets(spark.range(n_rows)).count <= 1_000_000
