@@ -1,5 +1,7 @@
 """The settings that keep the share of a task small."""
 
+import pyarrow as pa
+
 from panelcast.session import tune
 
 
@@ -8,3 +10,12 @@ def test_a_large_file_is_read_in_small_shares_even_by_one_core(spark, tmp_path):
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     session.range(3_000_000, numPartitions=1).selectExpr("rand(1) x").write.parquet(f"{tmp_path}/t")
     assert session.read.parquet(f"{tmp_path}/t").rdd.getNumPartitions() > 1
+
+
+def test_wide_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    wide = spark.range(100, numPartitions=1).selectExpr("array_repeat(id, 40000) AS members")
+    assert max(row.size for row in wide.mapInArrow(sizes, "size long").collect()) < 5 << 20
