@@ -12,6 +12,7 @@ from panelcast import Months
 from panelcast.sources.tables import Table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 def fact(facility: str, month: str, amount: float, **others: object) -> dict[str, object]:
