@@ -170,14 +170,15 @@ def combine_facts(
         ranked.withColumn("packid", recoded(F.col("packid"), F.col("city"), study)),
         "placed-facts",
     )
+    # Both sides are dealt alike, or the join would move the sums to the partitions of the places.
+    deal = (buckets or facility_buckets(lines)).deal
     places = (
-        first_lines(lines, ["facility", "source", *PLACE])
+        deal(first_lines(lines, ["facility", "source", *PLACE]))
         .groupBy("facility")
         .agg(*first_known(*PLACE, order=F.struct("source", "line_no", "district")))
     )
-    dealt = (buckets or facility_buckets(lines)).deal(lines)
-    sums = dealt.groupBy("facility", *PERIOD, "market", "packid").agg(*totals(*MEASURES))
-    return sums.join(places, "facility").select(FACT_COLUMNS)
+    sums = deal(lines).groupBy("facility", *PERIOD, "market", "packid").agg(*totals(*MEASURES))
+    return sums.join(places.hint("shuffle_hash"), "facility").select(FACT_COLUMNS)
 
 
 def station_facts(feed: DataFrame, market_defs: DataFrame, study: Study = STUDY) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from panelcast.operators import facilities, feeds
 from panelcast.session import session_settings
+from panelcast.sources.buckets import Buckets
 from tests.rows import NO_BROADCASTS, by_key, fact, line, shuffles_of
 
 REGISTER = "facility string, hospital string, alias_name string, province string, city string"
@@ -89,3 +90,13 @@ def test_combining_shuffles_the_facts_once(frame, monkeypatch):
     combined = feeds.combine_facts([facts.selectExpr("*", "1L AS line_no"), facts])
     assert sum(shuffles) + shuffles_of(combined, "packid") == 1
     assert by_key(combined, "facility", "amount") == {"F": 6}
+
+
+def test_sums_stay_in_their_buckets_when_the_session_has_more_partitions(spark, frame):
+    facts = frame("panel_facts", [fact("F", "201901", 1), fact("F", "201901", 2, city="Z")])
+    buckets = Buckets("facility", ["sale_month"], 3)
+    with session_settings(spark, NO_BROADCASTS):
+        lines = facts.selectExpr("*", "bigint(amount) AS line_no")
+        stored = buckets.deal(feeds.combine_facts([lines], buckets=buckets))
+        assert shuffles_of(stored, "packid") == 1
+        assert by_key(stored, "facility", "city amount") == {"F": ("C", 3)}
