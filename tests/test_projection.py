@@ -5,7 +5,8 @@ import pytest
 from panelcast import Study
 from panelcast.operators import nation, projection, universe
 from panelcast.operators.pricing import PriceLadder
-from tests.rows import by_key, fact
+from panelcast.session import session_settings
+from tests.rows import TINY_BROADCASTS, by_key, fact, shuffles_of
 
 LISTING = "facility string, province string, city string, district string, drug_income double"
 
@@ -111,3 +112,15 @@ def test_the_price_ladder_takes_the_first_level_with_sales(frame):
 
     by_year = PriceLadder(frame("panel_facts", facts[:3])).reprice(rows.where("province = 'Q'"))
     assert by_key(by_year, "price_level", "price units") == {6: (20, 5)}
+
+
+def test_the_nation_is_projected_with_one_shuffle_of_the_sales(spark, frame, listing):
+    sample = frame("panel_facts", [fact("A", "201901", 10)])
+    sizes = [("A", "P", "C", "D", 1.0), ("B", "P", "C", "D", 1.0), ("X", "Q", "K", "E", 2.0)]
+    cities = [{"row_no": n, "city": city, "city_tier": 3.0} for n, city in enumerate("CK")]
+    with session_settings(spark, TINY_BROADCASTS):
+        provinces = projection.project_to_provinces(sample, listing(*sizes))
+        sales = nation.project_to_nation(provinces, frame("city_list", cities))
+        assert shuffles_of(sales, "packid") == 1
+        amounts = by_key(sales, "city flag_sample", "amount")
+    assert amounts == {("C", 1): 10, ("C", 0): 10, ("K", 0): 20}
