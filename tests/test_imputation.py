@@ -124,3 +124,22 @@ def test_a_missing_market_is_not_rescaled_when_a_donor_lacks_the_pack(frame):
     ]
     found = imputation.missing_market_rows(frame("panel_facts", panel))
     assert by_key(found, "facility city sale_month", "amount") == {("T", "own", "201701"): 50}
+
+
+def test_only_rows_that_may_move_are_joined_to_the_paused_facilities(frame, monkeypatch):
+    study = Study()
+    panel = [
+        fact("stopped", study.stopped_after, 1, province=STOPPED),
+        fact("paused", study.pause.shifted(-12).first, 2, province=PAUSED),
+        fact("elsewhere", "201901", 3),
+    ]
+    mark, joined = imputation.with_mark, []
+
+    def recording(rows, *arguments):
+        joined.extend(row.facility for row in rows.collect())
+        return mark(rows, *arguments)
+
+    monkeypatch.setattr(imputation, "with_mark", recording)
+    completed = imputation.completed_panel(frame("panel_facts", panel), study)
+    assert sorted(joined) == ["paused", "stopped"]
+    assert {row.facility for row in completed.where("flag = 1").collect()} == {"paused", "stopped"}
