@@ -12,6 +12,7 @@ from panelcast.plans.projection import jobs as projection
 from panelcast.plans.reporting.jobs import REPORT_INPUTS, final_report, report_stage, stored_lookups
 from panelcast.plans.stages import Stages
 from panelcast.sources.inputs import Inputs
+from panelcast.sources.scratch import materialize
 from panelcast.sources.tables import Outputs
 from panelcast.study import STUDY, Study
 
@@ -81,17 +82,20 @@ def report_sales_bridge(
     completed = projection.panel_stage(stages)
     provinces, national = projection.projected_sales(stages, completed)
     priced = projection.projection_stage(stages, completed, national)
-    centres = priced.where(F.col("channel") == codebook.CENTRE_CHANNEL)
+    figures = report.city_figures(priced, stored_lookups(inputs, study), study)
+    by_city = materialize(figures, "city-figures")
+    reported = report_stage(stages, priced, by_city)
+    is_centre = F.col("channel") == codebook.CENTRE_CHANNEL
     bridge = reviews.sales_bridge(
         {
             "observed": completed.where(F.col("flag") == OBSERVED),
             "completed": completed,
             "sample": provinces,
             "nation": national,
-            "priced": centres,
+            "priced": priced.where(is_centre),
             "station": priced.where(F.col("channel") == codebook.STATION_CHANNEL),
-            "split": report.city_figures(centres, stored_lookups(inputs, study), study),
-            "reported": report_stage(stages, priced).where(F.col("province") == codebook.NATIONAL),
+            "split": by_city.where(is_centre),
+            "reported": reported.where(F.col("province") == codebook.NATIONAL),
         }
     )
     return outputs["sales_bridge"].write(bridge)
