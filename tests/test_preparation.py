@@ -3,8 +3,12 @@
 import pytest
 
 from panelcast.operators import facilities, feeds
+from panelcast.plans.preparation.jobs import facts_from_feeds
 from panelcast.session import session_settings
 from panelcast.sources.buckets import Buckets
+from panelcast.sources.inputs import Inputs
+from panelcast.study import STUDY
+from tests.rough_tables import write_table
 from tests.rows import NO_BROADCASTS, by_key, fact, line, shuffles_of
 
 REGISTER = "facility string, hospital string, alias_name string, province string, city string"
@@ -100,3 +104,24 @@ def test_sums_stay_in_their_buckets_when_the_session_has_more_partitions(spark,
         stored = buckets.deal(feeds.combine_facts([lines], buckets=buckets))
         assert shuffles_of(stored, "packid") == 1
         assert by_key(stored, "facility", "city amount") == {"F": ("C", 3)}
+
+
+def test_one_month_is_prepared_with_the_places_of_all_months(spark, tmp_path):
+    entry = {"facility": "F", "hospital": "H1", "province": "P", "city": "C"}
+    lines = [
+        line(1, 201812, 3, district="D", molecule="in no market"),
+        line(2, 201901, 5, district="E"),
+        line(3, 201902, 7, district="D"),
+        line(4, 201902, 7, district="D"),
+    ]
+    tables = {
+        "raw_feed": lines,
+        "facility_list": [{"row_no": n, **entry, "district": name} for n, name in enumerate("DE")],
+        "market_defs": [{"atc3": "C08A", "molecule": "M", "market": "HTN"}],
+        "coded_feed": [],
+        "pack_audit": [],
+    }
+    for name, rows in tables.items():
+        write_table(tmp_path, name, rows)
+    facts = facts_from_feeds(Inputs(spark, tmp_path), STUDY, months=["201902"])
+    assert by_key(facts, "facility sale_month", "district amount") == {("F", "201902"): ("E", 7)}
