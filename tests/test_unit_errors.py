@@ -3,15 +3,16 @@
 import numpy as np
 
 from panelcast import Study
-from panelcast.operators import imputation
+from panelcast.operators import imputation, shares, unit_errors
 from panelcast.operators.quantiles import group_medians
 from panelcast.plans.pricing.jobs import repair_unit_errors
 from panelcast.plans.projection.jobs import panel_stage
 from panelcast.plans.stages import Stages
+from panelcast.session import session_settings
 from panelcast.sources.inputs import Inputs
 from panelcast.sources.tables import Outputs
 from tests.rough_tables import write_tables
-from tests.rows import by_key, fact
+from tests.rows import TINY_BROADCASTS, by_key, fact, plan_of, shuffles_of
 
 
 def test_medians_are_exact_for_hot_tied_and_tiny_groups(frame):
@@ -50,3 +51,20 @@ def test_a_report_can_start_from_the_repaired_panel(spark, tmp_path, monkeypatch
     inputs = Inputs(spark, write_tables(tmp_path, panel_facts=panel))
     staged = panel_stage(Stages(inputs, Outputs(spark), Study(repair_units=True)))
     assert by_key(staged, "facility", "units") == dict.fromkeys("ABC", 1)
+
+
+def test_tasks_multiply_with_the_panel_and_none_gathers_a_pack(spark, frame, monkeypatch):
+    panel = frame("panel_facts", [fact(f"F{n}", "201901", 10 if n else 90) for n in range(300)])
+    materialize, plans = unit_errors.materialize, []
+
+    def recording(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(unit_errors, "materialize", recording)
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 10)
+    with session_settings(spark, TINY_BROADCASTS):
+        repaired = unit_errors.with_repaired_units(panel)
+        assert all(f", {shares.task_count(panel)}), ENSURE" in plan for plan in plans)
+        assert shuffles_of(repaired, "amount") == 0
+        assert by_key(repaired.where("repaired"), "facility", "units") == {"F0": 9}
