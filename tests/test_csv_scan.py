@@ -4,8 +4,10 @@ import csv
 import gzip
 import io
 from collections import Counter
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -141,3 +143,16 @@ def test_the_files_of_a_source_must_agree_in_their_headers(spark, tmp_path):
         (tmp_path / name).write_text(header)
     with pytest.raises(SchemaError, match="3.csv"):
         scan_csv(spark, {"all": tmp_path})
+
+
+def test_parsing_a_source_does_not_open_the_lines_of_the_others(spark, tmp_path):
+    for name in ("ours", "theirs"):
+        (tmp_path / name).write_text(as_csv([list("abc"), [name, "2", "3"]]), newline="")
+    scan = scan_csv(spark, {name: tmp_path / name for name in ("ours", "theirs")})
+    stored = [Path.from_uri(uri) for uri in scan.records.inputFiles() if "csv-lines" in uri]
+    theirs = [file for file in stored if "theirs" in str(pq.read_table(file)["source_folder"])]
+    assert theirs
+    for file in theirs:
+        # Corrupted on purpose, so that opening the file fails.
+        file.write_bytes(b"x" * file.stat().st_size)
+    assert scanned_records(scan, "ours") == {("ours", "2", "3"): 1}
