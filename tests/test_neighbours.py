@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from panelcast.operators.neighbour_graph import LIST_LENGTH, NeighbourGraph, app
 from panelcast.operators.neighbours import DonorTree, nearest_neighbours
 from panelcast.plans.imputation.jobs import approximate_nearest_donors, nearest_donors
 from panelcast.session import session_settings
-from tests.rows import by_key
+from tests.rows import by_key, plan_of
 
 LAYOUT = "id string, vector array<double>, group string"
 
@@ -147,3 +149,12 @@ def test_the_jobs_search_several_cells_on_small_tables_too(spark, regular_dir, m
     monkeypatch.setattr(neighbours, "DonorTree", recorded)
     job(spark, regular_dir)
     assert trees[0].levels[-1].count() >= 3
+
+
+def python_steps_per_task(rows):
+    return max(len(re.findall(r"InArrow\b", stage)) for stage in plan_of(rows).split("Exchange"))
+
+
+def test_small_levels_of_the_tree_do_not_chain_python_steps(points):
+    tree = DonorTree(points(profiles(5, seed=1)), points(profiles(40, seed=2)), 2, node_rows=4)
+    assert len(tree.levels) > 2 and python_steps_per_task(tree.nearby_cells()) == 1
