@@ -158,3 +158,8 @@ def python_steps_per_task(rows):
 def test_small_levels_of_the_tree_do_not_chain_python_steps(points):
     tree = DonorTree(points(profiles(5, seed=1)), points(profiles(40, seed=2)), 2, node_rows=4)
     assert len(tree.levels) > 2 and python_steps_per_task(tree.nearby_cells()) == 1
+
+
+def test_a_task_of_the_exact_search_holds_one_python_process(points):
+    found = nearest_neighbours(points(profiles(5, seed=1)), points(profiles(40, seed=2)), 10)
+    assert python_steps_per_task(found) == 1
